@@ -77,16 +77,15 @@ class YearlyPanel:
 
     def load(self, observations: DataFrame) -> None:
         """Replace the years that the observations hold, and the quarantine of those that cannot be used."""
-        # Without the hint every task would write a file for every year. Rebalancing also splits a large year.
-        records = latest_records(observations).hint("rebalance", "time_period")
-        by_year = records.write.partitionBy("time_period").option("partitionOverwriteMode", "dynamic")
-        by_year.mode("overwrite").parquet(f"{self.path}/values")
+        by_year = latest_records(observations).write.partitionBy("time_period")
+        by_year.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/values")
         replacing(set_aside(observations), f"{self.path}/quarantine").parquet(f"{self.path}/quarantine")
 
     def reload_year(self, observations: DataFrame, year: int) -> None:
         """Replace one year by what the observations hold for it, even by nothing, and touch no other."""
         partition = f"{self.path}/values/time_period={year}"
-        replacing(latest_records(observations.where(in_years([year]))).drop("time_period"), partition).parquet(partition)
+        records = latest_records(observations.where(in_years([year])))
+        replacing(records.drop("time_period"), partition).parquet(partition)
 
     def read(self) -> DataFrame:
         layout = with_years(self.quarantine().drop("reason")).schema

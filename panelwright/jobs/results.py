@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from panelwright.operators.ranking import rank_and_score
 from panelwright.operators.shock import Shock, shock_impact
 from panelwright.schema import KEY, LABELS
 from panelwright.storage import exports
+from panelwright.storage.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ class Output:
 
     dataset: str
     file_format: str
-    folder: str
+    path: str
     schema: StructType
     n_rows: int
 
@@ -45,10 +46,6 @@ class Output:
     def name(self) -> str:
         return f"{self.dataset}.{self.file_format}"
 
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.name}"
-
     def read(self, spark: SparkSession) -> DataFrame:
         return READERS[self.file_format](spark, self.path, self.schema)
 
@@ -81,27 +78,26 @@ def count_rows(datasets: Mapping[str, DataFrame]) -> DataFrame:
 def export(datasets: Mapping[str, DataFrame], output_dir: str) -> list[Output]:
     """Write each dataset to ``<name>.json`` and ``<name>.csv`` in ``output_dir``, touching no other path.
 
-    All datasets are computed, and all paths checked, before the first write, so a data error leaves
+    All paths are checked, and all datasets computed, before the first write, so a data error leaves
     earlier output as it was. After a stop partway, a rerun replaces whatever was written.
     """
     spark = next(iter(datasets.values())).sparkSession
-    ready = {name: exports.in_order(rows, *EXPORT_ORDER.get(name, ())).persist() for name, rows in datasets.items()}
-    try:
-        sizes = _side_by_side(spark, lambda rows: rows.count(), ready.values())
-        outputs = [
-            Output(name, file_format, output_dir, rows.schema, n_rows)
-            for (name, rows), n_rows in zip(ready.items(), sizes)
-            for file_format in WRITERS
-        ]
-        for output in outputs:
-            exports.require_replaceable(spark, output.path)
-        _side_by_side(spark, lambda output: WRITERS[output.file_format](ready[output.dataset], output.path), outputs)
-    finally:
-        for rows in ready.values():
-            rows.unpersist()
-    for output in outputs:
-        logger.info("Exported %d rows to %s", output.n_rows, output.path)
-    return outputs
+    paths = {(name, file_format): f"{output_dir}/{name}.{file_format}" for name in datasets for file_format in WRITERS}
+    for path in paths.values():
+        exports.require_replaceable(spark, path)
+
+    def compute(name: str) -> DataFrame:
+        return checkpointed(exports.in_order(datasets[name], *EXPORT_ORDER.get(name, ())))
+
+    computed = dict(zip(datasets, _side_by_side(spark, compute, datasets)))
+
+    def write(target: tuple[str, str]) -> Output:
+        (name, file_format), path, written = target, paths[target], Observation()
+        WRITERS[file_format](computed[name].observe(written, F.count("*").alias("n_rows")), path)
+        logger.info("Exported %d rows to %s", written.get["n_rows"], path)
+        return Output(name, file_format, path, computed[name].schema, written.get["n_rows"])
+
+    return _side_by_side(spark, write, paths)
 
 
 def manifest(spark: SparkSession, outputs: Sequence[Output]) -> DataFrame:

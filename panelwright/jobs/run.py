@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from panelwright.errors import DataError
 from panelwright.jobs import results
 from panelwright.operators.catalogue import Polarity, lower_is_better_ids
-from panelwright.operators.panel import require_rows
 from panelwright.operators.ranking import RANKING_FAULTS
 from panelwright.operators.screening import first_fault, set_aside
 from panelwright.operators.shock import Shock
@@ -67,12 +66,8 @@ class RecordFiles:
 
 
 @dataclass(frozen=True)
-class RunReport:
-    """What a run took in, left out and wrote.
-
-    ``ingestion`` lists failed deliveries and quarantined records. ``set_aside`` holds the records
-    that were ingested but that at least one analysis could not use.
-    """
+class Intake:
+    """What a run took in. Records *set aside* were ingested, but at least one analysis cannot use them."""
 
     n_records: int
     n_indicators: int
@@ -80,36 +75,48 @@ class RunReport:
     n_quarantined: int
     n_set_aside: int
     unmatched_polarity: list[str]
+
+    @classmethod
+    def of(cls, ingestion: Ingestion, lower_is_better: list[str]) -> Intake:
+        """Count everything in one pass over the landed rows."""
+        disposition = F.col("disposition")
+        kept = disposition == KEPT
+        indicator = F.when(kept, F.col("indicator_id"))
+        listed = F.lit(lower_is_better).cast("array<string>")
+        matched = F.collect_set(F.when(F.array_contains(listed, indicator), indicator))
+        figures = ingestion.rows.agg(
+            F.count_if(kept).alias("n_records"),
+            F.count_distinct(indicator).alias("n_indicators"),
+            F.count_if(disposition == FAILED).alias("n_failed"),
+            F.count_if(disposition == QUARANTINED).alias("n_quarantined"),
+            F.count_if(kept & first_fault().isNotNull()).alias("n_set_aside"),
+            F.array_except(listed, matched).alias("unmatched_polarity"),
+        )
+        return cls(**figures.first().asDict())
+
+    def log(self) -> None:
+        logger.info("Took in %d records of %d indicators", self.n_records, self.n_indicators)
+        left_out = (self.n_failed, self.n_quarantined, self.n_set_aside)
+        if any(left_out):
+            logger.warning("Failed deliveries: %d; records quarantined: %d, set aside: %d", *left_out)
+        if self.unmatched_polarity:
+            logger.warning("Listed as lower-is-better, but in no record: %s", ", ".join(self.unmatched_polarity))
+
+
+@dataclass(frozen=True)
+class RunReport:
+    """The counts of a run, its outputs, and the tables of what it left out (see also ``Ingestion``)."""
+
+    intake: Intake
     ingestion: Ingestion
     set_aside: DataFrame
     outputs: list[results.Output]
 
 
-def _take_stock(ingestion: Ingestion, lower_is_better: list[str]) -> dict:
-    """The figures of the report that describe the input, from one pass over the landed rows."""
-    disposition, indicator = F.col("disposition"), F.col("indicator_id")
-    kept = disposition == KEPT
-    per_indicator = ingestion.rows.groupBy(indicator).agg(
-        F.count_if(kept).alias("n_records"),
-        F.count_if(disposition == FAILED).alias("n_failed"),
-        F.count_if(disposition == QUARANTINED).alias("n_quarantined"),
-        F.count_if(kept & first_fault().isNotNull()).alias("n_set_aside"),
-    )
-    ingested = F.when(F.col("n_records") > 0, indicator)
-    figures = per_indicator.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in per_indicator.columns[1:]),
-        F.count(ingested).alias("n_indicators"),
-        F.collect_list(F.when(indicator.isin(lower_is_better), ingested)).alias("matched"),
-    )
-    stock = figures.first().asDict()
-    matched = stock.pop("matched")
-    return stock | {"unmatched_polarity": sorted(set(lower_is_better) - set(matched))}
-
-
 def _require_rankable(ingestion: Ingestion) -> None:
-    for row in set_aside(ingestion.records, RANKING_FAULTS).take(1):
-        origin = f"{ingestion.delivery} {row[ingestion.delivery]}, record {row.record_no}"
-        raise DataError(f"Strict run stopped at {origin}: {row.reason}.")
+    culprit = set_aside(ingestion.records, RANKING_FAULTS).first()
+    if culprit:
+        raise DataError(f"Strict run stopped at {ingestion.describe(culprit)}.")
 
 
 def run(
@@ -130,19 +137,15 @@ def run(
     ``strict``, a failed delivery or a record without an indicator, a year or a value raises
     ``DataError`` instead. Having no records always does. Either way nothing is exported.
     """
-    audit_dir = audit_dir or scratch_path(spark, "run")
+    audit_dir, lower_ids = audit_dir or scratch_path(spark, "run"), lower_is_better_ids(lower_is_better)
     ingestion = source.ingest(periods, audit_dir).save(f"{audit_dir}/landed")
+    intake = Intake.of(ingestion, lower_ids)
+    intake.log()
     if strict:
         _require_rankable(ingestion.require_clean())
-    records = require_rows(ingestion.records)
-
-    lower_ids = lower_is_better_ids(lower_is_better)
-    stock = _take_stock(ingestion, lower_ids)
-    logger.info("Ingested %(n_records)d records of %(n_indicators)d indicators", stock)
-    logger.info("%(n_failed)d deliveries failed; %(n_quarantined)d records quarantined, %(n_set_aside)d set aside", stock)
-    if stock["unmatched_polarity"]:
-        logger.warning("Listed as lower-is-better, but in no record: %s", ", ".join(stock["unmatched_polarity"]))
-
-    unused = save_table(set_aside(records), f"{audit_dir}/set_aside")
-    outputs = results.export(results.analyse(records, ingestion.arrival, lower_ids, shock), output_dir)
-    return RunReport(**stock, ingestion=ingestion, set_aside=unused, outputs=outputs)
+    if not intake.n_records:
+        raise DataError("The source gave no records to analyse.")
+
+    unused = save_table(set_aside(ingestion.records), f"{audit_dir}/set_aside")
+    outputs = results.export(results.analyse(ingestion.records, ingestion.arrival, lower_ids, shock), output_dir)
+    return RunReport(intake, ingestion, unused, outputs)

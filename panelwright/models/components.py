@@ -40,4 +40,5 @@ def first_component(profiles: DataFrame, indicator_ids: Sequence[str], positive:
         direction = -direction
     weights = direction.tolist()
     index = sum(((entry - mean) * weight for entry, mean, weight in zip(entries, means, weights)), F.lit(0.0))
-    return ComponentIndex(profiles.select("ref_area", "n_reported", index.alias("index_value")), dict(zip(indicator_ids, weights)))
+    scores = profiles.select("ref_area", "n_reported", index.alias("index_value"))
+    return ComponentIndex(scores, dict(zip(indicator_ids, weights)))

@@ -40,12 +40,15 @@ def _pair_moments(block: pa.Table) -> pa.Table:
     flags, shifted = present.astype(float), np.where(present, values - origin, 0.0)
     counts, sums, raw_squares = flags.T @ flags, shifted.T @ flags, (shifted**2).T @ flags
     offsets = sums / np.maximum(counts, 1)
-    means, squares, products = origin[:, None] + offsets, raw_squares - sums * offsets, shifted.T @ shifted - sums * offsets.T
+    means, squares = origin[:, None] + offsets, raw_squares - sums * offsets
+    products = shifted.T @ shifted - sums * offsets.T
 
     # Where the shared areas hardly vary but lie far from the median, the subtraction lost its digits.
     doubtful = squares < CANCELLATION_LIMIT * raw_squares
+    reporters = [np.flatnonzero(column) for column in present.T]
     for a, b in zip(*np.nonzero(np.triu(doubtful | doubtful.T, 1))):
-        shared = present[:, a] & present[:, b]
+        fewer = min(reporters[a], reporters[b], key=len)
+        shared = fewer[present[fewer, a] & present[fewer, b]]
         (means[a, b], left), (means[b, a], right) = _centred(values[shared, a]), _centred(values[shared, b])
         squares[a, b], squares[b, a], products[a, b] = left @ left, right @ right, left @ right
 
@@ -79,7 +82,10 @@ def indicator_correlations(panel: DataFrame, min_areas: int = 10, *, sized_by: D
         spreads.append(F.sqrt(F.sum(squares + n * F.pow(f"drift_{side}", 2))))
         varies &= (F.max(squares) > 0) | (F.min(mean) < F.max(mean))
     correlation = F.sum(F.col("products") + n * F.col("drift_a") * F.col("drift_b")) / spreads[0] / spreads[1]
-    merged = moments.withColumns(drifts).groupBy(*_PAIR).agg(
-        F.sum(n).alias("n_areas"), F.when(varies & (F.least(*spreads) > 0), clamp(correlation, 1.0)).alias("correlation")
+    defined = varies & (F.least(*spreads) > 0)
+    return (
+        moments.withColumns(drifts)
+        .groupBy(*_PAIR)
+        .agg(F.sum(n).alias("n_areas"), F.when(defined, clamp(correlation, 1.0)).alias("correlation"))
+        .where(F.col("n_areas") >= min_areas)
     )
-    return merged.where(F.col("n_areas") >= min_areas)

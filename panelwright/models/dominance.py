@@ -58,13 +58,14 @@ def _sweep_diagonals(points: DataFrame, years: Groups) -> DataFrame:
     folder = scratch_path(spark, "tiers")
     placed = years.with_slice_number(years.with_slice_number(materialise(points), "strip", "x", "y"), "band", "y", "x")
     grid = save_table(placed.withColumn("diagonal", F.col("strip") + F.col("band")), f"{folder}/grid", "diagonal")
-    last_diagonal, last_strip, last_band = grid.agg(*(F.zeroifnull(F.max(name)) for name in ("diagonal", "strip", "band"))).first()
+    last = grid.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("diagonal", "strip", "band"))).first()
+    within_grid = (F.col("strip") <= last.strip) & (F.col("band") <= last.band)
 
     handed_on = grid.drop("diagonal").limit(0)
-    for diagonal in range(last_diagonal + 1):
+    for diagonal in range(last.diagonal + 1):
         cells = grid.where(F.col("diagonal") == diagonal).drop("diagonal").unionByName(handed_on)
         swept = save_table(cells.groupBy(*_CELL).applyInPandas(_sweep, _ITEMS), f"{folder}/swept/diagonal={diagonal}")
-        handed_on = swept.where((F.col("kind") != POINT) & (F.col("strip") <= last_strip) & (F.col("band") <= last_band))
+        handed_on = swept.where((F.col("kind") != POINT) & within_grid)
     return spark.read.schema(_ITEMS).parquet(f"{folder}/swept")
 
 

@@ -31,4 +31,5 @@ def area_under_roc(rows: DataFrame, score: str, label: str) -> DataFrame:
     # Pairs of two true rows cancel in the sum, which leaves wins minus losses against the false rows.
     net_wins = F.sum(F.when(F.col(label), F.col("lead").cast("double")))
     n_contests = F.count_if(label).cast("double") * F.count_if(~F.col(label))
-    return ranked.agg(F.count("*").alias("n_labelled"), ((1 + F.try_divide(net_wins, n_contests)) / 2).alias("area_under_roc"))
+    area = (1 + F.try_divide(net_wins, n_contests)) / 2
+    return ranked.agg(F.count("*").alias("n_labelled"), area.alias("area_under_roc"))

@@ -50,12 +50,13 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """Per indicator, the exact median symmetric error of the forecast and of repeating the last value."""
     contenders = {"forecast_error": "forecast_value", "last_value_error": "prev_value"}
     tested = forecasts.dropna(subset="actual_value")
-    errors = tested.select(
-        "indicator_id", *(F.abs(symmetric_change(guess, "actual_value")).alias(name) for name, guess in contenders.items())
-    ).unpivot("indicator_id", list(contenders), "measure", "error")
+    misses = {name: F.abs(symmetric_change(guess, "actual_value")) for name, guess in contenders.items()}
+    errors = tested.withColumns(misses).unpivot("indicator_id", list(contenders), "measure", "error")
     groups = Groups.measure(tested, ["indicator_id"]).subdivided("measure")
-    medians = groups.rank(errors, "error").groupBy(*groups.keys).agg(
-        F.count("*").alias("n_tested"), median_of_ranked("error").alias("median")
+    medians = (
+        groups.rank(errors, "error")
+        .groupBy(*groups.keys)
+        .agg(F.count("*").alias("n_tested"), median_of_ranked("error").alias("median"))
     )
     return medians.groupBy("indicator_id", "n_tested").agg(
         *(F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in contenders)

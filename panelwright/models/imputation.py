@@ -24,6 +24,7 @@ from panelwright.operators.groups import Groups
 from panelwright.storage.workspace import materialise
 
 FOLDS = 5
+AREAS_PER_BLOCK = 20_000
 PENALTY = 5.0
 INTERCEPT_PENALTY = 1e-9
 ATTRIBUTES = ("macro_region", "income_group")
@@ -90,8 +91,9 @@ def _fit(examples: DataFrame, n_targets: int, n_slots: int) -> DataFrame:
             weights[fold, allowed] = np.linalg.solve(gram[np.ix_(allowed, allowed)], training[allowed, -1])
         return pa.table({"target_no": [target_no] * FOLDS, "fold": np.arange(FOLDS), "weights": list(weights)})
 
+    block = Groups.measure(examples, ["fold"]).block_of("ref_area", AREAS_PER_BLOCK)
     return (
-        examples.select("fold", Groups.measure(examples, ["fold"]).block_of("ref_area").alias("block"), "features", "reported")
+        examples.select("fold", block.alias("block"), "features", "reported")
         .groupBy("fold", "block")
         .applyInArrow(normal_equations, "target_no long, fold long, equations array<double>")
         .groupBy("target_no", "fold")
@@ -104,7 +106,7 @@ def _fit(examples: DataFrame, n_targets: int, n_slots: int) -> DataFrame:
 def estimate_values(
     observations: DataFrame, areas: DataFrame, targets: Sequence[str], predictors: Sequence[str], year: int
 ) -> DataFrame:
-    """For each of ``targets`` and each area with any value in ``year``: what it reported, if anything, and an estimate."""
+    """Per target and area with any value in ``year``: what the area reported, if anything, and an estimate."""
     predictors = list(dict.fromkeys([*targets, *predictors]))
     examples = materialise(_examples(standings(observations, year), areas, targets, predictors))
     models = materialise(_fit(examples, len(targets), len(predictors) + len(ATTRIBUTES) * SLOTS_PER_ATTRIBUTE + 1))

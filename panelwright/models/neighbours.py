@@ -1,13 +1,14 @@
 """Each area's nearest neighbours by profile, found exactly without comparing all pairs.
 
-A k-d tree fitted to a sample divides the profiles into cells of similar size. An area's neighbours
-within its own cell bound how far its true neighbours can be, and it then visits only the cells
-that reach within that radius. The visits per area depend on the dimension, not on the number of areas.
+A k-d tree fitted to a sample divides the profiles into small cells. An area's neighbours within its
+own cell bound how far its true neighbours can be, and it then visits only the cells that reach
+within that radius. The visits per area depend on the dimension, not on the number of areas.
 """
 
 from __future__ import annotations
 
 import math
+from collections import deque
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,71 +20,86 @@ from panelwright.models.blocks import stack_vectors
 from panelwright.storage.workspace import materialise
 
 CELL_SIZE = 1024
-MAX_DEPTH = 16
 SAMPLES_PER_CELL = 32
-DISTANCES_AT_ONCE = 2**21
+MAX_SAMPLE = 1_000_000
+DISTANCES_AT_ONCE = 2**18
 # Profiles are nudged apart by less than this to be placed, so that identical ones fill many cells rather than one.
 NUDGE = 1e-11
 RADIUS_SLACK = 1e-6
 
+_VISITS = "ref_area string, profile array<double>, radius double, cell long"
+_PEERS = "ref_area string, peer_area string, distance double"
+
 
 @dataclass(frozen=True)
 class SplitTree:
-    """A complete binary tree in heap order: node ``i`` has the children ``2i`` and ``2i + 1``. Leaves are cells."""
+    """A binary tree as arrays by node. A node's children are ``first_child`` and the next; a cell has 0 there."""
 
-    depth: int
     axis: np.ndarray
     threshold: np.ndarray
+    first_child: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> SplitTree:
-        """Halve the sample at each node, along the axis on which it varies most."""
-        axis, threshold = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-        points_at = {1: sample}
-        for node in range(1, 2**depth):
-            points = points_at.pop(node, ())
-            if len(points):
-                axis[node] = points.var(axis=0).argmax()
-                threshold[node] = np.median(points[:, axis[node]])
-                goes_right = points[:, axis[node]] > threshold[node]
-                points_at |= {2 * node: points[~goes_right], 2 * node + 1: points[goes_right]}
-        return cls(depth, axis, threshold)
-
-    def cell_of(self, points: np.ndarray) -> np.ndarray:
-        node = np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.threshold[node])
-        return node
+    def fit(cls, sample: np.ndarray, per_cell: float) -> SplitTree:
+        """Split the sample's widest extent in the middle until no cell holds more than ``per_cell`` points.
+
+        Unlike splits at the median, this keeps scattered areas out of the many cells of a dense crowd.
+        """
+        nodes, waiting = [], deque([sample])
+        while waiting:
+            points = waiting.popleft()
+            if len(points) > per_cell:
+                axis = np.ptp(points, axis=0).argmax()
+                threshold = (points[:, axis].min() + points[:, axis].max()) / 2
+                beyond = points[:, axis] > threshold
+                if beyond.any():
+                    nodes.append((axis, threshold, len(nodes) + len(waiting) + 1))
+                    waiting.extend([points[~beyond], points[beyond]])
+                    continue
+            nodes.append((0, 0.0, 0))
+        return cls(*map(np.array, zip(*nodes)))
 
     def cells_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a point's index and a cell that comes closer to it than its radius."""
-        index, node, gaps = np.arange(len(points)), np.ones(len(points), dtype=np.int64), np.zeros(points.shape)
-        for _ in range(self.depth):
+        """All pairs of a point's index and a cell that holds it or comes closer to it than its radius."""
+        index, node, gaps = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), np.zeros(points.shape)
+        found = []
+        while len(index):
+            inner = self.first_child[node] > 0
+            found.append([index[~inner], node[~inner]])
+            index, node, gaps = index[inner], node[inner], gaps[inner]
+
             offset = points[index, self.axis[node]] - self.threshold[node]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(index)), self.axis[node]] = offset
             crosses = np.linalg.norm(far_gaps, axis=1) < radius[index]
-            near = 2 * node + (offset > 0)
-            index, node = np.append(index, index[crosses]), np.append(near, near[crosses] ^ 1)
+            near, far = self.first_child[node] + (offset > 0), self.first_child[node] + (offset <= 0)
+            index, node = np.append(index, index[crosses]), np.append(near, far[crosses])
             gaps = np.vstack([gaps, far_gaps[crosses]])
-        return index, node
+        index, cell = np.hstack(found)
+        return index, cell
+
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        index, cell = self.cells_within(points, np.zeros(len(points)))
+        return cell[index.argsort()]
 
 
 def _closest(seekers: np.ndarray, residents: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """For each seeker, the indices of and distances to its ``count`` closest residents, or to all if fewer."""
     count, norms = min(count, len(residents)), (residents**2).sum(axis=1)
-    parts = np.array_split(seekers, math.ceil(len(seekers) * len(residents) / DISTANCES_AT_ONCE))
-    closest = np.vstack([np.argpartition(norms - 2 * part @ residents.T, count - 1)[:, :count].copy() for part in parts])
+    closest, step = np.empty((len(seekers), count), dtype=int), math.ceil(DISTANCES_AT_ONCE / len(residents))
+    for start in range(0, len(seekers), step):
+        part = slice(start, start + step)
+        closest[part] = np.argpartition(norms - 2 * seekers[part] @ residents.T, count - 1)[:, :count]
     return closest, np.linalg.norm(residents[closest] - seekers[:, None, :], axis=2)
 
 
 def _fit_tree(areas: DataFrame, cell_size: int) -> SplitTree:
     n_areas = areas.count()
-    depth = min(MAX_DEPTH, (max(n_areas - 1, 0) // cell_size).bit_length())
-    if not depth:
-        return SplitTree.fit(np.empty((0, 0)), depth)
-    fraction = min(1.0, SAMPLES_PER_CELL * 2**depth / n_areas)
-    return SplitTree.fit(stack_vectors(areas.sample(fraction, seed=0).select("place").toArrow()["place"]), depth)
+    if n_areas <= cell_size:
+        return SplitTree.fit(np.empty((0, 0)), cell_size)
+    fraction = min(1.0, SAMPLES_PER_CELL / cell_size, MAX_SAMPLE / n_areas)
+    sample = areas.sample(fraction, seed=0).select("place").toArrow()
+    return SplitTree.fit(stack_vectors(sample["place"]), cell_size * fraction)
 
 
 def nearest_areas(profiles: DataFrame, peers: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -93,6 +109,8 @@ def nearest_areas(profiles: DataFrame, peers: int = 5, cell_size: int = CELL_SIZ
         "place", F.transform("profile", lambda standing: standing + nudge)
     )
     tree = _fit_tree(areas, cell_size)
+    # An area also finds itself, so it looks for one more than it needs.
+    wanted = peers + 1
 
     @F.arrow_udf("long")
     def cell_of(places: pa.Array) -> pa.Array:
@@ -100,11 +118,10 @@ def nearest_areas(profiles: DataFrame, peers: int = 5, cell_size: int = CELL_SIZ
 
     def plan_visits(cell: pa.Table) -> pa.Table:
         points, home = stack_vectors(cell["profile"]), cell["cell"].to_numpy()
-        # Every area finds itself first, so it looks for one more than it needs.
-        _, distances = _closest(points, points, peers + 1)
-        radius = distances.max(axis=1) if len(points) > peers else np.full(len(points), np.inf)
+        _, distances = _closest(points, points, wanted)
+        radius = distances.max(axis=1) if len(points) >= wanted else np.full(len(points), np.inf)
         index, target = tree.cells_within(points, radius)
-        away = target != home[index]
+        away = (target != home[index]) & (radius[index] > 0)
         visitors = cell.drop_columns("cell").append_column("radius", pa.array(radius))
         visits = pa.concat_tables([visitors, visitors.take(index[away])])
         return visits.append_column("cell", pa.array(np.append(home, target[away])))
@@ -112,16 +129,15 @@ def nearest_areas(profiles: DataFrame, peers: int = 5, cell_size: int = CELL_SIZ
     def meet(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         visitor, resident, distance = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
         if visitors.num_rows and residents.num_rows:
-            closest, distances = _closest(stack_vectors(visitors["profile"]), stack_vectors(residents["spot"]), peers + 1)
+            closest, distances = _closest(stack_vectors(visitors["profile"]), stack_vectors(residents["spot"]), wanted)
             visitor, place = np.nonzero(distances <= visitors["radius"].to_numpy()[:, None] + RADIUS_SLACK)
             resident, distance = closest[visitor, place], distances[visitor, place]
         pairs = [visitors["ref_area"].take(visitor), residents["peer_area"].take(resident), distance]
         return pa.table(pairs, names=["ref_area", "peer_area", "distance"])
 
     housed = areas.select("ref_area", "profile", cell_of("place").alias("cell"))
-    visits = housed.groupBy("cell").applyInArrow(plan_visits, "ref_area string, profile array<double>, radius double, cell long")
-    residents = housed.toDF("peer_area", "spot", "home").groupBy("home")
-    met = visits.groupBy("cell").cogroup(residents).applyInArrow(meet, "ref_area string, peer_area string, distance double")
+    visits = housed.groupBy("cell").applyInArrow(plan_visits, _VISITS).groupBy("cell")
+    met = visits.cogroup(housed.toDF("peer_area", "spot", "home").groupBy("home")).applyInArrow(meet, _PEERS)
     peer_no = F.row_number().over(Window.partitionBy("ref_area").orderBy("distance", "peer_area"))
     return (
         met.where(F.col("ref_area") != F.col("peer_area"))

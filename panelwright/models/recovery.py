@@ -59,7 +59,8 @@ def _examples(panel: DataFrame, lower_is_better: Polarity, shock: Shock) -> Data
 
 def _with_features(examples: DataFrame) -> DataFrame:
     hasher = FeatureHasher(numFeatures=INDICATOR_SLOTS, inputCols=["indicator_id"], outputCol="indicator")
-    return VectorAssembler(inputCols=[*_MEASURES, "indicator"], outputCol="features").transform(hasher.transform(examples))
+    assembler = VectorAssembler(inputCols=[*_MEASURES, "indicator"], outputCol="features")
+    return assembler.transform(hasher.transform(examples))
 
 
 def recovery_probabilities(

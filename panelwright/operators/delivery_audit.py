@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.documents import json_type
-from panelwright.functions.values import RELATIVE_TOLERANCE
 from panelwright.functions.periods import is_year
+from panelwright.functions.values import RELATIVE_TOLERANCE
 from panelwright.operators.screening import ALL_FAULTS, with_years
 from panelwright.schema import KEY
 from panelwright.sources.record_files import file_records
@@ -81,7 +81,8 @@ def offline_run_verdicts(files: DataFrame) -> DataFrame:
         "no_indicator": F.col("indicator_id").isNotNull(),
     }
     first_faulty = [F.min(F.when(test, None).otherwise(F.col("record_no"))).alias(name) for name, test in sound.items()]
-    judged = file_records(files).groupBy("file_id", "reason").agg(F.count("record_no").alias("n_records"), *first_faulty)
+    n_records = F.count("record_no").alias("n_records")
+    judged = file_records(files).groupBy("file_id", "reason").agg(n_records, *first_faulty)
     content_verdict = _first_that_applies(
         {"empty": F.col("n_records") == 0} | {name: F.col(name).isNotNull() for name in sound}
     )

@@ -25,16 +25,24 @@ from pyspark.sql import functions as F
 from panelwright.functions.values import as_column
 from panelwright.storage.workspace import materialise
 
-MIN_SLICE_SETTING = "spark.panelwright.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
-SLICES_PER_PARTITION = 2
+SLICE_SETTING = "spark.panelwright.sliceRows"
+SMALL_GROUP_ROWS = 50_000
+HUGE_GROUP_ROWS = 5_000_000
+BLOCK_ROWS = 100_000
+SLICES_PER_PARTITION = 4
+MAX_CUTS = 2**18 - 1
 SAMPLES_PER_SLICE = 64
 SAMPLE_SEED = 7
 
 
-def min_slice_rows(spark: SparkSession) -> int:
-    """The number of rows below which a group is never worth splitting."""
-    return int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salted(rows: DataFrame) -> DataFrame:
+    """Salt by input partition: it tells exact copies apart, and a retried task draws the same salt."""
+    n_salts = SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_salt", F.spark_partition_id() % n_salts)
 
 
 def with_count_below(rows: DataFrame, cuts: str, value: str, name: str, max_cuts: int) -> DataFrame:
@@ -65,37 +73,38 @@ class Groups:
     """The groups of a table under ``keys``, which must not be null, with an estimate of their sizes."""
 
     keys: list[str]
+    total: int
     largest: int
+    need_slicing: bool
     slice_rows: int
-    max_slices: int
-    n_blocks: int
 
     @classmethod
     def measure(cls, table: DataFrame, keys: Sequence[str]) -> Groups:
         """Estimate group sizes from a sample of the key columns. This runs one light job.
 
-        ``table`` need not hold the rows that will be ordered, only groups at least as large.
+        ``table`` need not hold the rows that will be ordered, only groups at least as large. Slicing
+        is worth its extra passes once a group is huge, or holds more than one core's share of the
+        rows. The session setting ``spark.panelwright.sliceRows`` puts a fixed size in place of that rule.
         """
         spark = table.sparkSession
-        floor = min_slice_rows(spark)
-        fraction = min(1.0, SAMPLES_PER_SLICE / floor)
+        fixed_size = int(spark.conf.get(SLICE_SETTING, "0"))
+        fraction = min(1.0, SAMPLES_PER_SLICE / (fixed_size or SMALL_GROUP_ROWS))
         sampled = table.sample(fraction, SAMPLE_SEED).select(F.xxhash64(*keys).alias("group"))
         top_counts = sampled.rollup("group").count().orderBy(F.desc("count")).take(2)
         total, largest = [math.ceil(row["count"] / fraction) for row in top_counts] or (0, 0)
-        max_slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(list(keys), largest, max(floor, total // max_slices), max_slices, largest // floor + 1)
-
-    @property
-    def need_slicing(self) -> bool:
-        return self.largest > self.slice_rows
+        partitions = _shuffle_partitions(spark)
+        share_of_core = total // min(partitions, spark.sparkContext.defaultParallelism)
+        slice_rows = fixed_size or max(SMALL_GROUP_ROWS // 2, total // (SLICES_PER_PARTITION * partitions))
+        tolerable = fixed_size or max(2 * slice_rows, min(share_of_core, HUGE_GROUP_ROWS))
+        return cls(list(keys), total, largest, largest > tolerable, slice_rows)
 
     def subdivided(self, *more_keys: str) -> Groups:
         """Finer groups of the same table. None is larger than these, so they need no new measurement."""
         return replace(self, keys=[*self.keys, *more_keys])
 
-    def block_of(self, member: str) -> Column:
+    def block_of(self, member: str, block_rows: int = BLOCK_ROWS) -> Column:
         """A hash bucket of ``member`` that divides every group into blocks small enough to hold in memory."""
-        return F.pmod(F.xxhash64(member), F.lit(self.n_blocks))
+        return F.pmod(F.xxhash64(member), F.lit(self.largest // min(block_rows, 2 * self.slice_rows) + 1))
 
     def rank(
         self, rows: DataFrame, *order: Column | str, bounds_of: str | None = None, stored: bool = False
@@ -134,7 +143,7 @@ class Groups:
                 ).alias("_others"),
             )
         )
-        # At most three slices per cut point, and cut_points limits those.
+        # At most three slices per cut point, and there are at most MAX_CUTS of those.
         joined = ranked_within(sliced, [*self.keys, "_slice", "_salt"]).join(
             F.broadcast(slices), [*self.keys, "_slice"], "left"
         )
@@ -187,7 +196,7 @@ class Groups:
         """
         if not self.need_slicing:
             return left.join(right, self.keys, "left")
-        salted = materialise(self._salted(right))
+        salted = materialise(_salted(right))
         salts = salted.select(*self.keys, "_salt").distinct()
         return left.join(salts, self.keys, "left").join(salted, [*self.keys, "_salt"], "left").drop("_salt")
 
@@ -217,13 +226,9 @@ class Groups:
         joined = sliced.withColumn("_inside", inside).join(handed_over, piece, "left")
         return joined.select(*rows.columns, value.alias(name))
 
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        """Salt by input partition: it tells exact copies apart, and a retried task draws the same salt."""
-        return rows.withColumn("_salt", F.spark_partition_id() % self.max_slices)
-
     def _sliced(self, rows: DataFrame, order: Sequence[Column | str], stored: bool) -> DataFrame:
         """Add ``_slice`` and ``_salt``. Even slices lie between cut points, odd ones on a cut point."""
-        placed = self._salted(self._placed(rows, order)) if stored else self._placed(materialise(self._salted(rows)), order)
+        placed = _salted(self._placed(rows, order)) if stored else self._placed(materialise(_salted(rows)), order)
         on_cut = F.get("_cuts", "_cuts_below").eqNullSafe(F.col("_order"))
         return placed.select(
             *rows.columns,
@@ -239,7 +244,7 @@ class Groups:
         rows = rows.withColumn("_order", sort_key)
         stride = min(SAMPLES_PER_SLICE, self.slice_rows)
         position = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_order"))
-        max_cuts = 2 * self.max_slices - 1
+        max_cuts = min(MAX_CUTS, 4 * self.total // self.slice_rows + 1)
         # Any set of cut points gives the same result, so the limit costs at worst some balance, and it
         # bounds the broadcast whatever the data. They are stored so that a retry cannot draw others.
         cuts = materialise(

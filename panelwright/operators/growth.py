@@ -30,9 +30,10 @@ def with_previous_value(observations: DataFrame, arrival: Sequence[str] = (), *,
     any series are left out, and so are those whose period is not a year, unless ``strict`` makes
     that an error; ``screening.set_aside`` lists them.
     """
-    records = usable(with_years(observations, strict=strict), SERIES_FAULTS).withColumn("obs_value", finite("obs_value"))
+    records = usable(with_years(observations, strict=strict), SERIES_FAULTS)
+    values = records.withColumn("obs_value", finite("obs_value"))
     within_year = arrival or ("obs_value", "ref_area_name", "indicator_name")
-    return Groups.measure(observations, SERIES).lag(records, "obs_value", "prev_value", "time_period", *within_year)
+    return Groups.measure(observations, SERIES).lag(values, "obs_value", "prev_value", "time_period", *within_year)
 
 
 def with_growth(pairs: DataFrame) -> DataFrame:

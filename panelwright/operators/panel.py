@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import DataError
 from panelwright.functions.periods import in_years, is_year
 from panelwright.functions.values import finite
+from panelwright.operators.groups import Groups
 from panelwright.operators.screening import ALL_FAULTS, with_years
 from panelwright.schema import KEY, LABELS, SERIES
 
@@ -51,11 +52,31 @@ def latest_values(observations: DataFrame) -> DataFrame:
     return usable.groupBy(*KEY).agg(F.max_by("obs_value", "obs_id").alias("obs_value"))
 
 
+def latest_values_by_series(observations: DataFrame) -> DataFrame:
+    """The same panel as ``latest_values``, for analyses along series, which then need no shuffle of their own.
+
+    Repeats are dropped within the sort by series. If some series is too heavily repeated for
+    one task, they are collapsed by aggregation after all.
+    """
+    if Groups.measure(observations, SERIES).need_slicing:
+        return latest_values(observations)
+    next_year = F.lead("time_period").over(Window.partitionBy(*SERIES).orderBy("time_period", "obs_id"))
+    ordered = with_years(observations, ALL_FAULTS).withColumn("next_year", next_year)
+    return ordered.where("next_year IS DISTINCT FROM time_period").select(*KEY, "obs_value")
+
+
 def latest_records(observations: DataFrame) -> DataFrame:
-    """Like ``latest_values``, but with every column of the record that is kept."""
-    others = [name for name in observations.columns if name not in KEY]
-    kept = with_years(observations, ALL_FAULTS).groupBy(*KEY).agg(F.max_by(F.struct(*others), "obs_id").alias("kept"))
-    return kept.select(*KEY, "kept.*").select(*observations.columns)
+    """Like ``latest_values``, but with every column of the record that is kept, and laid out by year and area."""
+    age = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.desc("obs_id")))
+
+    def newest(records: DataFrame) -> DataFrame:
+        return records.withColumn("age", age).where("age = 1").drop("age")
+
+    records = with_years(observations, ALL_FAULTS)
+    if Groups.measure(observations, KEY).need_slicing:
+        # Left to choose the shuffle itself, Spark drops older records before it, which a much-repeated key needs.
+        records = newest(records)
+    return newest(records.repartitionByRange("time_period", *SERIES))
 
 
 def value_in(year: int) -> Column:

@@ -13,6 +13,7 @@ from panelwright.functions.values import finite, is_finite, range_breach
 from panelwright.operators.panel import select_series
 from panelwright.operators.screening import with_years
 from panelwright.schema import KEY, LABELS, SECTION
+from panelwright.storage.workspace import materialise
 
 
 def _code_rule(code: str, listed: str, subject: str) -> Column:
@@ -24,7 +25,8 @@ def with_broken_rules(observations: DataFrame, indicators: DataFrame, areas: Dat
     """Add ``broken_rules``, the names of all the rules that a record breaks; empty for a clean record."""
     ranges = indicators.select("indicator_id", "valid_min", "valid_max", F.lit(True).alias("indicator_listed"))
     codes = areas.select("ref_area", F.lit(True).alias("area_listed"))
-    broken = F.array(
+    broken = F.concat_ws(
+        ",",
         _code_rule("ref_area", "area_listed", "area"),
         _code_rule("indicator_id", "indicator_listed", "indicator"),
         F.when(is_year(), None).otherwise("bad_period"),
@@ -33,14 +35,18 @@ def with_broken_rules(observations: DataFrame, indicators: DataFrame, areas: Dat
         F.when(range_breach("obs_value", "valid_min", "valid_max").isNotNull(), "out_of_range"),
     )
     looked_up = observations.join(ranges, "indicator_id", "left").join(codes, "ref_area", "left")
-    return looked_up.select(*observations.columns, F.array_compact(broken).alias("broken_rules"))
+    names = F.when(broken == "", F.array().cast("array<string>")).otherwise(F.split(broken, ","))
+    return looked_up.select(*observations.columns, names.alias("broken_rules"))
 
 
 def duplicate_keys(observations: DataFrame) -> DataFrame:
     """Keys that occur more than once: ``redelivered`` copies, values ``resent`` unchanged, or a ``conflict``."""
+    # Few keys repeat, so suspects are found by shuffling hashes alone. The exact counts weed out any collision.
+    keyed = observations.dropna(subset=KEY).withColumn("key_hash", F.xxhash64(*KEY))
+    suspects = materialise(keyed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
     # Records with the same obs_id are copies, so each id belongs to one value and the counts of ids add up.
     values = (
-        observations.dropna(subset=KEY)
+        keyed.join(suspects, "key_hash", "left_semi")
         .groupBy(*KEY, finite("obs_value").alias("value"))
         .agg(F.count("*").alias("n_rows"), F.count_distinct("obs_id").alias("n_ids"))
     )

@@ -13,7 +13,8 @@ from panelwright.storage.workspace import materialise
 
 
 def _positive_headcounts(headcounts: DataFrame) -> DataFrame:
-    return headcounts.where(F.col("obs_value") > 0).select("ref_area", "time_period", F.col("obs_value").alias("headcount"))
+    headcount = F.col("obs_value")
+    return headcounts.where(headcount > 0).select("ref_area", "time_period", headcount.alias("headcount"))
 
 
 def per_resident(totals: DataFrame, headcounts: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ def fill_gaps(panel: DataFrame, through_year: int) -> DataFrame:
     value, observed = F.col("obs_value"), year == known_year
     last_covered = F.coalesce(next_year - 1, F.greatest(known_year, F.lit(through_year)))
     on_line = value + (F.col("next_value") - value) * (year - known_year) / (next_year - known_year)
+    kind = F.when(observed, "observed").when(next_year.isNull(), "carried").otherwise("interpolated")
     return (
         _with_next_value(panel)
         .withColumn("year", F.explode(F.sequence(known_year, last_covered)))
@@ -48,7 +49,7 @@ def fill_gaps(panel: DataFrame, through_year: int) -> DataFrame:
             *SERIES,
             year.alias("time_period"),
             F.when(observed | next_year.isNull(), value).otherwise(on_line).alias("filled_value"),
-            F.when(observed, "observed").when(next_year.isNull(), "carried").otherwise("interpolated").alias("fill_kind"),
+            kind.alias("fill_kind"),
         )
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelwright.functions.codes import or_unknown
 from panelwright.functions.periods import in_years
 from panelwright.functions.values import (
     at_least_as_good,
@@ -18,7 +19,6 @@ from panelwright.functions.values import (
     percent_change,
     recovery_flag,
 )
-from panelwright.functions.codes import or_unknown
 from panelwright.operators.catalogue import Polarity, read_settings, with_polarity
 from panelwright.operators.groups import Groups, median_of_ranked
 from panelwright.operators.panel import value_in, value_of_year, values_by_year, whole_series
@@ -182,7 +182,9 @@ def summary_by_group(
     readings = values_by_year(observations, shock.years).select(*SERIES, *shock.readings())
     measurable = readings.where((F.col("baseline_avg") != 0) & F.col("shock_value").isNotNull())
     groupings = {"region": or_unknown("macro_region"), "income": or_unknown("income_group"), "all": F.lit("all")}
-    memberships = [F.struct(F.lit(kind).alias("group_kind"), name.alias("group_name")) for kind, name in groupings.items()]
+    memberships = [
+        F.struct(F.lit(kind).alias("group_kind"), name.alias("group_name")) for kind, name in groupings.items()
+    ]
     members = (
         with_impact(measurable, lower_is_better)
         .join(areas.select("ref_area", "macro_region", "income_group"), "ref_area", "left")

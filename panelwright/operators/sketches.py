@@ -13,6 +13,7 @@ from panelwright.operators.groups import with_count_below
 from panelwright.operators.ranking import RANKING_FAULTS
 from panelwright.operators.screening import usable, with_years
 from panelwright.schema import KEY, SECTION
+from panelwright.storage.workspace import materialise
 
 # 2**12 registers give a standard error of about 1.6 percent.
 SKETCH_BITS = 12
@@ -31,20 +32,23 @@ def section_quantiles(
 
 
 def approximate_ranks(
-    panel: DataFrame, lower_is_better: Polarity = None, steps: int = 256, accuracy: int = 1000
+    panel: DataFrame, lower_is_better: Polarity = None, steps: int = 128, accuracy: int = 1000
 ) -> DataFrame:
     """Rank each value by where it falls on a ladder of its cross-section's quantiles.
 
     The error is at most ``n_areas * (1 / steps + 1 / accuracy) + 1``. Equal values get equal ranks,
     and a better value never ranks behind a worse one.
     """
-    values = with_polarity(panel, lower_is_better).withColumn("sort_key", best_first("obs_value"))
+    values = with_polarity(materialise(panel), lower_is_better).withColumn("sort_key", best_first("obs_value"))
     rungs = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(1, steps))})")
     ladders = values.groupBy(*SECTION).agg(
         F.count("*").alias("n_areas"), F.percentile_approx("sort_key", rungs, accuracy).alias("ladder")
     )
-    placed = with_count_below(values.join(ladders, SECTION), "ladder", "sort_key", "rungs_below", steps - 1)
-    return placed.select(*KEY, "obs_value", "n_areas", F.expr(f"1 + rungs_below * n_areas DIV {steps}").alias("approx_rank"))
+    # Once Spark knows how small the ladders are, it takes them to the values instead of shuffling those.
+    with_ladders = values.join(materialise(ladders), SECTION)
+    placed = with_count_below(with_ladders, "ladder", "sort_key", "rungs_below", steps - 1)
+    rank = F.expr(f"1 + rungs_below * n_areas DIV {steps}")
+    return placed.select(*KEY, "obs_value", "n_areas", rank.alias("approx_rank"))
 
 
 def coverage_sketches(observations: DataFrame) -> DataFrame:

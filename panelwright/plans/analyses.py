@@ -17,19 +17,19 @@ def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compound_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised growth from each series' first value to its latest."""
-    return growth.compound_growth(Tables(spark, data_dir).panel)
+    return growth.compound_growth(Tables(spark, data_dir).panel_by_series)
 
 
 def growth_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten fastest rising and the ten fastest falling areas of each indicator and year."""
     tables = Tables(spark, data_dir)
-    return growth.growth_leaders(tables.panel, sized_by=tables.observations)
+    return growth.growth_leaders(tables.panel_by_series, sized_by=tables.observations)
 
 
 def growth_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly changes so far from the other areas' that they are probably errors."""
     tables = Tables(spark, data_dir)
-    return growth.growth_anomalies(tables.panel, sized_by=tables.observations)
+    return growth.growth_anomalies(tables.panel_by_series, sized_by=tables.observations)
 
 
 def shock_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,12 +62,13 @@ growth AS (
 
 _RANKS = f"""{PANEL},
 ranks AS (
-    SELECT *, rank() OVER ({BY_SECTION} ORDER BY {BADNESS}) AS rank, count(*) OVER ({BY_SECTION}) AS n_areas FROM panel),
+    SELECT *, rank() OVER ({BY_SECTION} ORDER BY {BADNESS}) AS rank, count(*) OVER ({BY_SECTION}) AS n_areas
+    FROM panel),
 moves AS (
     SELECT r.ref_area, r.indicator_id, r.time_period, r.rank, q.rank AS prev_rank, q.rank - r.rank AS places_gained,
            r.n_areas, q.n_areas AS prev_n_areas
-    FROM ranks r
-    JOIN ranks q ON r.ref_area = q.ref_area AND r.indicator_id = q.indicator_id AND r.time_period = q.time_period + 1)"""
+    FROM ranks r JOIN ranks q
+      ON r.ref_area = q.ref_area AND r.indicator_id = q.indicator_id AND r.time_period = q.time_period + 1)"""
 
 GROWTH_RATES = growth_of("observations", "obs_id")
 
@@ -122,7 +123,8 @@ hit AS (
     SELECT ref_area, indicator_id, min(time_period) FILTER (NOT worse) AS recovery_year
     FROM aftermath GROUP BY ALL HAVING bool_or(worse AND time_period = 2020)),
 spans AS (
-    SELECT *, coalesce(time_period < recovery_year, true) AS in_slump FROM aftermath JOIN hit USING (ref_area, indicator_id))
+    SELECT *, coalesce(time_period < recovery_year, true) AS in_slump
+    FROM aftermath JOIN hit USING (ref_area, indicator_id))
 SELECT ref_area, indicator_id, baseline_avg,
        first(time_period ORDER BY badness DESC, time_period) FILTER (in_slump) AS trough_year,
        first(obs_value ORDER BY badness DESC, time_period) FILTER (in_slump) AS trough_value,

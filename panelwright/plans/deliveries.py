@@ -18,7 +18,7 @@ from panelwright.storage.workspace import scratch_path
 
 def ingest_api_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of 2018 to 2023 in each request's answer, landed beside what had to be rejected."""
-    ingestion = ingest_answers(Tables(spark, data_dir).api_responses, PERIODS)
+    ingestion = ingest_answers(Tables(spark, data_dir).responses_by_request, PERIODS)
     return ingestion.save(scratch_path(spark, "landed")).records
 
 
@@ -30,7 +30,7 @@ def ingest_file_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingestion leaves out, and why: failed requests, records with unusable values and unreadable files."""
     tables = Tables(spark, data_dir)
-    sources = {"api": ingest_answers(tables.api_responses, PERIODS), "file": ingest_files(tables.record_files)}
+    sources = {"api": ingest_answers(tables.responses_by_request, PERIODS), "file": ingest_files(tables.record_files)}
     rejected = (_from_origin(origin, source.rejected, source.delivery) for origin, source in sources.items())
     return union_batches(*rejected).select("origin", "origin_id", "record_no", "reason")
 
@@ -49,7 +49,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     stacked = union_batches(
         _from_origin("store", tables.observations.withColumn("obs_value", without_nan("obs_value")), "obs_id"),
-        _from_origin("api", ingest_answers(tables.api_responses, PERIODS).records, "response_id"),
+        _from_origin("api", ingest_answers(tables.responses_by_request, PERIODS).records, "response_id"),
         _from_origin("file", ingest_files(tables.record_files).records, "file_id"),
     )
     return stacked.select("origin", "origin_id", "record_no", *RECORD_COLUMNS)
@@ -57,12 +57,12 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each logged request ends under the standard retry policy."""
-    return delivery_audit.retry_outcomes(Tables(spark, data_dir).api_responses)
+    return delivery_audit.retry_outcomes(Tables(spark, data_dir).responses_by_request)
 
 
 def live_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which logged runs a strict job would have stopped, and why."""
-    return delivery_audit.online_run_verdicts(Tables(spark, data_dir).api_responses, PERIODS)
+    return delivery_audit.online_run_verdicts(Tables(spark, data_dir).responses_by_request, PERIODS)
 
 
 def offline_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

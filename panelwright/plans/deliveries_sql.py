@@ -8,7 +8,8 @@ INGEST_FILE_PANEL = f"WITH {FILES} SELECT * FROM file_records"
 
 REJECTED_DELIVERIES = f"""
 WITH {RESPONSES}, {FILES}
-SELECT 'api' AS origin, response_id AS origin_id, record_no, if(value_type = 'NULL', 'json_null', 'unparsable') AS reason
+SELECT 'api' AS origin, response_id AS origin_id, record_no,
+       if(value_type = 'NULL', 'json_null', 'unparsable') AS reason
 FROM fetched SEMI JOIN last_attempts USING (response_id) WHERE obs_value IS NULL AND value_type IS NOT NULL
 UNION ALL
 SELECT 'api', response_id, NULL, outcome FROM last_attempts WHERE outcome <> 'ok'
@@ -39,7 +40,8 @@ LIVE_RUN_VERDICTS = f"""
 WITH {RESPONSES},
 first_three AS (FROM responses QUALIFY row_number() OVER (PARTITION BY run_id, request_id ORDER BY response_id) <= 3),
 answers AS (
-    SELECT run_id, request_id, min(response_id) FILTER (document IS NOT NULL) AS response_id FROM first_three GROUP BY ALL)
+    SELECT run_id, request_id, min(response_id) FILTER (document IS NOT NULL) AS response_id
+    FROM first_three GROUP BY ALL)
 SELECT run_id,
        CASE WHEN bool_or(response_id IS NULL) THEN 'fetch_failed'
             WHEN bool_or(response_id IN (SELECT response_id FROM responses WHERE records IS NULL)) THEN 'bad_shape'

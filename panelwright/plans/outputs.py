@@ -24,7 +24,7 @@ def _run_and_read_back(tables: Tables, source: Source) -> DataFrame:
 def live_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on the service's responses; returns the main figure of every row of its six outputs."""
     tables = Tables(spark, data_dir)
-    return _run_and_read_back(tables, FetchLog(tables.api_responses))
+    return _run_and_read_back(tables, FetchLog(tables.responses_by_request))
 
 
 def offline_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def store_latest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a tenth of each indicator's series, write their records as input files for an offline run, and list the draws."""
+    """Draw a tenth of each indicator's series, write them as input files for an offline run, and list the draws."""
     observations = Tables(spark, data_dir).observations
     draws = materialise(sampling.draw_series(observations))
     # Files have no obs_id, so the order of arrival is kept as the order of the records.

@@ -15,8 +15,9 @@ def _exported_run(source: str, records: str, arrival: str) -> str:
         SELECT 'covid_impact' AS dataset, *, shock_change_pct AS figure FROM ({impact_of(records)})
         UNION ALL BY NAME
         SELECT 'rankings' AS dataset, *, normalised_score AS figure FROM ({rankings_of(records)}))
-    SELECT dataset, file_format, nullif(ref_area, '') AS ref_area, nullif(indicator_id, '') AS indicator_id, time_period,
-           CASE WHEN file_format = 'csv' OR isfinite(figure) THEN figure END AS result_value, rank, recovered
+    SELECT dataset, file_format, nullif(ref_area, '') AS ref_area, nullif(indicator_id, '') AS indicator_id,
+           time_period, CASE WHEN file_format = 'csv' OR isfinite(figure) THEN figure END AS result_value,
+           rank, recovered
     FROM (SELECT *, unnest(['json', 'csv']) AS file_format FROM results)"""
 
 
@@ -25,8 +26,8 @@ LIVE_RUN_EXPORT = _exported_run(RESPONSES, "api_records", "response_id, record_n
 OFFLINE_RUN_EXPORT = _exported_run(FILES, "file_records", "file_id, record_no")
 
 EXPORT_RESULTS = f"""
-SELECT row_number() OVER (
-           ORDER BY list_position(['growth_rates', 'covid_impact', 'rankings'], dataset), file_format DESC) AS output_no,
+SELECT row_number() OVER (ORDER BY list_position(['growth_rates', 'covid_impact', 'rankings'], dataset),
+                                   file_format DESC) AS output_no,
        dataset, file_format, dataset || '.' || file_format AS output_name, n_rows
 FROM (SELECT *, unnest(['json', 'csv']) AS file_format FROM ({RESULT_COUNTS}))"""
 

@@ -34,8 +34,8 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the observations into a clean and a quarantine table, and list each rule that a record breaks."""
-    tables = Tables(spark, data_dir)
-    _, quarantine = publish.validate(tables.observations, tables.indicators, tables.areas, scratch_path(spark, "checked"))
+    tables, path = Tables(spark, data_dir), scratch_path(spark, "checked")
+    _, quarantine = publish.validate(tables.observations, tables.indicators, tables.areas, path)
     return quarantine.select("obs_id", F.explode("broken_rules").alias("rule_name")).distinct()
 
 

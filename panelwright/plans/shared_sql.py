@@ -1,5 +1,9 @@
 """DuckDB SQL fragments that the statements of several queries share."""
 
+from panelwright import schema
+
+RECORD = ", ".join(schema.RECORD_COLUMNS)
+LABELS = ", ".join(schema.LABELS)
 PERIOD_LIST = "('2018', '2019', '2020', '2021', '2022', '2023')"
 IS_YEAR = "regexp_full_match(time_period, '[0-9]{4}')"
 HAS_KEY = f"ref_area IS NOT NULL AND indicator_id IS NOT NULL AND {IS_YEAR}"
@@ -51,8 +55,8 @@ panel AS (SELECT ref_area, indicator_id, time_period, obs_value FROM panel_recor
 
 YEAR_PAIRS = """
 year_pairs AS (
-    SELECT p.*, q.obs_value AS prev_value FROM panel p
-    JOIN panel q ON p.ref_area = q.ref_area AND p.indicator_id = q.indicator_id AND p.time_period = q.time_period + 1)"""
+    SELECT p.*, q.obs_value AS prev_value FROM panel p JOIN panel q
+      ON p.ref_area = q.ref_area AND p.indicator_id = q.indicator_id AND p.time_period = q.time_period + 1)"""
 
 FEED = f"""
 feed AS (
@@ -121,6 +125,3 @@ file_records AS (
                 THEN (record ->> 'obs_value')::DOUBLE END AS obs_value,
            record ->> 'unit_measure' AS unit_measure, record ->> 'freq' AS freq
     FROM (SELECT file_id, generate_subscripts(records, 1) - 1 AS record_no, unnest(records) AS record FROM files))"""
-
-RECORD = "database_id, indicator_id, indicator_name, ref_area, ref_area_name, time_period, obs_value, unit_measure, freq"
-LABELS = "ref_area, ref_area_name, indicator_id, indicator_name"

@@ -50,7 +50,7 @@ def approx_section_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel value's rank to within half a percent of its cross-section, without a sort."""
+    """Every panel value's rank to within one percent of its cross-section, without a sort."""
     tables = Tables(spark, data_dir)
     return sketches.approximate_ranks(tables.panel, tables.indicators)
 
@@ -81,7 +81,8 @@ def dominance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convergence_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's areas in clubs whose paths converged over the twelve years to 2023, or in none."""
-    return clubs.convergence_clubs(Tables(spark, data_dir).panel, LATEST_YEAR - CLUB_PERIOD_YEARS + 1, LATEST_YEAR)
+    first_year = LATEST_YEAR - CLUB_PERIOD_YEARS + 1
+    return clubs.convergence_clubs(Tables(spark, data_dir).panel_by_series, first_year, LATEST_YEAR)
 
 
 def similar_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,15 +110,15 @@ def principal_component_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' forecast for 2023 beside the real value; reports the median errors per indicator."""
     tables = Tables(spark, data_dir)
-    forecasts = materialise(forecast.forecast(tables.panel, LATEST_YEAR, sized_by=tables.observations))
+    forecasts = materialise(forecast.forecast(tables.panel_by_series, LATEST_YEAR, sized_by=tables.observations))
     _report("forecast_errors", forecast.forecast_errors(forecasts))
     return forecasts
 
 
 def recovery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of recovery of untracked areas' series, learned from tracked areas; reports the area under the ROC curve."""
+    """The chance that untracked areas' series recover, learned from tracked areas; reports the area under ROC."""
     tables = Tables(spark, data_dir)
-    scored = recovery.recovery_probabilities(tables.panel, tables.areas.where("tracked"), tables.indicators)
+    scored = recovery.recovery_probabilities(tables.panel_by_series, tables.areas.where("tracked"), tables.indicators)
     _report("recovery_accuracy", evaluation.area_under_roc(scored, "recovery_probability", "recovered"))
     return scored
 

@@ -22,7 +22,8 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of 2018 to 2023 in every accepted response, each appended exactly once."""
     responses = _stream(Tables(spark, data_dir), "api_responses")
     landed = fetches.landed_records(responses, scratch_path(spark, "records"), PERIODS).catch_up()
-    return landed.where(F.col("disposition") == KEPT).select("response_id", "record_no", "requested_at", *KEY, "obs_value")
+    kept = landed.where(F.col("disposition") == KEPT)
+    return kept.select("response_id", "record_no", "requested_at", *KEY, "obs_value")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

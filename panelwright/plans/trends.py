@@ -14,43 +14,43 @@ from panelwright.sources.tables import Tables
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of missing years inside each series, with the values on either side."""
-    return series.gaps(Tables(spark, data_dir).panel)
+    return series.gaps(Tables(spark, data_dir).panel_by_series)
 
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous series: gaps interpolated, and the last value carried forward to 2023."""
-    return series.fill_gaps(Tables(spark, data_dir).panel, LATEST_YEAR)
+    return series.fill_gaps(Tables(spark, data_dir).panel_by_series, LATEST_YEAR)
 
 
 def rebased_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series as an index on its mean of 2018 and 2019."""
-    return series.rebased_index(Tables(spark, data_dir).panel)
+    return series.rebased_index(Tables(spark, data_dir).panel_by_series)
 
 
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-year moving average and growth volatility of each series."""
-    return series.rolling_trend(Tables(spark, data_dir).panel)
+    return series.rolling_trend(Tables(spark, data_dir).panel_by_series)
 
 
 def improvement_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series cut into unbroken runs of improvement, decline or standstill."""
     tables = Tables(spark, data_dir)
-    return series.improvement_streaks(tables.panel, tables.indicators)
+    return series.improvement_streaks(tables.panel_by_series, tables.indicators)
 
 
 def trend_counterfactual(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values from 2020 on against the straight line that each series followed before."""
-    return series.trend_counterfactual(Tables(spark, data_dir).panel, Shock().shock_year)
+    return series.trend_counterfactual(Tables(spark, data_dir).panel_by_series, Shock().shock_year)
 
 
 def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year and size of the clearest shift in level of each series."""
-    return series.level_breaks(Tables(spark, data_dir).panel)
+    return series.level_breaks(Tables(spark, data_dir).panel_by_series)
 
 
 def growth_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per indicator, whether areas that start lower grow faster."""
-    return series.growth_convergence(Tables(spark, data_dir).panel)
+    return series.growth_convergence(Tables(spark, data_dir).panel_by_series)
 
 
 def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from panelwright.plans.shared_sql import BY_SERIES, LOWER, PANEL, YEAR_PAIRS, re
 
 _HEADCOUNTS = f"""
 headcounts AS (
-    SELECT ref_area, time_period, obs_value AS headcount FROM panel WHERE indicator_id = '{HEADCOUNT_ID}' AND obs_value > 0)"""
+    SELECT ref_area, time_period, obs_value AS headcount
+    FROM panel WHERE indicator_id = '{HEADCOUNT_ID}' AND obs_value > 0)"""
 
 _LEAVES = """
 leaves AS (
@@ -54,9 +55,11 @@ steps AS (
     SELECT *, CASE WHEN obs_value = prev_value THEN 'flat' WHEN (obs_value < prev_value) = {LOWER} THEN 'better'
                    ELSE 'worse' END AS direction
     FROM year_pairs),
-islands AS (SELECT *, time_period - row_number() OVER ({BY_SERIES}, direction ORDER BY time_period) AS island FROM steps)
+islands AS (
+    SELECT *, time_period - row_number() OVER ({BY_SERIES}, direction ORDER BY time_period) AS island FROM steps)
 SELECT ref_area, indicator_id, min(time_period) - 1 AS start_year, max(time_period) AS end_year, direction,
-       count(*) AS n_steps, arg_min(prev_value, time_period) AS start_value, arg_max(obs_value, time_period) AS end_value
+       count(*) AS n_steps, arg_min(prev_value, time_period) AS start_value,
+       arg_max(obs_value, time_period) AS end_value
 FROM islands GROUP BY ref_area, indicator_id, direction, island"""
 
 TREND_COUNTERFACTUAL = f"""
@@ -116,7 +119,8 @@ weights AS (
            sum(headcount) OVER (PARTITION BY region, time_period) AS residents
     FROM headcounts JOIN leaves USING (ref_area))
 SELECT region AS macro_region, indicator_id, time_period, count(*) AS n_areas,
-       sum(headcount * obs_value) / sum(headcount) AS weighted_avg, sum(headcount) / max(residents) * 100 AS coverage_pct
+       sum(headcount * obs_value) / sum(headcount) AS weighted_avg,
+       sum(headcount) / max(residents) * 100 AS coverage_pct
 FROM panel JOIN weights USING (ref_area, time_period)
 WHERE indicator_id IN (SELECT indicator_id FROM indicators WHERE NOT additive) GROUP BY ALL"""
 

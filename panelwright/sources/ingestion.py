@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelwright.errors import DataError
@@ -68,10 +68,15 @@ class Ingestion:
 
     def require_clean(self) -> Ingestion:
         """Raise ``DataError`` if any delivery failed or any record was quarantined."""
-        for row in self.rejected.select(*self.arrival, "reason").take(1):
-            where = "" if row.record_no is None else f", record {row.record_no}"
-            raise DataError(f"Strict ingestion stopped at {self.delivery} {row[self.delivery]}{where}: {row.reason}.")
+        culprit = self.rejected.select(*self.arrival, "reason").first()
+        if culprit:
+            raise DataError(f"Strict ingestion stopped at {self.describe(culprit)}.")
         return self
 
+    def describe(self, rejected: Row) -> str:
+        """Where a rejected row came from and what is wrong with it, for an error message."""
+        position = "" if rejected.record_no is None else f", record {rejected.record_no}"
+        return f"{self.delivery} {rejected[self.delivery]}{position}: {rejected.reason}"
+
     def _having(self, wanted: str) -> DataFrame:
         return self.rows.where(F.col("disposition") == wanted).drop("disposition")

@@ -29,7 +29,7 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
         raise
     # The scan skips files of length zero. Starting from Spark's listing gets them reported as well.
     listing = spark.createDataFrame(list(enumerate(sorted(texts.inputFiles()), 1)), "file_id bigint, file_path string")
-    contents = texts.select("_metadata.file_path", F.col("value").alias("file_text"))
+    contents = texts.select(F.input_file_name().alias("file_path"), F.col("value").alias("file_text"))
     return listing.join(contents, "file_path", "left").select("file_id", "file_path", "file_text").fillna("")
 
 

@@ -82,7 +82,8 @@ def final_attempts(
 
     # Spark applies this limit before the shuffle too, so a request logged endlessly cannot swamp a task.
     allowed = responses.withColumn("attempt_no", F.row_number().over(in_order)).where(attempt_no <= policy.max_attempts)
-    ended_on = F.coalesce(F.min(F.when(answered, attempt_no)).over(whole_request), F.max(attempt_no).over(whole_request))
+    first_answered = F.min(F.when(answered, attempt_no)).over(whole_request)
+    ended_on = F.coalesce(first_answered, F.max(attempt_no).over(whole_request))
     outcome = F.when(answered, F.col("status")).when(attempt_no == policy.max_attempts, "exhausted")
     return (
         parse_responses(allowed, record_type)
@@ -155,7 +156,8 @@ def _ingest(parsed: DataFrame, verdict: Column, periods: Collection[str] | None)
     judged = normalise(explode_records(parsed, keep_empty=True)).withColumns(
         {"reason": reason, "obs_value": value_or_default(record)}
     )
-    return Ingestion.of(judged.where(wanted | F.col("reason").isNotNull()), "response_id", ["request_id", "requested_at"])
+    of_interest = judged.where(wanted | F.col("reason").isNotNull())
+    return Ingestion.of(of_interest, "response_id", ["request_id", "requested_at"])
 
 
 def ingest_answers(

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright import schema
-from panelwright.operators.panel import latest_values
+from panelwright.operators.panel import latest_values, latest_values_by_series
 
 SCHEMAS = {
     "observations": schema.OBSERVATIONS,
@@ -50,6 +50,11 @@ class Tables:
         """The observations resolved to one finite value per area, indicator and year."""
         return latest_values(self.observations)
 
+    @cached_property
+    def panel_by_series(self) -> DataFrame:
+        """The same panel, computed so that analyses along series share its shuffle."""
+        return latest_values_by_series(self.observations)
+
     @cached_property
     def revisions(self) -> DataFrame:
         """The feed of new, changed and withdrawn values, all newer than the observations."""
@@ -60,6 +65,11 @@ class Tables:
         """The fetch log: one row per HTTP attempt, with the raw body."""
         return spread(self.read("api_responses"), "response_id")
 
+    @cached_property
+    def responses_by_request(self) -> DataFrame:
+        """The same log, for work that goes through the attempts of each request."""
+        return spread(self.read("api_responses"), "request_id")
+
     @cached_property
     def record_files(self) -> DataFrame:
         """The input files of offline runs, one per row."""

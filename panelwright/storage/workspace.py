@@ -34,13 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def shared_root(spark: SparkSession) -> str:
     """The checkpoint folder that the cluster names. Only a local session may do without one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="panelwright-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelwright-"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -67,5 +66,11 @@ def materialise(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_path(rows.sparkSession, "stage"))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialise``, for rows that will be read whole and must keep their partitions and order."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))

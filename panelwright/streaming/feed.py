@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwright.functions.periods import in_years
 from panelwright.functions.values import finite
 from panelwright.operators.catalogue import Polarity
 from panelwright.operators.growth import PANEL_GROWTH, panel_growth
 from panelwright.operators.ranking import SECTION_LEADERS, section_leaders
 from panelwright.operators.revisions import current_revisions, range_alerts, without_withdrawals
-from panelwright.functions.periods import in_years
 from panelwright.operators.shock import PANEL_IMPACT, Shock, panel_impact
 from panelwright.schema import KEY, SECTION, SERIES
 from panelwright.streaming.live_table import LiveTable, Transform, appended, derived, upserted
@@ -27,7 +27,7 @@ def current_values(revisions: DataFrame, folder: str) -> LiveTable:
     return upserted(current_revisions(revisions), folder, KEY).viewed_as(without_withdrawals)
 
 
-def _of_current_panel(revisions: DataFrame, folder: str, scope: list[str], analysis: Transform, schema: str) -> LiveTable:
+def _of_panel(revisions: DataFrame, folder: str, scope: list[str], analysis: Transform, schema: str) -> LiveTable:
     def derive(values: DataFrame) -> DataFrame:
         return analysis(without_withdrawals(values))
 
@@ -36,18 +36,18 @@ def _of_current_panel(revisions: DataFrame, folder: str, scope: list[str], analy
 
 def growth(revisions: DataFrame, folder: str) -> LiveTable:
     """Growth rates of the current values. Adding, changing or withdrawing one also corrects the year after it."""
-    return _of_current_panel(revisions, folder, SERIES, panel_growth, PANEL_GROWTH)
+    return _of_panel(revisions, folder, SERIES, panel_growth, PANEL_GROWTH)
 
 
 def impact(revisions: DataFrame, folder: str, lower_is_better: Polarity = None, shock: Shock = Shock()) -> LiveTable:
     """Each series' shock size and recovered flag. Only the years of ``shock`` are kept in state."""
     relevant = revisions.where(in_years(shock.years))
-    return _of_current_panel(relevant, folder, SERIES, lambda panel: panel_impact(panel, lower_is_better, shock), PANEL_IMPACT)
+    return _of_panel(relevant, folder, SERIES, lambda panel: panel_impact(panel, lower_is_better, shock), PANEL_IMPACT)
 
 
 def leaders(revisions: DataFrame, folder: str, lower_is_better: Polarity = None, places: int = 10) -> LiveTable:
     """The best areas of each indicator and year. All values are kept, so a withdrawn leader makes room."""
-    return _of_current_panel(
+    return _of_panel(
         revisions, folder, SECTION, lambda panel: section_leaders(panel, lower_is_better, places), SECTION_LEADERS
     )
 

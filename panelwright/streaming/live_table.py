@@ -47,13 +47,15 @@ def appended(stream: DataFrame, folder: str, *partition_by: str) -> LiveTable:
 
 
 def _updating(aggregate: DataFrame, folder: str, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    return aggregate.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(apply)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def upserted(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> LiveTable:
     """Mirror a streaming aggregate in ``<folder>/table``. A batch writes only the keys that it touched."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
-    return LiveTable(_updating(aggregate, folder, lambda rows, batch_id: table.update(rows, version=batch_id)), table.read)
+    writer = _updating(aggregate, folder, lambda rows, batch_id: table.update(rows, version=batch_id))
+    return LiveTable(writer, table.read)
 
 
 def derived(
