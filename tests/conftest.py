@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from panelwright.operators.groups import MIN_SLICE_SETTING
+from panelwright.operators.groups import SLICE_SETTING
+from tests.awkward_data import write_awkward_tables
 from tests.support import configured
 
 
@@ -44,10 +45,17 @@ def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def sliced(spark: SparkSession) -> Iterator[None]:
     """Treat groups of a few rows as large, so that the plans meant for huge groups run."""
-    with configured(spark, {MIN_SLICE_SETTING: "3"}):
+    with configured(spark, {SLICE_SETTING: "3"}):
         yield
 
 

@@ -9,16 +9,19 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelwright import schema
 from panelwright.sources.tables import SCHEMAS
+from panelwright.storage.keyed_table import KeyedTable
 
 START = datetime(2025, 1, 1)
 
@@ -38,9 +41,24 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at(table_name: str, version: int) -> Iterator[None]:
+    """Expect the enclosed job to reach that update of the named keyed table, and make it fail there."""
+    write = KeyedTable._write
+
+    def write_or_stop(stored: KeyedTable, content: DataFrame, number: int, kind: str) -> None:
+        if stored.path.endswith(f"/{table_name}") and number == version:
+            raise RuntimeError("stopped by the test")
+        write(stored, content, number, kind)
+
+    with mock.patch.object(KeyedTable, "_write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def arrow_table(rows: Iterable[Mapping[str, Any] | tuple], ddl: str) -> pa.Table:
     layout = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows], layout)
+    named = [row if isinstance(row, Mapping) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, layout)
 
 
 def table(spark: SparkSession, rows: Iterable[Mapping[str, Any] | tuple], ddl: str) -> DataFrame:
@@ -89,7 +107,7 @@ def revision(revision_id: int, day: float, period: Any, value: float | None, del
 
 def raw_record(**members: Any) -> dict:
     """A record as the service sends it. A member given as ``...`` is left out."""
-    usual = {"INDICATOR": "IND", "COMMENT_TS": "An indicator", "REF_AREA": "AAA", "TIME_PERIOD": "2020", "OBS_VALUE": "1"}
+    usual = {"INDICATOR": "IND", "COMMENT_TS": "A name", "REF_AREA": "AAA", "TIME_PERIOD": "2020", "OBS_VALUE": "1"}
     return {key: value for key, value in (usual | members).items() if value is not ...}
 
 
@@ -110,7 +128,7 @@ def response(response_id: int, body: Any, status: int | None = 200, **more) -> d
 
 def _sort_key(row: tuple) -> tuple:
     """Exact columns first, so that noise in the last digits of a number cannot reorder rows that differ otherwise."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["number" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
@@ -128,7 +146,8 @@ def _same(left: Any, right: Any, tolerance: float) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Equal names, types and rows, in any order, repeats included."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     left, right = (sorted(zip(*(column.to_pylist() for column in side)), key=_sort_key) for side in (actual, expected))
     for got, wanted in zip(left, right):
