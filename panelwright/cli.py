@@ -69,21 +69,26 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     options = parser.parse_args(argv)
     if options.command == "query" and options.name not in all_queries():
         parser.error(f"there is no query {options.name!r}; see the command 'list'")
-    if options.command == "run" and options.endpoint and not all([options.database, options.indicators, options.areas]):
-        parser.error("--endpoint needs --database, --indicators and --areas")
+    if options.command == "run":
+        if options.endpoint and not (options.database and options.indicators and options.areas):
+            parser.error("--endpoint needs --database, --indicators and --areas")
+        try:
+            options.policy = RetryPolicy(options.max_attempts, options.timeout)
+            options.service = options.endpoint and Service(options.endpoint, options.policy)
+        except ValueError as error:
+            parser.error(str(error))
     return options
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.files:
         return RecordFiles(read_folder(spark, options.files))
-    policy = RetryPolicy(options.max_attempts, options.timeout)
     if options.responses:
-        return FetchLog(spark.read.schema(API_RESPONSES).parquet(options.responses), policy)
+        return FetchLog(spark.read.schema(API_RESPONSES).parquet(options.responses), options.policy)
     subjects = [(options.database, indicator_id) for indicator_id in options.indicators]
     indicators = spark.createDataFrame(subjects, "database_id string, indicator_id string")
     areas = spark.createDataFrame([(code,) for code in options.areas], "ref_area string")
-    return LiveService(Service(options.endpoint, policy), plan_requests(indicators, areas), options.connections)
+    return LiveService(options.service, plan_requests(indicators, areas), options.connections)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +12,9 @@ from panelwright.operators.catalogue import read_settings
 from panelwright.operators.panel import latest_records
 from panelwright.operators.quality import polarity_matches, with_broken_rules
 from panelwright.operators.screening import set_aside, with_years
-from panelwright.schema import OBSERVATIONS, SERIES
+from panelwright.schema import OBSERVATIONS, RECORD_COLUMNS, SERIES
 from panelwright.storage.exports import in_order, replacing
+from panelwright.storage.keyed_table import KeyedTable
 from panelwright.storage.workspace import materialise, save_table
 
 logger = logging.getLogger(__name__)
@@ -68,29 +68,30 @@ def write_sorted(observations: DataFrame, path: str) -> DataFrame:
     return stored.join(starts, "file_name").select(row_no, *records.columns)
 
 
-@dataclass(frozen=True)
 class YearlyPanel:
     """A stored panel of whole records, with a partition per year so that a year can be reloaded alone."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._values_path = f"{path}/values"
+        self._quarantine = KeyedTable(spark, f"{path}/quarantine", f"{OBSERVATIONS}, reason string", ["obs_id"])
 
     def load(self, observations: DataFrame) -> None:
-        """Replace the years that the observations hold, and the quarantine of those that cannot be used."""
+        """Replace the years for which the observations hold values."""
+        self._quarantine.update(set_aside(observations))
         by_year = latest_records(observations).write.partitionBy("time_period")
-        by_year.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/values")
-        replacing(set_aside(observations), f"{self.path}/quarantine").parquet(f"{self.path}/quarantine")
+        by_year.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._values_path)
 
     def reload_year(self, observations: DataFrame, year: int) -> None:
         """Replace one year by what the observations hold for it, even by nothing, and touch no other."""
-        partition = f"{self.path}/values/time_period={year}"
-        records = latest_records(observations.where(in_years([year])))
-        replacing(records.drop("time_period"), partition).parquet(partition)
+        of_year, partition = observations.where(in_years([year])), f"{self._values_path}/time_period={year}"
+        self._quarantine.update(set_aside(of_year))
+        replacing(latest_records(of_year).drop("time_period"), partition).parquet(partition)
 
     def read(self) -> DataFrame:
-        layout = with_years(self.quarantine().drop("reason")).schema
-        return self.spark.read.schema(layout).parquet(f"{self.path}/values").select(*layout.names)
+        layout = OBSERVATIONS.replace("time_period string", "time_period bigint")
+        return self._spark.read.schema(layout).parquet(self._values_path).select("obs_id", *RECORD_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """The records of the last full load that had no usable key or value, each with its ``reason``."""
-        return self.spark.read.schema(f"{OBSERVATIONS}, reason string").parquet(f"{self.path}/quarantine")
+        """The records of all loads that had no usable key or value, each with its ``reason``."""
+        return self._quarantine.read()

@@ -62,7 +62,7 @@ def analyse(
 ) -> dict[str, DataFrame]:
     """Growth rates, shock impact and rankings, under the names by which they are exported."""
     analyses = {
-        "growth_rates": lambda: growth_rates(records, arrival),
+        "growth_rates": lambda: growth_rates(records, arrival, for_sorting=True),
         "covid_impact": lambda: shock_impact(records, lower_is_better, shock),
         "rankings": lambda: rank_and_score(records, lower_is_better),
     }
@@ -94,10 +94,12 @@ def export(datasets: Mapping[str, DataFrame], output_dir: str) -> list[Output]:
     def write(target: tuple[str, str]) -> Output:
         (name, file_format), path, written = target, paths[target], Observation()
         WRITERS[file_format](computed[name].observe(written, F.count("*").alias("n_rows")), path)
-        logger.info("Exported %d rows to %s", written.get["n_rows"], path)
         return Output(name, file_format, path, computed[name].schema, written.get["n_rows"])
 
-    return _side_by_side(spark, write, paths)
+    outputs = _side_by_side(spark, write, paths)
+    for output in outputs:
+        logger.info("Exported %d rows to %s", output.n_rows, output.path)
+    return outputs
 
 
 def manifest(spark: SparkSession, outputs: Sequence[Output]) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ logger = logging.getLogger(__name__)
 class Source(Protocol):
     """Where a run gets its records. The caller chooses one; a run never falls back to another."""
 
-    def ingest(self, periods: Collection[str] | None, audit_dir: str) -> Ingestion: ...
+    def ingest(self, periods: Collection[str] | None, run_dir: str) -> Ingestion: ...
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class FetchLog:
     responses: DataFrame
     policy: RetryPolicy = RetryPolicy()
 
-    def ingest(self, periods: Collection[str] | None, audit_dir: str) -> Ingestion:
+    def ingest(self, periods: Collection[str] | None, run_dir: str) -> Ingestion:
         return ingest_answers(self.responses, periods, self.policy)
 
 
@@ -50,8 +52,8 @@ class LiveService:
     requests: DataFrame
     connections: int | None = None
 
-    def ingest(self, periods: Collection[str] | None, audit_dir: str) -> Ingestion:
-        responses = save_table(fetch(self.requests, self.service, self.connections), f"{audit_dir}/responses")
+    def ingest(self, periods: Collection[str] | None, run_dir: str) -> Ingestion:
+        responses = save_table(fetch(self.requests, self.service, self.connections), f"{run_dir}/responses")
         return ingest_answers(responses, periods, self.service.policy)
 
 
@@ -61,7 +63,7 @@ class RecordFiles:
 
     files: DataFrame
 
-    def ingest(self, periods: Collection[str] | None, audit_dir: str) -> Ingestion:
+    def ingest(self, periods: Collection[str] | None, run_dir: str) -> Ingestion:
         return ingest_files(self.files)
 
 
@@ -105,16 +107,25 @@ class Intake:
 
 @dataclass(frozen=True)
 class RunReport:
-    """The counts of a run, its outputs, and the tables of what it left out (see also ``Ingestion``)."""
+    """The counts and outputs of a run, and the tables in ``run_dir`` of what it took in and left out."""
 
     intake: Intake
+    outputs: list[results.Output]
+    run_dir: str
     ingestion: Ingestion
     set_aside: DataFrame
-    outputs: list[results.Output]
+
+
+def _new_run_dir(spark: SparkSession, audit_dir: str | None) -> str:
+    if not audit_dir:
+        return scratch_path(spark, "run")
+    run_dir = f"{audit_dir}/run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+    logger.info("Keeping the input and all rejects in %s", run_dir)
+    return run_dir
 
 
 def _require_rankable(ingestion: Ingestion) -> None:
-    culprit = set_aside(ingestion.records, RANKING_FAULTS).first()
+    culprit = set_aside(ingestion.kept, RANKING_FAULTS).first()
     if culprit:
         raise DataError(f"Strict run stopped at {ingestion.describe(culprit)}.")
 
@@ -132,20 +143,22 @@ def run(
 ) -> RunReport:
     """Write ``growth_rates``, ``covid_impact`` and ``rankings`` to ``output_dir``, each as JSON and as CSV.
 
-    The source is read once and landed in ``audit_dir``, a new folder (default: scratch space that
-    lasts as long as the application), together with everything that had to be left out. With
+    The source is read once and landed, together with everything that had to be left out, in a new
+    folder under ``audit_dir`` (default: scratch space that lasts as long as the application). With
     ``strict``, a failed delivery or a record without an indicator, a year or a value raises
     ``DataError`` instead. Having no records always does. Either way nothing is exported.
     """
-    audit_dir, lower_ids = audit_dir or scratch_path(spark, "run"), lower_is_better_ids(lower_is_better)
-    ingestion = source.ingest(periods, audit_dir).save(f"{audit_dir}/landed")
+    run_dir, lower_ids = _new_run_dir(spark, audit_dir), lower_is_better_ids(lower_is_better)
+    ingestion = source.ingest(periods, run_dir).save(f"{run_dir}/landed")
     intake = Intake.of(ingestion, lower_ids)
     intake.log()
+    if intake.n_failed:
+        logger.warning("One failed delivery: %s", ingestion.describe(ingestion.failures.first()))
     if strict:
         _require_rankable(ingestion.require_clean())
     if not intake.n_records:
         raise DataError("The source gave no records to analyse.")
 
-    unused = save_table(set_aside(ingestion.records), f"{audit_dir}/set_aside")
+    unused = save_table(set_aside(ingestion.kept), f"{run_dir}/set_aside")
     outputs = results.export(results.analyse(ingestion.records, ingestion.arrival, lower_ids, shock), output_dir)
-    return RunReport(intake, ingestion, unused, outputs)
+    return RunReport(intake, outputs, run_dir, ingestion, unused)

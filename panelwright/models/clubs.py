@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.operators.groups import Groups
-from panelwright.operators.panel import along_series
+from panelwright.operators.panel import along_series, median_of_series
 from panelwright.operators.series import fill_gaps
 from panelwright.schema import SERIES
 from panelwright.storage.workspace import materialise
@@ -65,26 +65,41 @@ def _form_clubs(moments: pd.DataFrame) -> pd.DataFrame:
 
 
 def _paths(panel: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Each series' logarithms over the period, if it covers it; gaps interpolated and lone spikes removed."""
-    value, year = F.col("filled_value"), F.col("time_period")
-    logs = panel.where(F.col("obs_value") > 0).withColumn("obs_value", F.ln("obs_value"))
-    neighbours = [F.coalesce(F.lag(value, offset).over(along_series()), value) for offset in (1, -1)]
-    return (
-        fill_gaps(logs, last_year)
-        .where(F.col("fill_kind") != "carried")
+    """The logarithms of each series that has positive values in at least half of the period, for all its years.
+
+    Gaps are interpolated, a running median of three removes lone spikes, and missing years at either
+    end continue the series at its median yearly change.
+    """
+    value, year, series = F.col("filled_value"), F.col("time_period"), along_series()
+    logs = panel.where(year.between(first_year, last_year) & (F.col("obs_value") > 0))
+    neighbours = [F.coalesce(F.lag(value, offset).over(series), value) for offset in (1, -1)]
+    spans = (
+        fill_gaps(logs.withColumn("obs_value", F.ln("obs_value")))
         .withColumn("smooth", F.sort_array(F.array(value, *neighbours))[1])
-        .where(year.between(first_year, last_year))
+        .withColumn("step", value - F.lag(value).over(series))
         .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct(year, "smooth")))["smooth"].alias("path"))
-        .where(F.array_size("path") == last_year - first_year + 1)
+        .agg(
+            F.count_if(F.col("fill_kind") == "observed").alias("n_observed"),
+            F.min(year).alias("start"),
+            F.max(year).alias("end"),
+            median_of_series(F.col("step")).alias("drift"),
+            F.sort_array(F.collect_list(F.struct(year, "smooth")))["smooth"].alias("levels"),
+        )
+        .where(2 * F.col("n_observed") > last_year - first_year)
     )
 
+    def level_in(wanted: Column) -> Column:
+        nearest = F.greatest("start", F.least("end", wanted))
+        return F.col("levels")[nearest - F.col("start")] + F.col("drift") * (wanted - nearest)
+
+    return spans.select(*SERIES, F.transform(F.sequence(F.lit(first_year), F.lit(last_year)), level_in).alias("path"))
+
 
 def convergence_clubs(panel: DataFrame, first_year: int, last_year: int, bands: int = 200) -> DataFrame:
     """One row per series, with its ``club_no`` (1 has the highest level) or why it has none.
 
     ``status`` is ``member``, ``divergent`` for a path that fits no club, or ``incomplete`` for a series
-    whose positive values do not span the period.
+    with positive values in less than half of the period.
     """
     if last_year - first_year + 1 < MIN_YEARS:
         raise ValueError(f"The log-t test needs a period of at least {MIN_YEARS} years.")

@@ -31,10 +31,16 @@ def with_polarity(rows: DataFrame, lower_is_better: Polarity) -> DataFrame:
     return flagged.select(*rows.columns, F.coalesce("lower_is_better", F.lit(False)).alias("lower_is_better"))
 
 
+def if_short(table: DataFrame) -> list[Row] | None:
+    """The rows of a table that is short enough to be written into a plan, or None."""
+    rows = table.limit(MAX_SETTING_ROWS + 1).collect()
+    return rows if len(rows) <= MAX_SETTING_ROWS else None
+
+
 def read_settings(table: DataFrame, what: str) -> list[Row]:
     """Fetch a table of settings that shapes a plan, refusing one too long to be that."""
-    rows = table.limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
+    rows = if_short(table)
+    if rows is None:
         raise DataError(f"More than {MAX_SETTING_ROWS} {what}; process them in several runs.")
     return rows
 

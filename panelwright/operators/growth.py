@@ -22,18 +22,25 @@ OUTLIER_Z = 3.5
 SMALLEST_MAD = 1e-9
 
 
-def with_previous_value(observations: DataFrame, arrival: Sequence[str] = (), *, strict: bool = False) -> DataFrame:
+def with_previous_value(
+    observations: DataFrame, arrival: Sequence[str] = (), *, strict: bool = False, for_sorting: bool = False
+) -> DataFrame:
     """Add ``prev_value``, the value of the preceding record of the series, however many years back.
 
     Records of the same year follow each other in the order of the ``arrival`` columns or, without
     any, by value and names, so that reruns agree. Non-finite values become null. Records outside
     any series are left out, and so are those whose period is not a year, unless ``strict`` makes
     that an error; ``screening.set_aside`` lists them.
+
+    ``for_sorting`` shuffles by ranges of series, so that sorting the result by key takes no second shuffle.
     """
     records = usable(with_years(observations, strict=strict), SERIES_FAULTS)
     values = records.withColumn("obs_value", finite("obs_value"))
     within_year = arrival or ("obs_value", "ref_area_name", "indicator_name")
-    return Groups.measure(observations, SERIES).lag(values, "obs_value", "prev_value", "time_period", *within_year)
+    series = Groups.measure(observations, SERIES)
+    if for_sorting and not series.need_slicing:
+        values = values.repartitionByRange(*SERIES)
+    return series.lag(values, "obs_value", "prev_value", "time_period", *within_year)
 
 
 def with_growth(pairs: DataFrame) -> DataFrame:
@@ -46,14 +53,16 @@ def drop_undefined_growth(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset="growth_rate_pct")
 
 
-def growth_rates(observations: DataFrame, arrival: Sequence[str] = (), *, strict: bool = False) -> DataFrame:
+def growth_rates(
+    observations: DataFrame, arrival: Sequence[str] = (), *, strict: bool = False, for_sorting: bool = False
+) -> DataFrame:
     """Percent change of every record from the one before it in its series.
 
     Repeated years are not merged, and a missing value also costs the following record its row.
-    See ``with_previous_value`` for ``arrival`` and ``strict``.
+    See ``with_previous_value`` for the options.
     """
     needed = observations.select(*LABELS, "time_period", "obs_value", *arrival)
-    pairs = with_previous_value(needed, arrival, strict=strict)
+    pairs = with_previous_value(needed, arrival, strict=strict, for_sorting=for_sorting)
     return drop_undefined_growth(with_growth(pairs)).select(*GROWTH_COLUMNS)
 
 

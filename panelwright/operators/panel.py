@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import DataError
 from panelwright.functions.periods import in_years, is_year
 from panelwright.functions.values import finite
+from panelwright.operators.catalogue import if_short
 from panelwright.operators.groups import Groups
 from panelwright.operators.screening import ALL_FAULTS, with_years
 from panelwright.schema import KEY, LABELS, SERIES
@@ -119,8 +120,11 @@ def select_series(
 ) -> DataFrame:
     """Keep one database and the given indicators and areas, each a list of codes or a catalogue.
 
-    An argument left out restricts nothing.
+    An argument left out restricts nothing. A short catalogue of indicators is turned into a list,
+    which, unlike a join, lets the scan skip data.
     """
+    if isinstance(indicators, DataFrame) and (listed := if_short(indicators.select("indicator_id"))) is not None:
+        indicators = [row.indicator_id for row in listed]
     selected = records if database_id is None else records.where(F.col("database_id") == database_id)
     for column, wanted in (("indicator_id", indicators), ("ref_area", areas)):
         if isinstance(wanted, DataFrame):

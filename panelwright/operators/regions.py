@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.codes import or_unknown
@@ -56,7 +56,7 @@ def weighted_averages(rates: DataFrame, headcounts: DataFrame, areas: DataFrame)
 def _follow(paths: DataFrame, jumps: DataFrame) -> DataFrame:
     """Extend (``area``, ``above``) pairs by one jump."""
     onward = jumps.select(F.col("area").alias("via"), "above")
-    return paths.withColumnRenamed("above", "via").join(onward, "via").select("area", "above")
+    return paths.withColumnRenamed("above", "via").join(onward, "via").drop("via")
 
 
 def chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -65,14 +65,16 @@ def chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     The jump length doubles with every pass, so the passes grow with the logarithm of the depth.
     The search ends when a pass finds nothing new, which also happens once a cycle has been walked.
     """
-    reached, jumps = starts.select("area", F.col("area").alias("above")), links
-    n_reached = -1
+    # The pairs found so far and the jumps are extended in the same way, so they share a table.
+    paths = starts.selectExpr("area", "area AS above", "false AS is_jump").union(links.selectExpr("*", "true"))
+    n_pairs = None
     while True:
-        reached = materialise(reached.union(_follow(reached, jumps)).distinct())
-        n_before, n_reached = n_reached, reached.count()
-        if n_reached == n_before:
-            return reached
-        jumps = materialise(_follow(jumps, jumps))
+        jumps, pairs, counted = paths.where("is_jump"), paths.where("NOT is_jump"), Observation()
+        extended = pairs.unionByName(_follow(paths, jumps)).distinct()
+        paths = materialise(extended.observe(counted, F.count_if(~F.col("is_jump")).alias("n_pairs")))
+        if counted.get["n_pairs"] == n_pairs:
+            return pairs.drop("is_jump")
+        n_pairs = counted.get["n_pairs"]
 
 
 def hierarchy_rollup(totals: DataFrame, areas: DataFrame) -> DataFrame:

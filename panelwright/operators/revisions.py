@@ -105,11 +105,10 @@ def size_summary(revisions: DataFrame) -> DataFrame:
 
 
 def range_alerts(revisions: DataFrame, indicators: DataFrame) -> DataFrame:
-    """One alert per revision, of a table or a stream, with an unlisted indicator or a value out of its range."""
+    """The revisions, of a table or a stream, that name an unlisted indicator or have a value out of its range."""
     ranges = indicators.select("indicator_id", "valid_min", "valid_max", F.lit(True).alias("listed"))
     kind = F.when(F.col("listed"), range_breach("obs_value", "valid_min", "valid_max")).otherwise("unknown_indicator")
     alerts = revisions.join(ranges, "indicator_id", "left").select(
         "revision_id", kind.alias("alert_kind"), "published_at", *KEY, finite("obs_value").alias("obs_value")
     )
-    # Repeats are dropped last, so a stream has to remember only the revisions that raised an alert.
-    return alerts.where(F.col("alert_kind").isNotNull()).dropDuplicates(["revision_id"])
+    return alerts.where(F.col("alert_kind").isNotNull())

@@ -35,8 +35,8 @@ def gaps(panel: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(panel: DataFrame, through_year: int) -> DataFrame:
-    """Interpolate the missing years of each series and carry its last value forward to ``through_year``."""
+def fill_gaps(panel: DataFrame, through_year: int | None = None) -> DataFrame:
+    """Interpolate the missing years of each series and, if given, carry its last value to ``through_year``."""
     known_year, next_year, year = F.col("time_period"), F.col("next_year"), F.col("year")
     value, observed = F.col("obs_value"), year == known_year
     last_covered = F.coalesce(next_year - 1, F.greatest(known_year, F.lit(through_year)))

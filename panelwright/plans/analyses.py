@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.operators import growth, ranking, shock
-from panelwright.operators.catalogue import indicator_ids
 from panelwright.operators.panel import latest_values, select_series
 from panelwright.sources.tables import Tables
 
@@ -86,7 +85,7 @@ def peer_group_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean score of each area and year over the tracked indicators, and its rank."""
     tables = Tables(spark, data_dir)
-    tracked = select_series(tables.observations, indicators=indicator_ids(tables.indicators.where("tracked")))
+    tracked = select_series(tables.observations, indicators=tables.indicators.where("tracked"))
     return ranking.composite_index(latest_values(tracked), tables.indicators, sized_by=tracked)
 
 

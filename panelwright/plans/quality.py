@@ -21,7 +21,7 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     selected = panel.select_series(
         panel.filter_periods(tables.observations, PERIODS),
         database_id=DATABASE_ID,
-        indicators=indicator_ids(tables.indicators.where("tracked")),
+        indicators=tables.indicators.where("tracked"),
         areas=tables.areas.where("tracked"),
     )
     return selected.withColumn("obs_value", without_nan("obs_value"))

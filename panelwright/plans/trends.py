@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators import panel, regions, series
-from panelwright.operators.catalogue import indicator_ids
 from panelwright.operators.shock import Shock
 from panelwright.plans.settings import HEADCOUNT_ID, LATEST_YEAR, YEARS
 from panelwright.sources.tables import Tables
@@ -58,25 +57,25 @@ def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.wide_panel(Tables(spark, data_dir).observations, YEARS)
 
 
-def _panel_of(tables: Tables, ids: list[str]) -> DataFrame:
-    return panel.select_series(tables.panel, indicators=ids)
+def _panel_of(tables: Tables, indicators: list[str] | DataFrame) -> DataFrame:
+    return panel.select_series(tables.panel, indicators=indicators)
 
 
 def per_resident_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive indicators per 1,000 residents."""
     tables = Tables(spark, data_dir)
-    totals = indicator_ids(tables.indicators.where(F.col("additive") & (F.col("indicator_id") != HEADCOUNT_ID)))
+    totals = tables.indicators.where(F.col("additive") & (F.col("indicator_id") != HEADCOUNT_ID))
     return regions.per_resident(_panel_of(tables, totals), _panel_of(tables, [HEADCOUNT_ID]))
 
 
 def weighted_region_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that cannot be summed, averaged per region with each area weighted by its residents."""
     tables = Tables(spark, data_dir)
-    rates = indicator_ids(tables.indicators.where("NOT additive"))
+    rates = tables.indicators.where("NOT additive")
     return regions.weighted_averages(_panel_of(tables, rates), _panel_of(tables, [HEADCOUNT_ID]), tables.areas)
 
 
 def area_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive indicators summed from the smallest areas up, next to what each larger area reports."""
     tables = Tables(spark, data_dir)
-    return regions.hierarchy_rollup(_panel_of(tables, indicator_ids(tables.indicators.where("additive"))), tables.areas)
+    return regions.hierarchy_rollup(_panel_of(tables, tables.indicators.where("additive")), tables.areas)

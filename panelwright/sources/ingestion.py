@@ -15,7 +15,7 @@ from panelwright.storage.workspace import save_table
 KEPT, QUARANTINED, FAILED = "kept", "quarantined", "failed"
 
 
-def disposition() -> Column:
+def _disposition() -> Column:
     """What becomes of a row that has a ``record_no`` and a ``reason`` for rejection, either possibly null."""
     return F.when(F.col("reason").isNull(), KEPT).when(F.col("record_no").isNull(), FAILED).otherwise(QUARANTINED)
 
@@ -24,28 +24,34 @@ def disposition() -> Column:
 class Ingestion:
     """Views of one table, so that a single parse of the source serves them all.
 
-    ``rows`` has a row per record and a row per failed delivery; ``delivery`` names the column that
-    identifies the response or file.
+    ``rows`` has a row per record and a row per failed delivery. ``delivery`` names the column that
+    identifies the response or file, and ``context`` further columns that help a person to find it.
     """
 
     rows: DataFrame
     delivery: str
+    context: Sequence[str]
 
     @classmethod
     def of(cls, judged: DataFrame, delivery: str, context: Sequence[str]) -> Ingestion:
-        """From rows with a ``reason``. The ``context`` columns help to trace a rejection to its origin."""
+        """From rows with a ``reason`` for rejection, which is null for those to keep."""
         columns = [delivery, *context, "record_no", *RECORD_COLUMNS, "reason"]
-        return cls(judged.select(*columns, disposition().alias("disposition")), delivery)
+        return cls(judged.select(*columns, _disposition().alias("disposition")), delivery, context)
 
     @property
     def arrival(self) -> list[str]:
         """The columns that order the records as they arrived."""
         return [self.delivery, "record_no"]
 
+    @property
+    def kept(self) -> DataFrame:
+        """The records that were kept, with their context."""
+        return self._having(KEPT).drop("reason")
+
     @property
     def records(self) -> DataFrame:
         """The nine record columns of everything kept, after the ``arrival`` columns."""
-        return self._having(KEPT).select(*self.arrival, *RECORD_COLUMNS)
+        return self.kept.select(*self.arrival, *RECORD_COLUMNS)
 
     @property
     def quarantined(self) -> DataFrame:
@@ -55,7 +61,7 @@ class Ingestion:
     @property
     def failures(self) -> DataFrame:
         """Requests without a usable answer, or unreadable files, each with its ``reason``."""
-        return self._having(FAILED).drop("record_no", *RECORD_COLUMNS)
+        return self._having(FAILED).drop(*RECORD_COLUMNS)
 
     @property
     def rejected(self) -> DataFrame:
@@ -68,15 +74,16 @@ class Ingestion:
 
     def require_clean(self) -> Ingestion:
         """Raise ``DataError`` if any delivery failed or any record was quarantined."""
-        culprit = self.rejected.select(*self.arrival, "reason").first()
+        culprit = self.rejected.select(*self.arrival, *self.context, "reason").first()
         if culprit:
             raise DataError(f"Strict ingestion stopped at {self.describe(culprit)}.")
         return self
 
     def describe(self, rejected: Row) -> str:
         """Where a rejected row came from and what is wrong with it, for an error message."""
+        origin = ", ".join(f"{name} {rejected[name]}" for name in (self.delivery, *self.context))
         position = "" if rejected.record_no is None else f", record {rejected.record_no}"
-        return f"{self.delivery} {rejected[self.delivery]}{position}: {rejected.reason}"
+        return f"{origin}{position}: {rejected.reason}"
 
     def _having(self, wanted: str) -> DataFrame:
         return self.rows.where(F.col("disposition") == wanted).drop("disposition")

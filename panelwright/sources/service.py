@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import urlencode
+from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -93,6 +93,10 @@ class Service:
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
+    def __post_init__(self) -> None:
+        if urlsplit(self.endpoint).scheme not in ("http", "https"):
+            raise ValueError(f"The endpoint must be an http or https URL, not {self.endpoint!r}.")
+
     def url(self, database_id: str, indicator_id: str, ref_areas: list[str]) -> str:
         """Periods are never part of a request: the service rejects long lists of them."""
         query = {"DATABASE_ID": database_id, "INDICATOR": indicator_id, "REF_AREA": ",".join(ref_areas)}

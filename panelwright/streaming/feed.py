@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +56,25 @@ def leaders(revisions: DataFrame, folder: str, lower_is_better: Polarity = None,
     )
 
 
+def _first_deliveries(revisions: DataFrame) -> DataFrame:
+    """Pass each revision on once, however often and however far apart it is delivered.
+
+    On a stream, Spark shuffles every copy before it drops any. Thinning them out beforehand keeps a
+    revision that is redelivered endlessly from flooding one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["revision_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return revisions.mapInArrow(thin_out, revisions.schema).dropDuplicates(["revision_id"])
+
+
 def alerts(revisions: DataFrame, indicators: DataFrame, folder: str) -> LiveTable:
     """One alert for each revision with an unknown indicator or an impossible value, however often it comes."""
-    return appended(range_alerts(revisions, indicators), folder)
+    # Repeats are dropped last, so only the revisions that raised an alert have to be remembered.
+    return appended(_first_deliveries(range_alerts(revisions, indicators)), folder)
 
 
 def releases(revisions: DataFrame, folder: str, pause_minutes: int = 30, late_minutes: int = 60) -> LiveTable:
@@ -66,10 +86,9 @@ def releases(revisions: DataFrame, folder: str, pause_minutes: int = 30, late_mi
     """
     published_at, pause = F.col("published_at"), F.make_dt_interval(mins=F.lit(pause_minutes))
     is_late = F.col("received_at") > published_at + F.make_dt_interval(mins=F.lit(late_minutes))
+    needed = revisions.select("revision_id", "indicator_id", published_at, "received_at", "obs_value")
     slots = (
-        revisions.where(F.col("indicator_id").isNotNull())
-        .select("revision_id", "indicator_id", published_at, "received_at", "obs_value")
-        .dropDuplicates(["revision_id"])
+        _first_deliveries(needed.where(F.col("indicator_id").isNotNull()))
         .groupBy("indicator_id", F.window(published_at, f"{pause_minutes} minutes"))
         .agg(
             F.min(published_at).alias("first_published_at"),

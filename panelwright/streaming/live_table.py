@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelwright.storage.keyed_table import KeyedTable
+from panelwright.storage.workspace import scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -73,6 +74,7 @@ def derived(
     def apply(rows: DataFrame, batch_id: int) -> None:
         inputs.update(rows, version=batch_id)
         touched = inputs.rows_updated(batch_id).select(*scope).distinct()
-        table.update(derive(inputs.read().join(touched, scope, "left_semi")), clear=touched, version=batch_id)
+        with scratch_scope(spark):
+            table.update(derive(inputs.read().join(touched, scope, "left_semi")), clear=touched, version=batch_id)
 
     return LiveTable(_updating(aggregate, folder, apply), table.read)

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 from panelwright.sources.tables import Tables
+from panelwright.storage.exports import replacing
 from panelwright.storage.workspace import exists
 
 
@@ -21,7 +22,7 @@ def replay(tables: Tables, name: str, staging_dir: str, batches: int = 3) -> Dat
         path = staging_dir
         if not exists(spark, f"{path}/_SUCCESS"):
             splits = max(1, table.rdd.getNumPartitions())
-            table.repartition(batches * splits).write.parquet(path)
+            replacing(table.repartition(batches * splits), path).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

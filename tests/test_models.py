@@ -168,6 +168,7 @@ def test_converging_areas_form_clubs_and_a_runaway_joins_none(spark):
         for number in range(4):
             path = {year: math.exp(level + number * 0.7 ** (year - 2011)) for year in years if year != 2015}
             records += series(path | ({2019: path[2019] * 1000} if number == 0 else {}), f"{club}{number}")
+    records = [row for row in records if row["ref_area"] != "LOW0" or "2014" <= row["time_period"] <= "2022"]
     found = clubs.convergence_clubs(panel(spark, records), 2012, 2023)
     assert rows(found, "ref_area", "status", "club_no", "club_size") == [
         *[(f"HIGH{number}", "member", 1, 4) for number in range(4)],

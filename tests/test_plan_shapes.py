@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from panelwright import Tables
+from panelwright.jobs import results
 from panelwright.plans.registry import all_queries
+from panelwright.storage.exports import in_order
 from tests.support import configured, physical_plan
 
 QUERIES = all_queries()
@@ -36,6 +39,11 @@ def test_shuffles_are_few_and_no_python_runs(spark, small_data, name, n_shuffles
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_growth_is_computed_and_sorted_for_export_in_one_shuffle(spark, small_data):
+    growth = results.analyse(Tables(spark, small_data).observations, ["obs_id"])["growth_rates"]
+    assert physical_plan(in_order(growth, *results.EXPORT_ORDER["growth_rates"])).count("Exchange ") == 1
+
+
 def test_years_reach_the_scan_and_unused_columns_are_not_read(spark, small_data):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(QUERIES["shock_impact"](spark, small_data))

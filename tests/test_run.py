@@ -35,8 +35,8 @@ def snapshot(folder):
 
 
 def test_a_run_writes_six_outputs_and_a_rerun_replaces_only_those(spark, tmp_path):
-    output = tmp_path / "new" / "output"
-    report = run(spark, files(spark, COMPLETE_PANEL), str(output), lower_is_better=["JOBLESS"], strict=True)
+    output, options = tmp_path / "new" / "output", {"lower_is_better": ["JOBLESS"], "audit_dir": f"{tmp_path}/audit"}
+    report = run(spark, files(spark, COMPLETE_PANEL), str(output), strict=True, **options)
     assert (report.intake.n_records, report.intake.n_indicators) == (90, 3)
     assert [(entry.name, entry.n_rows) for entry in report.outputs] == list(zip(OUTPUT_NAMES, [75, 75, 15, 15, 90, 90]))
     assert sorted(path.name for path in output.iterdir()) == sorted(OUTPUT_NAMES)
@@ -46,7 +46,7 @@ def test_a_run_writes_six_outputs_and_a_rerun_replaces_only_those(spark, tmp_pat
     (output / "notes.txt").write_text("keep me")
     (output / "rankings.csv" / "_temporary").mkdir()
     (output / "rankings.csv" / "part-99999.csv").write_text("left by a run that stopped")
-    again = run(spark, files(spark, COMPLETE_PANEL), str(output), lower_is_better=["JOBLESS"])
+    again = run(spark, files(spark, COMPLETE_PANEL), str(output), **options)
     assert [rows(entry.read(spark)) for entry in again.outputs] == first
     assert (output / "notes.txt").read_text() == "keep me"
 
@@ -67,7 +67,7 @@ def test_a_lenient_run_accounts_for_what_it_leaves_out(spark, tmp_path, caplog):
     ("contents", "strict", "complaint"),
     [
         ([[]], False, "no records"),
-        ([COMPLETE_PANEL, "{}"], True, "unreadable"),
+        ([COMPLETE_PANEL, "{}"], True, "1.json: unreadable"),
         ([[*COMPLETE_PANEL, record(2020, None)]], True, "record 90: no_value"),
     ],
 )
@@ -107,10 +107,10 @@ def test_a_live_run_fetches_each_indicator_once_and_can_be_repeated_from_its_arc
     indicators = table(spark, [("DB", "IND")], "database_id string, indicator_id string")
     requests = plan_requests(indicators, table(spark, [("BBB",), ("AAA",)], "ref_area string"))
     source = LiveService(Service("https://statistics.invalid/data", transport=transport), requests)
-    run(spark, source, f"{tmp_path}/live", periods=["2018", "2019", "2020"], audit_dir=f"{tmp_path}/audit")
+    report = run(spark, source, f"{tmp_path}/live", periods=["2018", "2019", "2020"], audit_dir=f"{tmp_path}/audit")
     assert calls.read_text() == "https://statistics.invalid/data?DATABASE_ID=DB&INDICATOR=IND&REF_AREA=AAA,BBB\n"
 
-    assert cli.main(["run", "--responses", f"{tmp_path}/audit/responses", "--output-dir", f"{tmp_path}/again"]) == 0
+    assert cli.main(["run", "--responses", f"{report.run_dir}/responses", "--output-dir", f"{tmp_path}/again"]) == 0
     growth = json_lines(tmp_path / "live" / "growth_rates.json")
     assert [entry["time_period"] for entry in growth] == [2019, 2020]
     assert json_lines(tmp_path / "again" / "growth_rates.json") == growth
@@ -138,7 +138,16 @@ def test_the_command_line_lists_and_runs_queries(spark, small_data, tmp_path, ca
     assert json_lines(tmp_path)[0]["n_rows"] == Tables(spark, small_data).observations.count()
 
 
-@pytest.mark.parametrize("arguments", ["run", "run --endpoint https://x.invalid", "query nothing --data-dir ."])
-def test_the_command_line_rejects_incomplete_arguments(arguments):
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "run",
+        "run --endpoint https://statistics.invalid",
+        "run --endpoint nonsense --database DB --indicators IND --areas AAA",
+        "run --responses log --max-attempts 0",
+        "query nothing --data-dir .",
+    ],
+)
+def test_the_command_line_rejects_unusable_arguments(arguments):
     with pytest.raises(SystemExit, match="2"):
         cli.main(arguments.split())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.storage.keyed_table import KeyedTable
-from panelwright.storage.workspace import CHECKPOINT_SETTING, materialise, shared_root
+from panelwright.storage.workspace import CHECKPOINT_SETTING, exists, materialise, scratch_scope, shared_root
 from tests.support import configured, rows, table
 
 LAYOUT = "name string, value int"
@@ -72,6 +72,14 @@ def test_stages_go_to_the_configured_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in staged.inputFiles())
 
 
+def test_a_scope_removes_only_the_stages_made_within_it(spark):
+    outside = materialise(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialise(spark.range(3)).inputFiles()
+    assert not any(exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
