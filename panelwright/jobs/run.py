@@ -81,18 +81,22 @@ class Intake:
     @classmethod
     def of(cls, ingestion: Ingestion, lower_is_better: list[str]) -> Intake:
         """Count everything in one pass over the landed rows."""
-        disposition = F.col("disposition")
+        disposition, indicator = F.col("disposition"), F.col("indicator_id")
         kept = disposition == KEPT
-        indicator = F.when(kept, F.col("indicator_id"))
-        listed = F.lit(lower_is_better).cast("array<string>")
-        matched = F.collect_set(F.when(F.array_contains(listed, indicator), indicator))
-        figures = ingestion.rows.agg(
-            F.count_if(kept).alias("n_records"),
-            F.count_distinct(indicator).alias("n_indicators"),
-            F.count_if(disposition == FAILED).alias("n_failed"),
-            F.count_if(disposition == QUARANTINED).alias("n_quarantined"),
-            F.count_if(kept & first_fault().isNotNull()).alias("n_set_aside"),
-            F.array_except(listed, matched).alias("unmatched_polarity"),
+        counted = {
+            "n_records": kept,
+            "n_failed": disposition == FAILED,
+            "n_quarantined": disposition == QUARANTINED,
+            "n_set_aside": kept & first_fault().isNotNull(),
+        }
+        per_indicator = ingestion.rows.groupBy(F.when(kept, indicator).alias("indicator_id")).agg(
+            *(F.count_if(condition).alias(name) for name, condition in counted.items())
+        )
+        matched = F.collect_list(F.when(indicator.isin(lower_is_better), indicator))
+        figures = per_indicator.agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counted),
+            F.count(indicator).alias("n_indicators"),
+            F.array_except(F.lit(lower_is_better).cast("array<string>"), matched).alias("unmatched_polarity"),
         )
         return cls(**figures.first().asDict())
 

@@ -36,16 +36,21 @@ def _pair_moments(block: pa.Table) -> pa.Table:
     In the matrices, entry ``[a, b]`` describes indicator ``a`` over the areas that also report ``b``.
     """
     indicators, values = pivot_by_area(block, "indicator_id")
-    present, origin = ~np.isnan(values), np.nanmedian(values, axis=0)
+    values = values[np.count_nonzero(~np.isnan(values), axis=1) > 1]
+    present = ~np.isnan(values)
+    reporters = [np.flatnonzero(column) for column in present.T]
+    origin = np.array([np.median(values[areas, a]) if len(areas) else 0.0 for a, areas in enumerate(reporters)])
     flags, shifted = present.astype(float), np.where(present, values - origin, 0.0)
     counts, sums, raw_squares = flags.T @ flags, shifted.T @ flags, (shifted**2).T @ flags
     offsets = sums / np.maximum(counts, 1)
     means, squares = origin[:, None] + offsets, raw_squares - sums * offsets
     products = shifted.T @ shifted - sums * offsets.T
 
+    lone = counts == 1
+    means[lone], squares[lone], products[lone] = (np.nan_to_num(values).T @ flags)[lone], 0.0, 0.0
+
     # Where the shared areas hardly vary but lie far from the median, the subtraction lost its digits.
-    doubtful = squares < CANCELLATION_LIMIT * raw_squares
-    reporters = [np.flatnonzero(column) for column in present.T]
+    doubtful = ~lone & (squares < CANCELLATION_LIMIT * raw_squares)
     for a, b in zip(*np.nonzero(np.triu(doubtful | doubtful.T, 1))):
         fewer = min(reporters[a], reporters[b], key=len)
         shared = fewer[present[fewer, a] & present[fewer, b]]

@@ -56,7 +56,8 @@ def _sweep(cell: pd.DataFrame) -> pd.DataFrame:
 def _sweep_diagonals(points: DataFrame, years: Groups) -> DataFrame:
     spark = points.sparkSession
     folder = scratch_path(spark, "tiers")
-    placed = years.with_slice_number(years.with_slice_number(materialise(points), "strip", "x", "y"), "band", "y", "x")
+    in_strips = years.slicer("x", "y").numbered(materialise(points), "strip")
+    placed = years.slicer("y", "x").numbered(in_strips, "band")
     grid = save_table(placed.withColumn("diagonal", F.col("strip") + F.col("band")), f"{folder}/grid", "diagonal")
     last = grid.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ("diagonal", "strip", "band"))).first()
     within_grid = (F.col("strip") <= last.strip) & (F.col("band") <= last.band)

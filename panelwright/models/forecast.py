@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.functions.periods import in_years
 from panelwright.functions.values import clamp, finite, symmetric_change
 from panelwright.operators.groups import Groups, median_of_ranked
 from panelwright.operators.panel import median_of_series, value_of_year, year_before
@@ -36,8 +37,8 @@ def forecast(panel: DataFrame, year: int, *, sized_by: DataFrame | None = None)
         )
         .dropna(subset="prev_value")
     )
-    indicators = Groups.measure(sized_by or panel, ["indicator_id"])
-    pooled = indicators.attach_median(indicators.rank(series, "own_drift"), "own_drift", "typical_drift")
+    one_row_per_series = (sized_by or panel).where(in_years([year - 1]))
+    pooled = Groups.measure(one_row_per_series, ["indicator_id"]).attach_median(series, "own_drift", "typical_drift")
 
     n_changes, last = F.col("n_changes"), F.col("prev_value")
     shrunk = (n_changes * F.col("own_drift") + PRIOR_WEIGHT * F.col("typical_drift")) / (n_changes + PRIOR_WEIGHT)

@@ -1,16 +1,11 @@
 """Ranks, neighbours and medians within groups of any size.
 
 A window function sends each group to one task. That is the cheapest plan while groups are small,
-and a bottleneck once a single indicator, year or much-repeated key holds a large share of the
-table. ``Groups.measure`` finds out from a sample which case applies.
+and a bottleneck once a single indicator, year or much-repeated key holds a large share of the table.
 
-Small groups get the plain window. Large ones are sorted as in a sample sort: sampled cut points
-divide a group into slices of about equal size, the window runs per slice, and a table with one
-row per slice carries what each slice needs to know of the others. Rows equal to a cut point
-form a slice of their own; as they need no order among themselves it is salted, so even a
-group of identical values spreads over many tasks.
-
-The sample decides only how work is divided. Results are exact and the same on either path.
+``Groups.measure`` finds out from a sample which case applies. It returns either ``Groups``, which
+uses plain windows, or ``SlicedGroups``, which runs the window per slice of a group and lets a table
+with one row per slice carry what each needs to know of the others. Both give the same, exact results.
 """
 
 from __future__ import annotations
@@ -18,68 +13,56 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.values import as_column
+from panelwright.operators import slicing
 from panelwright.storage.workspace import materialise
 
 SLICE_SETTING = "spark.panelwright.sliceRows"
 SMALL_GROUP_ROWS = 50_000
 HUGE_GROUP_ROWS = 5_000_000
 BLOCK_ROWS = 100_000
-SLICES_PER_PARTITION = 4
-MAX_CUTS = 2**18 - 1
-SAMPLES_PER_SLICE = 64
-SAMPLE_SEED = 7
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salted(rows: DataFrame) -> DataFrame:
-    """Salt by input partition: it tells exact copies apart, and a retried task draws the same salt."""
-    n_salts = SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-
 
-def with_count_below(rows: DataFrame, cuts: str, value: str, name: str, max_cuts: int) -> DataFrame:
-    """Count the entries of the sorted array ``cuts`` that are less than ``value``, by binary search."""
-    found = F.col(name)
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(max_cuts.bit_length())):
-        step = 1 << bit
-        is_below = F.get(cuts, found + (step - 1)) < F.col(value)
-        rows = rows.withColumn(name, found + F.when(is_below, step).otherwise(0))
-    return rows
+Order = Column | str
 
 
-def _middle_values(value: Column | str) -> tuple[Column, Column]:
+def _middle_values(value: Order) -> tuple[Column, Column]:
     """Aggregates for the two middle values of rows ranked by ``value``; the same one for an odd count."""
     value, rank, size = as_column(value), F.col("rank"), F.col("group_size")
     return F.max(F.when(2 * rank <= size + 1, value)), F.max(F.when(2 * rank <= size + 2, value))
 
 
-def median_of_ranked(value: Column | str) -> Column:
+def median_of_ranked(value: Order) -> Column:
     """An aggregate for the exact median of rows that ``Groups.rank`` has ranked by ``value``."""
     lower, upper = _middle_values(value)
     return (lower + upper) / 2
 
 
+def _totals(bounds_of: str | None) -> dict[str, Column]:
+    bounds = {"group_min": F.min(bounds_of), "group_max": F.max(bounds_of)} if bounds_of else {}
+    return {"group_size": F.count("*"), **bounds}
+
+
 @dataclass(frozen=True)
 class Groups:
-    """The groups of a table under ``keys``, which must not be null, with an estimate of their sizes."""
+    """The groups of a table under ``keys``, which must not be null, with estimates of their sizes in rows.
+
+    Slicing reads its input more than once and therefore stages it first. Where a method takes
+    ``stored``, pass true to skip that for rows that come straight from files.
+    """
 
     keys: list[str]
     total: int
     largest: int
-    need_slicing: bool
     slice_rows: int
+    need_slicing: ClassVar[bool] = False
 
-    @classmethod
-    def measure(cls, table: DataFrame, keys: Sequence[str]) -> Groups:
+    @staticmethod
+    def measure(table: DataFrame, keys: Sequence[str]) -> Groups:
         """Estimate group sizes from a sample of the key columns. This runs one light job.
 
         ``table`` need not hold the rows that will be ordered, only groups at least as large. Slicing
@@ -88,173 +71,149 @@ class Groups:
         """
         spark = table.sparkSession
         fixed_size = int(spark.conf.get(SLICE_SETTING, "0"))
-        fraction = min(1.0, SAMPLES_PER_SLICE / (fixed_size or SMALL_GROUP_ROWS))
-        sampled = table.sample(fraction, SAMPLE_SEED).select(F.xxhash64(*keys).alias("group"))
+        fraction = min(1.0, slicing.SAMPLES_PER_SLICE / (fixed_size or SMALL_GROUP_ROWS))
+        sampled = table.sample(fraction, slicing.SAMPLE_SEED).select(F.xxhash64(*keys).alias("group"))
         top_counts = sampled.rollup("group").count().orderBy(F.desc("count")).take(2)
         total, largest = [math.ceil(row["count"] / fraction) for row in top_counts] or (0, 0)
-        partitions = _shuffle_partitions(spark)
+
+        partitions = slicing.shuffle_partitions(spark)
         share_of_core = total // min(partitions, spark.sparkContext.defaultParallelism)
-        slice_rows = fixed_size or max(SMALL_GROUP_ROWS // 2, total // (SLICES_PER_PARTITION * partitions))
+        slice_rows = fixed_size or max(SMALL_GROUP_ROWS // 2, total // (slicing.SLICES_PER_PARTITION * partitions))
         tolerable = fixed_size or max(2 * slice_rows, min(share_of_core, HUGE_GROUP_ROWS))
-        return cls(list(keys), total, largest, largest > tolerable, slice_rows)
+        return (SlicedGroups if largest > tolerable else Groups)(list(keys), total, largest, slice_rows)
 
     def subdivided(self, *more_keys: str) -> Groups:
         """Finer groups of the same table. None is larger than these, so they need no new measurement."""
         return replace(self, keys=[*self.keys, *more_keys])
 
+    def slicer(self, *order: Order) -> slicing.Slicer:
+        return slicing.Slicer(self.keys, order, self.slice_rows, self.total)
+
     def block_of(self, member: str, block_rows: int = BLOCK_ROWS) -> Column:
         """A hash bucket of ``member`` that divides every group into blocks small enough to hold in memory."""
         return F.pmod(F.xxhash64(member), F.lit(self.largest // min(block_rows, 2 * self.slice_rows) + 1))
 
-    def rank(
-        self, rows: DataFrame, *order: Column | str, bounds_of: str | None = None, stored: bool = False
-    ) -> DataFrame:
+    def rank(self, rows: DataFrame, *order: Order, bounds_of: str | None = None, stored: bool = False) -> DataFrame:
         """Add ``rank`` (1 plus the rows strictly before, so ties leave gaps) and ``group_size``.
 
-        ``bounds_of`` also adds that column's ``group_min`` and ``group_max``. Slicing reads the rows
-        three times, so it stages them first, unless ``stored`` says that they come straight from files.
+        ``bounds_of`` also adds that column's ``group_min`` and ``group_max``.
         """
-        measures = {"group_size": (F.count("*"), F.sum)}
-        if bounds_of:
-            measures |= {"group_min": (F.min(bounds_of), F.min), "group_max": (F.max(bounds_of), F.max)}
+        ordered = Window.partitionBy(*self.keys).orderBy(*order)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {name: total.over(whole) for name, total in _totals(bounds_of).items()}
+        return rows.withColumns({"rank": F.rank().over(ordered).cast("long"), **totals})
 
-        def ranked_within(table: DataFrame, keys: list[str]) -> DataFrame:
-            ordered = Window.partitionBy(*keys).orderBy(*order)
-            whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            totals = {name: measure.over(whole) for name, (measure, _) in measures.items()}
-            return table.withColumns({"rank": F.rank().over(ordered).cast("long"), **totals})
+    def top(self, rows: DataFrame, order: Order, places: int) -> DataFrame:
+        """Keep the rows that rank within the first ``places``, ties included, and add their ``rank``."""
+        ranked = rows.withColumn("rank", F.rank().over(Window.partitionBy(*self.keys).orderBy(order)))
+        return ranked.where(F.col("rank") <= places).withColumn("rank", F.col("rank").cast("long"))
 
-        if not self.need_slicing:
-            return ranked_within(rows, self.keys)
+    def lag(self, rows: DataFrame, column: str, name: str, *order: Order) -> DataFrame:
+        """Add, as ``name``, the value of ``column`` in the preceding row of the group."""
+        return self._neighbour(rows, column, name, order, offset=1)
+
+    def lead(self, rows: DataFrame, column: str, name: str, *order: Order) -> DataFrame:
+        """Add, as ``name``, the value of ``column`` in the following row of the group."""
+        return self._neighbour(rows, column, name, order, offset=-1)
 
-        sliced = self._sliced(rows, order, stored)
+    def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add aggregates of the whole group to each of its rows."""
         group = Window.partitionBy(*self.keys)
+        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+
+    def attach_median(self, rows: DataFrame, value: Order, name: str, *, stored: bool = False) -> DataFrame:
+        """Add the group's exact median of ``value``. For a further step, the result counts as ``stored``."""
+        lower, upper = (middle.over(Window.partitionBy(*self.keys)) for middle in _middle_values(value))
+        return self.rank(rows, value).select(*rows.columns, ((lower + upper) / 2).alias(name))
+
+    def left_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Left-join on the keys, where these are the groups of the right side."""
+        return left.join(right, self.keys, "left")
+
+    def _neighbour(self, rows: DataFrame, column: str, name: str, order: Sequence[Order], offset: int) -> DataFrame:
+        return rows.withColumn(name, F.lag(column, offset).over(Window.partitionBy(*self.keys).orderBy(*order)))
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a summary back to its rows. Staging tells Spark its size, so a small one spares the rows a shuffle."""
+    return rows.join(materialise(summary), keys).select(*dict.fromkeys([*rows.columns, *summary.columns]))
+
+
+class SlicedGroups(Groups):
+    """Groups of which at least one is too large for a single task."""
+
+    need_slicing = True
+
+    def rank(self, rows: DataFrame, *order: Order, bounds_of: str | None = None, stored: bool = False) -> DataFrame:
+        """A row's rank within its slice, plus the number of rows in the slices before."""
+        pieces, totals = self._pieces(rows, order, stored), _totals(bounds_of)
+        group, combine = Window.partitionBy(*self.keys), {"group_size": F.sum, "group_min": F.min, "group_max": F.max}
         earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        of_group = F.struct(
+            F.sum("group_size").over(earlier).alias("rows_before"),
+            *(combine[name](name).over(group).alias(name) for name in totals),
+        )
         slices = (
-            sliced.where("_is_cut")
+            pieces.where("_is_cut")
             .groupBy(*self.keys, "_slice")
-            .agg(*(measure.alias(name) for name, (measure, _) in measures.items()))
-            .select(
-                *self.keys,
-                "_slice",
-                F.struct(
-                    F.sum("group_size").over(earlier).alias("rows_before"),
-                    *(combine(name).over(group).alias(name) for name, (_, combine) in measures.items()),
-                ).alias("_others"),
-            )
+            .agg(*(total.alias(name) for name, total in totals.items()))
+            .select(*self.keys, "_slice", of_group.alias("_of_group"))
         )
-        # At most three slices per cut point, and there are at most MAX_CUTS of those.
-        joined = ranked_within(sliced, [*self.keys, "_slice", "_salt"]).join(
-            F.broadcast(slices), [*self.keys, "_slice"], "left"
-        )
-        overall = {name: F.coalesce(f"_others.{name}", name) for name in measures}
-        overall["rank"] = F.col("rank") + F.coalesce("_others.rows_before", F.lit(0))
-        return joined.withColumns(overall).select(*dict.fromkeys([*rows.columns, "rank", *measures]))
+        within_pieces = self._by_piece().rank(pieces, *order, bounds_of=bounds_of)
+        # There are at most three slices per cut point, and at most MAX_CUTS of those.
+        joined = within_pieces.join(F.broadcast(slices), [*self.keys, "_slice"], "left")
+        overall = {name: F.coalesce(f"_of_group.{name}", name) for name in totals}
+        overall["rank"] = F.col("rank") + F.zeroifnull("_of_group.rows_before")
+        return joined.withColumns(overall).select(*dict.fromkeys([*rows.columns, "rank", *totals]))
 
-    def top(self, rows: DataFrame, order: Column, places: int) -> DataFrame:
-        """Keep the rows that rank within the first ``places``, ties included, and add their ``rank``."""
-        ordered = Window.partitionBy(*self.keys).orderBy("_order")
-        rank = F.rank().over(ordered)
-        rows = rows.withColumn("_order", order)
-        if self.need_slicing:
-            # A limit on row numbers is applied before the shuffle and, unlike one on ranks, is not
-            # swollen by ties. The tied rows come back through the join.
-            first = rows.withColumn("_row", F.row_number().over(ordered)).where(F.col("_row") <= places)
-            levels = first.select(*self.keys, "_order", rank.alias("rank")).distinct()
-            leaders = rows.join(levels, [*self.keys, "_order"]).select(*rows.columns, "rank")
-        else:
-            leaders = rows.withColumn("rank", rank).where(F.col("rank") <= places)
-        return leaders.withColumn("rank", F.col("rank").cast("long")).drop("_order")
-
-    def lag(self, rows: DataFrame, column: str, name: str, *order: Column | str) -> DataFrame:
-        """Add, as ``name``, the value of ``column`` in the preceding row of the group."""
-        return self._neighbour(rows, column, name, order, offset=1)
+    def top(self, rows: DataFrame, order: Order, places: int) -> DataFrame:
+        """Find the leading values by a limit on row numbers, and fetch all the rows that have them.
 
-    def lead(self, rows: DataFrame, column: str, name: str, *order: Column | str) -> DataFrame:
-        """Add, as ``name``, the value of ``column`` in the following row of the group."""
-        return self._neighbour(rows, column, name, order, offset=-1)
+        Spark applies that limit before the shuffle, and unlike one on ranks it is not swollen by ties.
+        """
+        rows, ordered = rows.withColumn("_order", as_column(order)), Window.partitionBy(*self.keys).orderBy("_order")
+        first = rows.withColumn("_row", F.row_number().over(ordered)).where(F.col("_row") <= places)
+        levels = super().top(first.select(*self.keys, "_order"), "_order", places).distinct()
+        return _with_summary(rows, levels, [*self.keys, "_order"]).drop("_order")
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add aggregates of the whole group to each of its rows."""
-        if not self.need_slicing:
-            group = Window.partitionBy(*self.keys)
-            return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
         totals = rows.groupBy(*self.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return rows.join(totals, self.keys).select(*rows.columns, *aggregates)
+        return _with_summary(rows, totals, self.keys)
 
-    def attach_median(self, ranked: DataFrame, value: Column | str, name: str) -> DataFrame:
-        """Add the group's exact median to rows that ``rank`` has ranked by ``value``."""
-        lower, upper = _middle_values(value)
-        middle = self.attach(ranked, _lower=lower, _upper=upper)
-        return middle.withColumn(name, (F.col("_lower") + F.col("_upper")) / 2).drop("_lower", "_upper")
+    def attach_median(self, rows: DataFrame, value: Order, name: str, *, stored: bool = False) -> DataFrame:
+        rows = rows if stored else materialise(rows)
+        medians = self.rank(rows, value, stored=True).groupBy(*self.keys).agg(median_of_ranked(value).alias(name))
+        return _with_summary(rows, medians, self.keys)
 
     def left_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Left-join on the keys, where the right side holds the large groups.
+        """Salt the right side, and send each left row to just those salts that its group really has.
 
-        Spark splits a skewed left join on its left side only. So large groups are salted on the
-        right, and each left row is sent to just those salts that its group really has.
+        Spark's own remedy for a skewed left join can split only the left side.
         """
-        if not self.need_slicing:
-            return left.join(right, self.keys, "left")
-        salted = materialise(_salted(right))
+        salted = materialise(slicing.with_salt(right))
         salts = salted.select(*self.keys, "_salt").distinct()
         return left.join(salts, self.keys, "left").join(salted, [*self.keys, "_salt"], "left").drop("_salt")
 
-    def with_slice_number(self, rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
-        """Number each group's slices from 0 along ``order``. Equal rows share a slice."""
-        return self._placed(rows, order).select(*rows.columns, F.col("_cuts_below").alias(name))
-
-    def _neighbour(
-        self, rows: DataFrame, column: str, name: str, order: Sequence[Column | str], offset: int
-    ) -> DataFrame:
-        if not self.need_slicing:
-            return rows.withColumn(name, F.lag(column, offset).over(Window.partitionBy(*self.keys).orderBy(*order)))
-
-        sliced = self._sliced(rows, order, stored=False)
-        piece = [*self.keys, "_slice", "_salt"]
+    def _neighbour(self, rows: DataFrame, column: str, name: str, order: Sequence[Order], offset: int) -> DataFrame:
+        """The neighbour within the piece or, at its end, the value at the facing end of the adjoining piece."""
+        pieces, by_piece = self._pieces(rows, order, stored=False), self._by_piece()
         at_edge = F.max_by if offset > 0 else F.min_by
         across_pieces = Window.partitionBy(*self.keys).orderBy("_slice", "_salt")
         handed_over = (
-            sliced.where("_is_cut")
-            .groupBy(*piece)
+            pieces.where("_is_cut")
+            .groupBy(*by_piece.keys)
             .agg(at_edge(column, "_order").alias("_edge"))
-            .select(*piece, F.lag("_edge", offset).over(across_pieces).alias("_handed_over"))
+            .select(*by_piece.keys, F.lag("_edge", offset).over(across_pieces).alias("_handed_over"))
         )
         # The struct tells "no neighbour in this piece" from "a neighbour whose value is null".
-        inside = F.lag(F.struct(column), offset).over(Window.partitionBy(*piece).orderBy(*order))
+        inside = F.lag(F.struct(column), offset).over(Window.partitionBy(*by_piece.keys).orderBy(*order))
         value = F.when(F.col("_inside").isNull(), F.col("_handed_over")).otherwise(F.col("_inside")[column])
-        joined = sliced.withColumn("_inside", inside).join(handed_over, piece, "left")
+        joined = pieces.withColumn("_inside", inside).join(handed_over, by_piece.keys, "left")
         return joined.select(*rows.columns, value.alias(name))
 
-    def _sliced(self, rows: DataFrame, order: Sequence[Column | str], stored: bool) -> DataFrame:
-        """Add ``_slice`` and ``_salt``. Even slices lie between cut points, odd ones on a cut point."""
-        placed = _salted(self._placed(rows, order)) if stored else self._placed(materialise(_salted(rows)), order)
-        on_cut = F.get("_cuts", "_cuts_below").eqNullSafe(F.col("_order"))
-        return placed.select(
-            *rows.columns,
-            "_order",
-            F.col("_cuts").isNotNull().alias("_is_cut"),
-            (2 * F.col("_cuts_below") + on_cut.cast("int")).alias("_slice"),
-            F.when(on_cut, F.col("_salt")).otherwise(0).alias("_salt"),
-        )
+    def _pieces(self, rows: DataFrame, order: Sequence[Order], stored: bool) -> DataFrame:
+        salted = slicing.with_salt(rows)
+        return self.slicer(*order).pieces(salted if stored else materialise(salted))
 
-    def _placed(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        """Add each row's sort key, its group's cut points (null for a small group) and its place among them."""
-        sort_key = F.struct(*(as_column(part).alias(f"part_{number}") for number, part in enumerate(order)))
-        rows = rows.withColumn("_order", sort_key)
-        stride = min(SAMPLES_PER_SLICE, self.slice_rows)
-        position = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_order"))
-        max_cuts = min(MAX_CUTS, 4 * self.total // self.slice_rows + 1)
-        # Any set of cut points gives the same result, so the limit costs at worst some balance, and it
-        # bounds the broadcast whatever the data. They are stored so that a retry cannot draw others.
-        cuts = materialise(
-            rows.select(*self.keys, "_order")
-            .sample(stride / self.slice_rows, SAMPLE_SEED)
-            .withColumn("_position", position)
-            .where(F.col("_position") % stride == 0)
-            .limit(max_cuts)
-            .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
-        )
-        with_cuts = rows.join(F.broadcast(cuts), self.keys, "left")
-        return with_count_below(with_cuts, "_cuts", "_order", "_cuts_below", max_cuts)
+    def _by_piece(self) -> Groups:
+        return Groups([*self.keys, "_slice", "_salt"], self.total, self.slice_rows, self.slice_rows)

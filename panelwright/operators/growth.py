@@ -121,8 +121,8 @@ def growth_anomalies(
     sections = Groups.measure(sized_by or panel, SECTION)
     growth = F.col("growth_rate_pct")
     deviation = growth - F.col("median_growth_pct")
-    centred = sections.attach_median(sections.rank(_yearly_growth(panel), growth), growth, "median_growth_pct")
-    spread = sections.attach_median(sections.rank(centred, F.abs(deviation)), F.abs(deviation), "mad")
+    centred = sections.attach_median(_yearly_growth(panel), growth, "median_growth_pct")
+    spread = sections.attach_median(centred, F.abs(deviation), "mad", stored=True)
     robust_z = F.when(F.col("mad") >= SMALLEST_MAD, MAD_TO_Z * deviation / F.col("mad"))
     scored = spread.select(*KEY, growth, "median_growth_pct", robust_z.alias("robust_z"))
     return scored.where(F.abs("robust_z") > threshold)

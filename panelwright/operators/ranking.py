@@ -97,10 +97,10 @@ def peer_group_ranks(
     """Rank and score each area among those that share a catalogue attribute, next to their exact median."""
     members = panel.join(areas.select("ref_area", attribute).dropna(), "ref_area")
     peers = Groups.measure(sized_by or panel, SECTION).subdivided(attribute)
-    order = best_first("obs_value")
-    ranked = peers.rank(with_polarity(members, lower_is_better), order, bounds_of="obs_value")
+    sortable = with_polarity(members, lower_is_better).withColumn("sort_key", best_first("obs_value"))
+    with_median = peers.attach_median(sortable, "sort_key", "median_key")
     # The sort key is the value or its negative, so the same flip turns the key's median into the value's.
-    return peers.attach_median(ranked, order, "median_key").select(
+    return peers.rank(with_median, "sort_key", bounds_of="obs_value", stored=True).select(
         *KEY,
         attribute,
         F.col("group_size").alias("n_peers"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.values import best_first
 from panelwright.operators.catalogue import Polarity, with_polarity
-from panelwright.operators.groups import with_count_below
 from panelwright.operators.ranking import RANKING_FAULTS
 from panelwright.operators.screening import usable, with_years
+from panelwright.operators.slicing import with_count_below
 from panelwright.schema import KEY, SECTION
 from panelwright.storage.workspace import materialise
 

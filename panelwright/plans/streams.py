@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,55 +14,54 @@ from panelwright.sources.ingestion import KEPT
 from panelwright.sources.tables import Tables
 from panelwright.storage.workspace import scratch_path
 from panelwright.streaming import feed, fetches
-from panelwright.streaming.replay import replay
+from panelwright.streaming.live_table import LiveTable
+from panelwright.streaming.replay import backfill
 
 
-def _stream(tables: Tables, name: str) -> DataFrame:
-    return replay(tables, name, scratch_path(tables.spark, "replay"))
+def _replayed(tables: Tables, name: str, job: Callable[..., LiveTable], **options: object) -> DataFrame:
+    return backfill(tables, name, partial(job, **options), scratch_path(tables.spark, job.__name__))
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of 2018 to 2023 in every accepted response, each appended exactly once."""
-    responses = _stream(Tables(spark, data_dir), "api_responses")
-    landed = fetches.landed_records(responses, scratch_path(spark, "records"), PERIODS).catch_up()
+    landed = _replayed(Tables(spark, data_dir), "api_responses", fetches.landed_records, periods=PERIODS)
     kept = landed.where(F.col("disposition") == KEPT)
     return kept.select("response_id", "record_no", "requested_at", *KEY, "obs_value")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, error rate and latency of the service in one-hour windows, every 15 minutes."""
-    responses = _stream(Tables(spark, data_dir), "api_responses")
-    return fetches.fetch_health(responses, scratch_path(spark, "health")).catch_up()
+    return _replayed(Tables(spark, data_dir), "api_responses", fetches.fetch_health)
 
 
 def stream_upsert_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of values in force, despite late, repeated and withdrawn revisions."""
-    return feed.current_values(_stream(Tables(spark, data_dir), "revisions"), scratch_path(spark, "values")).catch_up()
+    return _replayed(Tables(spark, data_dir), "revisions", feed.current_values)
 
 
 def stream_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth rates of the values in force, corrected after each batch."""
-    return feed.growth(_stream(Tables(spark, data_dir), "revisions"), scratch_path(spark, "growth")).catch_up()
+    return _replayed(Tables(spark, data_dir), "revisions", feed.growth)
 
 
 def stream_shock_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shock size and recovered flag of each series, updated after each batch."""
     tables = Tables(spark, data_dir)
-    return feed.impact(_stream(tables, "revisions"), scratch_path(spark, "impact"), tables.indicators).catch_up()
+    return _replayed(tables, "revisions", feed.impact, lower_is_better=tables.indicators)
 
 
 def stream_section_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of each indicator and year with their scores, updated after each batch."""
     tables = Tables(spark, data_dir)
-    return feed.leaders(_stream(tables, "revisions"), scratch_path(spark, "leaders"), tables.indicators).catch_up()
+    return _replayed(tables, "revisions", feed.leaders, lower_is_better=tables.indicators)
 
 
 def stream_range_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per revision with an unknown indicator or an impossible value."""
     tables = Tables(spark, data_dir)
-    return feed.alerts(_stream(tables, "revisions"), tables.indicators, scratch_path(spark, "alerts")).catch_up()
+    return _replayed(tables, "revisions", feed.alerts, indicators=tables.indicators)
 
 
 def stream_release_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed grouped into releases per indicator, with their sizes, withdrawals and late deliveries."""
-    return feed.releases(_stream(Tables(spark, data_dir), "revisions"), scratch_path(spark, "releases")).catch_up()
+    return _replayed(Tables(spark, data_dir), "revisions", feed.releases)

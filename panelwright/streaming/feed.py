@@ -71,7 +71,7 @@ def _first_deliveries(revisions: DataFrame) -> DataFrame:
     return revisions.mapInArrow(thin_out, revisions.schema).dropDuplicates(["revision_id"])
 
 
-def alerts(revisions: DataFrame, indicators: DataFrame, folder: str) -> LiveTable:
+def alerts(revisions: DataFrame, folder: str, indicators: DataFrame) -> LiveTable:
     """One alert for each revision with an unknown indicator or an impossible value, however often it comes."""
     # Repeats are dropped last, so only the revisions that raised an alert have to be remembered.
     return appended(_first_deliveries(range_alerts(revisions, indicators)), folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelwright.storage.keyed_table import KeyedTable
@@ -13,35 +13,49 @@ from panelwright.storage.workspace import scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A stream, not yet started, and the table it maintains.
 
     The checkpoint lies beside the table, so a job defined again on the same folder resumes.
+    Spark fixes the number of ``state_partitions`` at the first start (default: the session's shuffle partitions).
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
         """Keep the table current until the query is stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every), state_partitions)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process what has arrived so far, stop, and return the table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True), state_partitions).awaitTermination()
         return self.read()
 
     def viewed_as(self, view: Transform) -> LiveTable:
         return replace(self, read=lambda: view(self.read()))
 
+    def _start(self, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+        # A query copies the session's settings as it starts, so the change need not outlast this call.
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+
 
 def appended(stream: DataFrame, folder: str, *partition_by: str) -> LiveTable:
     """Append each row to ``<folder>/table``. Spark's file sink commits a batch's files atomically."""
     path = f"{folder}/table"
     writer = stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/checkpoint")
     return LiveTable(
+        stream.sparkSession,
         writer.partitionBy(*partition_by),
         lambda: stream.sparkSession.read.schema(stream.schema).parquet(path).select(*stream.columns),
     )
@@ -56,7 +70,7 @@ def upserted(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> LiveTabl
     """Mirror a streaming aggregate in ``<folder>/table``. A batch writes only the keys that it touched."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
     writer = _updating(aggregate, folder, lambda rows, batch_id: table.update(rows, version=batch_id))
-    return LiveTable(writer, table.read)
+    return LiveTable(aggregate.sparkSession, writer, table.read)
 
 
 def derived(
@@ -77,4 +91,4 @@ def derived(
         with scratch_scope(spark):
             table.update(derive(inputs.read().join(touched, scope, "left_semi")), clear=touched, version=batch_id)
 
-    return LiveTable(_updating(aggregate, folder, apply), table.read)
+    return LiveTable(spark, _updating(aggregate, folder, apply), table.read)

@@ -1,14 +1,17 @@
-"""Read a stored table as a stream, to backfill a streaming job from an archive."""
+"""Run a streaming job over a stored table, to backfill it from an archive."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from panelwright.operators.slicing import shuffle_partitions
 from panelwright.sources.tables import Tables
 from panelwright.storage.exports import replacing
 from panelwright.storage.workspace import exists
+from panelwright.streaming.live_table import LiveTable
 
 
 def replay(tables: Tables, name: str, staging_dir: str, batches: int = 3) -> DataFrame:
@@ -26,3 +29,14 @@ def replay(tables: Tables, name: str, staging_dir: str, batches: int = 3) -> Dat
         table = spark.read.schema(table.schema).parquet(path)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def backfill(tables: Tables, name: str, job: Callable[[DataFrame, str], LiveTable], folder: str) -> DataFrame:
+    """Catch ``job(stream, folder)`` up on a replay of the table ``name``, and return the job's table.
+
+    Every state partition costs a commit per batch, so a small table gets no more of them than there are cores.
+    """
+    spark = tables.spark
+    useful = max(spark.sparkContext.defaultParallelism, tables.read(name).rdd.getNumPartitions())
+    live = job(replay(tables, name, f"{folder}/replay"), folder)
+    return live.catch_up(state_partitions=min(useful, shuffle_partitions(spark)))

@@ -11,6 +11,16 @@ from panelwright.operators.groups import SLICE_SETTING
 from tests.awkward_data import write_awkward_tables
 from tests.support import configured
 
+# The tests run thousands of tiny jobs, so these settings trim the fixed cost of each.
+LOW_OVERHEAD = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=LOW_OVERHEAD)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with summer time and an odd offset, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from panelwright.operators.groups import Groups, median_of_ranked, with_count_below
+from panelwright.operators.groups import Groups, median_of_ranked
+from panelwright.operators.slicing import with_count_below
 from tests.support import configured, rows, table
 
 DRAW = random.Random(5)
@@ -48,7 +49,7 @@ def test_median(members, groups):
     expected = sorted((name, statistics.median(values)) for name, values in VALUES.items())
     ranked = groups.rank(members, "value")
     assert rows(ranked.groupBy("name").agg(median_of_ranked("value").alias("median"))) == expected
-    assert rows(groups.attach_median(ranked, "value", "median").select("name", "median").distinct()) == expected
+    assert rows(groups.attach_median(members, "value", "median").select("name", "median").distinct()) == expected
 
 
 def test_top_keeps_all_ties(members, groups):

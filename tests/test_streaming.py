@@ -10,7 +10,7 @@ from panelwright import Tables
 from panelwright.schema import API_RESPONSES, INDICATORS, REVISIONS
 from panelwright.streaming import feed, fetches
 from panelwright.streaming.replay import replay
-from tests.support import configured, raw_record, response, revision, rows, stopping_at, table, write_parquet
+from tests.support import raw_record, response, revision, rows, stopping_at, table, write_parquet
 
 MINUTE = 1 / 1440
 
@@ -24,12 +24,12 @@ def fed(spark, tmp_path):
         def deliver(*delivered):
             if delivered:
                 write_parquet(tmp_path / "inbox" / f"{next(numbers)}.parquet", delivered, schema)
-            return job(spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox"), f"{tmp_path}/job").catch_up()
+            stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/inbox")
+            return job(stream, f"{tmp_path}/job").catch_up(state_partitions=2)
 
         return deliver
 
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield connect
+    return connect
 
 
 def test_a_late_older_revision_neither_overwrites_nor_revives(fed):
@@ -40,6 +40,12 @@ def test_a_late_older_revision_neither_overwrites_nor_revives(fed):
     assert rows(result, "time_period", "obs_value", "revision_id") == [(2020, 1, 1)]
 
 
+def test_state_gets_its_own_number_of_partitions(spark, fed, tmp_path):
+    fed(feed.current_values)(revision(1, 5, 2020, 1))
+    assert sorted(path.name for path in tmp_path.glob("job/checkpoint/state/0/[0-9]*")) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_growth_corrects_the_following_year_and_survives_a_stop_within_a_batch(fed):
     deliver, columns = fed(feed.growth), ("time_period", "prev_year", "growth_rate_pct")
     assert rows(deliver(revision(1, 1, 2018, 10), revision(2, 1, 2020, 40)), *columns) == [(2020, 2018, 300)]
@@ -65,7 +71,7 @@ def test_a_withdrawn_leader_makes_room_for_the_next(fed):
 
 def test_an_alert_is_raised_once_however_late_the_repeat(spark, fed):
     indicators = table(spark, [{"indicator_id": "IND", "valid_min": 0.0, "valid_max": 100.0}], INDICATORS)
-    deliver = fed(lambda stream, folder: feed.alerts(stream, indicators, folder))
+    deliver = fed(lambda stream, folder: feed.alerts(stream, folder, indicators))
     assert rows(deliver(revision(1, 1, 2020, 100))) == []
     deliver(revision(2, 1, 2020, 101), revision(3, 300, 2020, 1, indicator=None))
     result = deliver(revision(2, 1, 2020, 101))
