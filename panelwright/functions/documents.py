@@ -3,7 +3,8 @@
 ``from_json`` is forgiving: it stops reading after the first value, keeps the readable part of a
 broken document and takes an object where an array is declared. A delivery must count whole or
 not at all, so the text is parsed inside an envelope, ``{"<slot>": [<text>], "closed": true}``.
-Only exactly one well-formed value leaves that envelope intact.
+Text that is cut off, malformed or followed by more breaks that envelope. This guards against damaged
+deliveries, not against text crafted to imitate the envelope.
 """
 
 from __future__ import annotations

@@ -19,6 +19,7 @@ from panelwright.sources.responses import (
     final_attempts,
     in_periods,
     parse_responses,
+    raw_period,
     raw_string,
     raw_value,
     record_with,
@@ -167,7 +168,7 @@ def reconcile(responses: DataFrame, panel: DataFrame) -> DataFrame:
         F.struct("response_id", "record_no").alias("arrival"),
         raw_string(record["REF_AREA"]).alias("ref_area"),
         raw_string(record["INDICATOR"]).alias("indicator_id"),
-        record["TIME_PERIOD"].cast("string").alias("time_period"),
+        raw_period(record).alias("time_period"),
         raw_value(record).alias("obs_value"),
     )
     latest = with_years(records, ALL_FAULTS).groupBy(*KEY).agg(F.max_by("obs_value", "arrival").alias("fetched_value"))

@@ -26,9 +26,8 @@ def _traced(tables: Tables) -> DataFrame:
 def unwrap_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all accepted responses as text, under the service's own keys; absent is null."""
     raw = responses.explode_records(responses.parse_responses(Tables(spark, data_dir).api_responses))
-    keys = raw.schema["record"].dataType.names
-    members = [F.col("record")[key].cast("string").alias(key.lower()) for key in keys]
-    return raw.select("response_id", "record_no", *members)
+    texts = responses.member_texts(F.col("record"))
+    return raw.select("response_id", "record_no", *(text.alias(key.lower()) for key, text in texts.items()))
 
 
 def normalise_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,9 +101,15 @@ def explode_records(parsed: DataFrame, *, keep_empty: bool = False) -> DataFrame
     return exploded.withColumn("record_no", F.col("record_no").cast("long")).drop("records")
 
 
-def raw_text(member: Column) -> Column:
-    """A member as text. An absent key gives empty text, while JSON null stays null."""
-    return F.when(member.isNull(), "").otherwise(member.cast("string"))
+def raw_period(record: Column) -> Column:
+    """A record's period as text. Spark would print the JSON number ``2020.0`` as ``2020``, but it is not a year."""
+    member, text = record["TIME_PERIOD"], record["TIME_PERIOD"].cast("string")
+    return F.when(F.schema_of_variant(member) == "DECIMAL(4,0)", F.concat(text, F.lit(".0"))).otherwise(text)
+
+
+def member_texts(record: Column) -> dict[str, Column]:
+    """Each member of a full record as text, by the service's key; null if it is absent or JSON null."""
+    return {key: record[key].cast("string") for key in RAW_KEYS.values()} | {"TIME_PERIOD": raw_period(record)}
 
 
 def raw_string(member: Column) -> Column:
@@ -130,10 +136,13 @@ def in_periods(record: Column, periods: Collection[str]) -> Column:
 def normalise(raw_records: DataFrame) -> DataFrame:
     """Add the nine record columns from each raw ``record``, and say in ``value_status`` why a value is null.
 
-    The status is ``ok``, ``absent``, ``json_null`` or ``unparsable``.
+    The status is ``ok``, ``absent``, ``json_null`` or ``unparsable``. An absent text member gives empty
+    text, while JSON null stays null.
     """
     record = F.col("record")
-    columns = {name: raw_text(record[key]) for name, key in RAW_KEYS.items()} | {"obs_value": raw_value(record)}
+    texts = member_texts(record)
+    columns = {name: F.when(record[key].isNull(), "").otherwise(texts[key]) for name, key in RAW_KEYS.items()}
+    columns["obs_value"] = raw_value(record)
     value_status = (
         F.when(F.col("obs_value").isNotNull(), "ok")
         .when(record["OBS_VALUE"].isNull(), "absent")

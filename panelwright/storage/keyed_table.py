@@ -75,7 +75,10 @@ class KeyedTable:
         Passing the number of the last update again supersedes that update, which makes a replayed
         streaming batch or a resumed load harmless.
         """
-        version = self.version() + 1 if version is None else version
+        latest = self.version()
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest}, so update {version} comes from a stale writer.")
         earlier = self._writes_in_force(version - 1)
         if len(earlier) > self.max_updates:
             last = earlier[-1].version

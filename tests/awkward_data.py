@@ -69,7 +69,7 @@ def _body(draw: random.Random) -> str | None:
             INDICATOR=draw.choice([*INDICATOR_IDS, ..., 7]),
             COMMENT_TS=draw.choice([*NAMES, ...]),
             REF_AREA=draw.choice([*AREA_CODES, ..., 7]),
-            TIME_PERIOD=draw.choice([*PERIODS, ..., 2020]),
+            TIME_PERIOD=draw.choice([*PERIODS, ..., 2020, 2021.0, 2021.5]),
             OBS_VALUE=draw.choice(RAW_VALUES),
             obs_value=draw.choice([..., ..., "9"]),
             EXTRA=draw.choice([..., None, False, 1e30, [1], {"OBS_VALUE": "n/a"}]),

@@ -48,11 +48,13 @@ def test_files_of_a_write_that_never_completed_do_not_count(spark, stored, tmp_p
     assert rows(stored.read()) == [("a", 3)]
 
 
-def test_repeating_a_version_supersedes_it(spark, stored):
+def test_only_the_last_version_can_be_superseded(spark, stored):
     stored.update(table(spark, [("a", 1)], LAYOUT))
     stored.update(table(spark, [("a", 2)], LAYOUT), version=1)
     stored.update(table(spark, [("b", 3)], LAYOUT), version=1)
     assert rows(stored.read()) == [("a", 1), ("b", 3)]
+    with pytest.raises(ValueError, match="stale writer"):
+        stored.update(table(spark, [("a", 4)], LAYOUT), version=0)
 
 
 def test_snapshots_keep_reads_short_and_change_nothing(spark, stored):
