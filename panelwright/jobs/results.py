@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,15 +86,17 @@ def export(datasets: Mapping[str, DataFrame], output_dir: str) -> list[Output]:
     for path in paths.values():
         exports.require_replaceable(spark, path)
 
-    def compute(name: str) -> DataFrame:
-        return checkpointed(exports.in_order(datasets[name], *EXPORT_ORDER.get(name, ())))
+    def compute(name: str) -> tuple[DataFrame, int]:
+        rows = checkpointed(exports.in_order(datasets[name], *EXPORT_ORDER.get(name, ())))
+        return rows, rows.count()
 
     computed = dict(zip(datasets, _side_by_side(spark, compute, datasets)))
 
     def write(target: tuple[str, str]) -> Output:
-        (name, file_format), path, written = target, paths[target], Observation()
-        WRITERS[file_format](computed[name].observe(written, F.count("*").alias("n_rows")), path)
-        return Output(name, file_format, path, computed[name].schema, written.get["n_rows"])
+        name, file_format = target
+        rows, n_rows = computed[name]
+        WRITERS[file_format](rows, paths[target])
+        return Output(name, file_format, paths[target], rows.schema, n_rows)
 
     outputs = _side_by_side(spark, write, paths)
     for output in outputs:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from panelwright.storage.workspace import materialise
 INDICATOR_SLOTS = 4096
 PENALTY = 0.01
 MAX_ITERATIONS = 30
+TOLERANCE = 1e-4
 # Symmetric changes count in proportion up to about this size, and by their logarithm beyond it.
 TYPICAL_CHANGE = 0.005
 
@@ -53,14 +56,27 @@ def _examples(panel: DataFrame, lower_is_better: Polarity, shock: Shock) -> Data
         _gain("last_change").alias("last_gain"),
         (F.col("shock_value") == F.col("baseline_avg")).alias("unmoved"),
         "lower_is_better",
+        # Slots start at 1, because the encoder refuses a column that is 0 throughout.
+        (1 + F.pmod(F.hash("indicator_id"), F.lit(INDICATOR_SLOTS))).alias("indicator_slot"),
         at_least_as_good("recovery_value", "baseline_avg").alias("recovered"),
     )
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=INDICATOR_SLOTS, inputCols=["indicator_id"], outputCol="indicator")
+def _fit(training: DataFrame) -> Column:
+    """Fit the regression, and return the probability that it predicts as a plain column expression.
+
+    That scores without UDFs, and keeps the fitted model, which holds on to the session, out of the tasks.
+    """
+    encoder = OneHotEncoder(inputCol="indicator_slot", outputCol="indicator", dropLast=False)
     assembler = VectorAssembler(inputCols=[*_MEASURES, "indicator"], outputCol="features")
-    return assembler.transform(hasher.transform(examples))
+    regression = LogisticRegression(regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    model = Pipeline(stages=[encoder, assembler, regression]).fit(training).stages[-1]
+
+    weights = model.coefficients.toArray().tolist()
+    by_slot = F.from_json(F.lit(json.dumps(weights[len(_MEASURES) :])), "array<double>")
+    offset = model.intercept + F.zeroifnull(F.get(by_slot, "indicator_slot"))
+    log_odds = sum((F.col(name).cast("double") * weight for name, weight in zip(_MEASURES, weights)), offset)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def recovery_probabilities(
@@ -77,8 +93,6 @@ def recovery_probabilities(
     scored = examples.where("trains IS NULL")
 
     n_examples, n_recovered = training.agg(F.count("*"), F.count_if("recovered")).first()
-    probability = F.lit((n_recovered + 1) / (n_examples + 2))
-    if 0 < n_recovered < n_examples:
-        model = LogisticRegression(regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4).fit(_with_features(training))
-        scored, probability = model.transform(_with_features(scored)), vector_to_array(F.col("probability"))[1]
+    learnable = 0 < n_recovered < n_examples
+    probability = _fit(training) if learnable else F.lit((n_recovered + 1) / (n_examples + 2))
     return scored.select(*SERIES, probability.alias("recovery_probability"), "recovered")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.codes import or_unknown
@@ -69,12 +69,11 @@ def chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     paths = starts.selectExpr("area", "area AS above", "false AS is_jump").union(links.selectExpr("*", "true"))
     n_pairs = None
     while True:
-        jumps, pairs, counted = paths.where("is_jump"), paths.where("NOT is_jump"), Observation()
-        extended = pairs.unionByName(_follow(paths, jumps)).distinct()
-        paths = materialise(extended.observe(counted, F.count_if(~F.col("is_jump")).alias("n_pairs")))
-        if counted.get["n_pairs"] == n_pairs:
+        jumps, pairs = paths.where("is_jump"), paths.where("NOT is_jump")
+        paths = materialise(pairs.unionByName(_follow(paths, jumps)).distinct())
+        n_before, n_pairs = n_pairs, paths.where("NOT is_jump").count()
+        if n_pairs == n_before:
             return pairs.drop("is_jump")
-        n_pairs = counted.get["n_pairs"]
 
 
 def hierarchy_rollup(totals: DataFrame, areas: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from panelwright import Tables
@@ -231,6 +232,13 @@ def test_recovery_probabilities_are_blind_to_the_later_values_of_scored_areas(sp
     assert honest and blind == [pytest.approx(row, abs=1e-6) for row in honest]
 
 
+@pytest.mark.parametrize("query", [statistics.recovery_classifier, statistics.area_clusters])
+def test_fitted_models_work_in_a_session_that_can_no_longer_be_serialised(spark, small_data, query):
+    # Using an Observation once leaves a part in the session that cannot be sent to a task.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert query(spark, small_data).distinct().count() > 0
+
+
 def test_without_training_examples_recovery_is_a_toss_up(spark):
     nobody = table(spark, [], "ref_area string")
     scored = recovery.recovery_probabilities(panel(spark, series({2019: 1, 2020: 2})), nobody)
