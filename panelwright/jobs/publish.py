@@ -13,7 +13,7 @@ from panelwright.operators.panel import latest_records
 from panelwright.operators.quality import polarity_matches, with_broken_rules
 from panelwright.operators.screening import set_aside, with_years
 from panelwright.schema import OBSERVATIONS, RECORD_COLUMNS, SERIES
-from panelwright.storage.exports import in_order, replacing
+from panelwright.storage.exports import in_order, replace_output
 from panelwright.storage.keyed_table import KeyedTable
 from panelwright.storage.workspace import materialise, save_table
 
@@ -86,7 +86,7 @@ class YearlyPanel:
         """Replace one year by what the observations hold for it, even by nothing, and touch no other."""
         of_year, partition = observations.where(in_years([year])), f"{self._values_path}/time_period={year}"
         self._quarantine.update(set_aside(of_year))
-        replacing(latest_records(of_year).drop("time_period"), partition).parquet(partition)
+        replace_output(latest_records(of_year).drop("time_period"), partition, "parquet")
 
     def read(self) -> DataFrame:
         layout = OBSERVATIONS.replace("time_period string", "time_period bigint")

@@ -83,8 +83,8 @@ def export(datasets: Mapping[str, DataFrame], output_dir: str) -> list[Output]:
     """
     spark = next(iter(datasets.values())).sparkSession
     paths = {(name, file_format): f"{output_dir}/{name}.{file_format}" for name in datasets for file_format in WRITERS}
-    for path in paths.values():
-        exports.require_replaceable(spark, path)
+    for (_, file_format), path in paths.items():
+        exports.require_replaceable(spark, path, file_format)
 
     def compute(name: str) -> tuple[DataFrame, int]:
         rows = checkpointed(exports.in_order(datasets[name], *EXPORT_ORDER.get(name, ())))

@@ -126,9 +126,11 @@ class Groups:
         lower, upper = (middle.over(Window.partitionBy(*self.keys)) for middle in _middle_values(value))
         return self.rank(rows, value).select(*rows.columns, ((lower + upper) / 2).alias(name))
 
-    def left_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Left-join on the keys, where these are the groups of the right side."""
-        return left.join(right, self.keys, "left")
+    def left_join(self, left: DataFrame, *rights: DataFrame) -> DataFrame:
+        """Left-join each of ``rights`` on the keys, where these are the groups of the right sides."""
+        for right in rights:
+            left = left.join(right, self.keys, "left")
+        return left
 
     def _neighbour(self, rows: DataFrame, column: str, name: str, order: Sequence[Order], offset: int) -> DataFrame:
         return rows.withColumn(name, F.lag(column, offset).over(Window.partitionBy(*self.keys).orderBy(*order)))
@@ -185,14 +187,25 @@ class SlicedGroups(Groups):
         medians = self.rank(rows, value, stored=True).groupBy(*self.keys).agg(median_of_ranked(value).alias(name))
         return _with_summary(rows, medians, self.keys)
 
-    def left_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Salt the right side, and send each left row to just those salts that its group really has.
+    def left_join(self, left: DataFrame, *rights: DataFrame) -> DataFrame:
+        """Salt each right side, and join within cells: the combinations of salts that a group really has.
 
-        Spark's own remedy for a skewed left join can split only the left side.
+        Spark's own remedy for a skewed left join can split only the left side. With all joins on the
+        same cells, the rows that one of them multiplies also stay spread out for the next.
         """
-        salted = materialise(slicing.with_salt(right))
-        salts = salted.select(*self.keys, "_salt").distinct()
-        return left.join(salts, self.keys, "left").join(salted, [*self.keys, "_salt"], "left").drop("_salt")
+        cells, salted = left.select(*self.keys).distinct(), {}
+        for number, right in enumerate(rights):
+            salt = f"_salt_{number}"
+            salted[salt] = materialise(slicing.with_salt(right).withColumnRenamed("_salt", salt))
+            cells = cells.join(salted[salt].select(*self.keys, salt).distinct(), self.keys, "left")
+        cells = materialise(cells.fillna(0, list(salted)))
+
+        joined = left.join(cells, self.keys)
+        for salt, right in salted.items():
+            # Copies compress so well that Spark would take a staged side for small, and broadcast it.
+            in_cells = right.hint("merge").join(cells, [*self.keys, salt])
+            joined = joined.join(in_cells.hint("merge"), cells.columns, "left")
+        return joined.drop(*salted)
 
     def _neighbour(self, rows: DataFrame, column: str, name: str, order: Sequence[Order], offset: int) -> DataFrame:
         """The neighbour within the piece or, at its end, the value at the facing end of the adjoining piece."""

@@ -86,10 +86,8 @@ def period_slice(observations: DataFrame, year: int, name: str) -> DataFrame:
 def join_periods(baselines: DataFrame, observations: DataFrame, **years: int) -> DataFrame:
     """Pair each baseline with every record of its series in each named year; an absent year gives null."""
     series = Groups.measure(observations.where(in_years(years.values())), SERIES)
-    joined = baselines
-    for name, year in years.items():
-        joined = series.left_join(joined, period_slice(observations, year, name))
-    return joined.select(*baselines.columns, *years)
+    slices = [period_slice(observations, year, name) for name, year in years.items()]
+    return series.left_join(baselines, *slices).select(*baselines.columns, *years)
 
 
 def shock_impact(observations: DataFrame, lower_is_better: Polarity = None, shock: Shock = Shock()) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,20 +26,22 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_SPARK_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-", "__magic")
+_COMMITTER_PREFIXES = ("_SUCCESS", "._SUCCESS", "_temporary", ".part-", ".spark-staging-", "__magic")
+_EXTENSIONS = {"json": ".json", "csv": ".csv", "text": ".txt", "parquet": ".parquet"}
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise unless the path is free or holds only what an earlier export, finished or not, left there."""
-    foreign = [name for name in list_names(spark, path) if not name.startswith(_SPARK_OUTPUT_PREFIXES)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier export (it holds {foreign[0]}); not overwriting it.")
+def require_replaceable(spark: SparkSession, path: str, file_format: str) -> None:
+    """Raise unless the path is free or holds only what an earlier write in that format, finished or not, left."""
+    for name in list_names(spark, path):
+        is_part = name.startswith("part-") and _EXTENSIONS[file_format] in name
+        if not is_part and not name.startswith(_COMMITTER_PREFIXES):
+            raise FileExistsError(f"{path} holds {name}, so it is no earlier {file_format} output; not replacing it.")
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that may overwrite ``path``, given only once ``require_replaceable`` agrees."""
-    require_replaceable(rows.sparkSession, path)
-    return rows.write.mode("overwrite")
+def replace_output(rows: DataFrame, path: str, file_format: str, **options: str) -> None:
+    """Write the rows in place of an earlier output, once ``require_replaceable`` agrees."""
+    require_replaceable(rows.sparkSession, path, file_format)
+    rows.write.format(file_format).options(**options).mode("overwrite").save(path)
 
 
 def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -63,7 +65,7 @@ def _json_ready(rows: DataFrame) -> DataFrame:
 
 def write_json(rows: DataFrame, path: str) -> None:
     """One UTF-8 object per line, every member present, with null for missing and non-finite numbers."""
-    replacing(_json_ready(rows), path).options(**_EXPLICIT_NULLS).json(path)
+    replace_output(_json_ready(rows), path, "json", **_EXPLICIT_NULLS)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -73,7 +75,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 def write_csv(rows: DataFrame, path: str) -> None:
     """UTF-8 with a header in each file. Null, NaN and empty text are empty cells; infinity is kept."""
     cells = rows.withColumns({name: without_nan(name) for name in _doubles(rows)})
-    replacing(cells, path).options(emptyValue="", **_CSV_DIALECT).csv(path)
+    replace_output(cells, path, "csv", emptyValue="", **_CSV_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -93,4 +95,4 @@ def write_json_arrays(rows: DataFrame, path: str, records_per_file: int = RECORD
                 yield pa.record_batch({"text": ["[\n" + ",\n".join(records) + "\n]"]})
 
     objects = _json_ready(rows).select(F.to_json(F.struct("*"), _EXPLICIT_NULLS).alias("record"))
-    replacing(objects.mapInArrow(join_into_arrays, "text string"), path).option("maxRecordsPerFile", 1).text(path)
+    replace_output(objects.mapInArrow(join_into_arrays, "text string"), path, "text", maxRecordsPerFile="1")

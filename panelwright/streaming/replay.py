@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from panelwright.operators.slicing import shuffle_partitions
 from panelwright.sources.tables import Tables
-from panelwright.storage.exports import replacing
+from panelwright.storage.exports import replace_output
 from panelwright.storage.workspace import exists
 from panelwright.streaming.live_table import LiveTable
 
@@ -25,7 +25,7 @@ def replay(tables: Tables, name: str, staging_dir: str, batches: int = 3) -> Dat
         path = staging_dir
         if not exists(spark, f"{path}/_SUCCESS"):
             splits = max(1, table.rdd.getNumPartitions())
-            replacing(table.repartition(batches * splits), path).parquet(path)
+            replace_output(table.repartition(batches * splits), path, "parquet")
         table = spark.read.schema(table.schema).parquet(path)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

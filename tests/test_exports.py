@@ -72,6 +72,13 @@ def test_anything_else_is_not_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_table_in_another_format_is_not_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    with pytest.raises(FileExistsError):
+        exports.write_json(spark.range(1), f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 3
+
+
 def test_array_files_are_small_and_keep_the_order(spark, tmp_path):
     ordered = exports.in_order(spark.range(25).repartition(4), "id")
     exports.write_json_arrays(ordered, str(tmp_path), records_per_file=10)

@@ -83,7 +83,10 @@ def test_exactly_one_of_many_copies_follows_the_row_before_them(members, groups)
 
 def test_left_join_keeps_an_unmatched_row_once(spark, members, groups):
     left = table(spark, [("tied", 1), ("tied", 2), ("absent", 3)], "name string, label int")
+    more = table(spark, [("tied", 7)] * 3 + [("absent", 8)] * 2, "name string, more int").repartition(4)
     assert rows(groups.left_join(left, members)) == rows(left.join(members, "name", "left"))
+    expected = left.join(members, "name", "left").join(more, "name", "left")
+    assert rows(groups.left_join(left, members, more)) == rows(expected)
 
 
 def test_an_empty_table_needs_no_slicing(members):
