@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from panelwright.llm.texts import chunks
 from panelwright.storage.workspace import save_table, scratch_path
 
 BROADCAST_ROWS = 500_000
+ROWS_AT_ONCE = 256
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -83,6 +85,20 @@ def text_function(compute: Callable[..., Sequence], fields: str) -> Callable[...
     return F.arrow_udf(apply, result)
 
 
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], fields: str) -> DataFrame:
+    """Pass each partition through a generator of tuples, for steps that read or write a file record by record."""
+    result = StructType.fromDDL(fields)
+    layout = to_arrow_schema(result)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
+        made = transform(row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
+        while some := list(islice(made, ROWS_AT_ONCE)):
+            yield pa.record_batch([list(column) for column in zip(*some)], schema=layout)
+
+    return rows.mapInArrow(apply, result)
+
+
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write the rows to shared storage and read them back. The shuffle files that led to them are released."""
     spark = rows.sparkSession
