@@ -19,13 +19,8 @@ Hashes only propose candidates. Every link is verified on the words themselves.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,21 +36,14 @@ from panelwright.llm.frames import (
     with_fields,
     with_lookup,
 )
-from panelwright.llm.segments import Universe, hashed_shingles, shingles
-from panelwright.llm.texts import changes, chunks
+from panelwright.llm.segment_tasks import ENTRIES, LINKS, SEGMENT, SHARED, SegmentTasks
+from panelwright.llm.segments import Universe, hashed_shingles
 from panelwright.storage.workspace import scratch_path, scratch_scope
 
-SCAN_BLOCK_BYTES = 4 << 20
 VERIFY_BLOCK_BYTES = 1 << 19
 BYTES_PER_WORD = 6
 VOTING_KEYS = 8
 
-# A text goes by the hash of its bytes until the texts that matter have been numbered as nodes.
-SEGMENT = np.dtype([("key", "i8"), ("text_hash", "i8"), ("segments", "i4"), ("must_agree", "i4"), ("is_shared", "?")])
-SHARED = "key long, text_hash long, segments int, must_agree int"
-ENTRIES = "node long, component long, block long, band int, spare_steps int, is_home boolean, segment int, list long"
-LINKS = "left long, right long"
-
 
 def similarity_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that a document reaches through links.
@@ -69,7 +57,7 @@ def similarity_groups(documents: DataFrame, shingle_words: int = 5, similarity:
     a group with no id at all has a null ``component_id``.
     """
     count = text_function(lambda texts: [list(map(len, hashed_shingles(texts, shingle_words)))], "n_shingles long")
-    groups = _groups(documents, _Join(shingle_words, Universe(similarity)))
+    groups = _groups(documents, SegmentTasks(shingle_words, Universe(similarity)))
     digest = free_name(documents)
     counted = with_fields(documents, count("text")).withColumn(digest, _digest())
 
@@ -84,7 +72,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
 
     Texts without words all stay. Of rows that agree in both id and text, one stays.
     """
-    groups = _groups(documents, _Join(shingle_words, Universe(similarity)))
+    groups = _groups(documents, SegmentTasks(shingle_words, Universe(similarity)))
     rows = documents.select(F.struct("*").alias("row"), "doc_id", "text", _digest().alias("key"))
     is_first = (rows["key"] == groups["first_key"]) & rows["doc_id"].eqNullSafe(groups["first_id"])
     kept = [
@@ -104,12 +92,12 @@ def _digest() -> Column:
     return F.when(_has_words(), F.unhex(F.sha2("text", 256)))
 
 
-def _groups(documents: DataFrame, join: _Join) -> DataFrame:
+def _groups(documents: DataFrame, tasks: SegmentTasks) -> DataFrame:
     """For the digest ``key`` of each text in a group of several rows, the id and digest of the group's first row."""
     spark = documents.sparkSession
     result_path = scratch_path(spark, "groups")
     with scratch_scope(spark):
-        members = join.linked_texts(documents)
+        members = _linked_texts(documents, tasks)
         rows = documents.select(_digest().alias("key"), "doc_id")
         texts = rows.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("key").alias("rows"))
         grouped = stage(texts.join(members, "key", "left").where("rows > 1 OR component IS NOT NULL"))
@@ -133,152 +121,29 @@ def _component_range() -> list[Column]:
     return [F.min("component").alias("least"), F.max("component").alias("greatest")]
 
 
-@dataclass(frozen=True)
-class _Join:
-    shingle_words: int
-    universe: Universe
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1:
-            raise ValueError("A shingle needs at least one word.")
-
-    def linked_texts(self, documents: DataFrame) -> DataFrame:
-        """The digest ``key`` and the ``component`` of every text that may be similar to a different one."""
-        sharing = stage(self._sharing_texts(documents))
-        texts = stage(_numbered_texts(documents, broadcast_if_small(stage(_leaders(sharing)))))
-        first_links = stage(_links_to_leaders(texts, self.shingle_words, self.universe))
-        components = broadcast_if_small(connected_components(first_links))
-
-        unsettled = stage(_unsettled_texts(sharing, _with_components(texts, components)))
-        if not unsettled.isEmpty():
-            links = first_links.union(self._links_between_groups(unsettled))
-            components = broadcast_if_small(connected_components(links))
-        return _with_components(texts, components).select("key", "component")
-
-    def _sharing_texts(self, documents: DataFrame) -> DataFrame:
-        """Per text and band, the segment keys that other texts have too, if they are enough for a link."""
-        keys = total_text_bytes(documents) / BYTES_PER_WORD * self.universe.keys_per_shingle
-        buckets = parcels.bucket_count(documents.sparkSession, keys * SEGMENT.itemsize)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows, texts in chunks(batch["text"], SCAN_BLOCK_BYTES):
-                    found = _mark_shared(self._segments(dict(zip(batch["text_hash"][rows].to_pylist(), texts))))
-                    # One holder speaks for a key in its bucket. The others already know that it is shared.
-                    routes = np.where(changes(found["key"]), found["key"], found["text_hash"])
-                    yield parcels.pack(routes.view(np.uint64), buckets, found)
-
-        def keep_shared(delivered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for bucket, _ in parcels.unpack(delivered, SEGMENT):
-                found = _mark_shared(bucket)
-                yield pa.record_batch({name: found[name][found["is_shared"]] for name in SEGMENT.names[:-1]})
-
-        packed = documents.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(pack, parcels.PARCELS)
-        shared = stage(parcels.deliver(packed).mapInArrow(keep_shared, SHARED))
-        per_band = shared.repartition("text_hash").groupBy("text_hash", "segments", "must_agree")
-        return per_band.agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= F.col("must_agree"))
-
-    def _segments(self, texts: dict[int, bytes]) -> np.ndarray:
-        sets = hashed_shingles(list(texts.values()), self.shingle_words)
-        parts = [(text_hash, part) for text_hash, hashes in zip(texts, sets) for part in self.universe.segment(hashes)]
-        counts = np.array([len(part.keys) for _, part in parts], np.int64)
-        found = np.zeros(counts.sum(), SEGMENT)
-        if parts:
-            found["key"] = np.concatenate([part.keys for _, part in parts]).view(np.int64)
-            found["text_hash"] = np.repeat([text_hash for text_hash, _ in parts], counts)
-            found["segments"] = np.repeat(counts, counts)
-            found["must_agree"] = np.repeat([part.must_agree for _, part in parts], counts)
-        return found
-
-    def _links_between_groups(self, unsettled: DataFrame) -> DataFrame:
-        entries = stage(unsettled.mapInArrow(self._entries, f"{ENTRIES}, is_whole boolean"))
-        index = entries.where("is_home").select("node", "component", "block", "list")
-        probes = stage(_cheapest_probes(entries, index))
-        index = stage(index.join(probes, "list", "left_semi"))
-
-        asking = _meetings(probes, index).withColumns({"tile": F.array("block", "other"), "asks": F.lit(True)})
-        listed = _meetings(index, probes).withColumns({"tile": F.array("other", "block"), "asks": F.lit(False)})
-        tiles = asking.union(listed).join(unsettled.select("node", "text"), "node").groupBy("tile")
-        return tiles.applyInArrow(lambda tile: self._verify_tile(tile), LINKS)
-
-    def _entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each segment and each of its deletions, under the name of its list in the index.
-
-        A whole segment is listed under its key and a deletion under the complement of its key. So whatever is one
-        shingle away from an entry is listed under the complement of that entry's list.
-        """
-        for batch in batches:
-            for rows, texts in chunks(batch["text"]):
-                sets = enumerate(hashed_shingles(texts, self.shingle_words), rows.start)
-                owners, parts = zip(*((row, part) for row, hashes in sets for part in self.universe.segment(hashes)))
-                counts = [len(part.keys) + len(part.hashes) for part in parts]
-                segments, lists, whole = [], [], []
-                for part in parts:
-                    segment, keys = part.deletions()
-                    segments += [np.arange(len(part.keys)), segment]
-                    lists += [part.keys, ~keys]
-                    whole += [np.ones(len(part.keys), bool), np.zeros(len(keys), bool)]
-                spare_steps = [2 * len(part.keys) - (part.max_distance + 1) for part in parts]
-                owner = np.repeat(owners, counts)
-                yield pa.record_batch(
-                    {name: batch[name].take(owner) for name in ("node", "component", "block")}
-                    | {
-                        "band": np.repeat(np.int32([part.band for part in parts]), counts),
-                        "spare_steps": np.repeat(np.int32(spare_steps), counts),
-                        "is_home": np.repeat([part.is_home for part in parts], counts),
-                        "segment": np.concatenate(segments).astype(np.int32),
-                        "list": np.concatenate(lists).view(np.int64),
-                        "is_whole": np.concatenate(whole),
-                    }
-                )
-
-    def _verify_tile(self, tile: pa.Table) -> pa.Table:
-        """Verify the candidates that one block's probes find in another, skipping texts that are already joined."""
-        nodes, components, lists, asks = (tile[name].to_pylist() for name in ("node", "component", "lists", "asks"))
-        texts = dict(zip(nodes, tile["text"].cast(pa.large_binary()).to_pylist()))
-        shingle_numbers: dict[tuple, int] = {}
-        joined_to = {component: component for component in components}
-
-        @cache
-        def set_of(node: int) -> set[int]:
-            found = shingles(texts[node], self.shingle_words)
-            return {shingle_numbers.setdefault(shingle, len(shingle_numbers)) for shingle in found}
-
-        def group_of(row: int) -> int:
-            group = components[row]
-            while joined_to[group] != group:
-                joined_to[group] = joined_to[joined_to[group]]
-                group = joined_to[group]
-            return group
-
-        listed = defaultdict(list)
-        for row in np.flatnonzero(np.logical_not(asks)).tolist():
-            for name in lists[row]:
-                listed[name].append(row)
-
-        left, right = [], []
-        for row in np.flatnonzero(asks).tolist():
-            for other in set().union(*(listed[name] for name in lists[row])):
-                if group_of(row) == group_of(other):
-                    continue
-                own_set, other_set = set_of(nodes[row]), set_of(nodes[other])
-                is_larger = (len(own_set), nodes[row]) > (len(other_set), nodes[other])
-                if is_larger and self.universe.are_similar(own_set, other_set):
-                    joined_to[group_of(row)] = group_of(other)
-                    left.append(nodes[row])
-                    right.append(nodes[other])
-        return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
-
-
-def _mark_shared(found: np.ndarray) -> np.ndarray:
-    """Sort segments by key, and mark those whose key different texts have."""
-    found = found.take(np.argsort(found["key"]))
-    heads = changes(found["key"])
-    run = np.cumsum(heads) - 1
-    shared = np.zeros(len(found), bool)
-    shared[run[~heads & changes(found["text_hash"])]] = True
-    found["is_shared"] |= shared[run]
-    return found
+def _linked_texts(documents: DataFrame, tasks: SegmentTasks) -> DataFrame:
+    """The digest ``key`` and the ``component`` of every text that may be similar to a different one."""
+    sharing = stage(_sharing_texts(documents, tasks))
+    texts = stage(_numbered_texts(documents, broadcast_if_small(stage(_leaders(sharing)))))
+    first_links = stage(_links_to_leaders(texts, tasks))
+    components = broadcast_if_small(connected_components(first_links))
+
+    unsettled = stage(_unsettled_texts(sharing, _with_components(texts, components)))
+    if not unsettled.isEmpty():
+        links = first_links.union(_links_between_groups(unsettled, tasks))
+        components = broadcast_if_small(connected_components(links))
+    return _with_components(texts, components).select("key", "component")
+
+
+def _sharing_texts(documents: DataFrame, tasks: SegmentTasks) -> DataFrame:
+    """Per text and band, the segment keys that other texts have too, if they are enough for a link."""
+    keys = total_text_bytes(documents) / BYTES_PER_WORD * tasks.universe.keys_per_shingle
+    buckets = parcels.bucket_count(documents.sparkSession, keys * SEGMENT.itemsize)
+    texts = documents.select(F.xxhash64("text").alias("text_hash"), "text")
+    packed = texts.mapInArrow(lambda batches: tasks.pack_segments(batches, buckets), parcels.PARCELS)
+    shared = stage(parcels.deliver(packed).mapInArrow(tasks.shared_segments, SHARED))
+    per_band = shared.repartition("text_hash").groupBy("text_hash", "segments", "must_agree")
+    return per_band.agg(F.collect_set("key").alias("keys")).where(F.size("keys") >= F.col("must_agree"))
 
 
 def _leaders(sharing: DataFrame) -> DataFrame:
@@ -301,17 +166,10 @@ def _numbered_texts(documents: DataFrame, leaders: DataFrame) -> DataFrame:
     return distinct.withColumns({"node": F.monotonically_increasing_id(), "bytes": text_bytes()})
 
 
-def _links_to_leaders(texts: DataFrame, shingle_words: int, universe: Universe) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch["text"].cast(pa.large_binary()), batch["leader_text"].cast(pa.large_binary()))
-            sets = ([shingles(text.as_py(), shingle_words) for text in pair] for pair in pairs)
-            similar = pa.array([universe.are_similar(*pair) for pair in sets], pa.bool_())
-            yield batch.select(["left", "right"]).filter(similar)
-
-    followers = texts.select(F.col("node").alias("left"), "leader", "text")
-    leaders = texts.select("node", "text_hash", "text").toDF("right", "leader", "leader_text")
-    return followers.join(leaders.hint("merge"), "leader").where("left != right").mapInArrow(verify, LINKS)
+def _links_to_leaders(texts: DataFrame, tasks: SegmentTasks) -> DataFrame:
+    followers = texts.select("node", "leader", "text").toDF("left", "leader", "left_text")
+    leaders = texts.select("node", "text_hash", "text").toDF("right", "leader", "right_text")
+    return followers.join(leaders, "leader").where("left != right").mapInArrow(tasks.verify_pairs, LINKS)
 
 
 def _unsettled_texts(sharing: DataFrame, texts: DataFrame) -> DataFrame:
@@ -331,11 +189,24 @@ def _unsettled_texts(sharing: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(blocks, "node").select("node", "component", "block", "text")
 
 
+def _links_between_groups(unsettled: DataFrame, tasks: SegmentTasks) -> DataFrame:
+    """Enough verified links to join all groups that belong together. A tile is one block's probes into another."""
+    entries = stage(unsettled.mapInArrow(tasks.index_entries, ENTRIES))
+    index = entries.where("is_home").select("node", "component", "block", "list")
+    probes = stage(_cheapest_probes(entries, index))
+    index = stage(index.join(broadcast_if_small(probes.select("list")), "list", "left_semi"))
+
+    asking = _meetings(probes, index).withColumns({"tile": F.array("block", "other"), "asks": F.lit(True)})
+    listed = _meetings(index, probes).withColumns({"tile": F.array("other", "block"), "asks": F.lit(False)})
+    tiles = asking.union(listed).join(unsettled.select("node", "text"), "node").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: tasks.verify_tile(tile), LINKS)
+
+
 def _cheapest_probes(entries: DataFrame, index: DataFrame) -> DataFrame:
     """The lists that each text has to look at, once it has dropped as many of its dearest steps as it can spare.
 
-    Steps that reach no other group are free and need no row. A segment's second step counts as no cheaper than
-    its first and is dropped before it, because it only rules a partner out together with the first.
+    Steps that reach no other group are free and need no row. A segment's second step rules a partner out only
+    together with its first. So it counts as no cheaper and is dropped before it, or along with it if it is free.
     """
     lists = index.groupBy("list").agg(F.count("*").alias("length"), *_component_range())
     same = entries.where("is_whole").withColumn("step", F.lit(1))
@@ -345,9 +216,11 @@ def _cheapest_probes(entries: DataFrame, index: DataFrame) -> DataFrame:
     steps = options.groupBy("node", "component", "block", "band", "spare_steps", "segment", "step").agg(
         F.sum("length").alias("cost"), F.collect_list("list").alias("lists")
     )
-    steps = steps.withColumn("cost", F.max("cost").over(Window.partitionBy("node", "band", "segment").orderBy("step")))
+    in_segment = Window.partitionBy("node", "band", "segment").orderBy("step")
+    given_up = F.lead("step", default=3).over(in_segment) - F.col("step")
+    steps = steps.withColumns({"cost": F.max("cost").over(in_segment), "given_up": given_up})
     dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("step"), "segment")
-    taken = steps.withColumn("place", F.row_number().over(dearest_first)).where("place > spare_steps")
+    taken = steps.withColumn("dropped", F.sum("given_up").over(dearest_first)).where("dropped > spare_steps")
     return taken.select("node", "component", "block", F.explode("lists").alias("list"))
 
 
