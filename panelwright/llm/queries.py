@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.llm.decontamination import find_contamination
 from panelwright.llm.jaccard_join import similarity_groups
+from panelwright.llm.language_id import LanguageIdentifier
+from panelwright.llm.mixing import Mixture, cue_topic, word_count
+from panelwright.llm.quality import QualityClassifier
+from panelwright.llm.settings import SHARDS, TOKEN_SHARE, URL_RULES, mixing_margins
 from panelwright.llm.sharding import assign_shards, stored_size
 from panelwright.llm.substring_dedup import remove_repeated_passages
 from panelwright.llm.tables import read_table
-
-SHARDS = 24
+from panelwright.llm.toxicity import ToxicityClassifier
+from panelwright.llm.training import held_out
+from panelwright.llm.url_filter import UrlClassifier, count_words, has_seed_word, with_host_words
+from panelwright.llm.warc import WebArchive
+from panelwright.storage.workspace import scratch_path
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +58,54 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 85 percent of their 4-word shingles."""
     groups = similarity_groups(read_table(spark, data_dir, "documents"), shingle_words=4, similarity=0.85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by the standard rules or else by a model of the words in it."""
+    pages = read_table(spark, data_dir, "pages")
+    segmented = with_host_words(pages.select("page_id", "url"), count_words(pages))
+    judged = UrlClassifier.fit(segmented, has_seed_word()).judge(segmented, URL_RULES)
+    words = F.array_join("host_words", " ").alias("host_words")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score", words)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its probability of being good according to the labels, and whether it is kept."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = QualityClassifier.fit(documents, labels).judge(documents)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_score")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document. Those marked ``held_out`` were not learned from, and show the accuracy."""
+    documents = read_table(spark, data_dir, "documents")
+    identified = LanguageIdentifier.fit(documents.where(~held_out())).identify(documents)
+    return identified.select("doc_id", _is_held_out(), "lang_pred", "score")
+
+
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability in the standard mixture of sources, languages and topics, and whether it is drawn."""
+    documents = read_table(spark, data_dir, "documents")
+    marked = Mixture.fit(documents, mixing_margins(), TOKEN_SHARE).mark(documents)
+    topic, tokens = cue_topic().alias("topic"), F.coalesce(word_count(), F.lit(0)).cast("long").alias("n_tokens")
+    return marked.select("doc_id", "source", "lang", topic, tokens, "probability", "selected")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all pages as WARC files, fetch each through the index, and describe the record that comes back."""
+    pages = read_table(spark, data_dir, "pages")
+    records = WebArchive.write(pages, scratch_path(spark, "web_archive")).fetch_pages(pages)
+    size, digest = F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+    return records.select("page_id", size, digest, "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. The labels of those marked ``held_out`` were not learned from."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = ToxicityClassifier.fit(documents, labels.where(~held_out())).score(documents)
+    return scored.select("doc_id", _is_held_out(), "score", "predicted")
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(held_out(), F.lit(False)).alias("held_out")
