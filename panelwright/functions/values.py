@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from functools import reduce
 from operator import add
@@ -14,6 +15,11 @@ FLAT_RANGE_SCORE = 50.0
 DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
+def constant(values: list, kind: str) -> Column:
+    """An array of any length as a single literal. ``F.lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
