@@ -8,7 +8,6 @@ counts the cells, and the sample is a filter.
 
 from __future__ import annotations
 
-import json
 import logging
 import math
 import operator
@@ -20,11 +19,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwright.functions.values import constant
 from panelwright.llm.frames import draw, stage
 from panelwright.storage.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+IDENTITY = ("doc_id", "text")
 MAX_CELLS = 500_000
 MAX_SWEEPS = 300
 MAX_FACTOR = 1e12
@@ -127,28 +128,24 @@ class Mixture:
         fits = [
             _report(own, _sums(available, axis), targets[axis], _sums(expected, axis)) for axis, own in enumerate(names)
         ]
-        return cls(_cell([_place(margin.value, own) for margin, own in zip(margins, names)], names), probabilities, fits)
+        places = [_place(margin.value, own) for margin, own in zip(margins, names)]
+        return cls(_cell(places, names), probabilities, fits)
 
-    def mark(self, documents: DataFrame, seed: int = 0) -> DataFrame:
+    def mark(self, documents: DataFrame, seed: int = 0, identity: Sequence[str] = IDENTITY) -> DataFrame:
         """Add each row's ``probability`` and whether it is ``selected``.
 
-        The draw is a hash of the seed, the id and the text, so it does not depend on partitions or on tasks that
-        rerun, and repeated rows share their fate. A row without tokens has the probability of its cell like any other.
+        The draw is a hash of the seed and the ``identity`` columns, so it does not depend on partitions or on tasks
+        that rerun, and repeated rows share their fate. A row without tokens has the probability of its cell too.
         """
         marked = documents.withColumn("probability", self._probability())
-        return marked.withColumn("selected", draw(F.lit(seed), "doc_id", "text") < F.col("probability"))
+        return marked.withColumn("selected", draw(F.lit(seed), *identity) < F.col("probability"))
 
-    def sample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
+    def sample(self, documents: DataFrame, seed: int = 0, identity: Sequence[str] = IDENTITY) -> DataFrame:
         """The rows that ``mark`` selects, unchanged."""
-        return documents.where(draw(F.lit(seed), "doc_id", "text") < self._probability())
+        return documents.where(draw(F.lit(seed), *identity) < self._probability())
 
     def _probability(self) -> Column:
-        return F.get(_constant(self.probabilities, "array<double>"), self.cell)
-
-
-def _constant(values: list, kind: str) -> Column:
-    """An array that Spark folds into one literal, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), kind)
+        return F.get(constant(self.probabilities, "array<double>"), self.cell)
 
 
 def _names(counts: DataFrame, column: str, margin: Margin) -> list[str | None]:
@@ -160,7 +157,7 @@ def _names(counts: DataFrame, column: str, margin: Margin) -> list[str | None]:
 
 
 def _place(value: Column, names: list[str | None]) -> Column:
-    return F.coalesce(F.array_position(_constant(names[1:], "array<string>"), value), F.lit(0)).cast("int")
+    return F.coalesce(F.array_position(constant(names[1:], "array<string>"), value), F.lit(0)).cast("int")
 
 
 def _cell(places: list[Column], names: list[list]) -> Column:
@@ -206,4 +203,5 @@ def _report(names: list[str | None], available: Counter, target: dict[int, float
     missed = [names[place] for place in target if not math.isclose(expected[place], target[place], rel_tol=0.01)]
     if missed:
         logger.warning("The corpus cannot meet the targets for %s", missed)
-    return MarginFit(*({names[place]: tokens[place] for place in available} for tokens in (available, target, expected)))
+    by_name = ({names[place]: tokens[place] for place in available} for tokens in (available, target, expected))
+    return MarginFit(*by_name)

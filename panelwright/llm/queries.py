@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.llm.decontamination import find_contamination
+from panelwright.llm.frames import stage
 from panelwright.llm.jaccard_join import similarity_groups
 from panelwright.llm.language_id import LanguageIdentifier
 from panelwright.llm.mixing import Mixture, cue_topic, word_count
@@ -86,10 +87,10 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability in the standard mixture of sources, languages and topics, and whether it is drawn."""
-    documents = read_table(spark, data_dir, "documents")
-    marked = Mixture.fit(documents, mixing_margins(), TOKEN_SHARE).mark(documents)
-    topic, tokens = cue_topic().alias("topic"), F.coalesce(word_count(), F.lit(0)).cast("long").alias("n_tokens")
-    return marked.select("doc_id", "source", "lang", topic, tokens, "probability", "selected")
+    topic, tokens = cue_topic().alias("topic"), F.zeroifnull(word_count()).cast("long").alias("n_tokens")
+    profiles = stage(read_table(spark, data_dir, "documents").select("doc_id", "source", "lang", topic, tokens))
+    mixture = Mixture.fit(profiles, mixing_margins(F.col("topic")), TOKEN_SHARE, F.col("n_tokens"))
+    return mixture.mark(profiles, identity=["doc_id"])
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

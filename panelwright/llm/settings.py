@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+
 from panelwright.llm.mixing import Margin, cue_topic
 from panelwright.llm.url_filter import ALLOW, BLOCK, Rule
 
@@ -17,6 +19,7 @@ URL_RULES = (
 )
 
 
-def mixing_margins() -> list[Margin]:
+def mixing_margins(topic: Column | None = None) -> list[Margin]:
     """Damp large sources strongly, large languages less, and large topics a little."""
-    return [Margin("source", exponent=0.5), Margin("lang", exponent=0.8), Margin(cue_topic(), exponent=0.9)]
+    topic = cue_topic() if topic is None else topic
+    return [Margin("source", exponent=0.5), Margin("lang", exponent=0.8), Margin(topic, exponent=0.9)]
