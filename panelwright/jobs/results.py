@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ from panelwright.operators.ranking import rank_and_score
 from panelwright.operators.shock import Shock, shock_impact
 from panelwright.schema import KEY, LABELS
 from panelwright.storage import exports
-from panelwright.storage.workspace import checkpointed
+from panelwright.storage.workspace import checkpointed, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ class Output:
 def _side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
 
 
@@ -86,19 +87,17 @@ def export(datasets: Mapping[str, DataFrame], output_dir: str) -> list[Output]:
     for (_, file_format), path in paths.items():
         exports.require_replaceable(spark, path, file_format)
 
-    def compute(name: str) -> tuple[DataFrame, int]:
-        rows = checkpointed(exports.in_order(datasets[name], *EXPORT_ORDER.get(name, ())))
-        return rows, rows.count()
-
-    computed = dict(zip(datasets, _side_by_side(spark, compute, datasets)))
+    def compute(name: str) -> DataFrame:
+        return checkpointed(exports.in_order(datasets[name], *EXPORT_ORDER.get(name, ())))
 
     def write(target: tuple[str, str]) -> Output:
-        name, file_format = target
-        rows, n_rows = computed[name]
-        WRITERS[file_format](rows, paths[target])
-        return Output(name, file_format, paths[target], rows.schema, n_rows)
+        (name, file_format), written = target, Observation()
+        WRITERS[file_format](computed[name].observe(written, F.count("*").alias("n_rows")), paths[target])
+        return Output(name, file_format, paths[target], computed[name].schema, written.get["n_rows"])
 
-    outputs = _side_by_side(spark, write, paths)
+    with scratch_scope(spark):
+        computed = dict(zip(datasets, _side_by_side(spark, compute, datasets)))
+        outputs = _side_by_side(spark, write, paths)
     for output in outputs:
         logger.info("Exported %d rows to %s", output.n_rows, output.path)
     return outputs

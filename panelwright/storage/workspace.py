@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def hidden_paths(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """The name and URI of all that Spark's readers pass over at or under ``root``: what starts with ``_`` or ``.``."""
+
+    def matching(pattern: str):
+        file_system, location = _locate(spark, pattern)
+        return file_system.globStatus(location) or []
+
+    def is_hidden(name: str) -> bool:
+        # Spark does read partition folders and Parquet summaries.
+        is_special = "=" in name or name.startswith(("_metadata", "_common_metadata"))
+        return name.startswith(".") or (name.startswith("_") and not is_special)
+
+    level = root.rstrip("/")
+    found = [status for status in matching(level) if status.isFile()] if is_hidden(level.rpartition("/")[2]) else []
+    while len(matching(level)):
+        found += matching(f"{level}/[_.]*")
+        level += "/[^_.]*"
+    paths = (status.getPath() for status in found)
+    return [(path.getName(), path.toUri().toString()) for path in paths if is_hidden(path.getName())]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The checkpoint folder that the cluster names. Only a local session may do without one."""
     context = spark.sparkContext
@@ -49,17 +71,30 @@ def shared_root(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelwright-"))
+        context.setCheckpointDir(configured or _local_root(spark))
     return configured or context.getCheckpointDir()
 
 
+def _local_root(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="panelwright-")
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def _adopt(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this run has just made go with the enclosing ``scratch_scope``, or else the application."""
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A free path in a folder newly made under the shared root. That folder goes when the application ends."""
     folder = f"{shared_root(spark).rstrip('/')}/panelwright-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    _made_in_scope.get([]).append(folder)
+    _adopt(spark, folder)
     return f"{folder}/{name}"
 
 
@@ -78,6 +113,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
+def run_folder(parent: str) -> str:
+    """A path under ``parent`` that no other run uses. The runs sort by their start."""
+    return f"{parent}/run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+
+
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -96,7 +136,9 @@ def materialise(rows: DataFrame) -> DataFrame:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like ``materialise``, for rows that will be read whole and must keep their partitions and order."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    _adopt(rows.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
