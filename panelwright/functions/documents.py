@@ -2,56 +2,93 @@
 
 ``from_json`` is forgiving: it stops reading after the first value, keeps the readable part of a
 broken document and takes an object where an array is declared. A delivery must count whole or
-not at all, so the text is parsed inside an envelope, ``{"<slot>": [<text>], "closed": true}``.
-Text that is cut off, malformed or followed by more breaks that envelope. This guards against damaged
-deliveries, not against text crafted to imitate the envelope.
+not at all, so the text is parsed inside an envelope, ``{"<seal>": <text>, "<seal>.": null}``, which
+must come out with exactly those two keys. The seal is random, so no text can imitate it.
 """
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_SEAL = secrets.token_hex(8)
+
+_ANY_RECORD = "map<string, string>"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# All up to the next member that holds a string, as group 1, and that string.
+_NEXT_STRING_MEMBER = rf'\G((?:[^"]++|{_STRING}(?!\s*+:\s*+"))*+{_STRING}\s*+:)\s*+{_STRING}'
+
+# The JSON text of the document ``pair[0]``, read with all members as text, where ``pair[1]`` has null for its strings.
+_REWRITTEN = """concat(
+    '{"count":', if(try_parse_json(pair[1].count) IS NULL, 'null', pair[1].count), ',"value":[',
+    array_join(zip_with(pair[0].value, pair[1].value, (members, others) -> concat('{', array_join(
+        zip_with(map_entries(members), map_values(others), (member, other) -> concat(
+            to_json(member.key::variant), ':', CASE
+                WHEN other IS NULL THEN coalesce(to_json(member.value::variant), 'null')
+                WHEN try_parse_json(member.value) IS NOT NULL THEN member.value
+                WHEN startswith(member.value, '[') THEN to_json(array(member.value))
+                ELSE to_json(map('text', member.value))
+            END)), ','), '}')), ','), ']}')"""
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _parse_enveloped(text: Column, slot: Column, slots: str) -> Column:
-    envelope = F.concat(F.lit('{"'), slot, F.lit('":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"{slots}, closed boolean, corrupt string", _STRICT)
+def _parse_whole(text: Column, kind: str) -> Column:
+    """A struct with the parsed text as ``value``, or null unless all the text is one JSON value of that type."""
+    envelope = F.concat(F.lit(f'{{"sealed":{{"{_SEAL}":'), text, F.lit(f',"{_SEAL}.":null}}}}'))
 
+    def unsealed(parsed: Column) -> Column:
+        intact = F.map_keys(parsed["sealed"]) == F.array(F.lit(_SEAL), F.lit(f"{_SEAL}."))
+        return F.when(parsed["corrupt"].isNull() & intact, F.struct(parsed["sealed"][_SEAL].alias("value")))
 
-def _intact(envelope: Column, slot: str) -> Column:
-    return envelope["corrupt"].isNull() & envelope["closed"] & (F.array_size(envelope[slot]) == 1)
+    return _once(F.from_json(envelope, f"sealed map<string, {kind}>, corrupt string", _STRICT), unsealed)
 
 
 def is_valid_json(text: Column) -> Column:
     """Whether the text is one JSON value of any shape. False for null and empty text."""
-    envelope = _parse_enveloped(text, F.lit("anything"), "anything array<string>")
-    return F.coalesce(F.exists(F.array(envelope), lambda parsed: _intact(parsed, "anything")), F.lit(False))
+    return _parse_whole(text, "string").isNotNull()
+
+
+def parse_records(text: Column, record_type: str, *, wrapped: bool, count_type: str = "variant") -> Column:
+    """A struct with the text's array of records as ``value``, or null if the text is not wholly of that type.
+
+    With ``wrapped`` the array may also be the member ``value`` of an object, which may declare a ``count``.
+    """
+    bare = _parse_whole(text, f"array<{record_type}>").withField("count", F.lit(None).cast(count_type))
+    if not wrapped:
+        return bare
+    wrapper = _parse_whole(text, f"struct<value array<{record_type}>, count {count_type}>")["value"]
+    return F.when(text.rlike(r"\A\s*\{"), wrapper).otherwise(bare)
 
 
-def with_document(rows: DataFrame, text: Column, *, array_of: str, object_of: str | None = None) -> DataFrame:
-    """Parse ``text`` once into ``as_array`` and, if ``object_of`` declares members, ``as_object``.
+def with_records(rows: DataFrame, text: Column, record_type: str, *, wrapped: bool = False) -> DataFrame:
+    """Add ``records``, null unless the text is valid JSON and an array of objects, and its ``declared`` count.
 
-    Each is null unless the whole text is valid JSON of that shape and of the declared types.
+    That verdict does not depend on ``record_type``. A variant cannot hold an object with a repeated key, so a text
+    that fails on one is read again with all members as text. Such a member then keeps its JSON type and has its text
+    as its only content, and all others are unchanged.
     """
-    types = {"as_array": f"array<{array_of}>"}
-    slot = F.lit("as_array")
-    if object_of:
-        types["as_object"] = f"struct<{object_of}>"
-        slot = F.when(text.rlike(r"\A\s*\{"), "as_object").otherwise(slot)
-    parsed = _parse_enveloped(text, slot, ", ".join(f"{name} array<{kind}>" for name, kind in types.items()))
-
-    # Behind a generator the parse runs once; from a projection Spark would copy it into every later filter.
-    rows = rows.withColumn("_envelope", F.explode(F.array(parsed)))
-    envelope = F.col("_envelope")
-    documents = {name: F.when(_intact(envelope, name), F.get(envelope[name], 0)) for name in types}
-    return rows.withColumns(documents).drop("_envelope")
-
-
-def all_objects(elements: Column) -> Column:
-    """A parsed array of objects, or null if JSON ``null`` stands in for one of them."""
-    return F.when(F.forall(elements, lambda element: element.isNotNull()), elements)
+    # Behind a generator a parse runs once; from a projection Spark would copy it into every later filter.
+    parsed = rows.withColumn("_first_try", F.explode(F.array(parse_records(text, record_type, wrapped=wrapped))))
+    views = F.array(text, F.regexp_replace(text, _NEXT_STRING_MEMBER, "$1null"))
+    pair = F.transform(views, lambda view: parse_records(view, _ANY_RECORD, wrapped=wrapped, count_type="string"))
+    parsed = parsed.withColumn("_pair", F.when(F.col("_first_try").isNull(), pair))
+    well_shaped = "forall(pair[0].value, record -> isnotnull(record))"
+    rewritten = F.expr(f"transform(array(_pair), pair -> if({well_shaped}, {_REWRITTEN}, NULL))[0]")
+    second_try = F.from_json(rewritten, f"value array<{record_type}>, count variant")
+    parsed = parsed.withColumn("_document", F.explode(F.array(F.coalesce("_first_try", second_try))))
+
+    records = F.col("_document.value")
+    all_objects = F.forall(records, lambda record: record.isNotNull())
+    found = {"records": F.when(all_objects, records), "declared": F.col("_document.count")}
+    return parsed.withColumns(found).drop("_first_try", "_pair", "_document")
 
 
 def json_type(member: Column) -> Column:

@@ -9,28 +9,52 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.functions.documents import all_objects, json_type, with_document
+from panelwright.functions.documents import json_type, with_records
 from panelwright.schema import RECORD_COLUMNS, RECORD_TYPES
 from panelwright.sources.ingestion import Ingestion
 from panelwright.sources.responses import explode_records
+from panelwright.storage.workspace import hidden_paths
 
 _FILE_RECORD = "struct<{}>".format(
     ", ".join(f"{name} {kind}" for name, kind in (RECORD_TYPES | {"obs_value": "variant"}).items())
 )
 
+# What Spark's writers leave beside their output.
+_COMMIT_MARKERS = ("_SUCCESS", "_temporary", "_committed", "_started", ".spark-staging-")
+
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or all under a folder, as ``file_id``, ``file_path`` and ``file_text``, numbered in path order."""
+    """One file, or all under a folder, as ``file_path`` and ``file_text``. They count as arriving in path order.
+
+    Spark cannot read a file or folder whose name starts with an underscore or a dot. Unless it is a commit marker
+    or a checksum, it is listed with a null text, so ingestion reports it as missing.
+    """
     try:
         texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No record files at {path}.") from None
         raise
-    # The scan skips files of length zero. Starting from Spark's listing gets them reported as well.
-    listing = spark.createDataFrame(list(enumerate(sorted(texts.inputFiles()), 1)), "file_id bigint, file_path string")
     contents = texts.select(F.input_file_name().alias("file_path"), F.col("value").alias("file_text"))
-    return listing.join(contents, "file_path", "left").select("file_id", "file_path", "file_text").fillna("")
+
+    # A scan skips files of length zero. They are those that Spark lists and a scan of the file sizes does not reach.
+    # The listing stays in the JVM, which holds it anyway.
+    listed = spark.tvf.explode(F.lit(texts._jdf.inputFiles())).toDF("file_path")
+    sizes = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("length")
+    empty = listed.join(sizes.select(F.input_file_name().alias("file_path")), "file_path", "left_anti")
+
+    hidden = [uri for name, uri in hidden_paths(spark, path) if not _is_bookkeeping(name)]
+    unread = spark.tvf.explode(F.lit(hidden).cast("array<string>")).toDF("file_path")
+    return contents.union(empty.withColumn("file_text", F.lit(""))).unionByName(unread, allowMissingColumns=True)
+
+
+def _is_bookkeeping(name: str) -> bool:
+    return name.startswith(_COMMIT_MARKERS) or name.endswith(".crc")
+
+
+def _identity(files: DataFrame) -> list[str]:
+    """What names a file, first the column that orders the files."""
+    return [name for name in ("file_id", "file_path") if name in files.columns]
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -40,14 +64,11 @@ def file_records(files: DataFrame) -> DataFrame:
     member is null, and so is a value that is not a JSON number.
     """
     text, record = F.col("file_text"), F.col("record")
-    parsed = (
-        with_document(files, text, array_of=_FILE_RECORD)
-        .withColumn("records", all_objects(F.col("as_array")))
-        .withColumn("reason", F.when(text.isNull(), "missing").when(F.col("records").isNull(), "unreadable"))
-    )
+    reason = F.when(text.isNull(), "missing").when(F.col("records").isNull(), "unreadable")
+    parsed = with_records(files, text, _FILE_RECORD).withColumn("reason", reason)
     value = F.when(json_type(record["obs_value"]) == "number", record["obs_value"].cast("double"))
     columns = [(value if name == "obs_value" else record[name]).alias(name) for name in RECORD_COLUMNS]
-    return explode_records(parsed, keep_empty=True).select("file_id", "file_path", "record_no", *columns, "reason")
+    return explode_records(parsed, keep_empty=True).select(*_identity(files), "record_no", *columns, "reason")
 
 
 def ingest_files(files: DataFrame, *, strict: bool = False) -> Ingestion:
@@ -56,5 +77,6 @@ def ingest_files(files: DataFrame, *, strict: bool = False) -> Ingestion:
     Unreadable files are listed as failures; ``strict`` raises ``DataError`` instead.
     """
     rows = file_records(files).dropna(how="all", subset=["record_no", "reason"])
-    ingestion = Ingestion.of(rows, "file_id", ["file_path"])
+    delivery, *context = _identity(files)
+    ingestion = Ingestion.of(rows, delivery, context)
     return ingestion.require_clean() if strict else ingestion

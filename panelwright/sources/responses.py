@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.documents import all_objects, is_valid_json, with_document
+from panelwright.functions.documents import is_valid_json, json_type, parse_records, with_records
 from panelwright.functions.values import parse_decimal
 from panelwright.schema import RECORD_COLUMNS
 from panelwright.sources.ingestion import Ingestion
@@ -48,9 +48,8 @@ def parse_responses(responses: DataFrame, record_type: str = FULL_RECORD) -> Dat
     array of records, ``bad_shape``. ``records`` is null unless it is ``ok``.
     """
     succeeded = F.col("http_status") < FIRST_ERROR_STATUS
-    wrapper = f"count variant, value array<{record_type}>"
-    parsed = with_document(responses, F.when(succeeded, F.col("body")), array_of=record_type, object_of=wrapper)
-    count = F.col("as_object.count")
+    parsed = with_records(responses, F.when(succeeded, F.col("body")), record_type, wrapped=True)
+    count = F.col("declared")
     status = (
         F.when(F.col("records").isNotNull(), "ok")
         .when(succeeded.isNull(), "no_reply")
@@ -58,11 +57,8 @@ def parse_responses(responses: DataFrame, record_type: str = FULL_RECORD) -> Dat
         .when(is_valid_json(F.col("body")), "bad_shape")
         .otherwise("invalid_json")
     )
-    contents = {
-        "records": all_objects(F.coalesce("as_array", "as_object.value")),
-        "n_declared": F.when(F.schema_of_variant(count) == "BIGINT", count.cast("long")),
-    }
-    return parsed.withColumns(contents).withColumn("status", status).drop("body", "as_array", "as_object")
+    n_declared = F.when(F.schema_of_variant(count) == "BIGINT", count.cast("long"))
+    return parsed.withColumns({"n_declared": n_declared, "status": status}).drop("body", "declared")
 
 
 def final_attempts(
@@ -158,6 +154,21 @@ def archived_records(responses: DataFrame) -> DataFrame:
     return records.select("response_id", "record_no", *RECORD_COLUMNS, "value_status")
 
 
+def values_as_sent(responses: DataFrame) -> DataFrame:
+    """The text and JSON type of each record's value, beside the number that ingestion makes of it."""
+    texts = parse_records(F.col("body"), "struct<OBS_VALUE string>", wrapped=True, count_type="string")["value"]
+    parsed = parse_responses(responses.withColumn("texts", texts), record_with(["OBS_VALUE"]))
+    both = explode_records(parsed.withColumn("records", F.arrays_zip("records", "texts")))
+    record = F.col("record.records")
+    return both.select(
+        "response_id",
+        "record_no",
+        F.col("record.texts.OBS_VALUE").alias("sent_text"),
+        json_type(record["OBS_VALUE"]).alias("json_type"),
+        value_or_default(record).alias("obs_value"),
+    )
+
+
 def _ingest(parsed: DataFrame, verdict: Column, periods: Collection[str] | None) -> Ingestion:
     record, value_status = F.col("record"), F.col("value_status")
     reason = F.when(verdict != "ok", verdict).when(value_status.isin("json_null", "unparsable"), value_status)

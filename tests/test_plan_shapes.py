@@ -57,7 +57,7 @@ def test_leaders_are_limited_before_the_shuffle(spark, small_data):
 
 @pytest.mark.parametrize("name", ["normalise_records", "truncated_responses", "live_run_verdicts"])
 def test_a_body_is_parsed_into_records_once(spark, small_data, name):
-    assert physical_plan(QUERIES[name](spark, small_data)).count("from_json(StructField(as_array") == 1
+    assert physical_plan(QUERIES[name](spark, small_data)).count("sealed,MapType(StringType,ArrayType(StructType") == 1
 
 
 @pytest.mark.parametrize("name", ["select_series", "harmonise_codes", "peer_group_ranks", "panel_completeness"])

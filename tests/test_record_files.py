@@ -5,11 +5,16 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelwright import DataError, read_folder
 from panelwright.schema import RECORD_COLUMNS, RECORD_FILES
 from panelwright.sources.record_files import ingest_files
-from tests.support import record, rows, table
+from tests.support import configured, physical_plan, record, rows, table
+
+
+def file_name():
+    return F.substring_index("file_path", "/", -1)
 
 
 def files(spark, *texts):
@@ -35,8 +40,36 @@ def test_a_folder_is_read_in_path_order_and_even_an_empty_file_is_reported(spark
     (tmp_path / "a.json").write_text(json.dumps([record(2020, 1)]))
     (tmp_path / "c.json").write_text("")
     ingestion = ingest_files(read_folder(spark, str(tmp_path)))
-    assert rows(ingestion.records, "file_id", "obs_value") == [(1, 1), (2, 2)]
-    assert rows(ingestion.failures, "file_id", "reason") == [(3, "unreadable")]
+    assert [row[-1] for row in rows(ingestion.records, *ingestion.arrival, "obs_value")] == [1, 2]
+    assert rows(ingestion.failures, file_name(), "reason") == [("c.json", "unreadable")]
+
+
+def test_hidden_files_are_reported_and_commit_markers_are_not(spark, tmp_path):
+    for name in ("a.json", "_2020.json", "b/.c.json", "_old/d.json", "b/_SUCCESS", "_temporary/0/e.json"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(json.dumps([record(2020, 1)]))
+    ingestion = ingest_files(read_folder(spark, str(tmp_path)))
+    assert rows(ingestion.records, file_name()) == [("a.json",)]
+    assert rows(ingestion.failures, file_name()) == [(".c.json",), ("_2020.json",), ("_old",)]
+    with pytest.raises(DataError, match="_2020.json"):
+        ingest_files(read_folder(spark, str(tmp_path / "_2020.json")), strict=True)
+
+
+def test_file_texts_are_parsed_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.json").write_text("[]")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(ingest_files(read_folder(spark, str(tmp_path))).records)
+    assert "Exchange" not in plan[: plan.index("FileScan text")]
+
+
+def test_a_repeated_key_within_a_member_costs_only_that_member(spark):
+    text = '[{"obs_value": {"a": 1, "a": 2}, "time_period": 2020}, {"obs_value": 3, "freq": "{}"}, {"obs_value": "4"}]'
+    records = ingest_files(files(spark, text), strict=True).records
+    assert rows(records, "record_no", "obs_value", "time_period", "freq") == [
+        (0, None, "2020", None),
+        (1, 3, None, "{}"),
+        (2, None, None, None),
+    ]
 
 
 def test_an_unreadable_file_gives_no_records_not_even_its_first(spark):

@@ -7,7 +7,7 @@ import pytest
 from panelwright import DataError, RetryPolicy
 from panelwright.operators import delivery_audit
 from panelwright.schema import API_RESPONSES
-from panelwright.sources.responses import archived_records, ingest_answers, parse_responses
+from panelwright.sources.responses import archived_records, ingest_answers, parse_responses, values_as_sent
 from tests.support import raw_record, response, rows, table
 
 
@@ -22,6 +22,7 @@ def test_each_body_gets_its_status(spark):
         "invalid_json": [
             *[None, "", "<html>", "[{}", "[{}]]", "[{}] x", "[],[]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]'],
             *['{"value": [{}]', '{"value": []}}', '[{"a": 01}]', '[{"a": "raw\nbreak"}]'],
+            *['[{}]],"x":[1', '[{}]],"closed":true} junk', '[{}],"x":[]', '[{}]},"sealed":{"x":[{}]', "[{}]}}"],
         ],
     }
     cases = [(body, status) for status, bodies in expected.items() for body in bodies]
@@ -63,6 +64,45 @@ def test_a_member_given_twice_counts_once_with_its_last_value(spark):
     ]
 
 
+def test_a_repeated_key_within_a_member_costs_no_record_in_any_query(spark):
+    odd = r'{"FREQ": {"a": 1, "a": 2}, "X": [{"b": ":", "b": "\""}], "COMMENT_TS": "{\"c\": \"d", "OBS_VALUE": 1.5}'
+    plain = '{"TIME_PERIOD": "2020", "OBS_VALUE": "2", "INDICATOR": null}, {"TIME_PERIOD": 2020}'
+    wrapped = f'{{"count": 4, "note": "a", "value": [{odd}, {plain}]}}'
+    responses = log(spark, response(1, wrapped), response(2, f"[{odd}]"), response(3, f"[{odd}, null]"))
+
+    records = archived_records(responses)
+    assert rows(records, "response_id", "record_no", "indicator_id", "indicator_name", "obs_value") == [
+        (1, 0, "", '{"c": "d', 1.5),
+        (1, 1, None, "", 2),
+        (1, 2, "", "", None),
+        (2, 0, "", '{"c": "d', 1.5),
+    ]
+    assert rows(ingest_answers(responses, ["2020"]).records, "response_id", "record_no") == [(1, 1)]
+    assert rows(delivery_audit.received_counts(responses, ["2020"])) == [("IND", 3, 2, 4, 1)]
+    assert rows(parse_responses(responses), "status", "n_declared") == [("bad_shape", None), ("ok", None), ("ok", 4)]
+    assert rows(delivery_audit.field_profile(responses), "field_name", "json_type", "n_records") == [
+        ("COMMENT_TS", "string", 2),
+        ("FREQ", "object", 2),
+        ("INDICATOR", "json_null", 1),
+        ("OBS_VALUE", "number", 2),
+        ("OBS_VALUE", "string", 1),
+        ("TIME_PERIOD", "number", 1),
+        ("TIME_PERIOD", "string", 1),
+        ("X", "array", 2),
+    ]
+
+
+def test_values_are_shown_as_they_were_sent(spark):
+    body = [raw_record(OBS_VALUE=sent) for sent in (" 1.50", 2.0, None, ..., True)]
+    assert [row[2:] for row in rows(values_as_sent(log(spark, response(1, body))))] == [
+        (" 1.50", "string", 1.5),
+        ("2.0", "number", 2),
+        (None, "json_null", None),
+        (None, None, 0),
+        ("true", "boolean", None),
+    ]
+
+
 def test_ingestion_keeps_quarantines_and_lists_failures(spark):
     body = [
         raw_record(),
