@@ -1,39 +1,75 @@
 """Convergence clubs: groups of areas whose paths in an indicator draw together over time.
 
 Clubs are formed as by Phillips and Sul (Econometrica, 2007): order the areas by their latest
-level and extend a club downward for as long as the log-t test accepts that its dispersion is
-shrinking. The test needs only the yearly variance of the members, which can be merged from parts.
-So the ordered areas are pooled into a fixed number of bands, and clubs are runs of bands. With no
-more areas than bands, each level is a band of its own.
+level and extend a club downward, area by area, for as long as the log-t test accepts that its
+dispersion is shrinking. The test needs only the yearly moments of the members, which are running sums.
+
+An indicator too large for one task is cut into slices along that order. All slices are scanned side
+by side, each continuing the club that the slices before it left open in the previous pass, until
+those clubs stay the same. The result is that of one scan from the top.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from panelwright.models.blocks import stack_vectors
 from panelwright.operators.groups import Groups
 from panelwright.operators.panel import along_series, median_of_series
 from panelwright.operators.series import fill_gaps
-from panelwright.schema import SERIES
-from panelwright.storage.workspace import materialise
+from panelwright.schema import KEY, SERIES
+from panelwright.storage.workspace import empty_table, materialise
 
 # The one-sided 5 percent level of the log-t test, and the share of early years that it leaves out.
 CRITICAL_T = -1.65
 DISCARDED_SHARE = 0.3
 MIN_YEARS = 6
 NEGLIGIBLE_VARIANCE = 1e-12
+# An area further than so many standard deviations from a club must itself be closing in on it.
+OUTSIDER_DEVIATIONS = 5
+AREAS_PER_TASK = 200_000
+MAX_TESTS_AT_ONCE = 16_384
+
+_OPEN_CLUB = "slice long, size long, mean array<double>, variance array<double>"
+_CARRIED = f"indicator_id string, {_OPEN_CLUB}"
+# A row per area, with the rank at which its club begins; and a row per slice, with the club that it leaves open.
+_SCANNED = f"indicator_id string, ref_area string, rank long, first_rank long, rate double, {_OPEN_CLUB}"
+
+
+class _Moments(NamedTuple):
+    """A number of paths, and their mean and variance in each year."""
 
-_CLUBS = "indicator_id string, band long, club_no long, club_size long, convergence_rate double"
+    size: int
+    mean: np.ndarray
+    variance: np.ndarray
+
+    @classmethod
+    def of(cls, paths: np.ndarray) -> _Moments:
+        return cls(len(paths), paths.mean(axis=0), paths.var(axis=0))
+
+    @classmethod
+    def from_row(cls, row: dict) -> _Moments:
+        return cls(row["size"], np.array(row["mean"]), np.array(row["variance"]))
+
+    def merged(self, other: _Moments) -> _Moments:
+        share, gap = other.size / (self.size + other.size), other.mean - self.mean
+        variance = (1 - share) * self.variance + share * other.variance + share * (1 - share) * gap**2
+        return _Moments(self.size + other.size, self.mean + share * gap, variance)
 
 
 def log_t_test(variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of yearly variances: the rate at which it shrinks, and whether that passes for convergence.
 
     The rate is the slope of ``-ln(variance) - 2 ln(ln t)`` on ``ln t``. The second term is a penalty that
-    keeps a merely constant variance from passing; paths that already coincide pass regardless.
+    keeps a merely constant variance from passing. As the test only fails to reject, the variance must also
+    end lower than it began. Paths that already coincide pass regardless.
     """
     start = max(1, int(DISCARDED_SHARE * variances.shape[1]))
     log_t, tested = np.log(np.arange(start, variances.shape[1]) + 1), variances[:, start:]
@@ -41,40 +77,89 @@ def log_t_test(variances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     x, y = log_t - log_t.mean(), response - response.mean(axis=1, keepdims=True)
     rate = y @ x / (x @ x)
     std_error = np.sqrt(((y - np.outer(rate, x)) ** 2).sum(axis=1) / (len(x) - 2) / (x @ x))
-    return rate, (rate > CRITICAL_T * std_error) | (tested <= NEGLIGIBLE_VARIANCE).all(axis=1)
-
-
-def _form_clubs(moments: pd.DataFrame) -> pd.DataFrame:
-    """Cut one indicator's bands, highest level first, into clubs. Bands that join none are left out."""
-    table = moments.pivot(index="band", columns="year_no")
-    sizes, means, variances = (table[name].to_numpy(dtype=float) for name in ("n_areas", "mean", "variance"))
-    members, first, club_no = [], 0, 0
-    while first < len(table):
-        # Row i describes the candidate club made of the bands from `first` to `first + i`.
-        size, level = sizes[first:], means[first:] - means[first]
-        n_areas = size.cumsum(axis=0)
-        pooled_mean = (size * level).cumsum(axis=0) / n_areas
-        rate, converges = log_t_test((size * (variances[first:] + level**2)).cumsum(axis=0) / n_areas - pooled_mean**2)
-        length = int(np.logical_and.accumulate(converges).sum())
-        if length and n_areas[length - 1, 0] > 1:
-            club_no += 1
-            club = (club_no, int(n_areas[length - 1, 0]), rate[length - 1])
-            members += [(moments.indicator_id.iloc[0], band, *club) for band in table.index[first : first + length]]
-        first += max(length, 1)
-    return pd.DataFrame(members, columns=["indicator_id", "band", "club_no", "club_size", "convergence_rate"])
-
-
-def _paths(panel: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """The logarithms of each series that has positive values in at least half of the period, for all its years.
+    shrinks = (rate > CRITICAL_T * std_error) & (variances[:, -1] < variances[:, 0])
+    return rate, shrinks | (tested <= NEGLIGIBLE_VARIANCE).all(axis=1)
+
+
+def _extend(club: _Moments, paths: np.ndarray) -> np.ndarray:
+    """Admit paths in turn until one does not fit; return the club's rate of convergence after each admission."""
+    gaps, sizes = paths - club.mean, club.size + np.arange(len(paths) + 1)[:, None]
+    sums, squares = (np.pad(values, ((1, 0), (0, 0))).cumsum(axis=0) for values in (gaps, gaps**2))
+    means = sums / sizes
+    variances = (club.size * club.variance + squares) / sizes - means**2
+    rates, converges = log_t_test(variances[1:])
+
+    # One outsider hardly moves the variance of a large club, so its own distance is tested too.
+    distances = (gaps - means[:-1]) ** 2
+    is_near = distances[:, -1] <= OUTSIDER_DEVIATIONS**2 * variances[:-1, -1]
+    return rates[np.logical_and.accumulate(converges & (is_near | log_t_test(distances)[1]))]
+
+
+def _scan(paths: np.ndarray, club: _Moments | None) -> tuple[np.ndarray, np.ndarray]:
+    """For each path, the place at which its club begins (negative within ``club``) and that club's rate so far."""
+    begins, rates, place = np.zeros(len(paths), np.int64), np.zeros(len(paths)), 0
+    while place < len(paths):
+        if club is None:
+            club, begins[place], place = _Moments.of(paths[place : place + 1]), place, place + 1
+        candidates = paths[place : place + min(16 * club.size, MAX_TESTS_AT_ONCE)]
+        admitted = _extend(club, candidates)
+        joining = slice(place, place + len(admitted))
+        begins[joining], rates[joining], place = place - club.size, admitted, joining.stop
+        club = club.merged(_Moments.of(candidates)) if 0 < len(candidates) == len(admitted) else None
+    return begins, rates
+
+
+def _form_clubs(sliced: DataFrame, several_slices: bool) -> DataFrame:
+    """The ``first_rank`` of each area's run of areas, and the ``rate`` of that run down to the area."""
+    scanned_type, carried_type = StructType.fromDDL(_SCANNED), StructType.fromDDL(_CARRIED)
+    scanned_layout, carried_layout = to_arrow_schema(scanned_type), to_arrow_schema(carried_type)
+
+    def scan_slice(areas: pa.Table, carried: pa.Table) -> pa.Table:
+        areas = areas.sort_by("rank")
+        paths, top = stack_vectors(areas["path"]), areas.slice(0, 1).to_pylist()[0]
+        begins, rates = _scan(paths, next(map(_Moments.from_row, carried.to_pylist()), None))
+        first_ranks = top["rank"] + begins
+        left_open = {"indicator_id": top["indicator_id"], "slice": top["slice"], "rank": top["rank"]}
+        left_open |= {"first_rank": first_ranks[-1]} | _Moments.of(paths[max(begins[-1], 0) :])._asdict()
+        members = areas.select(["indicator_id", "ref_area", "rank"])
+        members = members.append_column("first_rank", [first_ranks]).append_column("rate", [rates])
+        return pa.concat_tables([pa.Table.from_pylist([left_open], scanned_layout), members], promote_options="default")
+
+    def hand_on(slices: pa.Table) -> pa.Table:
+        club, carried = None, []
+        for row in slices.sort_by("slice").to_pylist()[:-1]:
+            own = _Moments.from_row(row)
+            # A slice that is one run may continue the club before it. If it does not, the next pass shows so.
+            continues = row["first_rank"] < row["rank"] or (row["first_rank"] == row["rank"] and row["is_first_pass"])
+            club = club.merged(own) if club and continues else own
+            carried.append({"indicator_id": row["indicator_id"], "slice": row["slice"] + 1} | club._asdict())
+        return pa.Table.from_pylist(carried, carried_layout)
+
+    by_slice, carried, is_first_pass = ["indicator_id", "slice"], empty_table(sliced.sparkSession, carried_type), True
+    while True:
+        meeting = sliced.groupBy(*by_slice).cogroup(carried.groupBy(*by_slice))
+        scanned = materialise(meeting.applyInArrow(scan_slice, scanned_type))
+        if several_slices:
+            left_open = scanned.where("ref_area IS NULL").withColumn("is_first_pass", F.lit(is_first_pass))
+            handed_on = left_open.groupBy("indicator_id").applyInArrow(hand_on, carried_type)
+            assumed, carried = carried, materialise(handed_on)
+        if not several_slices or carried.join(assumed, [*by_slice, "size"], "left_anti").isEmpty():
+            return scanned.where("ref_area IS NOT NULL").select(*SERIES, "rank", "first_rank", "rate")
+        is_first_pass = False
+
+
+def _paths(panel: DataFrame) -> DataFrame:
+    """The logarithms of each series with positive values in at least half of its indicator's years, for all of them.
 
     Gaps are interpolated, a running median of three removes lone spikes, and missing years at either
     end continue the series at its median yearly change.
     """
     value, year, series = F.col("filled_value"), F.col("time_period"), along_series()
-    logs = panel.where(year.between(first_year, last_year) & (F.col("obs_value") > 0))
+    positive = panel.where(F.col("obs_value") > 0)
+    n_years = positive.groupBy("indicator_id").agg(F.count_distinct(year).alias("n_years"))
     neighbours = [F.coalesce(F.lag(value, offset).over(series), value) for offset in (1, -1)]
-    spans = (
-        fill_gaps(logs.withColumn("obs_value", F.ln("obs_value")))
+    spans = materialise(
+        fill_gaps(positive.withColumn("obs_value", F.ln("obs_value")))
         .withColumn("smooth", F.sort_array(F.array(value, *neighbours))[1])
         .withColumn("step", value - F.lag(value).over(series))
         .groupBy(*SERIES)
@@ -85,39 +170,38 @@ def _paths(panel: DataFrame, first_year: int, last_year: int) -> DataFrame:
             median_of_series(F.col("step")).alias("drift"),
             F.sort_array(F.collect_list(F.struct(year, "smooth")))["smooth"].alias("levels"),
         )
-        .where(2 * F.col("n_observed") > last_year - first_year)
+        .join(n_years, "indicator_id")
+        .where("2 * n_observed >= n_years AND n_observed > 1")
     )
+    periods = spans.groupBy("indicator_id").agg(F.sequence(F.min("start"), F.max("end")).alias("years"))
 
     def level_in(wanted: Column) -> Column:
         nearest = F.greatest("start", F.least("end", wanted))
         return F.col("levels")[nearest - F.col("start")] + F.col("drift") * (wanted - nearest)
 
-    return spans.select(*SERIES, F.transform(F.sequence(F.lit(first_year), F.lit(last_year)), level_in).alias("path"))
+    testable = spans.join(periods.where(F.size("years") >= MIN_YEARS), "indicator_id")
+    return testable.select(*SERIES, F.transform("years", level_in).alias("path"))
 
 
-def convergence_clubs(panel: DataFrame, first_year: int, last_year: int, bands: int = 200) -> DataFrame:
-    """One row per series, with its ``club_no`` (1 has the highest level) or why it has none.
+def convergence_clubs(panel: DataFrame) -> DataFrame:
+    """One row per series, with its ``club_no`` (1 has the highest level) or why it has none. All years count.
 
-    ``status`` is ``member``, ``divergent`` for a path that fits no club, or ``incomplete`` for a series
-    with positive values in less than half of the period.
+    ``status`` is ``member``, ``divergent`` for a path that fits no club, or ``incomplete`` for a series with
+    positive values in less than half of its indicator's years, or of an indicator with fewer than six years.
     """
-    if last_year - first_year + 1 < MIN_YEARS:
-        raise ValueError(f"The log-t test needs a period of at least {MIN_YEARS} years.")
-    paths = materialise(_paths(panel, first_year, last_year))
-    ranked = Groups.measure(paths, ["indicator_id"]).rank(paths, -F.element_at("path", -1), stored=True)
-    banded = materialise(ranked.select(*SERIES, "path", F.expr(f"(rank - 1) * {bands} DIV group_size").alias("band")))
-    clubs = (
-        banded.select("indicator_id", "band", F.posexplode("path").alias("year_no", "level"))
-        .groupBy("indicator_id", "band", "year_no")
-        .agg(F.count("*").alias("n_areas"), F.avg("level").alias("mean"), F.var_pop("level").alias("variance"))
-        .groupBy("indicator_id")
-        .applyInPandas(_form_clubs, _CLUBS)
-    )
-    tested = banded.join(clubs, ["indicator_id", "band"], "left")
-    status = F.when(F.col("club_no").isNotNull(), "member").when(F.col("band").isNotNull(), "divergent")
-    return (
-        panel.select(*SERIES)
-        .distinct()
-        .join(tested, SERIES, "left")
-        .select("indicator_id", "ref_area", status.otherwise("incomplete").alias("status"), *clubs.columns[2:])
+    panel = materialise(panel.select(*KEY, "obs_value"))
+    paths = materialise(_paths(panel))
+    indicators = Groups.measure(paths, ["indicator_id"], task_rows=AREAS_PER_TASK)
+    ranked = indicators.rank(paths, -F.element_at("path", -1), "ref_area", stored=True)
+    slice_no = F.expr(f"(rank - 1) DIV {indicators.slice_rows}") if indicators.need_slicing else F.lit(0).cast("long")
+    sliced = ranked.select(*SERIES, "path", "rank", slice_no.alias("slice"))
+    scanned = _form_clubs(materialise(sliced) if indicators.need_slicing else sliced, indicators.need_slicing)
+
+    runs = scanned.groupBy("indicator_id", "first_rank").agg(
+        F.count("*").alias("club_size"), F.max_by("rate", "rank").alias("convergence_rate")
     )
+    clubs = indicators.rank(runs.where("club_size > 1"), "first_rank").withColumnRenamed("rank", "club_no")
+    tested = scanned.join(clubs, ["indicator_id", "first_rank"], "left")
+    status = F.when(F.col("club_no").isNotNull(), "member").when(F.col("rank").isNotNull(), "divergent")
+    columns = [status.otherwise("incomplete").alias("status"), "club_no", "club_size", "convergence_rate"]
+    return panel.select(*SERIES).distinct().join(tested, SERIES, "left").select("indicator_id", "ref_area", *columns)

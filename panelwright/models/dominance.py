@@ -7,13 +7,16 @@ it, and that place is its tier (patience sorting).
 A year too large for one task is cut into a grid of strips of ``x`` and bands of ``y``. Each band
 keeps the entries of the front that lie within it. A point with no entry above it in its own band
 displaces one in a higher band, and tells that band so. A cell thus depends only on the cell before
-it and the cell below it, and all cells of a diagonal, in all years, are swept in parallel.
+it and the cell below it, and all cells of a diagonal, in all years, are swept in parallel. Strips and
+bands are as large as a task can hold, so there are few diagonals, however many tasks the cluster runs.
 """
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_right
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,32 +28,41 @@ from panelwright.storage.workspace import materialise, save_table, scratch_path
 
 POINT, DISPLACEMENT, FRONT_ENTRY, TIERS_BELOW = range(4)
 
+POINTS_PER_TASK = 2_000_000
+
 _CELL = ["time_period", "strip", "band"]
 _ITEMS = "time_period long, strip int, band int, kind int, x double, y double, tier long"
 
 
 def _sweep(cell: pd.DataFrame) -> pd.DataFrame:
     """Give the cell's points their tiers, and hand its front to the next strip and its displacements upward."""
-    year, strip, band = (cell[name].iloc[0] for name in _CELL)
-    front = sorted(cell.y[cell.kind == FRONT_ENTRY])
+    front = array("d", np.sort(cell.y[cell.kind == FRONT_ENTRY]))
     tiers_below, n_displaced = int(cell.tier[cell.kind == TIERS_BELOW].sum()), 0
     arrivals = cell[cell.kind.isin([POINT, DISPLACEMENT])].sort_values(["x", "y"])
 
-    items = []
-    for kind, x, y in zip(arrivals.kind, arrivals.x, arrivals.y):
-        if kind == POINT:
+    is_point = (arrivals.kind == POINT).to_numpy()
+    tiers, settled = np.zeros(len(arrivals), np.int64), np.zeros(len(arrivals), bool)
+    for row, y in enumerate(arrivals.y.tolist()):
+        if is_point[row]:
             place = bisect_right(front, y, lo=n_displaced)
-            settled = place < len(front)
-            front[place : place + 1] = [y]
-            items.append((year, strip, band, POINT, x, y, tiers_below + place - n_displaced + 1))
+            tiers[row], settled[row] = tiers_below + place - n_displaced + 1, place < len(front)
+            if place < len(front):
+                front[place] = y
+            else:
+                front.append(y)
         else:
-            settled = n_displaced < len(front)
-            tiers_below, n_displaced = tiers_below + 1, n_displaced + settled
-        if not settled:
-            items.append((year, strip, band + 1, DISPLACEMENT, x, y, 0))
-    items += [(year, strip + 1, band, FRONT_ENTRY, 0.0, y, 0) for y in front[n_displaced:]]
-    items.append((year, strip + 1, band, TIERS_BELOW, 0.0, 0.0, tiers_below))
-    return pd.DataFrame(items, columns=[*_CELL, "kind", "x", "y", "tier"])
+            settled[row] = displaces = n_displaced < len(front)
+            tiers_below, n_displaced = tiers_below + 1, n_displaced + displaces
+
+    year, strip, band = (cell[name].iloc[0] for name in _CELL)
+    next_cell = {"time_period": year, "strip": strip + 1, "band": band, "x": 0.0, "y": 0.0, "tier": 0}
+    parts = [
+        arrivals.assign(tier=tiers)[is_point],
+        arrivals[~settled].assign(band=band + 1, kind=DISPLACEMENT),
+        pd.DataFrame(next_cell | {"kind": FRONT_ENTRY, "y": np.array(front[n_displaced:])}),
+        pd.DataFrame(next_cell | {"kind": TIERS_BELOW, "tier": [tiers_below]}),
+    ]
+    return pd.concat(parts, ignore_index=True)
 
 
 def _sweep_diagonals(points: DataFrame, years: Groups) -> DataFrame:
@@ -93,5 +105,6 @@ def dominance_tiers(observations: DataFrame, higher_is_better: str, lower_is_bet
     pairs = materialise(records.groupBy("ref_area", "time_period").agg(*latest).dropna())
     points = pairs.withColumns({"x": -F.col("higher_value"), "y": F.col("lower_value")})
     position = ["time_period", "x", "y"]
-    tiers = _tiers(points.select(*position).distinct(), Groups.measure(pairs, ["time_period"]))
+    years = Groups.measure(pairs, ["time_period"], task_rows=POINTS_PER_TASK)
+    tiers = _tiers(points.select(*position).distinct(), years)
     return points.join(tiers, position).select(*pairs.columns, "tier")

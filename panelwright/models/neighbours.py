@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.models.blocks import stack_vectors
@@ -21,12 +21,13 @@ from panelwright.storage.workspace import materialise
 
 CELL_SIZE = 1024
 SAMPLES_PER_CELL = 32
-MAX_SAMPLE = 1_000_000
+TRUNK_SAMPLE = 1_000_000
 DISTANCES_AT_ONCE = 2**18
 # Profiles are nudged apart by less than this to be placed, so that identical ones fill many cells rather than one.
 NUDGE = 1e-11
 RADIUS_SLACK = 1e-6
 
+_BRANCHES = "cell long, axis array<long>, threshold array<double>, first_child array<long>"
 _VISITS = "ref_area string, profile array<double>, radius double, cell long"
 _PEERS = "ref_area string, peer_area string, distance double"
 
@@ -59,6 +60,18 @@ class SplitTree:
             nodes.append((0, 0.0, 0))
         return cls(*map(np.array, zip(*nodes)))
 
+    def grafted(self, branches: dict[int, SplitTree]) -> SplitTree:
+        """This tree with each of the given cells replaced by a tree of its own."""
+        fields = [[field] for field in astuple(self)]
+        n_nodes = len(self.axis)
+        for cell, branch in branches.items():
+            first_child = np.where(branch.first_child > 0, branch.first_child + n_nodes - 1, 0)
+            for parts, added in zip(fields, (branch.axis, branch.threshold, first_child)):
+                parts[0][cell] = added[0]
+                parts.append(added[1:])
+            n_nodes += len(first_child) - 1
+        return SplitTree(*map(np.concatenate, fields))
+
     def cells_within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a point's index and a cell that holds it or comes closer to it than its radius."""
         index, node, gaps = np.arange(len(points)), np.zeros(len(points), dtype=np.int64), np.zeros(points.shape)
@@ -93,13 +106,37 @@ def _closest(seekers: np.ndarray, residents: np.ndarray, count: int) -> tuple[np
     return closest, np.linalg.norm(residents[closest] - seekers[:, None, :], axis=2)
 
 
-def _fit_tree(areas: DataFrame, cell_size: int) -> SplitTree:
+def _cell_in(tree: SplitTree) -> Column:
+    @F.arrow_udf("long")
+    def cell_of(places: pa.Array) -> pa.Array:
+        return pa.array(tree.cell_of(stack_vectors(places)))
+
+    return cell_of("place").alias("cell")
+
+
+def fit_tree(areas: DataFrame, cell_size: int, trunk_sample: int = TRUNK_SAMPLE) -> SplitTree:
+    """A tree over the vectors ``place`` whose cells hold about ``cell_size`` areas at most, however many there are.
+
+    Its trunk is fitted to a sample of bounded size. If that is too thin for cells so small, each cell of the
+    trunk is split further by the task that gets its share of a denser sample.
+    """
     n_areas = areas.count()
     if n_areas <= cell_size:
         return SplitTree.fit(np.empty((0, 0)), cell_size)
-    fraction = min(1.0, SAMPLES_PER_CELL / cell_size, MAX_SAMPLE / n_areas)
-    sample = areas.sample(fraction, seed=0).select("place").toArrow()
-    return SplitTree.fit(stack_vectors(sample["place"]), cell_size * fraction)
+    fraction = min(1.0, SAMPLES_PER_CELL / cell_size)
+    per_cell, trunk_fraction = cell_size * fraction, min(fraction, trunk_sample / n_areas)
+    sample = areas.sample(trunk_fraction, seed=0).select("place").toArrow()
+    trunk = SplitTree.fit(stack_vectors(sample["place"]), per_cell)
+    if trunk_fraction == fraction:
+        return trunk
+
+    def fit_branch(cell: pa.Table) -> pa.Table:
+        branch = SplitTree.fit(stack_vectors(cell["place"]), per_cell)
+        return pa.table({"cell": cell["cell"][:1]} | {name: [field] for name, field in vars(branch).items()})
+
+    by_cell = areas.sample(fraction, seed=1).select("place", _cell_in(trunk)).groupBy("cell")
+    branches = by_cell.applyInArrow(fit_branch, _BRANCHES).toLocalIterator()
+    return trunk.grafted({cell: SplitTree(*map(np.array, fields)) for cell, *fields in branches})
 
 
 def nearest_areas(profiles: DataFrame, peers: int = 5, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -108,14 +145,10 @@ def nearest_areas(profiles: DataFrame, peers: int = 5, cell_size: int = CELL_SIZ
     areas = materialise(profiles.select("ref_area", "profile")).withColumn(
         "place", F.transform("profile", lambda standing: standing + nudge)
     )
-    tree = _fit_tree(areas, cell_size)
+    tree = fit_tree(areas, cell_size)
     # An area also finds itself, so it looks for one more than it needs.
     wanted = peers + 1
 
-    @F.arrow_udf("long")
-    def cell_of(places: pa.Array) -> pa.Array:
-        return pa.array(tree.cell_of(stack_vectors(places)))
-
     def plan_visits(cell: pa.Table) -> pa.Table:
         points, home = stack_vectors(cell["profile"]), cell["cell"].to_numpy()
         _, distances = _closest(points, points, wanted)
@@ -135,7 +168,7 @@ def nearest_areas(profiles: DataFrame, peers: int = 5, cell_size: int = CELL_SIZ
         pairs = [visitors["ref_area"].take(visitor), residents["peer_area"].take(resident), distance]
         return pa.table(pairs, names=["ref_area", "peer_area", "distance"])
 
-    housed = areas.select("ref_area", "profile", cell_of("place").alias("cell"))
+    housed = areas.select("ref_area", "profile", _cell_in(tree))
     visits = housed.groupBy("cell").applyInArrow(plan_visits, _VISITS).groupBy("cell")
     met = visits.cogroup(housed.toDF("peer_area", "spot", "home").groupBy("home")).applyInArrow(meet, _PEERS)
     peer_no = F.row_number().over(Window.partitionBy("ref_area").orderBy("distance", "peer_area"))

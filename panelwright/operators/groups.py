@@ -62,15 +62,16 @@ class Groups:
     need_slicing: ClassVar[bool] = False
 
     @staticmethod
-    def measure(table: DataFrame, keys: Sequence[str]) -> Groups:
+    def measure(table: DataFrame, keys: Sequence[str], task_rows: int = 0) -> Groups:
         """Estimate group sizes from a sample of the key columns. This runs one light job.
 
         ``table`` need not hold the rows that will be ordered, only groups at least as large. Slicing
         is worth its extra passes once a group is huge, or holds more than one core's share of the
-        rows. The session setting ``spark.panelwright.sliceRows`` puts a fixed size in place of that rule.
+        rows. ``task_rows`` puts a fixed size in place of that rule, and the session setting
+        ``spark.panelwright.sliceRows`` overrides both.
         """
         spark = table.sparkSession
-        fixed_size = int(spark.conf.get(SLICE_SETTING, "0"))
+        fixed_size = int(spark.conf.get(SLICE_SETTING, "0")) or task_rows
         fraction = min(1.0, slicing.SAMPLES_PER_SLICE / (fixed_size or SMALL_GROUP_ROWS))
         sampled = table.sample(fraction, slicing.SAMPLE_SEED).select(F.xxhash64(*keys).alias("group"))
         top_counts = sampled.rollup("group").count().orderBy(F.desc("count")).take(2)

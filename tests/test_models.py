@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,13 @@ def test_neighbours_are_exact_across_cells_and_among_identical_profiles(spark, n
     assert_true_neighbours(neighbours.nearest_areas(areas, cell_size=40).toPandas(), profiles)
 
 
+def test_cells_stay_small_when_the_first_sample_is_too_thin(spark):
+    points = np.random.default_rng(0).random((3_000, 3))
+    _, areas = profile_table(spark, points)
+    tree = neighbours.fit_tree(areas.withColumnRenamed("profile", "place"), cell_size=20, trunk_sample=100)
+    assert np.bincount(tree.cell_of(points)).max() <= 20
+
+
 def test_identical_profiles_do_not_pile_up_in_one_cell():
     crowd = 0.5 + np.random.default_rng(0).uniform(-1, 1, (1000, 1)) * neighbours.NUDGE * np.ones(3)
     assert np.bincount(neighbours.SplitTree.fit(crowd, per_cell=50).cell_of(crowd)).max() <= 50
@@ -162,6 +170,21 @@ def test_tiers_are_the_same_when_a_year_is_cut_into_a_grid(spark):
     assert_peeled(found)
 
 
+def test_the_grid_of_tiers_does_not_grow_with_the_shuffle_partitions(spark):
+    draw = random.Random(3)
+    records = [record(2020, draw.random(), f"A{number}", side) for number in range(300) for side in ("HIGH", "LOW")]
+    writes = []
+    for partitions in ("2", "40"):
+        with (
+            configured(spark, {"spark.sql.shuffle.partitions": partitions}),
+            mock.patch.object(dominance, "POINTS_PER_TASK", 120),
+            mock.patch.object(dominance, "save_table", side_effect=dominance.save_table) as save,
+        ):
+            assert_peeled(dominance.dominance_tiers(observations(spark, records), "HIGH", "LOW"))
+        writes.append(save.call_count)
+    assert 2 < writes[0] == writes[1] <= 8
+
+
 def test_converging_areas_form_clubs_and_a_runaway_joins_none(spark):
     years = range(2012, 2024)
     records = series({year: math.exp(20 + year - 2012) for year in years}, "RUNAWAY") + series({2023: 5}, "SHORT")
@@ -170,7 +193,7 @@ def test_converging_areas_form_clubs_and_a_runaway_joins_none(spark):
             path = {year: math.exp(level + number * 0.7 ** (year - 2011)) for year in years if year != 2015}
             records += series(path | ({2019: path[2019] * 1000} if number == 0 else {}), f"{club}{number}")
     records = [row for row in records if row["ref_area"] != "LOW0" or "2014" <= row["time_period"] <= "2022"]
-    found = clubs.convergence_clubs(panel(spark, records), 2012, 2023)
+    found = clubs.convergence_clubs(panel(spark, records))
     assert rows(found, "ref_area", "status", "club_no", "club_size") == [
         *[(f"HIGH{number}", "member", 1, 4) for number in range(4)],
         *[(f"LOW{number}", "member", 2, 4) for number in range(4)],
@@ -179,6 +202,39 @@ def test_converging_areas_form_clubs_and_a_runaway_joins_none(spark):
     ]
 
 
+@pytest.mark.parametrize("slice_rows", ["0", "700"])
+def test_among_thousands_of_converging_areas_only_the_runaway_joins_no_club(spark, slice_rows):
+    draw, years = random.Random(0), range(2000, 2016)
+    records = series({year: math.exp(20 + (year - 2000) / 4) for year in years}, "RUNAWAY")
+    for club, level, size in (("HIGH", 9, 4_000), ("LOW", 2, 4)):
+        for number in range(size):
+            gap = draw.gauss(0, 1)
+            records += series({year: math.exp(level + gap * 0.8 ** (year - 2000)) for year in years}, f"{club}{number}")
+    with configured(spark, {SLICE_SETTING: slice_rows}):
+        found = clubs.convergence_clubs(panel(spark, records))
+    kind = F.left("ref_area", F.lit(3)).alias("kind")
+    assert rows(found.groupBy(kind, "status", "club_no", "club_size").count()) == [
+        ("HIG", "member", 1, 4_000, 4_000),
+        ("LOW", "member", 2, 4, 4),
+        ("RUN", "divergent", None, None, 1),
+    ]
+
+
+def test_noisy_clubs_draw_together_and_do_not_depend_on_slices(spark):
+    draw = np.random.default_rng(0)
+    paths = draw.normal(size=(150, 1)) * 0.93 ** np.arange(14) + draw.normal(0, 0.15, (150, 14)).cumsum(axis=1)
+    records = [series(dict(enumerate(np.exp(path), 2000)), f"A{area}") for area, path in enumerate(paths)]
+    values = panel(spark, sum(records, []))
+    whole = clubs.convergence_clubs(values)
+    with configured(spark, {SLICE_SETTING: "11"}):
+        sliced = clubs.convergence_clubs(values)
+    assert rows(sliced) == [pytest.approx(row) for row in rows(whole)]
+
+    members = whole.dropna(subset="club_no").join(clubs._paths(values), SERIES).groupBy("club_no")
+    spreads = rows(members.agg(F.var_pop(F.col("path")[0]).alias("first"), F.expr("var_pop(path[13]) AS last")))
+    assert len(spreads) > 1 and all(last < first for _, first, last in spreads)
+
+
 def test_every_series_is_in_one_club_or_named_as_in_none(spark, medium_data):
     found = statistics.convergence_clubs(spark, medium_data)
     assert rows(found, *SERIES) == rows(Tables(spark, medium_data).panel.select(*SERIES).distinct())
