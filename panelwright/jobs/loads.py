@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.operators.revisions import CURRENT_REVISIONS, current_revisions, revision_version, without_withdrawals
+from panelwright.operators.revisions import CURRENT_REVISIONS, as_unrevised, newer_revisions, without_withdrawals
 from panelwright.operators.screening import KEY_FAULTS, set_aside, with_years
 from panelwright.schema import KEY, REVISIONS
 from panelwright.storage.keyed_table import KeyedTable
-from panelwright.storage.workspace import materialise
+from panelwright.storage.workspace import materialise, scratch_scope
 
 _LOAD_LOG = (
     "watermark timestamp_ntz, load_month date, n_revisions bigint, n_inserted bigint, n_updated bigint, "
@@ -23,10 +23,6 @@ _LOAD_LOG = (
 )
 
 
-def _stored_versions(table: DataFrame) -> DataFrame:
-    return table.select(*KEY, revision_version().alias("stored"))
-
-
 def _moment(value: datetime) -> Column:
     """A timestamp literal that the session's time zone does not shift."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")
@@ -42,17 +38,13 @@ class RevisablePanel:
     def create(self, panel: DataFrame) -> None:
         """Store the starting panel, unless an earlier run already has."""
         if self._values.version() < 0:
-            unrevised = {"revision_id": F.lit(None), "published_at": F.lit(None), "merge_action": F.lit("kept")}
-            self._values.update(panel.withColumns(unrevised))
+            self._values.update(as_unrevised(panel).withColumn("merge_action", F.lit("kept")))
 
     def merge(self, revisions: DataFrame) -> None:
         """Insert, update and withdraw values. Only the keys that change are written."""
         self._quarantine.update(set_aside(revisions, KEY_FAULTS))
-        stored = F.col("stored")
-        candidates = current_revisions(revisions).join(_stored_versions(self._values.read()), KEY, "left")
-        newer = candidates.where(stored.isNull() | (revision_version() > stored))
-        action = F.when(stored["obs_value"].isNull(), "inserted").otherwise("updated")
-        self._values.update(newer.withColumn("merge_action", action))
+        action = F.when(F.col("old_value").isNull(), "inserted").otherwise("updated")
+        self._values.update(newer_revisions(revisions, self._values.read()).withColumn("merge_action", action))
 
     def read(self) -> DataFrame:
         """The values in force, each with what the last merge to touch it did and the revision it applied."""
@@ -66,8 +58,8 @@ class RevisablePanel:
 class MonthlyLoader:
     """Loads the feed by calendar month of ``received_at``, picking up where the last run left off.
 
-    A run first writes its changes to the panel and then its entries to the load log, which hold the
-    watermark. The panel is always read at the log's version, so a run that stops between the two
+    A load first writes its changes to the panel and then its entry in the load log, which holds the
+    watermark. The panel is always read at the log's version, so a load that stops between the two
     has not happened. The feed must be complete up to the latest ``received_at`` that it shows.
     """
 
@@ -75,67 +67,54 @@ class MonthlyLoader:
         self._values = KeyedTable(spark, f"{path}/values", CURRENT_REVISIONS, KEY)
         self._log = KeyedTable(spark, f"{path}/log", _LOAD_LOG, ["watermark"])
 
-    def panel(self) -> DataFrame:
-        return without_withdrawals(self._values.read(self._log.version()))
+    def panel(self, load_no: int | None = None) -> DataFrame:
+        """The panel now, or as it stood after an earlier load, counted from 0."""
+        latest = self._log.version()
+        return without_withdrawals(self._values.read(latest if load_no is None else min(load_no, latest)))
 
     def log(self) -> DataFrame:
         """One row per load. A month that was still open when it was loaded gets another for the rest."""
         return self._log.read()
 
-    def run(self, revisions: DataFrame, max_months: int = 1) -> int:
-        """Load up to ``max_months`` months past the watermark and return how many that was.
+    def run(self, revisions: DataFrame, max_months: int | None = 1) -> int:
+        """Load up to ``max_months`` months past the watermark, or all for ``None``, and return how many that was.
 
-        Catching up on several months in one run gives the same panel and log as one run for each,
-        and reads the stored panel only once.
+        Each month is stored before the next begins.
         """
-        received_at, version = F.col("received_at"), self._log.version()
-        last_load = self.log().orderBy(F.desc("watermark")).first() if version >= 0 else None
+        received_at = F.col("received_at")
+        last_load = self.log().orderBy(F.desc("watermark")).first()
         pending = with_years(revisions, KEY_FAULTS).withColumn("load_month", F.trunc(received_at.cast("date"), "month"))
         if last_load:
             pending = pending.where(received_at > _moment(last_load.watermark))
-        months = pending.groupBy("load_month").agg(F.max(received_at).alias("end")).orderBy("end").take(max_months)
-        if not months:
-            return 0
-
-        due = pending.where(received_at <= _moment(months[-1].end))
-        steps = materialise(self._steps(due, self._values.read(version)))
-        changed = steps.where("is_last AND after IS DISTINCT FROM stored").select(*KEY, "after.*")
-        self._values.update(changed, version=version + 1)
-        self._log.update(self._log_entries(steps, last_load.n_stored if last_load else 0), version=version + 1)
-        return len(months)
-
-    @staticmethod
-    def _steps(due: DataFrame, stored: DataFrame) -> DataFrame:
-        """For each key and month with revisions, the revision in force before and after that month's load."""
-        monthly = (
-            due.select(*KEY, "load_month", "received_at", revision_version().alias("revision"))
+        months = (
+            pending.select("load_month", "revision_id", received_at)
             .distinct()
-            .groupBy(*KEY, "load_month")
-            .agg(
-                F.max("revision").alias("revision"),
-                F.count("*").alias("n_revisions"),
-                F.max("received_at").alias("watermark"),
-            )
-        )
-        by_month = Window.partitionBy(*KEY).orderBy("load_month")
-        earlier_months = by_month.rowsBetween(Window.unboundedPreceding, -1)
-        return monthly.join(_stored_versions(stored), KEY, "left").withColumns(
-            {
-                "before": F.greatest("stored", F.max("revision").over(earlier_months)),
-                "after": F.greatest("stored", F.max("revision").over(by_month)),
-                "is_last": F.lead("load_month").over(by_month).isNull(),
-            }
+            .groupBy("load_month")
+            .agg(F.min(received_at).alias("start"), F.max(received_at).alias("end"), F.count("*").alias("n_revisions"))
         )
-
-    @staticmethod
-    def _log_entries(steps: DataFrame, n_stored_before: int) -> DataFrame:
-        before, after = F.col("before.obs_value"), F.col("after.obs_value")
-        entries = steps.groupBy("load_month").agg(
-            F.max("watermark").alias("watermark"),
-            F.sum("n_revisions").alias("n_revisions"),
+        due = sorted(months.collect())[:max_months]
+        for month in due:
+            with scratch_scope(revisions.sparkSession):
+                self._load(revisions.where(received_at.between(_moment(month.start), _moment(month.end))), month)
+        return len(due)
+
+    def _load(self, revisions: DataFrame, month: Row) -> None:
+        version = self._log.version()
+        changes = materialise(newer_revisions(revisions, self._values.read(version)))
+        self._values.update(changes, version=version + 1)
+
+        before, after = F.col("old_value"), F.col("obs_value")
+        stored_before = self._log.rows_updated(version).select(F.zeroifnull(F.max("n_stored"))).scalar()
+        entry = changes.agg(
             F.count_if(before.isNull() & after.isNotNull()).alias("n_inserted"),
             F.count_if(before != after).alias("n_updated"),
             F.count_if(before.isNotNull() & after.isNull()).alias("n_deleted"),
+        ).withColumns(
+            {
+                "watermark": _moment(month.end),
+                "load_month": F.lit(month.load_month),
+                "n_revisions": F.lit(month.n_revisions),
+                "n_stored": stored_before + F.col("n_inserted") - F.col("n_deleted"),
+            }
         )
-        gained = F.sum(F.col("n_inserted") - F.col("n_deleted")).over(Window.orderBy("load_month"))
-        return entries.withColumn("n_stored", n_stored_before + gained)
+        self._log.update(entry, version=version + 1)

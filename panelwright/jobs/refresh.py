@@ -1,14 +1,20 @@
-"""Stored results kept up to date after revisions, by recomputing only the groups that the revisions touch."""
+"""Stored results kept up to date after revisions, by recomputing only the groups that the revisions touch.
+
+Beside a result lie the values that it rests on, each with the revision behind it, withdrawals included. So
+deliveries may come in any order and any number of times: the result is that of all of them together.
+"""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.operators.catalogue import Polarity
 from panelwright.operators.growth import PANEL_GROWTH, panel_growth
 from panelwright.operators.ranking import PANEL_RANKS, panel_ranks
-from panelwright.operators.revisions import apply_revisions, current_revisions
+from panelwright.operators.revisions import CURRENT_REVISIONS, as_unrevised, newer_revisions, without_withdrawals
 from panelwright.schema import KEY, SECTION, SERIES
 from panelwright.storage.keyed_table import KeyedTable
 from panelwright.storage.workspace import materialise
@@ -21,25 +27,47 @@ def _side_by_side(old: DataFrame, new: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-class StoredGrowth:
-    """The ``panel_growth`` of a panel. A revision affects its own year and the next one of its series."""
+class _StoredResult(ABC):
+    """A refresh writes the values and then the result. The values are always read at the result's version, so a
+    refresh that stops between the two has not happened."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, PANEL_GROWTH, KEY)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: list[str]) -> None:
+        self._values = KeyedTable(spark, f"{path}/values", CURRENT_REVISIONS, KEY)
+        self._table = KeyedTable(spark, f"{path}/table", schema, keys)
 
     def create(self, panel: DataFrame) -> None:
         """Compute and store the table, unless an earlier run already has."""
         if self._table.version() < 0:
-            self._table.update(panel_growth(panel))
+            self._values.update(as_unrevised(panel), version=0)
+            self._table.update(self._compute(self._values.read()), version=0)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def refresh(self, panel: DataFrame, revisions: DataFrame) -> DataFrame:
-        """Make the table that of ``panel`` after ``revisions``; return the rows inserted, updated and deleted."""
-        current = materialise(current_revisions(revisions))
-        recomputed = panel_growth(apply_revisions(panel.join(current, SERIES, "left_semi"), current))
-        stored = self.read().join(current, SERIES, "left_semi")
+    @abstractmethod
+    def _compute(self, panel: DataFrame) -> DataFrame: ...
+
+    def _revise(self, revisions: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Store the revisions that take effect. Return the groups that they touch, and all values of those."""
+        version = self._table.version() + 1
+        self._values.update(newer_revisions(revisions, self._values.read(version - 1)), version=version)
+        touched = self._values.rows_updated(version).select(*scope).distinct()
+        return touched, without_withdrawals(self._values.read(version)).join(touched, scope, "left_semi")
+
+
+class StoredGrowth(_StoredResult):
+    """The ``panel_growth`` of a panel. A revision affects its own year and the next one of its series."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, PANEL_GROWTH, KEY)
+
+    def _compute(self, panel: DataFrame) -> DataFrame:
+        return panel_growth(panel)
+
+    def refresh(self, revisions: DataFrame) -> DataFrame:
+        """Apply a delivery of revisions; return the rows inserted, updated and deleted."""
+        touched, values = self._revise(revisions, SERIES)
+        stored, recomputed = self.read().join(touched, SERIES, "left_semi"), self._compute(values)
         kind = (
             F.when(F.col("old").isNull(), "inserted")
             .when(F.col("new").isNull(), "deleted")
@@ -57,31 +85,21 @@ class StoredGrowth:
         ).dropna(subset="change_kind")
 
 
-class StoredRankings:
+class StoredRankings(_StoredResult):
     """The values and ranks of a panel. A revision can move every rank of its cross-section."""
 
     def __init__(self, spark: SparkSession, path: str, lower_is_better: Polarity = None) -> None:
-        self._table = KeyedTable(spark, path, PANEL_RANKS, SECTION)
+        super().__init__(spark, path, PANEL_RANKS, SECTION)
         self._lower_is_better = lower_is_better
 
-    def create(self, panel: DataFrame, *, sized_by: DataFrame | None = None) -> None:
-        """Compute and store the table, unless an earlier run already has."""
-        if self._table.version() < 0:
-            self._table.update(panel_ranks(panel, self._lower_is_better, sized_by=sized_by))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def _compute(self, panel: DataFrame) -> DataFrame:
+        return panel_ranks(panel, self._lower_is_better)
 
     def refresh(self, revisions: DataFrame) -> DataFrame:
-        """Replace the cross-sections that ``revisions`` touch, and return every key whose rank moved.
-
-        The revisions must be no older than the stored values.
-        """
-        current = materialise(current_revisions(revisions))
-        touched = current.select(*SECTION).distinct()
+        """Replace the cross-sections that a delivery of revisions changes, and return every key whose rank moved."""
+        touched, values = self._revise(revisions, SECTION)
         before = self.read().join(touched, SECTION, "left_semi")
-        revised = apply_revisions(before, current)
-        version = self._table.update(panel_ranks(revised, self._lower_is_better), clear=touched)
+        version = self._table.update(self._compute(materialise(values)), clear=touched)
         compared = _side_by_side(before, self._table.rows_updated(version), "obs_value", "rank")
         return compared.where("old.rank IS DISTINCT FROM new.rank").select(
             *KEY,

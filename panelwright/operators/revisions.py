@@ -31,6 +31,19 @@ def current_revisions(revisions: DataFrame) -> DataFrame:
     return current.select(*KEY, "current.obs_value", "current.revision_id", "current.published_at")
 
 
+def as_unrevised(panel: DataFrame) -> DataFrame:
+    """A panel in the form of ``current_revisions``, older than any revision."""
+    return panel.select(*KEY, "obs_value", F.lit(None).alias("revision_id"), F.lit(None).alias("published_at"))
+
+
+def newer_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``current_revisions`` that take precedence over a stored table of them, each with the ``old_value``."""
+    old = F.col("old")
+    candidates = current_revisions(revisions).join(stored.select(*KEY, revision_version().alias("old")), KEY, "left")
+    newer = candidates.where(old.isNull() | (revision_version() > old))
+    return newer.withColumn("old_value", old["obs_value"]).drop("old")
+
+
 def without_withdrawals(values: DataFrame) -> DataFrame:
     return values.where(F.col("obs_value").isNotNull())
 

@@ -10,7 +10,8 @@ has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,55 +20,72 @@ from pyspark.sql.types import StructType
 
 from panelwright.storage.workspace import empty_table, exists, list_names
 
-_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(update|snapshot)")
+_FOLDER_NAME = re.compile(r"v(\d+)-(\d+)-(update|snapshot)(?:-in-(\d+))?")
+_BUCKET = "_bucket"
 
 
 class _Write(NamedTuple):
     version: int
     attempt: int
     kind: str
+    n_buckets: int
 
     @property
     def folder(self) -> str:
-        return f"v{self.version:08d}-{self.attempt:03d}-{self.kind}"
+        layout = f"-in-{self.n_buckets}" if self.n_buckets > 1 else ""
+        return f"v{self.version:08d}-{self.attempt:03d}-{self.kind}{layout}"
+
+    def part(self, bucket: int) -> str:
+        return f"{self.folder}/{_BUCKET}={bucket}" if self.n_buckets > 1 else self.folder
 
 
 class KeyedTable:
     """``keys`` name what an update replaces as a unit: a single row, a series or a whole cross-section.
 
-    Keys must not be null. After ``max_updates`` updates the table is rewritten as one snapshot,
-    which keeps reads short; folders before the latest snapshot only serve reads of old versions.
+    Keys must not be null. With ``bucket_by``, some of the keys, rows are hashed into as many buckets as the
+    session has shuffle partitions at the first write, and a reader can ask for just those that an update touched.
+    After ``max_updates`` updates of a bucket, that bucket alone is rewritten as a snapshot, which keeps reads short;
+    its earlier folders only serve reads of old versions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], max_updates: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        max_updates: int = 16,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_updates = max_updates
+        self.bucket_by = list(bucket_by)
+        self._n_buckets_if_new = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucket_by else 1
+        self._known_buckets: dict[_Write, set[int]] = {}
 
     def version(self) -> int:
         """The number of the last complete update, counted from 0; -1 for a table never written."""
-        writes = self._writes_in_force()
-        return writes[-1].version if writes else -1
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table now, or as it stood after the given update."""
-        writes = self._writes_in_force(version)
-        if not writes:
-            return empty_table(self.spark, self.schema)
-        rows = self._load(writes)
-        if len(writes) > 1:
+        return next((write.version for write in self._writes_in_force()), -1)
+
+    def read(self, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table now, or as it stood after the given update; all of it, or some buckets."""
+        histories = self._histories(version, buckets).values()
+        rows = self._load([part for history in histories for part in history])
+        if later := [part for history in histories for part in history[:-1]]:
             # Only the updates are aggregated, so the bulk of the table is not shuffled while they are small.
-            newest = self._load(writes[1:]).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+            newest = self._load(later).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
             rows = rows.join(newest, self.keys, "left").where("_newest IS NULL OR _version = _newest")
         return rows.where("_present").select(*self.schema.names)
 
     def rows_updated(self, version: int) -> DataFrame:
         """The rows that an update wrote, without a scan of the rest of the table."""
-        return self._load(self._writes_in_force(version)[-1:]).where("_present").select(*self.schema.names)
+        return self._load(self._parts_updated(version).values()).where("_present").select(*self.schema.names)
+
+    def buckets_updated(self, version: int) -> list[int]:
+        return sorted(self._parts_updated(version))
 
     def update(self, rows: DataFrame, *, clear: DataFrame | None = None, version: int | None = None) -> int:
         """Replace what is stored under the keys of ``rows`` and of ``clear`` by ``rows``; return the version.
@@ -79,10 +97,8 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version < latest:
             raise ValueError(f"{self.path} is at version {latest}, so update {version} comes from a stale writer.")
-        earlier = self._writes_in_force(version - 1)
-        if len(earlier) > self.max_updates:
-            last = earlier[-1].version
-            self._write(self.read(last).withColumn("_present", F.lit(True)), last, "snapshot")
+        if version > latest:
+            self._compact(latest)
 
         change = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema), F.lit(True).alias("_present")
@@ -93,30 +109,62 @@ class KeyedTable:
         self._write(change, version, "update")
         return version
 
+    def _compact(self, latest: int) -> None:
+        histories = self._histories(latest, self.buckets_updated(latest))
+        if due := [bucket for bucket, history in histories.items() if len(history) > self.max_updates]:
+            # With the latest markers of cleared keys, even a bucket that has become empty gets its snapshot.
+            markers = self._load([histories[bucket][0] for bucket in due]).where("NOT _present").drop("_version")
+            self._write(self.read(latest, due).withColumn("_present", F.lit(True)).union(markers), latest, "snapshot")
+
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        attempt = sum(write.version == version for write in self._writes_begun())
-        writer = rows.withColumn("_version", F.lit(version).cast("long")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/{_Write(version, attempt, kind).folder}"
-        )
+        begun = self._writes_begun()
+        attempt = sum(write.version == version for write in begun)
+        write = _Write(version, attempt, kind, begun[0].n_buckets if begun else self._n_buckets_if_new)
+        rows, partition_by = rows.withColumn("_version", F.lit(version).cast("long")), []
+        if write.n_buckets > 1:
+            bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(write.n_buckets))
+            rows, partition_by = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET), [_BUCKET]
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{write.folder}")
 
     def _writes_begun(self) -> list[_Write]:
-        matches = map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path))
-        return sorted(_Write(int(match[1]), int(match[2]), match[3]) for match in matches if match)
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
+        return sorted(_Write(int(match[1]), int(match[2]), match[3], int(match[4] or 1)) for match in matches)
 
-    def _writes_in_force(self, up_to: int | None = None) -> list[_Write]:
-        """The last complete attempt of each version, oldest first, from the latest snapshot on."""
-        found: list[_Write] = []
+    def _writes_in_force(self, up_to: int | None = None) -> Iterator[_Write]:
+        """Newest first: the last complete update of each version, after any complete snapshot taken since."""
         for write in reversed(self._writes_begun()):
-            too_new = up_to is not None and write.version > up_to
-            superseded = bool(found) and found[-1].version == write.version
-            if too_new or superseded or not exists(self.spark, f"{self.path}/{write.folder}/_SUCCESS"):
-                continue
-            found.append(write)
-            if write.kind == "snapshot":
+            if (up_to is None or write.version <= up_to) and exists(self.spark, f"{self.path}/{write.folder}/_SUCCESS"):
+                yield write
+                up_to = write.version - (write.kind == "update")
+
+    def _buckets_of(self, write: _Write) -> set[int]:
+        if write.n_buckets == 1:
+            return {0}
+        if write not in self._known_buckets:
+            names = list_names(self.spark, f"{self.path}/{write.folder}")
+            self._known_buckets[write] = {int(name.partition("=")[2]) for name in names if name.startswith(_BUCKET)}
+        return self._known_buckets[write]
+
+    def _parts_updated(self, version: int) -> dict[int, str]:
+        update = next((write for write in self._writes_in_force(version) if write.kind == "update"), None)
+        return {bucket: update.part(bucket) for bucket in self._buckets_of(update)} if update else {}
+
+    def _histories(self, up_to: int | None, buckets: Collection[int] | None) -> dict[int, list[str]]:
+        """For each bucket that has rows, its folders from the newest back to its latest snapshot."""
+        histories, unfinished = defaultdict(list), None if buckets is None else set(buckets)
+        for write in self._writes_in_force(up_to):
+            unfinished = set(range(write.n_buckets)) if unfinished is None else unfinished
+            if not unfinished:
                 break
-        return found[::-1]
+            for bucket in unfinished & self._buckets_of(write):
+                histories[bucket].append(write.part(bucket))
+                if write.kind == "snapshot":
+                    unfinished.remove(bucket)
+        return histories
 
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
+    def _load(self, parts: Collection[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_present", "boolean").add("_version", "long")
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{write.folder}" for write in writes))
+        if not parts:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part}" for part in parts))

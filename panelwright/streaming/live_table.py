@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panelwright.storage.keyed_table import KeyedTable
-from panelwright.storage.workspace import scratch_scope
+from panelwright.storage.workspace import materialise, scratch_scope
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -80,15 +80,17 @@ def derived(
 
     Windows and ranks cannot follow a streaming aggregate. So the aggregate is mirrored in a table,
     and after each batch the analysis is run again on just the groups in which something changed.
+    Both tables are bucketed by the scope, so a batch reads and compacts only the buckets of those groups.
     """
     spark, scope = aggregate.sparkSession, list(scope)
-    inputs = KeyedTable(spark, f"{folder}/inputs", aggregate.schema, keys)
-    table = KeyedTable(spark, f"{folder}/table", schema, scope)
+    inputs = KeyedTable(spark, f"{folder}/inputs", aggregate.schema, keys, bucket_by=scope)
+    table = KeyedTable(spark, f"{folder}/table", schema, scope, bucket_by=scope)
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         inputs.update(rows, version=batch_id)
         touched = inputs.rows_updated(batch_id).select(*scope).distinct()
+        nearby = inputs.read(buckets=inputs.buckets_updated(batch_id))
         with scratch_scope(spark):
-            table.update(derive(inputs.read().join(touched, scope, "left_semi")), clear=touched, version=batch_id)
+            table.update(derive(materialise(nearby.join(touched, scope, "left_semi"))), clear=touched, version=batch_id)
 
     return LiveTable(spark, _updating(aggregate, folder, apply), table.read)

@@ -12,9 +12,9 @@ from tests.support import configured, rows, table
 LAYOUT = "name string, value int"
 
 
-@pytest.fixture
-def stored(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), LAYOUT, ["name"], max_updates=2)
+@pytest.fixture(params=[(), ("name",)], ids=["whole", "bucketed"])
+def stored(spark, tmp_path, request):
+    return KeyedTable(spark, str(tmp_path), LAYOUT, ["name"], max_updates=2, bucket_by=request.param)
 
 
 def test_a_table_never_written_is_empty(stored):
@@ -63,7 +63,19 @@ def test_snapshots_keep_reads_short_and_change_nothing(spark, stored):
         stored.update(table(spark, [(name, value)], LAYOUT), clear=table(spark, [("c",)], LAYOUT))
         expected = {key: old for key, old in expected.items() if key != "c"} | {name: value}
         assert dict(rows(stored.read())) == expected
-        assert len({path.rsplit("/", 1)[0] for path in stored.read().inputFiles()}) <= 3
+        for bucket in stored.buckets_updated(stored.version()):
+            assert len({path.rsplit("/", 1)[0] for path in stored.read(buckets=[bucket]).inputFiles()}) <= 3
+
+
+def test_only_the_bucket_that_keeps_changing_is_compacted(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), LAYOUT, ["name"], max_updates=1, bucket_by=["name"])
+    stored.update(table(spark, [(str(name), 0) for name in range(50)], LAYOUT))
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        reopened = KeyedTable(spark, str(tmp_path), LAYOUT, ["name"], max_updates=1, bucket_by=["name"])
+        for value in (1, 2):
+            reopened.update(table(spark, [("7", value)], LAYOUT))
+    assert len(list(tmp_path.glob("*-snapshot-*/_bucket=*"))) == 1
+    assert dict(rows(stored.read())) == {str(name): 0 for name in range(50)} | {"7": 2}
 
 
 def test_stages_go_to_the_configured_checkpoint_folder(spark, tmp_path):

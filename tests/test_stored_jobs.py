@@ -111,11 +111,31 @@ def test_monthly_loads_survive_a_stop_between_panel_and_log(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_each_month_of_one_run_is_a_stored_load(spark, tmp_path):
+    loader = MonthlyLoader(spark, str(tmp_path))
+    assert loader.run(feed(spark, *(revision(month, 31 * month, 2020, month) for month in range(3))), None) == 3
+    assert [rows(loader.panel(load_no), "obs_value") for load_no in range(3)] == [[(0,)], [(1,)], [(2,)]]
+
+
+@pytest.mark.parametrize(("kind", "recompute"), [(StoredGrowth, panel_growth), (StoredRankings, panel_ranks)])
+def test_separate_deliveries_add_up_even_after_a_stop(spark, tmp_path, kind, recompute):
+    rival = series({2018: 150, 2019: 150, 2020: 150}, "BBB")
+    store = kind(spark, str(tmp_path))
+    store.create(panel(spark, series({2018: 100, 2019: 110, 2020: 120}) + rival))
+    store.refresh(feed(spark, revision(1, 10, 2019, 200)))
+    with stopping_at("table", version=2):
+        store.refresh(feed(spark, revision(9, 90, 2019, 7)))
+    store.refresh(feed(spark, revision(2, 20, 2020, 300), revision(3, 20, 2018, None)))
+    store.refresh(feed(spark, revision(4, 5, 2020, 1), revision(5, 5, 2018, 1), revision(6, 30, 2021, 600)))
+    expected = recompute(panel(spark, series({2019: 200, 2020: 300, 2021: 600}) + rival))
+    assert rows(store.read()) == rows(expected, *store.read().columns)
+
+
 def test_refreshed_growth_equals_a_full_recomputation(spark, tables, tmp_path):
     store = StoredGrowth(spark, str(tmp_path))
     store.create(tables.panel)
-    assert not store.refresh(tables.panel, tables.revisions).isEmpty()
-    assert store.refresh(tables.panel, tables.revisions).isEmpty()
+    assert not store.refresh(tables.revisions).isEmpty()
+    assert store.refresh(tables.revisions).isEmpty()
     assert rows(store.read()) == rows(panel_growth(apply_revisions(tables.panel, current_revisions(tables.revisions))))
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+from unittest import mock
 
 import pytest
 
 from panelwright import Tables
 from panelwright.schema import API_RESPONSES, INDICATORS, REVISIONS
+from panelwright.storage.keyed_table import KeyedTable
 from panelwright.streaming import feed, fetches
 from panelwright.streaming.replay import replay
 from tests.support import raw_record, response, revision, rows, stopping_at, table, write_parquet
@@ -55,6 +57,16 @@ def test_growth_corrects_the_following_year_and_survives_a_stop_within_a_batch(f
     assert rows(deliver(revision(4, 3, 2018, None), revision(5, 3, 2019, None))) == []
 
 
+def test_a_batch_with_one_key_reads_only_its_own_bucket(fed):
+    deliver = fed(feed.growth)
+    deliver(*(revision(number, 1, 2018, 10, area=f"A{number}") for number in range(40)))
+    with mock.patch.object(KeyedTable, "_load", autospec=True, side_effect=KeyedTable._load) as load:
+        result = deliver(revision(40, 2, 2019, 15, area="A7"))
+    read = [part for call in load.call_args_list if call.args[0].path.endswith("inputs") for part in call.args[1]]
+    assert len({part.partition("/")[2] for part in read}) == 1
+    assert rows(result, "ref_area", "growth_rate_pct") == [("A7", 50)]
+
+
 def test_the_recovered_flag_follows_revisions(fed):
     deliver = fed(feed.impact)
     assert rows(deliver(revision(1, 1, 2019, 10), revision(2, 1, 2023, 9)), "recovered") == [(False,)]
