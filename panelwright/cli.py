@@ -15,7 +15,7 @@ from panelwright.jobs.results import WRITERS
 from panelwright.jobs.run import FetchLog, LiveService, RecordFiles, Source, run
 from panelwright.operators.shock import Shock
 from panelwright.plans.registry import all_queries
-from panelwright.plans.settings import PERIODS
+from panelwright.plans.settings import PERIODS, PREFIX
 from panelwright.schema import API_RESPONSES
 from panelwright.sources.record_files import read_folder
 from panelwright.sources.service import RetryPolicy, Service, plan_requests
@@ -58,6 +58,12 @@ def _add_query_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", metavar="PATH", help="where to write the result (default: show its first rows)")
     parser.add_argument("--format", choices=_QUERY_WRITERS, default="parquet")
 
+    settings = parser.add_argument_group("settings")
+    settings.add_argument("--output-root", metavar="PATH", help="where to keep exports, stored tables and reports")
+    settings.add_argument("--database", metavar="ID")
+    settings.add_argument("--years", nargs="+", type=int, default=(), metavar="YEAR")
+    settings.add_argument("--endpoint", metavar="URL", help="the data endpoint of the live service")
+
 
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="panelwright")
@@ -105,6 +111,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    settings = {
+        "outputRoot": options.output_root,
+        "database": options.database,
+        "years": ",".join(map(str, options.years)),
+        "endpoint": options.endpoint,
+    }
+    for name, value in settings.items():
+        if value:
+            spark.conf.set(PREFIX + name, value)
     result = all_queries()[options.name](spark, options.data_dir)
     if options.output:
         _QUERY_WRITERS[options.format](result, options.output)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.periods import in_years
-from panelwright.operators.catalogue import read_settings
 from panelwright.operators.panel import latest_records
 from panelwright.operators.quality import polarity_matches, with_broken_rules
 from panelwright.operators.screening import set_aside, with_years
@@ -37,7 +36,7 @@ def validate(
 def check_polarity(observations: DataFrame, indicators: DataFrame) -> DataFrame:
     """Report on the lower-is-better list, and log a warning for each id on it that matches no record."""
     report = materialise(polarity_matches(observations, indicators))
-    for row in read_settings(report.where("unmatched"), "unmatched indicators"):
+    for row in report.where("unmatched").toLocalIterator():
         logger.warning(
             "%s is listed as lower-is-better but matches no record; %d records use the spelling %s",
             row.indicator_id,

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwright.errors import DataError
+from panelwright.functions.values import constant
 from panelwright.jobs import results
-from panelwright.operators.catalogue import Polarity, lower_is_better_ids
+from panelwright.operators.catalogue import SHORT_LIST_ROWS, Polarity, lower_is_better_ids
 from panelwright.operators.ranking import RANKING_FAULTS
 from panelwright.operators.screening import first_fault, set_aside
 from panelwright.operators.shock import Shock
@@ -22,7 +21,7 @@ from panelwright.sources.ingestion import FAILED, KEPT, QUARANTINED, Ingestion
 from panelwright.sources.record_files import ingest_files
 from panelwright.sources.responses import ingest_answers
 from panelwright.sources.service import RetryPolicy, Service, fetch
-from panelwright.storage.workspace import save_table, scratch_path
+from panelwright.storage.workspace import run_folder, save_table, scratch_path
 
 logger = logging.getLogger(__name__)
 
@@ -92,11 +91,12 @@ class Intake:
         per_indicator = ingestion.rows.groupBy(F.when(kept, indicator).alias("indicator_id")).agg(
             *(F.count_if(condition).alias(name) for name, condition in counted.items())
         )
-        matched = F.collect_list(F.when(indicator.isin(lower_is_better), indicator))
+        listed = constant(lower_is_better, "array<string>")
+        matched = F.collect_list(F.when(F.array_contains(listed, indicator), indicator))
         figures = per_indicator.agg(
             *(F.zeroifnull(F.sum(name)).alias(name) for name in counted),
             F.count(indicator).alias("n_indicators"),
-            F.array_except(F.lit(lower_is_better).cast("array<string>"), matched).alias("unmatched_polarity"),
+            F.array_except(listed, matched).alias("unmatched_polarity"),
         )
         return cls(**figures.first().asDict())
 
@@ -123,7 +123,7 @@ class RunReport:
 def _new_run_dir(spark: SparkSession, audit_dir: str | None) -> str:
     if not audit_dir:
         return scratch_path(spark, "run")
-    run_dir = f"{audit_dir}/run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
+    run_dir = run_folder(audit_dir)
     logger.info("Keeping the input and all rejects in %s", run_dir)
     return run_dir
 
@@ -164,5 +164,6 @@ def run(
         raise DataError("The source gave no records to analyse.")
 
     unused = save_table(set_aside(ingestion.kept), f"{run_dir}/set_aside")
-    outputs = results.export(results.analyse(ingestion.records, ingestion.arrival, lower_ids, shock), output_dir)
+    polarity = lower_ids if len(lower_ids) <= SHORT_LIST_ROWS else lower_is_better
+    outputs = results.export(results.analyse(ingestion.records, ingestion.arrival, polarity, shock), output_dir)
     return RunReport(intake, outputs, run_dir, ingestion, unused)

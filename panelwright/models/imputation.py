@@ -17,9 +17,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.functions.values import clamp
+from panelwright.functions.values import clamp, constant
 from panelwright.models.blocks import stack_vectors
 from panelwright.models.profiles import UNKNOWN_STANDING, standings
+from panelwright.operators.catalogue import indicator_ids
 from panelwright.operators.groups import Groups
 from panelwright.storage.workspace import materialise
 
@@ -32,6 +33,7 @@ SLOTS_PER_ATTRIBUTE = 24
 ATTRIBUTE_SCALE = 0.5
 # Beyond this, sinh would overflow a double.
 MAX_EXPONENT = 700.0
+BROADCAST_WEIGHTS = 10_000_000
 
 
 def _examples(values: DataFrame, areas: DataFrame, targets: Sequence[str], predictors: Sequence[str]) -> DataFrame:
@@ -40,7 +42,7 @@ def _examples(values: DataFrame, areas: DataFrame, targets: Sequence[str], predi
     The slots are the predictors, then the hashed attributes, then the intercept.
     """
     indicator = F.col("indicator_id")
-    slot = F.array_position(F.lit(list(predictors)).cast("array<string>"), indicator) - 1
+    slot = F.array_position(constant(list(predictors), "array<string>"), indicator) - 1
     standing = F.struct(slot.alias("slot"), (F.col("standing") - UNKNOWN_STANDING).alias("x"))
     reported = F.array(*(F.max(F.when(indicator == target, F.col("obs_value"))) for target in targets))
     per_area = values.groupBy("ref_area").agg(
@@ -106,16 +108,35 @@ def _fit(examples: DataFrame, n_targets: int, n_slots: int) -> DataFrame:
 def estimate_values(
     observations: DataFrame, areas: DataFrame, targets: Sequence[str], predictors: Sequence[str], year: int
 ) -> DataFrame:
-    """Per target and area with any value in ``year``: what the area reported, if anything, and an estimate."""
-    predictors = list(dict.fromkeys([*targets, *predictors]))
-    examples = materialise(_examples(standings(observations, year), areas, targets, predictors))
-    models = materialise(_fit(examples, len(targets), len(predictors) + len(ATTRIBUTES) * SLOTS_PER_ATTRIBUTE + 1))
+    """Per target and area with any value in ``year``: what the area reported, if anything, and an estimate.
 
-    target_no = F.col("target_no").cast("int")
+    Only indicators with a value in that year enter the models. A target that no area reports is estimated as 0.
+    """
+    values = materialise(standings(observations, year))
+    present = set(indicator_ids(values.select("indicator_id").distinct()))
+    modelled = [target for target in targets if target in present]
+    predictors = [name for name in dict.fromkeys([*modelled, *predictors]) if name in present]
+    n_slots = len(predictors) + len(ATTRIBUTES) * SLOTS_PER_ATTRIBUTE + 1
+    examples = materialise(_examples(values, areas, modelled, predictors))
+    unreported = examples.select(
+        "ref_area",
+        F.explode(constant([name for name in targets if name not in present], "array<string>")).alias("indicator_id"),
+        F.lit(None).cast("double").alias("reported_value"),
+        F.lit(0.0).alias("estimated_value"),
+    )
+    if not modelled:
+        return unreported
+
+    models = materialise(_fit(examples, len(modelled), n_slots))
+    if len(modelled) * FOLDS * n_slots <= BROADCAST_WEIGHTS:
+        models = F.broadcast(models)
+    # Joining by target as well as by fold keeps the keys many where the models are too large to broadcast.
+    cases = examples.select("*", F.posexplode(constant(modelled, "array<string>")).alias("target_no", "indicator_id"))
     fitted = F.aggregate("features", F.lit(0.0), lambda total, entry: total + entry.x * F.col("weights")[entry.slot])
-    return examples.join(models, "fold").select(
+    estimated = cases.join(models, ["fold", "target_no"]).select(
         "ref_area",
-        F.lit(list(targets)).cast("array<string>")[target_no].alias("indicator_id"),
-        F.col("reported")[target_no].alias("reported_value"),
+        "indicator_id",
+        F.col("reported")[F.col("target_no")].alias("reported_value"),
         F.sinh(clamp(fitted, MAX_EXPONENT)).alias("estimated_value"),
     )
+    return estimated.union(unreported)

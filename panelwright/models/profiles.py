@@ -22,6 +22,12 @@ def standings(observations: DataFrame, year: int) -> DataFrame:
     return ranked.select("ref_area", "indicator_id", "obs_value", standing.alias("standing"))
 
 
+def reported_in(indicators: DataFrame, observations: DataFrame, year: int) -> DataFrame:
+    """The catalogue's indicators that have a record in that year. No other can tell two areas apart."""
+    reported = observations.where(in_years([year])).select("indicator_id").distinct()
+    return indicators.join(reported, "indicator_id", "left_semi")
+
+
 def area_profiles(observations: DataFrame, indicator_ids: Sequence[str], year: int) -> DataFrame:
     """Per area with any of the indicators in that year: ``n_reported`` and its standings as the array ``profile``.
 

@@ -11,9 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelwright.errors import DataError
-
-MAX_SETTING_ROWS = 2_000
+SHORT_LIST_ROWS = 2_000
 
 Polarity = Collection[str] | DataFrame | None
 
@@ -32,22 +30,14 @@ def with_polarity(rows: DataFrame, lower_is_better: Polarity) -> DataFrame:
 
 
 def if_short(table: DataFrame) -> list[Row] | None:
-    """The rows of a table that is short enough to be written into a plan, or None."""
-    rows = table.limit(MAX_SETTING_ROWS + 1).collect()
-    return rows if len(rows) <= MAX_SETTING_ROWS else None
-
-
-def read_settings(table: DataFrame, what: str) -> list[Row]:
-    """Fetch a table of settings that shapes a plan, refusing one too long to be that."""
-    rows = if_short(table)
-    if rows is None:
-        raise DataError(f"More than {MAX_SETTING_ROWS} {what}; process them in several runs.")
-    return rows
+    """The rows of a table that is short enough to be worth writing into a plan in place of a join, or None."""
+    rows = table.limit(SHORT_LIST_ROWS + 1).collect()
+    return rows if len(rows) <= SHORT_LIST_ROWS else None
 
 
 def indicator_ids(indicators: DataFrame) -> list[str]:
-    """The sorted ids in the indicator catalogue or a part of it."""
-    return sorted(row.indicator_id for row in read_settings(indicators.select("indicator_id"), "indicators"))
+    """The sorted ids in the indicator catalogue or a part of it, for a plan or a model that they shape."""
+    return sorted(row.indicator_id for row in indicators.select("indicator_id").collect())
 
 
 def lower_is_better_ids(lower_is_better: Polarity) -> list[str]:

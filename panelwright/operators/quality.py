@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.codes import dotted_spelling, or_unknown, tidy_area_code
 from panelwright.functions.periods import in_years, is_year
-from panelwright.functions.values import finite, is_finite, range_breach
+from panelwright.functions.values import constant, finite, is_finite, range_breach
 from panelwright.operators.panel import select_series
 from panelwright.operators.screening import with_years
 from panelwright.schema import KEY, LABELS, SECTION
@@ -171,7 +171,7 @@ def completeness(
     expected = (
         regions.groupBy("macro_region")
         .agg(F.count("*").alias("n_expected"))
-        .withColumn("indicator_id", F.explode(F.lit(list(indicator_ids)).cast("array<string>")))
+        .withColumn("indicator_id", F.explode(constant(list(indicator_ids), "array<string>")))
         .withColumn("time_period", F.explode(F.lit(list(years)).cast("array<bigint>")))
     )
     reported = (

@@ -14,12 +14,13 @@ from panelwright.functions.periods import in_years
 from panelwright.functions.values import (
     at_least_as_good,
     best_first,
+    constant,
     finite,
     mean_of_present,
     percent_change,
     recovery_flag,
 )
-from panelwright.operators.catalogue import Polarity, read_settings, with_polarity
+from panelwright.operators.catalogue import Polarity, with_polarity
 from panelwright.operators.groups import Groups, median_of_ranked
 from panelwright.operators.panel import value_in, value_of_year, values_by_year, whole_series
 from panelwright.operators.screening import SERIES_FAULTS, usable
@@ -121,7 +122,7 @@ def read_scenarios(scenarios: DataFrame) -> dict[int, Shock]:
         row.scenario_id: Shock(
             tuple(year for year in row.baseline_years if year is not None), row.shock_year, row.recovery_year
         )
-        for row in read_settings(scenarios, "shock scenarios")
+        for row in scenarios.collect()
     }
 
 
@@ -131,15 +132,31 @@ def impact_by_scenario(
     """The panel's shock analysis under several choices of years, for one scan and one shuffle in all."""
     if not scenarios:
         return empty_table(observations.sparkSession, StructType.fromDDL(f"scenario_id bigint, {PANEL_IMPACT}"))
-    series = values_by_year(observations, (year for shock in scenarios.values() for year in shock.years))
+    years = sorted({year for shock in scenarios.values() for year in shock.years})
+    places = {year: place for place, year in enumerate(years)}
     cases = [
-        F.struct(F.lit(scenario_id).cast("long").alias("scenario_id"), *shock.readings())
+        {
+            "scenario_id": scenario_id,
+            "baseline": sorted({places[year] for year in shock.baseline_years}),
+            "shock": places[shock.shock_year],
+            "recovery": places[shock.recovery_year],
+        }
         for scenario_id, shock in scenarios.items()
     ]
-    readings = series.select(*SERIES, F.inline(F.array(*cases))).dropna(subset="baseline_avg")
+    case = F.inline(constant(cases, "array<struct<scenario_id long, baseline array<int>, shock int, recovery int>>"))
+    series = values_by_year(observations, years).select(*SERIES, F.array(*map(value_in, years)).alias("values"))
+    values = F.col("values")
+    present = F.array_compact(F.transform("baseline", lambda place: values[place]))
+    readings = series.select("*", case).select(
+        *SERIES,
+        "scenario_id",
+        F.try_divide(F.aggregate(present, F.lit(0.0), lambda a, b: a + b), F.size(present)).alias("baseline_avg"),
+        values[F.col("shock")].alias("shock_value"),
+        values[F.col("recovery")].alias("recovery_value"),
+    )
     # Three or more values that cancel leave a trace of floating-point error, which is no base for a percentage.
     baseline = F.when(F.abs("baseline_avg") <= NEGLIGIBLE_BASELINE, 0.0).otherwise(F.col("baseline_avg"))
-    impact = with_impact(readings.withColumn("baseline_avg", baseline), lower_is_better)
+    impact = with_impact(readings.dropna(subset="baseline_avg").withColumn("baseline_avg", baseline), lower_is_better)
     return impact.select("scenario_id", *SERIES, *IMPACT_MEASURES)
 
 

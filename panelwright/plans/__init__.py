@@ -1,8 +1,10 @@
 """Ready-made queries over a data folder. Each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-A query only picks its tables and the standard settings; the work is done by the operators, models,
+A query only picks its tables and its ``settings``; the work is done by the operators, models,
 jobs and streams, which take DataFrames, parameters and output paths of your choosing. Queries that
-store something do so in scratch space and return it as read back.
+store something return it as read back. They keep it under ``spark.panelwright.outputRoot`` if that is
+set, and otherwise in scratch space that ends with the application. The years named in their
+descriptions are the default ones.
 
 Beside each module, ``<module>_sql`` states what its queries return in plain DuckDB SQL, without regard
 to scale. The tests hold the two against each other.

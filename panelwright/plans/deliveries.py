@@ -8,29 +8,47 @@ from pyspark.sql import functions as F
 from panelwright.functions.values import without_nan
 from panelwright.operators import delivery_audit
 from panelwright.operators.panel import union_batches
-from panelwright.plans.settings import PERIODS
+from panelwright.plans.settings import Settings
 from panelwright.schema import RECORD_COLUMNS
 from panelwright.sources.record_files import ingest_files
 from panelwright.sources.responses import archived_records, ingest_answers
+from panelwright.sources.service import Service, fetch, fetch_recorded, plan_requests
 from panelwright.sources.tables import Tables
-from panelwright.storage.workspace import scratch_path
+from panelwright.storage.workspace import save_table
+
+
+def fetch_live_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the tracked indicators for the tracked areas from the configured endpoint, and return the stored log."""
+    tables, settings = Tables(spark, data_dir), Settings(spark)
+    service = Service(settings.endpoint)
+    requests = plan_requests(tables.indicators.where("tracked"), tables.areas.where("tracked"))
+    return save_table(fetch(requests, service), settings.run_path("fetch_live_indicators"))
+
+
+def fetch_recorded_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attempt and raw body that the same fetch would bring, by the service's recorded replies."""
+    tables = Tables(spark, data_dir)
+    return fetch_recorded(tables.indicators.where("tracked"), tables.areas.where("tracked"), tables.service_replies)
 
 
 def ingest_api_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of 2018 to 2023 in each request's answer, landed beside what had to be rejected."""
-    ingestion = ingest_answers(Tables(spark, data_dir).responses_by_request, PERIODS)
-    return ingestion.save(scratch_path(spark, "landed")).records
+    settings = Settings(spark)
+    ingestion = ingest_answers(Tables(spark, data_dir).responses_by_request, settings.periods)
+    return ingestion.save(settings.run_path("ingest_api_panel")).records
 
 
 def ingest_file_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable files, landed beside the list of the unreadable ones."""
-    return ingest_files(Tables(spark, data_dir).record_files).save(scratch_path(spark, "landed")).records
+    settings = Settings(spark)
+    return ingest_files(Tables(spark, data_dir).record_files).save(settings.run_path("ingest_file_panel")).records
 
 
 def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingestion leaves out, and why: failed requests, records with unusable values and unreadable files."""
-    tables = Tables(spark, data_dir)
-    sources = {"api": ingest_answers(tables.responses_by_request, PERIODS), "file": ingest_files(tables.record_files)}
+    tables, settings = Tables(spark, data_dir), Settings(spark)
+    answers = ingest_answers(tables.responses_by_request, settings.periods)
+    sources = {"api": answers, "file": ingest_files(tables.record_files)}
     rejected = (_from_origin(origin, source.rejected, source.delivery) for origin, source in sources.items())
     return union_batches(*rejected).select("origin", "origin_id", "record_no", "reason")
 
@@ -46,10 +64,10 @@ def _from_origin(origin: str, records: DataFrame, id_column: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored, fetched and delivered records in one table, duplicates included, each with its origin."""
-    tables = Tables(spark, data_dir)
+    tables, settings = Tables(spark, data_dir), Settings(spark)
     stacked = union_batches(
         _from_origin("store", tables.observations.withColumn("obs_value", without_nan("obs_value")), "obs_id"),
-        _from_origin("api", ingest_answers(tables.responses_by_request, PERIODS).records, "response_id"),
+        _from_origin("api", ingest_answers(tables.responses_by_request, settings.periods).records, "response_id"),
         _from_origin("file", ingest_files(tables.record_files).records, "file_id"),
     )
     return stacked.select("origin", "origin_id", "record_no", *RECORD_COLUMNS)
@@ -62,7 +80,7 @@ def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which logged runs a strict job would have stopped, and why."""
-    return delivery_audit.online_run_verdicts(Tables(spark, data_dir).responses_by_request, PERIODS)
+    return delivery_audit.online_run_verdicts(Tables(spark, data_dir).responses_by_request, Settings(spark).periods)
 
 
 def offline_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +90,7 @@ def offline_run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def received_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records received per requested indicator, in all and for 2018 to 2023."""
-    return delivery_audit.received_counts(Tables(spark, data_dir).api_responses, PERIODS)
+    return delivery_audit.received_counts(Tables(spark, data_dir).api_responses, Settings(spark).periods)
 
 
 def truncated_responses(spark: SparkSession, data_dir: str) -> DataFrame:

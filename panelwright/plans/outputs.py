@@ -8,48 +8,49 @@ from panelwright.functions.values import without_nan
 from panelwright.jobs import publish, results
 from panelwright.jobs.run import FetchLog, RecordFiles, Source, run
 from panelwright.operators import sampling
-from panelwright.plans.settings import PERIODS
+from panelwright.plans.settings import Settings
 from panelwright.schema import KEY, RECORD_COLUMNS
 from panelwright.sources.tables import Tables
 from panelwright.storage import exports
-from panelwright.storage.workspace import materialise, scratch_path
+from panelwright.storage.workspace import materialise
 
 
-def _run_and_read_back(tables: Tables, source: Source) -> DataFrame:
-    spark = tables.spark
-    report = run(spark, source, scratch_path(spark, "output"), periods=PERIODS, lower_is_better=tables.indicators)
+def _run_and_read_back(tables: Tables, source: Source, name: str) -> DataFrame:
+    spark, settings = tables.spark, Settings(tables.spark)
+    folder, polarity = settings.store_path(name), tables.indicators
+    report = run(spark, source, folder, periods=settings.periods, lower_is_better=polarity, audit_dir=f"{folder}/audit")
     return results.read_headlines(spark, report.outputs)
 
 
 def live_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on the service's responses; returns the main figure of every row of its six outputs."""
     tables = Tables(spark, data_dir)
-    return _run_and_read_back(tables, FetchLog(tables.responses_by_request))
+    return _run_and_read_back(tables, FetchLog(tables.responses_by_request), "live_run_export")
 
 
 def offline_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on the record files; returns the main figure of every row of its six outputs."""
     tables = Tables(spark, data_dir)
-    return _run_and_read_back(tables, RecordFiles(tables.record_files))
+    return _run_and_read_back(tables, RecordFiles(tables.record_files), "offline_run_export")
 
 
 def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three analyses of the stored observations as JSON and CSV, and list what was written."""
     tables = Tables(spark, data_dir)
     datasets = results.analyse(tables.observations, ["obs_id"], tables.indicators)
-    return results.manifest(spark, results.export(datasets, scratch_path(spark, "output")))
+    return results.manifest(spark, results.export(datasets, Settings(spark).store_path("export_results")))
 
 
 def export_panel_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations exported as JSON, as read back."""
-    observations, path = Tables(spark, data_dir).observations, scratch_path(spark, "observations.json")
+    observations, path = Tables(spark, data_dir).observations, Settings(spark).store_path("export_panel_json")
     exports.write_json(observations, path)
     return exports.read_json(spark, path, observations.schema)
 
 
 def export_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations exported as CSV, as read back."""
-    observations, path = Tables(spark, data_dir).observations, scratch_path(spark, "observations.csv")
+    observations, path = Tables(spark, data_dir).observations, Settings(spark).store_path("export_panel_csv")
     exports.write_csv(observations, path)
     return exports.read_csv(spark, path, observations.schema)
 
@@ -57,12 +58,12 @@ def export_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly observations written in area, indicator and year order, each with its place in that order."""
     values = Tables(spark, data_dir).observations.select(*KEY, "obs_id", without_nan("obs_value").alias("obs_value"))
-    return publish.write_sorted(values, scratch_path(spark, "sorted"))
+    return publish.write_sorted(values, Settings(spark).run_path("sort_panel"))
 
 
 def store_latest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest usable record of each key, stored with a partition per year, as read back."""
-    store = publish.YearlyPanel(spark, scratch_path(spark, "panel"))
+    store = publish.YearlyPanel(spark, Settings(spark).store_path("store_latest_panel"))
     store.load(Tables(spark, data_dir).observations)
     return store.read()
 
@@ -73,5 +74,5 @@ def sample_series(spark: SparkSession, data_dir: str) -> DataFrame:
     draws = materialise(sampling.draw_series(observations))
     # Files have no obs_id, so the order of arrival is kept as the order of the records.
     records = exports.in_order(sampling.records_of(observations, draws), "obs_id").select(*RECORD_COLUMNS)
-    exports.write_json_arrays(records, scratch_path(spark, "sample"))
+    exports.write_json_arrays(records, Settings(spark).store_path("sample_series"))
     return draws

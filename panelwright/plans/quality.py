@@ -9,18 +9,17 @@ from panelwright.functions.values import without_nan
 from panelwright.jobs import publish
 from panelwright.operators import panel, quality
 from panelwright.operators.catalogue import indicator_ids
-from panelwright.plans.settings import DATABASE_ID, PERIODS, YEARS
+from panelwright.plans.settings import Settings
 from panelwright.schema import LABELS
 from panelwright.sources.tables import Tables
-from panelwright.storage.workspace import scratch_path
 
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations of the configured database, tracked indicators, tracked areas and periods."""
-    tables = Tables(spark, data_dir)
+    tables, settings = Tables(spark, data_dir), Settings(spark)
     selected = panel.select_series(
-        panel.filter_periods(tables.observations, PERIODS),
-        database_id=DATABASE_ID,
+        panel.filter_periods(tables.observations, settings.periods),
+        database_id=settings.database_id,
         indicators=tables.indicators.where("tracked"),
         areas=tables.areas.where("tracked"),
     )
@@ -34,7 +33,7 @@ def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the observations into a clean and a quarantine table, and list each rule that a record breaks."""
-    tables, path = Tables(spark, data_dir), scratch_path(spark, "checked")
+    tables, path = Tables(spark, data_dir), Settings(spark).run_path("validate_observations")
     _, quarantine = publish.validate(tables.observations, tables.indicators, tables.areas, path)
     return quarantine.select("obs_id", F.explode("broken_rules").alias("rule_name")).distinct()
 
@@ -66,4 +65,4 @@ def panel_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of tracked areas with a value, per tracked indicator, year and region."""
     tables = Tables(spark, data_dir)
     tracked = indicator_ids(tables.indicators.where("tracked"))
-    return quality.completeness(tables.observations, tracked, tables.areas.where("tracked"), YEARS)
+    return quality.completeness(tables.observations, tracked, tables.areas.where("tracked"), Settings(spark).years)

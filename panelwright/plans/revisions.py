@@ -9,32 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwright.jobs.loads import MonthlyLoader, RevisablePanel
 from panelwright.jobs.refresh import StoredGrowth, StoredRankings
 from panelwright.operators import revisions
+from panelwright.plans.settings import Settings
 from panelwright.sources.tables import Tables
-from panelwright.storage.workspace import materialise, save_table, scratch_path
+from panelwright.storage.workspace import save_table
 
 VINTAGE_DATES = [date(2025, 4, 1), date(2025, 10, 1)]
-MONTHS_PER_RUN = 8
 
 
 def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, merge the feed into it, and return the merged table."""
-    tables, store = Tables(spark, data_dir), RevisablePanel(spark, scratch_path(spark, "panel"))
+    tables, store = Tables(spark, data_dir), RevisablePanel(spark, Settings(spark).store_path("upsert_revisions"))
     store.create(tables.panel)
     store.merge(tables.revisions)
     return store.read()
 
 
 def incremental_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed in several runs that share nothing but storage, and return the log of monthly loads."""
-    feed, path = Tables(spark, data_dir).revisions, scratch_path(spark, "loads")
-    while MonthlyLoader(spark, path).run(feed, MONTHS_PER_RUN) == MONTHS_PER_RUN:
-        pass
-    return MonthlyLoader(spark, path).log().drop("watermark")
+    """Load the feed month by month from wherever the last run stopped, and return the log of all loads."""
+    loader = MonthlyLoader(spark, Settings(spark).store_path("incremental_load_resume"))
+    loader.run(Tables(spark, data_dir).revisions, max_months=None)
+    return loader.log().drop("watermark")
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each published value with the span in which it was in force, and return that table."""
-    return save_table(revisions.history(Tables(spark, data_dir).revisions), scratch_path(spark, "history"))
+    settings = Settings(spark)
+    return save_table(revisions.history(Tables(spark, data_dir).revisions), settings.run_path("revision_history"))
 
 
 def panel_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +50,14 @@ def revision_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel's growth rates, refresh them from the feed, and return the rows that changed."""
-    tables, store = Tables(spark, data_dir), StoredGrowth(spark, scratch_path(spark, "growth"))
-    panel = materialise(tables.panel)
-    store.create(panel)
-    return store.refresh(panel, tables.revisions)
+    tables, store = Tables(spark, data_dir), StoredGrowth(spark, Settings(spark).store_path("refresh_growth_rates"))
+    store.create(tables.panel)
+    return store.refresh(tables.revisions)
 
 
 def refresh_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel's rankings, refresh them from the feed, and return every rank that moved."""
     tables = Tables(spark, data_dir)
-    store = StoredRankings(spark, scratch_path(spark, "rankings"), tables.indicators)
-    store.create(tables.panel, sized_by=tables.observations)
+    store = StoredRankings(spark, Settings(spark).store_path("refresh_rankings"), tables.indicators)
+    store.create(tables.panel)
     return store.refresh(tables.revisions)

@@ -1,13 +1,86 @@
-"""The standard settings of the ready-made queries."""
+"""The settings of the ready-made queries. Each is read from the session as ``spark.panelwright.<name>``."""
 
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from panelwright.errors import DataError
 from panelwright.functions.periods import period_of
+from panelwright.storage.workspace import run_folder, scratch_path
+
+logger = logging.getLogger(__name__)
+
+PREFIX = "spark.panelwright."
 
 DATABASE_ID = "ORB_CORE"
 
 YEARS = [2018, 2019, 2020, 2021, 2022, 2023]
 PERIODS = [period_of(year) for year in YEARS]
-LATEST_YEAR = YEARS[-1]
 
 HEADCOUNT_ID = "ORB_CORE_PEO_HEADS_ALL"
 OUTPUT_ID = "ORB_CORE_ECO_OUTPUT_ALL"
 JOBLESS_ID = "ORB_CORE_WRK_JOBLESS_ALL"
+
+
+@dataclass(frozen=True)
+class Settings:
+    spark: SparkSession
+
+    def _get(self, name: str, default: str = "") -> str:
+        return self.spark.conf.get(PREFIX + name, "") or default
+
+    @property
+    def database_id(self) -> str:
+        return self._get("database", DATABASE_ID)
+
+    @property
+    def years(self) -> list[int]:
+        """From a list with commas. Queries about a single year take the latest."""
+        return sorted({int(year) for year in self._get("years").split(",") if year.strip()}) or YEARS
+
+    @property
+    def periods(self) -> list[str]:
+        return [period_of(year) for year in self.years]
+
+    @property
+    def latest_year(self) -> int:
+        return self.years[-1]
+
+    @property
+    def headcount_id(self) -> str:
+        return self._get("headcountIndicator", HEADCOUNT_ID)
+
+    @property
+    def output_id(self) -> str:
+        return self._get("outputIndicator", OUTPUT_ID)
+
+    @property
+    def jobless_id(self) -> str:
+        return self._get("joblessIndicator", JOBLESS_ID)
+
+    @property
+    def endpoint(self) -> str:
+        if not self._get("endpoint"):
+            raise DataError(f"Set {PREFIX}endpoint to the data endpoint of the service.")
+        return self._get("endpoint")
+
+    def store_path(self, name: str) -> str:
+        """Where a query keeps what its next run resumes or replaces: under ``outputRoot``, or else in scratch space."""
+        return self._announced(self._under_root(name)) if self._get("outputRoot") else scratch_path(self.spark, name)
+
+    def run_path(self, name: str) -> str:
+        """Like ``store_path``, for a table that every run writes anew."""
+        if not self._get("outputRoot"):
+            return scratch_path(self.spark, name)
+        return self._announced(run_folder(self._under_root(name)))
+
+    def _under_root(self, name: str) -> str:
+        return f"{self._get('outputRoot').rstrip('/')}/{name}"
+
+    @staticmethod
+    def _announced(path: str) -> str:
+        logger.info("Keeping the output in %s", path)
+        return path

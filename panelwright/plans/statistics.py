@@ -19,29 +19,28 @@ from panelwright.models import (
     neighbours,
     recovery,
 )
-from panelwright.models.profiles import area_profiles
+from panelwright.models.profiles import area_profiles, reported_in
 from panelwright.operators import sketches
 from panelwright.operators.catalogue import indicator_ids
-from panelwright.plans.settings import JOBLESS_ID, LATEST_YEAR, OUTPUT_ID
+from panelwright.plans.settings import Settings
 from panelwright.sources.tables import Tables
-from panelwright.storage.workspace import materialise, save_table, scratch_path
+from panelwright.storage.workspace import materialise, save_table
 
 logger = logging.getLogger(__name__)
 
-CLUB_PERIOD_YEARS = 12
-REPORT_LINES = 200
-
 
 def _report(name: str, figures: DataFrame) -> None:
-    """Store a table of quality figures, and show its beginning in the log."""
-    path = scratch_path(figures.sparkSession, name)
-    stored = save_table(figures, path)
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("%s, stored at %s:\n%s", name, path, stored.limit(REPORT_LINES).toPandas().to_string(index=False))
+    """Store a table of quality figures, and log all of it."""
+    stored = save_table(figures, Settings(figures.sparkSession).run_path(name))
+    for row in stored.toLocalIterator() if logger.isEnabledFor(logging.INFO) else ():
+        logger.info("%s: %s", name, row.asDict())
 
 
-def _tracked_ids(tables: Tables) -> list[str]:
-    return indicator_ids(tables.indicators.where("tracked"))
+def _tracked_profiles(tables: Tables) -> tuple[DataFrame, list[str]]:
+    """The areas' profiles in the latest year, and the tracked indicators that they are made of."""
+    year = Settings(tables.spark).latest_year
+    tracked = indicator_ids(reported_in(tables.indicators.where("tracked"), tables.observations, year))
+    return area_profiles(tables.observations, tracked, year), tracked
 
 
 def approx_section_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def approx_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the reporting areas per indicator and year, and estimate their number at four grains."""
     summaries = sketches.coverage_sketches(Tables(spark, data_dir).observations)
-    return sketches.coverage(save_table(summaries, scratch_path(spark, "sketches")))
+    return sketches.coverage(save_table(summaries, Settings(spark).run_path("approx_distinct_coverage")))
 
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,33 +74,31 @@ def coverage_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominance_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's areas in tiers by output and joblessness together."""
-    tiers = dominance.dominance_tiers(Tables(spark, data_dir).observations, OUTPUT_ID, JOBLESS_ID)
+    settings = Settings(spark)
+    tiers = dominance.dominance_tiers(Tables(spark, data_dir).observations, settings.output_id, settings.jobless_id)
     return tiers.withColumnsRenamed({"higher_value": "output_value", "lower_value": "jobless_value"})
 
 
 def convergence_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each indicator's areas in clubs whose paths converged over the twelve years to 2023, or in none."""
-    first_year = LATEST_YEAR - CLUB_PERIOD_YEARS + 1
-    return clubs.convergence_clubs(Tables(spark, data_dir).panel_by_series, first_year, LATEST_YEAR)
+    """Each indicator's areas in clubs whose paths converge over all its years, or in none."""
+    return clubs.convergence_clubs(Tables(spark, data_dir).panel)
 
 
 def similar_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's five closest peers by its standing in the tracked indicators in 2023."""
-    tables = Tables(spark, data_dir)
-    return neighbours.nearest_areas(area_profiles(tables.observations, _tracked_ids(tables), LATEST_YEAR))
+    profiles, _ = _tracked_profiles(Tables(spark, data_dir))
+    return neighbours.nearest_areas(profiles)
 
 
 def area_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six types of areas by their standing in the tracked indicators in 2023."""
-    tables = Tables(spark, data_dir)
-    return clusters.cluster_areas(area_profiles(tables.observations, _tracked_ids(tables), LATEST_YEAR))
+    profiles, _ = _tracked_profiles(Tables(spark, data_dir))
+    return clusters.cluster_areas(profiles)
 
 
 def principal_component_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of the tracked indicators in 2023 that rises with output; logs the weights that it learned."""
-    tables = Tables(spark, data_dir)
-    tracked = _tracked_ids(tables)
-    index = components.first_component(area_profiles(tables.observations, tracked, LATEST_YEAR), tracked, OUTPUT_ID)
+    index = components.first_component(*_tracked_profiles(Tables(spark, data_dir)), Settings(spark).output_id)
     for indicator_id, weight in index.weights.items():
         logger.info("Weight of %s: %+.4f", indicator_id, weight)
     return index.scores
@@ -109,8 +106,8 @@ def principal_component_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' forecast for 2023 beside the real value; reports the median errors per indicator."""
-    tables = Tables(spark, data_dir)
-    forecasts = materialise(forecast.forecast(tables.panel_by_series, LATEST_YEAR, sized_by=tables.observations))
+    tables, year = Tables(spark, data_dir), Settings(spark).latest_year
+    forecasts = materialise(forecast.forecast(tables.panel_by_series, year, sized_by=tables.observations))
     _report("forecast_errors", forecast.forecast_errors(forecasts))
     return forecasts
 
@@ -125,8 +122,8 @@ def recovery_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_unreported_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the tracked indicators in 2023 for all areas; reports how they correlate with reported values."""
-    tables = Tables(spark, data_dir)
-    targets, predictors = _tracked_ids(tables), indicator_ids(tables.indicators)
-    estimates = imputation.estimate_values(tables.observations, tables.areas, targets, predictors, LATEST_YEAR)
+    tables, settings = Tables(spark, data_dir), Settings(spark)
+    targets, predictors = indicator_ids(tables.indicators.where("tracked")), indicator_ids(tables.indicators)
+    estimates = imputation.estimate_values(tables.observations, tables.areas, targets, predictors, settings.latest_year)
     _report("estimate_accuracy", evaluation.spearman(estimates, "indicator_id", "estimated_value", "reported_value"))
     return estimates

@@ -10,7 +10,7 @@ from panelwright.jobs import results
 from panelwright.operators import growth, panel, ranking, screening, shock
 from panelwright.operators.catalogue import with_polarity
 from panelwright.operators.shock import Shock
-from panelwright.plans.settings import PERIODS
+from panelwright.plans.settings import Settings
 from panelwright.schema import KEY
 from panelwright.sources import responses
 from panelwright.sources.tables import Tables
@@ -37,19 +37,12 @@ def normalise_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched record's value as it was sent, beside the number that is made of it."""
-    parsed = responses.parse_responses(Tables(spark, data_dir).api_responses, responses.record_with(["OBS_VALUE"]))
-    record = F.col("record")
-    return responses.explode_records(parsed).select(
-        "response_id",
-        "record_no",
-        responses.raw_string(record["OBS_VALUE"]).alias("quoted_text"),
-        responses.value_or_default(record).alias("obs_value"),
-    )
+    return responses.values_as_sent(Tables(spark, data_dir).api_responses)
 
 
 def filter_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations whose period is one of 2018 to 2023."""
-    return panel.filter_periods(_traced(Tables(spark, data_dir)), PERIODS)
+    return panel.filter_periods(_traced(Tables(spark, data_dir)), Settings(spark).periods)
 
 
 def cast_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ NORMALISE_RECORDS = f"WITH {RESPONSES} SELECT response_id, record_no, {RECORD} F
 
 CAST_VALUE = f"""
 WITH {RESPONSES}
-SELECT response_id, record_no, CASE WHEN value_type = 'VARCHAR' THEN record ->> 'OBS_VALUE' END AS quoted_text,
+SELECT response_id, record_no, record ->> 'OBS_VALUE' AS sent_text,
+       CASE WHEN value_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' WHEN value_type = 'VARCHAR' THEN 'string'
+            WHEN value_type = 'NULL' THEN 'json_null' ELSE lower(value_type) END AS json_type,
        if(value_type IS NULL, 0, obs_value) AS obs_value
 FROM fetched"""
 

@@ -8,23 +8,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.plans.settings import PERIODS
+from panelwright.plans.settings import Settings
 from panelwright.schema import KEY
 from panelwright.sources.ingestion import KEPT
 from panelwright.sources.tables import Tables
-from panelwright.storage.workspace import scratch_path
 from panelwright.streaming import feed, fetches
 from panelwright.streaming.live_table import LiveTable
 from panelwright.streaming.replay import backfill
 
 
 def _replayed(tables: Tables, name: str, job: Callable[..., LiveTable], **options: object) -> DataFrame:
-    return backfill(tables, name, partial(job, **options), scratch_path(tables.spark, job.__name__))
+    return backfill(tables, name, partial(job, **options), Settings(tables.spark).store_path(f"stream_{job.__name__}"))
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of 2018 to 2023 in every accepted response, each appended exactly once."""
-    landed = _replayed(Tables(spark, data_dir), "api_responses", fetches.landed_records, periods=PERIODS)
+    settings = Settings(spark)
+    landed = _replayed(Tables(spark, data_dir), "api_responses", fetches.landed_records, periods=settings.periods)
     kept = landed.where(F.col("disposition") == KEPT)
     return kept.select("response_id", "record_no", "requested_at", *KEY, "obs_value")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwright.operators import panel, regions, series
 from panelwright.operators.shock import Shock
-from panelwright.plans.settings import HEADCOUNT_ID, LATEST_YEAR, YEARS
+from panelwright.plans.settings import Settings
 from panelwright.sources.tables import Tables
 
 
@@ -18,7 +18,7 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous series: gaps interpolated, and the last value carried forward to 2023."""
-    return series.fill_gaps(Tables(spark, data_dir).panel_by_series, LATEST_YEAR)
+    return series.fill_gaps(Tables(spark, data_dir).panel_by_series, Settings(spark).latest_year)
 
 
 def rebased_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def growth_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel for spreadsheets: a row per series and a column per year from 2018 to 2023."""
-    return panel.wide_panel(Tables(spark, data_dir).observations, YEARS)
+    return panel.wide_panel(Tables(spark, data_dir).observations, Settings(spark).years)
 
 
 def _panel_of(tables: Tables, indicators: list[str] | DataFrame) -> DataFrame:
@@ -63,16 +63,16 @@ def _panel_of(tables: Tables, indicators: list[str] | DataFrame) -> DataFrame:
 
 def per_resident_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive indicators per 1,000 residents."""
-    tables = Tables(spark, data_dir)
-    totals = tables.indicators.where(F.col("additive") & (F.col("indicator_id") != HEADCOUNT_ID))
-    return regions.per_resident(_panel_of(tables, totals), _panel_of(tables, [HEADCOUNT_ID]))
+    tables, settings = Tables(spark, data_dir), Settings(spark)
+    totals = tables.indicators.where(F.col("additive") & (F.col("indicator_id") != settings.headcount_id))
+    return regions.per_resident(_panel_of(tables, totals), _panel_of(tables, [settings.headcount_id]))
 
 
 def weighted_region_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators that cannot be summed, averaged per region with each area weighted by its residents."""
-    tables = Tables(spark, data_dir)
+    tables, settings = Tables(spark, data_dir), Settings(spark)
     rates = tables.indicators.where("NOT additive")
-    return regions.weighted_averages(_panel_of(tables, rates), _panel_of(tables, [HEADCOUNT_ID]), tables.areas)
+    return regions.weighted_averages(_panel_of(tables, rates), _panel_of(tables, [settings.headcount_id]), tables.areas)
 
 
 def area_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

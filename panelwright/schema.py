@@ -26,6 +26,10 @@ API_RESPONSES = (
     "ref_areas array<string>, requested_at timestamp_ntz, elapsed_ms int, http_status int, "
     "error_kind string, body string"
 )
+SERVICE_REPLIES = (
+    "reply_id bigint, database_id string, indicator_id string, ref_area string, delay_ms int, http_status int, "
+    "body string"
+)
 RECORD_FILES = "file_id bigint, file_path string, file_text string"
 AREAS = (
     "ref_area string, area_name string, parent_area string, macro_region string, income_group string, "

@@ -13,21 +13,23 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import urlencode, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelwright.operators.catalogue import read_settings
+from panelwright.functions.documents import is_valid_json
+from panelwright.functions.values import constant
 from panelwright.schema import API_RESPONSES
 
 FIRST_ERROR_STATUS = 400
+REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 REQUESTS_PER_RUN = 10**10
 ATTEMPTS_PER_REQUEST = 100
 
@@ -35,7 +37,7 @@ Transport = Callable[[str, float], tuple[int, str]]
 
 
 def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
-    """The default transport: the status and body of one GET. Raises ``TimeoutError`` or another ``OSError``."""
+    """The status and body of one GET on a connection of its own. Raises ``TimeoutError`` or another ``OSError``."""
     try:
         try:
             reply = urllib.request.urlopen(url, timeout=timeout_seconds)
@@ -49,6 +51,40 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int, str]:
         raise ConnectionError(url) from error
 
 
+class KeptConnection:
+    """The default transport: all requests of a task over one connection, opened again whenever it fails.
+
+    Redirects and proxies are left to ``http_get``.
+    """
+
+    def __init__(self) -> None:
+        self._connection: http.client.HTTPConnection | None = None
+
+    def __call__(self, url: str, timeout_seconds: float) -> tuple[int, str]:
+        parts, is_reused = urlsplit(url), self._connection is not None
+        if parts.scheme in urllib.request.getproxies():
+            return http_get(url, timeout_seconds)
+        try:
+            if not is_reused:
+                kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+                self._connection = kind(parts.netloc, timeout=timeout_seconds)
+            self._connection.request("GET", f"{parts.path or '/'}?{parts.query}")
+            reply = self._connection.getresponse()
+            status, body = reply.status, reply.read().decode("utf-8-sig", errors="replace")
+        except (OSError, http.client.HTTPException) as error:
+            self.close()
+            # Servers close idle connections, and that is no failure of this request.
+            if is_reused and isinstance(error, (ConnectionResetError, BrokenPipeError)):
+                return self(url, timeout_seconds)
+            raise (TimeoutError if isinstance(error, TimeoutError) else ConnectionError)(url) from error
+        return http_get(url, timeout_seconds) if status in REDIRECT_STATUSES else (status, body)
+
+    def close(self) -> None:
+        if self._connection:
+            self._connection.close()
+        self._connection = None
+
+
 def _is_json(body: str | None) -> bool:
     def reject(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
@@ -90,7 +126,7 @@ class Service:
 
     endpoint: str
     policy: RetryPolicy = RetryPolicy()
-    transport: Transport = http_get
+    transport: Transport = field(default_factory=KeptConnection)
     sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self) -> None:
@@ -128,12 +164,12 @@ def plan_requests(indicators: DataFrame, areas: DataFrame, run_id: int = 0, area
     Areas are hashed into batches, so ``areas_per_request`` is their average size. Ids are unique
     across runs with different ``run_id``, whose logs can thus be kept in one table.
     """
-    wanted = sorted(read_settings(indicators.select("database_id", "indicator_id").distinct(), "indicators to fetch"))
+    wanted = sorted(indicators.select("database_id", "indicator_id").distinct().collect())
     n_batches = max(1, math.ceil(areas.count() / areas_per_request))
     batches = areas.groupBy(F.pmod(F.xxhash64("ref_area"), F.lit(n_batches)).alias("batch")).agg(
         F.sort_array(F.collect_set("ref_area")).alias("ref_areas")
     )
-    subjects = F.lit([list(row) for row in wanted]).cast("array<array<string>>")
+    subjects = constant([list(row) for row in wanted], "array<array<string>>")
     return batches.select("*", F.posexplode(subjects).alias("subject_no", "subject")).select(
         F.lit(run_id).cast("long").alias("run_id"),
         (run_id * REQUESTS_PER_RUN + F.col("batch") * len(wanted) + F.col("subject_no")).alias("request_id"),
@@ -160,6 +196,41 @@ def fetch(requests: DataFrame, service: Service, connections: int | None = None)
                 for response_id, attempt in enumerate(service.attempts(url), first_id)
             ]
             yield pa.RecordBatch.from_pylist(log, arrow_schema)
+        if isinstance(service.transport, KeptConnection):
+            service.transport.close()
 
     tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(tasks, "request_id").mapInArrow(send, log_schema)
+
+
+def fetch_recorded(
+    indicators: DataFrame, areas: DataFrame, replies: DataFrame, policy: RetryPolicy = RetryPolicy()
+) -> DataFrame:
+    """The attempts that fetching each indicator for each area takes, worked out from recorded replies of the service.
+
+    It shows without a network what a timeout and a number of attempts would bring in. A request's replies are taken
+    in the order of ``reply_id``. One that takes as long as the timeout is a timeout, and an attempt for which none is
+    left fails to connect. ``waited_seconds`` is the back-off that the request has behind it.
+    """
+    request = ["database_id", "indicator_id", "ref_area"]
+    wanted = plan_requests(indicators, areas).select(*request[:2], F.explode("ref_areas").alias("ref_area"))
+    attempts = wanted.withColumn("attempt_no", F.explode(F.sequence(F.lit(1), F.lit(policy.max_attempts))))
+    asked_for = replies.join(indicators, request[:2], "left_semi").join(areas, "ref_area", "left_semi")
+    numbered = asked_for.withColumn("attempt_no", F.row_number().over(Window.partitionBy(*request).orderBy("reply_id")))
+    usable = numbered.where(F.col("attempt_no") <= policy.max_attempts)
+
+    delay, timeout_ms = F.zeroifnull("delay_ms"), int(1000 * policy.timeout_seconds)
+    error_kind = F.when(delay >= timeout_ms, "timeout").when(F.col("http_status").isNull(), "connection")
+    log = attempts.join(usable, [*request, "attempt_no"], "left").select(
+        *request,
+        "attempt_no",
+        policy.total_wait(F.col("attempt_no")).alias("waited_seconds"),
+        F.least(delay, F.lit(timeout_ms)).alias("elapsed_ms"),
+        F.when(error_kind.isNull(), F.col("http_status")).alias("http_status"),
+        error_kind.alias("error_kind"),
+        F.when(error_kind.isNull(), F.col("body")).alias("body"),
+    )
+    answered = (F.col("http_status") < FIRST_ERROR_STATUS) & is_valid_json(F.col("body"))
+    could_end_on = F.when(answered, F.col("attempt_no")).otherwise(policy.max_attempts)
+    ended = log.withColumn("last", F.min(could_end_on).over(Window.partitionBy(*request)))
+    return ended.where("attempt_no <= last").drop("last")

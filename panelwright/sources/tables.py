@@ -14,6 +14,7 @@ SCHEMAS = {
     "observations": schema.OBSERVATIONS,
     "revisions": schema.REVISIONS,
     "api_responses": schema.API_RESPONSES,
+    "service_replies": schema.SERVICE_REPLIES,
     "record_files": schema.RECORD_FILES,
     "areas": schema.AREAS,
     "indicators": schema.INDICATORS,
@@ -70,6 +71,11 @@ class Tables:
         """The same log, for work that goes through the attempts of each request."""
         return spread(self.read("api_responses"), "request_id")
 
+    @cached_property
+    def service_replies(self) -> DataFrame:
+        """Recorded replies of the service, by the database, indicator and area asked for."""
+        return self.read("service_replies")
+
     @cached_property
     def record_files(self) -> DataFrame:
         """The input files of offline runs, one per row."""

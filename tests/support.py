@@ -71,6 +71,14 @@ def write_parquet(path: Path, rows: Iterable[Mapping[str, Any] | tuple], ddl: st
     pq.write_table(arrow_table(rows, ddl), path)
 
 
+def data_folder(folder: Path, **tables: Iterable[Mapping[str, Any] | tuple]) -> str:
+    """A data folder with the given rows, whose other tables are empty. Observations are numbered in order."""
+    tables["observations"] = [{"obs_id": number} | row for number, row in enumerate(tables.get("observations", ()), 1)]
+    for name, ddl in SCHEMAS.items():
+        write_parquet(folder / f"{name}.parquet", tables.get(name, ()), ddl)
+    return str(folder)
+
+
 def record(period: Any, value: float | None, area: str | None = "AAA", indicator: str | None = "IND", **more) -> dict:
     return {
         "database_id": "DB",
@@ -156,7 +164,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (name for name in SCHEMAS if Path(data_dir, f"{name}.parquet").exists()):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(sql))
 

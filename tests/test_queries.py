@@ -38,6 +38,8 @@ ORDERED_WITHIN_GROUPS = [
     "indicator_correlations",
 ]
 WITHOUT_SQL = {
+    "fetch_live_indicators",
+    "fetch_recorded_indicators",
     "sample_series",
     "approx_section_quantiles",
     "approx_ranks",
@@ -72,7 +74,7 @@ def test_slicing_and_shuffled_joins_change_no_result(spark, awkward_data, name):
         check(spark, name, awkward_data)
 
 
-def test_only_samples_sketches_and_models_lack_sql():
+def test_only_fetches_samples_sketches_and_models_lack_sql():
     assert set(QUERIES) - set(SQL) == WITHOUT_SQL
 
 

@@ -6,16 +6,19 @@ import http.client
 import io
 import urllib.error
 import urllib.request
+from functools import partial
+from unittest import mock
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
 
 import pytest
 
-from panelwright import RetryPolicy, Service, plan_requests
+from panelwright import DataError, RetryPolicy, Service, plan_requests
 from panelwright.operators.delivery_audit import retry_outcomes
-from panelwright.sources.service import fetch, http_get
+from panelwright.plans import deliveries
+from panelwright.sources.service import KeptConnection, fetch, http_get
 from panelwright.storage.workspace import materialise
-from tests.support import rows, table
+from tests.support import configured, data_folder, rows, table
 
 ENDPOINT = "https://statistics.invalid/data"
 SCRIPTS = {
@@ -126,3 +129,57 @@ def test_http_get_tells_timeouts_from_other_failures(monkeypatch, failure, raise
     opening_gives(monkeypatch, failure)
     with pytest.raises(raised):
         http_get(ENDPOINT, 1)
+
+
+def test_one_connection_serves_all_requests_until_it_fails(monkeypatch):
+    def reply(status):
+        return addinfourl(io.BytesIO(b"[]"), {}, ENDPOINT, status)
+
+    connect = mock.Mock()
+    script = [reply(200), reply(503), http.client.RemoteDisconnected(), reply(200), TimeoutError(), reply(302)]
+    connect.return_value.getresponse.side_effect = script
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    opening_gives(monkeypatch, reply(201))
+
+    get = partial(KeptConnection(), f"{ENDPOINT}?a=b", 1)
+    assert (get(), get(), connect.call_count) == ((200, "[]"), (503, "[]"), 1)
+    assert (get(), connect.call_count) == ((200, "[]"), 2)
+    with pytest.raises(TimeoutError):
+        get()
+    assert get() == (201, "[]")
+    connect.return_value.request.assert_called_with("GET", "/data?a=b")
+
+
+def catalogues(tracked_areas):
+    return {
+        "indicators": [{"indicator_id": name, "database_id": "DB", "tracked": name == "THIRD_TRY"} for name in SCRIPTS],
+        "areas": [{"ref_area": code, "tracked": code in tracked_areas} for code in "ABCDZ"],
+    }
+
+
+def test_the_live_query_fetches_what_is_tracked_from_the_configured_endpoint(spark, tmp_path, monkeypatch):
+    folder = data_folder(tmp_path, **catalogues("AB"))
+    with pytest.raises(DataError, match="spark.panelwright.endpoint"):
+        deliveries.fetch_live_indicators(spark, folder)
+    monkeypatch.setattr(deliveries, "Service", partial(Service, transport=scripted(SCRIPTS), sleep=lambda _: None))
+    with configured(spark, {"spark.panelwright.endpoint": ENDPOINT}):
+        log = deliveries.fetch_live_indicators(spark, folder)
+    assert rows(log, "indicator_id", "ref_areas") == [("THIRD_TRY", ["A", "B"])] * 3
+
+
+def test_recorded_replies_are_taken_in_order_under_the_retry_policy(spark, tmp_path):
+    replies = [("A", 29_999, 200, "{}"), ("A", 1, 200, "[]"), ("B", 30_000, 200, "[]"), ("B", None, 200, "[] x")]
+    replies += [("B", 5, 503, "[]"), ("B", 5, 200, "[]"), ("C", 7, None, None), ("C", 8, 200, "[]")]
+    replies = [(number, "DB", "THIRD_TRY", *reply) for number, reply in enumerate(replies)]
+    replies += [(20, "OTHER", "THIRD_TRY", "D", 1, 200, "[]"), (21, "DB", "THIRD_TRY", "Z", 1, 200, "[]")]
+    folder = data_folder(tmp_path, service_replies=replies[::-1], **catalogues("ABCD"))
+    assert [row[2:] for row in rows(deliveries.fetch_recorded_indicators(spark, folder))] == [
+        ("A", 1, 0, 29_999, 200, None, "{}"),
+        ("B", 1, 0, 30_000, None, "timeout", None),
+        ("B", 2, 2, 0, 200, None, "[] x"),
+        ("B", 3, 6, 5, 503, None, "[]"),
+        ("C", 1, 0, 7, None, "connection", None),
+        ("C", 2, 2, 8, 200, None, "[]"),
+        *[("D", attempt, waited, 0, None, "connection", None) for attempt, waited in ((1, 0), (2, 2), (3, 6))],
+    ]
