@@ -35,25 +35,22 @@ _REWRITTEN = """concat(
             END)), ','), '}')), ','), ']}')"""
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _parse_whole(text: Column, kind: str) -> Column:
-    """A struct with the parsed text as ``value``, or null unless all the text is one JSON value of that type."""
+def _parse_whole(text: Column, kind: str, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the parsed text, or null unless all the text is one JSON value of that type."""
     envelope = F.concat(F.lit(f'{{"sealed":{{"{_SEAL}":'), text, F.lit(f',"{_SEAL}.":null}}}}'))
 
     def unsealed(parsed: Column) -> Column:
         intact = F.map_keys(parsed["sealed"]) == F.array(F.lit(_SEAL), F.lit(f"{_SEAL}."))
-        return F.when(parsed["corrupt"].isNull() & intact, F.struct(parsed["sealed"][_SEAL].alias("value")))
+        return F.when(parsed["corrupt"].isNull() & intact, use(parsed["sealed"][_SEAL]))
 
-    return _once(F.from_json(envelope, f"sealed map<string, {kind}>, corrupt string", _STRICT), unsealed)
+    # As the argument of a function the parse runs once, however often its result is used.
+    parse = F.from_json(envelope, f"sealed map<string, {kind}>, corrupt string", _STRICT)
+    return F.transform(F.array(parse), unsealed)[0]
 
 
 def is_valid_json(text: Column) -> Column:
     """Whether the text is one JSON value of any shape. False for null and empty text."""
-    return _parse_whole(text, "string").isNotNull()
+    return _parse_whole(text, "string", lambda _: F.lit(True)).isNotNull()
 
 
 def parse_records(text: Column, record_type: str, *, wrapped: bool, count_type: str = "variant") -> Column:
@@ -61,10 +58,11 @@ def parse_records(text: Column, record_type: str, *, wrapped: bool, count_type:
 
     With ``wrapped`` the array may also be the member ``value`` of an object, which may declare a ``count``.
     """
-    bare = _parse_whole(text, f"array<{record_type}>").withField("count", F.lit(None).cast(count_type))
+    no_count = F.lit(None).cast(count_type).alias("count")
+    bare = _parse_whole(text, f"array<{record_type}>", lambda records: F.struct(records.alias("value"), no_count))
     if not wrapped:
         return bare
-    wrapper = _parse_whole(text, f"struct<value array<{record_type}>, count {count_type}>")["value"]
+    wrapper = _parse_whole(text, f"struct<value array<{record_type}>, count {count_type}>", lambda members: members)
     return F.when(text.rlike(r"\A\s*\{"), wrapper).otherwise(bare)
 
 

@@ -72,18 +72,22 @@ def final_attempts(
     The outcome is ``ok`` or ``bad_shape`` for an answered request, ``exhausted`` if it used up its
     attempts, and ``interrupted`` if the log ends before that.
     """
+    return _ending_attempts(parse_responses(responses, record_type), policy, request)
+
+
+def _ending_attempts(parsed: DataFrame, policy: RetryPolicy, request: Collection[str]) -> DataFrame:
+    """The rows, however many, of each request's last attempt. Bodies are parsed first, so none is shuffled."""
     in_order = Window.partitionBy(*request).orderBy("response_id")
     whole_request = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     attempt_no, answered = F.col("attempt_no"), F.col("status").isin("ok", "bad_shape")
 
     # Spark applies this limit before the shuffle too, so a request logged endlessly cannot swamp a task.
-    allowed = responses.withColumn("attempt_no", F.row_number().over(in_order)).where(attempt_no <= policy.max_attempts)
+    allowed = parsed.withColumn("attempt_no", F.dense_rank().over(in_order)).where(attempt_no <= policy.max_attempts)
     first_answered = F.min(F.when(answered, attempt_no)).over(whole_request)
     ended_on = F.coalesce(first_answered, F.max(attempt_no).over(whole_request))
     outcome = F.when(answered, F.col("status")).when(attempt_no == policy.max_attempts, "exhausted")
     return (
-        parse_responses(allowed, record_type)
-        .withColumn("ended_on", ended_on)
+        allowed.withColumn("ended_on", ended_on)
         .where(attempt_no == F.col("ended_on"))
         .withColumn("outcome", outcome.otherwise("interrupted"))
         .drop("ended_on")
@@ -169,15 +173,22 @@ def values_as_sent(responses: DataFrame) -> DataFrame:
     )
 
 
-def _ingest(parsed: DataFrame, verdict: Column, periods: Collection[str] | None) -> Ingestion:
+def _candidates(responses: DataFrame, periods: Collection[str] | None) -> DataFrame:
+    """The records that are ``wanted`` or have a ``fault``, and one row at least for each response."""
     record, value_status = F.col("record"), F.col("value_status")
-    reason = F.when(verdict != "ok", verdict).when(value_status.isin("json_null", "unparsable"), value_status)
-    wanted = record.isNotNull() if periods is None else in_periods(record, periods)
-    judged = normalise(explode_records(parsed, keep_empty=True)).withColumns(
-        {"reason": reason, "obs_value": value_or_default(record)}
+    judged = normalise(explode_records(parse_responses(responses), keep_empty=True)).withColumns(
+        {
+            "fault": F.when(value_status.isin("json_null", "unparsable"), value_status),
+            "wanted": record.isNotNull() if periods is None else in_periods(record, periods),
+            "obs_value": value_or_default(record),
+        }
     )
-    of_interest = judged.where(wanted | F.col("reason").isNotNull())
-    return Ingestion.of(of_interest, "response_id", ["request_id", "requested_at"])
+    return judged.where("wanted OR fault IS NOT NULL OR zeroifnull(record_no) = 0")
+
+
+def _ingest(candidates: DataFrame, verdict: Column) -> Ingestion:
+    judged = candidates.withColumn("reason", F.when(verdict != "ok", verdict).otherwise(F.col("fault")))
+    return Ingestion.of(judged.where("wanted OR reason IS NOT NULL"), "response_id", ["request_id", "requested_at"])
 
 
 def ingest_answers(
@@ -193,10 +204,10 @@ def ingest_answers(
     its period, and a request without a usable answer is listed as failed; ``strict`` raises
     ``DataError`` on either.
     """
-    ingestion = _ingest(final_attempts(responses, policy), F.col("outcome"), periods)
+    ingestion = _ingest(_ending_attempts(_candidates(responses, periods), policy, ["request_id"]), F.col("outcome"))
     return ingestion.require_clean() if strict else ingestion
 
 
 def ingest_each_response(responses: DataFrame, periods: Collection[str] | None = None) -> Ingestion:
     """Like ``ingest_answers``, but each response is judged alone. It needs no shuffle and works on a stream."""
-    return _ingest(parse_responses(responses), F.col("status"), periods)
+    return _ingest(_candidates(responses, periods), F.col("status"))
