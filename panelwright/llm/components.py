@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwright.llm.frames import stage
+from panelwright.llm.frames import per_key, stage
 
 LINKS_PER_TASK = 1_000_000
 POINTERS = "node long, component long"
@@ -61,6 +61,6 @@ def _are_stars(pointers: DataFrame) -> bool:
 
 
 def _skip_one_level(pointers: DataFrame) -> DataFrame:
-    onward = pointers.groupBy("node").agg(F.min("component")).toDF("component", "onward")
+    onward = per_key(pointers, "node", F.min("component")).toDF("component", "onward")
     skipping = pointers.join(onward, "component", "left")
     return skipping.select("node", F.coalesce("onward", "component").alias("component")).distinct()

@@ -17,7 +17,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.llm.frames import ascii_lower, broadcast_if_small, free_name, stage, text_bytes, with_lookup
+from panelwright.llm.frames import ascii_lower, broadcast_if_small, free_name, per_key, stage, text_bytes, with_lookup
 from panelwright.storage.workspace import scratch_path, scratch_scope
 
 # Digits, a to z and all that is not ASCII.
@@ -152,7 +152,7 @@ def _matches(documents: DataFrame, members: DataFrame, small: Callable[[DataFram
 
     shingles = F.explode(F.array(*map(shingle, widths))) if len(widths) > 1 else shingle(widths[0])
     found = places.select("key", F.size("words").alias("n_words"), "position", shingles.alias("shingle"))
-    return found.join(small(members.select("shingle").distinct()), "shingle")
+    return found.join(small(per_key(members, "shingle", F.count("*")).select("shingle")), "shingle")
 
 
 def _placements(matches: DataFrame, members: DataFrame, small: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -65,6 +65,15 @@ def with_lookup(rows: DataFrame, key: Column, table: DataFrame, findings: Callab
     return with_fields(joined, findings(F.col(holder))).drop(holder)
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by one column, for a join back to rows of which very many may have the same key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Grouping by a struct
+    hides that the result is partitioned by the key already, so this small side gets that shuffle.
+    """
+    return rows.groupBy(F.struct(key).alias(key)).agg(*aggregates).withColumn(key, F.col(key)[key])
+
+
 def text_function(compute: Callable[..., Sequence], fields: str) -> Callable[..., Column]:
     """A struct-valued Arrow function of a text column and any further ones.
 

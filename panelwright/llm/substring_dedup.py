@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.llm import parcels
-from panelwright.llm.frames import draw, stage, text_function, total_text_bytes, with_lookup
+from panelwright.llm.frames import draw, per_key, stage, text_function, total_text_bytes, with_lookup
 from panelwright.llm.texts import Words, changes, chunks, expand, gram_hashes, mix, offsets, repeated, sliding
 
 BLOCK_BYTES = 4 << 20
@@ -61,9 +61,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, minimiser_w
     text_hash = F.xxhash64("text").alias("text_hash")
     packed = documents.select(doc, text_hash, "text").mapInArrow(scheme.pack, parcels.PARCELS)
     spans = stage(parcels.deliver(packed).mapInArrow(scheme.repeated_spans, SPANS))
-    by_row = spans.groupBy(F.struct("doc", "text_hash").alias("key")).agg(
-        F.collect_set(F.array("start", "stop")).alias("spans")
-    )
+    keyed = spans.withColumn("key", F.struct("doc", "text_hash"))
+    by_row = per_key(keyed, "key", F.collect_set(F.array("start", "stop")).alias("spans"))
     cut = text_function(_cut, "n_words long, n_removed long, kept_text string")
     return with_lookup(documents, F.struct(doc, text_hash), by_row, lambda match: cut("text", match["spans"]))
 
