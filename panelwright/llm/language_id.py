@@ -125,14 +125,15 @@ class LanguageIdentifier:
     ) -> DataFrame:
         """The rows whose language is identified with at least ``min_score`` and, if given, among ``languages``.
 
-        Their ``lang`` is set to that language; all else stays as it is.
+        A null ``lang`` is filled in with that language; all else stays as it is.
         """
         # Marked so that Spark filters on the computed findings instead of computing them a second time.
         judged = documents.select(F.struct("*").alias("row"), self._findings(once=True).alias("found"))
         language = F.col("found.lang_pred")
         wanted = language != UNDETERMINED if languages is None else language.isin(list(languages))
         kept = judged.where(wanted & (F.col("found.score") >= min_score))
-        return kept.select(F.col("row").withField("lang", language).alias("row")).select("row.*")
+        filled = F.coalesce("row.lang", language) if "lang" in documents.columns else language
+        return kept.select(F.col("row").withField("lang", filled).alias("row")).select("row.*")
 
     def _findings(self, once: bool = False) -> Column:
         predict = text_function(self.predict, "lang_pred string, score double")

@@ -19,7 +19,7 @@ from panelwright.llm.toxicity import ToxicityClassifier
 from panelwright.llm.training import held_out
 from panelwright.llm.url_filter import UrlClassifier, count_words, has_seed_word, with_host_words
 from panelwright.llm.warc import WebArchive
-from panelwright.storage.workspace import scratch_path
+from panelwright.plans.settings import Settings
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all pages as WARC files, fetch each through the index, and describe the record that comes back."""
     pages = read_table(spark, data_dir, "pages")
-    records = WebArchive.write(pages, scratch_path(spark, "web_archive")).fetch_pages(pages)
+    records = WebArchive.write(pages, Settings(spark).run_path("web_archive")).fetch_pages(pages)
     size, digest = F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
     return records.select("page_id", size, digest, "record_type", "refers_to")
 

@@ -7,6 +7,7 @@ size share a band and with it one partition; a pair is compared in the band of i
 
 from __future__ import annotations
 
+import hashlib
 import math
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -14,7 +15,6 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import xxhash
 
 from panelwright.llm.texts import Words, changes, gram_hashes, mix
 
@@ -40,7 +40,7 @@ def hashed_shingles(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
             yield hashes[changes(hashes)]
         else:
             whole = words.data[words.starts[first] : words.starts[first + count]]
-            yield np.array([xxhash.xxh64_intdigest(whole)] if count else [], np.uint64)
+            yield np.frombuffer(hashlib.blake2b(whole, digest_size=8).digest() if count else b"", np.uint64)
 
 
 @dataclass(frozen=True)

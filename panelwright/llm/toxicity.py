@@ -141,8 +141,8 @@ def _count_uses(spellings: list[np.ndarray], fold: np.ndarray, toxic: np.ndarray
     codes = np.concatenate(spellings)
     text = np.repeat(np.arange(len(spellings)), [len(own) for own in spellings])
     _, fresh = np.unique(gram_hashes(np.pad(codes, 1), 3) + toxic[text], return_index=True)
-    is_original = np.bincount(text[fresh], minlength=len(fold)) >= MIN_NEW_SHARE * np.bincount(text, minlength=len(fold))
-    fresh = fresh[is_original[text[fresh]]]
+    new, length = (np.bincount(owners, minlength=len(spellings)) for owners in (text[fresh], text))
+    fresh = fresh[(new >= MIN_NEW_SHARE * length)[text[fresh]]]
     vocabulary, word = np.unique(codes[fresh], return_inverse=True)
     pairs = np.sort(text[fresh] * len(vocabulary) + word)
     text, word = np.divmod(pairs[changes(pairs)], len(vocabulary))

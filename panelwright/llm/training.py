@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwright.functions.values import constant
 from panelwright.llm.frames import draw, text_bytes
 
 
@@ -36,7 +37,8 @@ def held_out(folds: int = 5) -> Column:
 
 def sample_labelled(documents: DataFrame, label: str, bound: SampleBound) -> Sample:
     """A sample of documents that carry their label in a column. Rows with a null label are left out."""
-    return _collect(_thin(documents.select("doc_id", "text", F.col(label).alias("label")), bound), bound)
+    labelled = documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.col(label).alias("label"))
+    return _collect(_thin(labelled, bound), bound)
 
 
 def sample_by_labels(documents: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> Sample:
@@ -48,14 +50,19 @@ def sample_by_labels(documents: DataFrame, labels: DataFrame, label: str, bound:
 
 
 def _thin(labelled: DataFrame, bound: SampleBound) -> DataFrame:
-    """Keep about ``bound.rows`` of each class without a shuffle. There are no more classes than a model can hold."""
-    populations = labelled.groupBy("label").agg(F.count("*").alias("population"))
-    return labelled.join(F.broadcast(populations), "label").where(draw("doc_id") * F.col("population") < bound.rows)
+    """Keep about ``bound.rows`` ids of each class, without a shuffle. One count per class is collected."""
+    name = F.col("label").cast("string")
+    classes = labelled.where(name.isNotNull()).groupBy(name).count().collect()
+    population = F.map_from_arrays(
+        constant([row[0] for row in classes], "array<string>"), constant([row[1] for row in classes], "array<long>")
+    )[name]
+    return labelled.withColumn("population", population).where(draw("doc_id") * F.col("population") < bound.rows)
 
 
 def _collect(thinned: DataFrame, bound: SampleBound) -> Sample:
-    so_far = Window.partitionBy("label").orderBy(draw("doc_id"), "text").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = thinned.distinct().withColumns(
+    so_far = Window.partitionBy("label").orderBy(draw("doc_id")).rowsBetween(Window.unboundedPreceding, 0)
+    one_per_id = thinned.groupBy("doc_id", "label", "population").agg(F.max("text").alias("text"))
+    ranked = one_per_id.withColumns(
         {"place": F.row_number().over(so_far), "bytes_before": F.sum(text_bytes()).over(so_far) - text_bytes()}
     )
     within = ranked.where((F.col("place") <= bound.rows) & (F.col("bytes_before") < bound.text_bytes))

@@ -90,7 +90,8 @@ def with_host_words(pages: DataFrame, word_counts: DataFrame, known_words: Seque
     """Add ``host``, ``path`` and ``host_words``: the host's runs of digits, and its runs of letters split into words.
 
     ``word_counts`` has ``word`` and ``uses``, as ``count_words`` gives them. ``known_words`` count as words even if
-    it lacks them. A URL that is null or has no ``://`` has an empty host and path, and no words.
+    it lacks them, and the top-level domain stays whole. A URL that is null or has no ``://`` has an empty host and
+    path, and no words.
     """
     counts = stage(word_counts.select("word", "uses").where("uses > 0"))
     total = (counts.agg(F.sum("uses")).first()[0] or 0) + len(known_words) + 1
@@ -98,18 +99,18 @@ def with_host_words(pages: DataFrame, word_counts: DataFrame, known_words: Seque
     def split(host: str, found: list[dict]) -> Iterator[str]:
         uses = dict.fromkeys(known_words, 1) | {entry["word"]: entry["uses"] for entry in found}
         costs = {word: math.log(total / count) for word, count in uses.items()}
-        for run in re.findall(_LETTERS_OR_DIGITS, host):
+        names, _, top_level = host.rpartition(".") if "." in host else (host, "", "")
+        for run in re.findall(_LETTERS_OR_DIGITS, names):
             yield from [run] if run.isdigit() else split_words(run, costs, math.log(total))
+        yield from re.findall(_LETTERS_OR_DIGITS, top_level)
 
     @F.arrow_udf("array<string>")
     def split_hosts(hosts: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array([list(split(*row)) for row in zip(hosts.to_pylist(), found.to_pylist())], pa.list_(pa.string()))
 
-    tails = F.regexp_extract_all("host", F.lit(f"(?=([a-z]{{1,{MAX_WORD_LETTERS}}}))"), 1)
-    pieces = F.transform(tails, lambda tail: F.transform(F.sequence(F.lit(1), F.length(tail)), lambda n: F.left(tail, n)))
     hosts = stage(_distinct_hosts(pages).withColumn("number", F.monotonically_increasing_id()))
-    candidates = hosts.select("number", F.explode(F.array_distinct(F.flatten(pieces))).alias("word"))
-    found = candidates.join(counts, "word").groupBy("number").agg(F.collect_list(F.struct("word", "uses")).alias("found"))
+    known = hosts.select("number", F.explode(_possible_words()).alias("word")).join(counts, "word")
+    found = known.groupBy("number").agg(F.collect_list(F.struct("word", "uses")).alias("found"))
     words = split_hosts("host", F.coalesce("found", F.array())).alias("host_words")
     segmented = broadcast_if_small(stage(hosts.join(found, "number", "left").select(F.col("host").alias("key"), words)))
 
@@ -175,6 +176,16 @@ def _distinct_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(host_of(F.col("url")).alias("host")).distinct()
 
 
+def _possible_words() -> Column:
+    """The distinct runs of letters within the host that are short enough to be a word."""
+
+    def beginnings(tail: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(tail)), lambda length: F.left(tail, length))
+
+    tails = F.regexp_extract_all("host", F.lit(f"(?=([a-z]{{1,{MAX_WORD_LETTERS}}}))"), 1)
+    return F.array_distinct(F.flatten(F.transform(tails, beginnings)))
+
+
 def _token_buckets() -> Column:
     """The hashed words of host and path. Numbers say little one by one, so they are all one token."""
     tokens = F.concat("host_words", F.regexp_extract_all(ascii_lower(F.col("path")), F.lit(_LETTERS_OR_DIGITS), 0))

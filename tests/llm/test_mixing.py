@@ -23,7 +23,8 @@ def test_the_sample_meets_all_three_margins(spark):
     for doc in range(12_000):
         origin = source.choices(["web", "books", "news", None], [6, 2, 1, 1])[0]
         lang = source.choices(["en", "de"], [4, 1] if origin == "web" else [1, 1])[0]
-        corpus.append((doc, "word " * source.randrange(20) + source.choice(["License", "plain", "plain"]), origin, lang))
+        text = "word " * source.randrange(20) + source.choice(["License", "plain", "plain"])
+        corpus.append((doc, text, origin, lang))
     targets = [{"web": 0.4, "books": 0.35, None: 0.25}, {"en": 0.5, "de": 0.5}, {"legal": 0.25, "general": 0.75}]
     margins = [Margin(column, own) for column, own in zip(["source", "lang", cue_topic()], targets)]
     documents = table(spark, corpus, CORPUS)

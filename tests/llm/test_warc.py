@@ -33,7 +33,8 @@ CRAWL = [(page, f"https://{'abc'[page % 3]}.site.test/{page % 20}", f"<p>{page}<
 
 def expected(pages: list[tuple]) -> list[tuple]:
     kinds = (("revisit", 10) if html == LARGE and page != 10 else ("response", None) for page, _, html in pages)
-    return sorted(((page, url, *kind, (html or "").encode()) for (page, url, html), kind in zip(pages, kinds)), key=repr)
+    records = ((page, url, *kind, (html or "").encode()) for (page, url, html), kind in zip(pages, kinds))
+    return sorted(records, key=repr)
 
 
 def fetched(records) -> list[tuple]:
@@ -43,8 +44,9 @@ def fetched(records) -> list[tuple]:
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory) -> WebArchive:
     pages = with_clashing_columns(table(spark, CRAWL, PAGES).repartition(3), "payload", "digest", "shared")
+    folder = tmp_path_factory.mktemp("warc") / "a crawl"
     with configured(spark, MANY_RANGES):
-        return WebArchive.write(pages, str(tmp_path_factory.mktemp("warc") / "a crawl"), file_bytes=4_000, block_entries=4)
+        return WebArchive.write(pages, str(folder), file_bytes=4_000, block_entries=4)
 
 
 def test_round_trip(spark, archive):
