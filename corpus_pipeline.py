@@ -3,10 +3,14 @@
 Each stage takes the documents that the one before it kept. All but the last return the columns that they were
 given. Null, empty, very long and repeated rows are handled as the operator of each stage describes, and no
 documents in give no documents out.
+
+As a program it writes the shards: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwright.llm.decontamination import drop_contaminated
@@ -15,13 +19,14 @@ from panelwright.llm.jaccard_join import drop_near_duplicates
 from panelwright.llm.language_id import LanguageIdentifier
 from panelwright.llm.mixing import Mixture
 from panelwright.llm.settings import SHARDS, TOKEN_SHARE, mixing_margins
-from panelwright.llm.sharding import assign_shards
+from panelwright.llm.sharding import assign_shards, write_shards
 from panelwright.llm.tables import read_table
-from panelwright.storage.workspace import scratch_path, scratch_scope
+from panelwright.plans.settings import Settings
+from panelwright.storage.workspace import scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter or a clear language, and set ``lang`` to the one found.
+    """Drop texts without a letter or a clear language, and fill in a missing ``lang``.
 
     The languages are learned from the rows that name theirs; if none does, no text has a clear one.
     """
@@ -58,10 +63,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a corpus folder. Each stage's result is stored as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a corpus folder.
+
+    Each stage's result is stored as Parquet and read back: under ``spark.panelwright.outputRoot`` if that is set,
+    and otherwise in shared scratch space.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), Settings(spark).run_path("corpus")
     for name, apply in STAGES:
-        path = scratch_path(spark, name)
         with scratch_scope(spark):
-            docs = stage(apply(spark, docs, sf_dir), path)
+            docs = stage(apply(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(SparkSession.builder.appName("corpus").getOrCreate(), options.data_dir), options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
