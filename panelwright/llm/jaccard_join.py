@@ -29,6 +29,7 @@ from panelwright.llm.components import connected_components
 from panelwright.llm.frames import (
     broadcast_if_small,
     free_name,
+    per_key,
     stage,
     text_bytes,
     text_function,
@@ -102,7 +103,7 @@ def _groups(documents: DataFrame, tasks: SegmentTasks) -> DataFrame:
         texts = rows.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("key").alias("rows"))
         grouped = stage(texts.join(members, "key", "left").where("rows > 1 OR component IS NOT NULL"))
         row = F.struct(F.col("id").isNull().alias("is_nameless"), "id", "key")
-        firsts = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min(row).alias("first"))
+        firsts = per_key(grouped.where("component IS NOT NULL"), "component", F.min(row).alias("first"))
         copies = grouped.where("component IS NULL").select("key", row.alias("first"))
         named = grouped.join(firsts, "component").select("key", "first").union(copies)
         groups = named.select("key", F.col("first.id").alias("first_id"), F.col("first.key").alias("first_key"))
@@ -155,9 +156,10 @@ def _leaders(sharing: DataFrame) -> DataFrame:
     centrality = F.struct((F.size("keys") / F.col("segments")).alias("share"), "text_hash")
     voting = F.explode(F.slice(F.sort_array("keys"), 1, VOTING_KEYS))
     holders = sharing.select("text_hash", centrality.alias("centrality"), voting.alias("key"))
-    central = holders.groupBy("key").agg(F.max("centrality")["text_hash"].alias("leader"))
-    vote = F.mode(F.nullif(F.col("leader"), F.col("text_hash")), deterministic=True)
-    return holders.join(central, "key").groupBy("text_hash").agg(F.coalesce(vote, "text_hash").alias("leader"))
+    central = per_key(holders, "key", F.max("centrality")["text_hash"].alias("leader"))
+    votes = holders.join(central, "key").repartition("text_hash").groupBy("text_hash", "leader").count()
+    standing = F.struct(F.expr("leader != text_hash AND count > 1").alias("is_partner"), "count", "leader")
+    return votes.groupBy("text_hash").agg(F.max(standing)["leader"].alias("leader"))
 
 
 def _numbered_texts(documents: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def _unsettled_texts(sharing: DataFrame, texts: DataFrame) -> DataFrame:
     """
     nodes = texts.select("text_hash", "node", "component", "leader", "bytes")
     held = sharing.join(nodes, "text_hash").withColumn("key", F.explode("keys")).drop("keys")
-    contested = held.groupBy("key").agg(*_component_range()).where("least != greatest")
+    contested = per_key(held, "key", *_component_range()).where("least != greatest")
     per_band = held.join(contested, "key").groupBy("node", "leader", "bytes", "segments", "must_agree").count()
     open_nodes = stage(per_band.where("count >= must_agree").select("node", "leader", "bytes").distinct())
 
@@ -208,7 +210,7 @@ def _cheapest_probes(entries: DataFrame, index: DataFrame) -> DataFrame:
     Steps that reach no other group are free and need no row. A segment's second step rules a partner out only
     together with its first. So it counts as no cheaper and is dropped before it, or along with it if it is free.
     """
-    lists = index.groupBy("list").agg(F.count("*").alias("length"), *_component_range())
+    lists = per_key(index, "list", F.count("*").alias("length"), *_component_range())
     same = entries.where("is_whole").withColumn("step", F.lit(1))
     one_away = entries.withColumns({"list": F.bitwise_not("list"), "step": F.lit(2)})
     options = same.union(one_away).join(lists, "list").where(_reaches_other_group()).repartition("node")
