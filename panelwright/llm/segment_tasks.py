@@ -40,11 +40,15 @@ class SegmentTasks:
 
         Of the texts in a block that have one key, only the first goes to its bucket. The others already know that
         it is shared and go anywhere, so a key that much of the corpus has does not pile up.
+
+        A key is cut down to its bucket and 32 more bits. Keys that then coincide only cost a closer look.
         """
         for batch in batches:
             for rows, texts in chunks(batch["text"], SCAN_BLOCK_BYTES):
-                found = _mark_shared(self._segments(dict(zip(batch["text_hash"][rows].to_pylist(), texts))))
-                routes = np.where(changes(found["key"]), found["key"], found["text_hash"])
+                found = self._segments(dict(zip(batch["text_hash"][rows].to_pylist(), texts)))
+                found["key"] %= buckets << 32
+                found = _mark_shared(found)
+                routes = np.where(changes(found["key"]), found["key"] >> 32, found["text_hash"])
                 yield pack(routes.view(np.uint64), buckets, found)
 
     @staticmethod
