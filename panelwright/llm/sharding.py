@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.llm.frames import free_name, stage, text_bytes, with_lookup
+from panelwright.llm.frames import broadcast_if_small, free_name, stage, text_bytes, with_lookup
 from panelwright.storage.workspace import scratch_path, scratch_scope
 
 ROW_OVERHEAD_BYTES = 8
@@ -50,7 +50,7 @@ def assign_shards(
     )
     result_path = scratch_path(spark, "placements")
     with scratch_scope(spark):
-        placements = stage(_with_slots(stage(_cut(sizes, shards))), result_path)
+        placements = broadcast_if_small(stage(_with_slots(stage(_cut(sizes, shards))), result_path))
     return with_lookup(numbered, F.col(number), placements, lambda match: match.dropFields("key")).drop(number)
 
 
