@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
@@ -17,7 +18,13 @@ from panelwright.storage.workspace import save_table, scratch_path
 
 BROADCAST_ROWS = 500_000
 ROWS_AT_ONCE = 256
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BYTES_AT_ONCE = 8_000_000
+
+# While a stage is written: release its shuffle files as soon as it is done, and hand texts to Python in small batches.
+STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BYTES_AT_ONCE),
+}
 
 
 def ascii_lower(text: Column) -> Column:
@@ -102,21 +109,33 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tu
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(start, ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), ROWS_AT_ONCE))
         made = transform(row for part in parts for row in zip(*(column.to_pylist() for column in part.columns)))
-        while some := list(islice(made, ROWS_AT_ONCE)):
+        while some := _next_rows(made):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=layout)
 
     return rows.mapInArrow(apply, result)
 
 
+def _next_rows(rows: Iterator[tuple]) -> list[tuple]:
+    some, size = [], 0
+    for row in islice(rows, ROWS_AT_ONCE):
+        some.append(row)
+        size += sum(map(sys.getsizeof, row))
+        if size >= BYTES_AT_ONCE:
+            break
+    return some
+
+
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to shared storage and read them back. The shuffle files that led to them are released."""
+    """Write the rows to shared storage and read them back, which cuts their lineage."""
     spark = rows.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in STAGE_SETTINGS}
     try:
+        for name, value in STAGE_SETTINGS.items():
+            spark.conf.set(name, value)
         return save_table(rows, path or scratch_path(spark, "stage"))
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def broadcast_if_small(staged: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
