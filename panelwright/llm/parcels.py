@@ -19,6 +19,7 @@ from panelwright.llm.texts import changes
 
 PARCELS = "bucket int, records binary, strings binary"
 BUCKET_BYTES = 8 << 20
+PORTION_BYTES = 2 * BUCKET_BYTES
 
 
 def bucket_count(spark: SparkSession, unpacked_bytes: float) -> int:
@@ -47,10 +48,20 @@ def deliver(parcels: DataFrame) -> DataFrame:
     return parcels.repartition("bucket").sortWithinPartitions("bucket")
 
 
-def unpack(delivered: Iterable[pa.RecordBatch], layout: np.dtype) -> Iterator[tuple[np.ndarray, bytes]]:
-    """The records of each bucket in turn, and their strings end to end."""
+def unpack(delivered: Iterable[pa.RecordBatch], layout: np.dtype) -> Iterator[tuple[np.ndarray, bytes, bool]]:
+    """The records of each bucket in turn, their strings end to end, and whether that completes the bucket.
+
+    A record that every task sends can swell one bucket. That bucket comes in portions, so that the receiver can
+    drop the repeats before it takes more.
+    """
     decompress = zstandard.ZstdDecompressor().decompress
     parcels = (parcel for batch in delivered for parcel in zip(*(column.to_pylist() for column in batch.columns)))
     for _, bucket in groupby(parcels, itemgetter(0)):
-        _, records, strings = zip(*bucket)
-        yield np.frombuffer(b"".join(map(decompress, records)), layout), b"".join(map(decompress, strings))
+        records, strings = bytearray(), bytearray()
+        for _, packed_records, packed_strings in bucket:
+            if len(records) + len(strings) >= PORTION_BYTES:
+                yield np.frombuffer(records, layout), strings, False
+                records, strings = bytearray(), bytearray()
+            records += decompress(packed_records)
+            strings += decompress(packed_strings)
+        yield np.frombuffer(records, layout), strings, True

@@ -53,9 +53,13 @@ class SegmentTasks:
 
     @staticmethod
     def shared_segments(delivered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, _ in unpack(delivered, SEGMENT):
-            found = _mark_shared(bucket)
-            yield pa.record_batch({name: found[name][found["is_shared"]] for name in SEGMENT.names[:-1]})
+        """The segments whose key another text has too. One holder of each key waits for the rest of its bucket."""
+        waiting = np.zeros(0, SEGMENT)
+        for portion, _, is_complete in unpack(delivered, SEGMENT):
+            found = _mark_shared(np.concatenate([waiting, portion]))
+            waits = changes(found["key"]) & (not is_complete)
+            waiting = found[waits]
+            yield pa.record_batch({name: found[name][found["is_shared"] & ~waits] for name in SEGMENT.names[:-1]})
 
     def _segments(self, texts: dict[int, bytes]) -> np.ndarray:
         sets = hashed_shingles(list(texts.values()), self.shingle_words)

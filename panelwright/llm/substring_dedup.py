@@ -26,7 +26,7 @@ from panelwright.llm.frames import draw, per_key, stage, text_function, total_te
 from panelwright.llm.texts import Words, changes, chunks, expand, gram_hashes, mix, offsets, repeated, sliding
 
 BLOCK_BYTES = 4 << 20
-SURVEYED_BYTES = 8 << 20
+SAMPLE_BYTES = 8 << 20
 FREQUENT_COUNT = 8
 MAX_FREQUENT_RUNS = 200_000
 
@@ -76,8 +76,8 @@ def _frequent_runs(documents: DataFrame, run_words: int, total_bytes: int) -> np
                 runs, counts = np.unique(gram_hashes(Words.of(texts).hashes(), run_words), return_counts=True)
                 yield pa.record_batch({"run": runs.view(np.int64), "n": counts})
 
-    surveyed = documents.where(draw("doc_id", "text") < SURVEYED_BYTES / max(total_bytes, 1)).select("text")
-    counts = surveyed.mapInArrow(hashes, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    sample = documents.where(draw("doc_id", "text") < SAMPLE_BYTES / max(total_bytes, 1)).select("text")
+    counts = sample.mapInArrow(hashes, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= FREQUENT_COUNT).orderBy(F.desc("n"), "run").limit(MAX_FREQUENT_RUNS)
     return frequent.toArrow()["run"].to_numpy().view(np.uint64)
 
@@ -104,16 +104,16 @@ class _Partitioning:
         and goes to any bucket, so a passage that much of the corpus shares does not pile up in one.
         """
         for batch in batches:
-            docs, text_hashes = batch["doc"].to_numpy(), batch["text_hash"].to_numpy()
             for rows, texts in chunks(batch["text"], BLOCK_BYTES):
-                words = Words.of(texts)
+                distinct = dict(zip(zip(batch["doc"][rows].to_pylist(), batch["text_hash"][rows].to_pylist()), texts))
+                owners, words = np.array(list(distinct)), Words.of(list(distinct.values()))
                 text, word = words.windows(self.window)
                 routes = self._routes(words)[word]
                 heads = np.flatnonzero(changes(routes) | changes(text))
                 text, word = text[heads], word[heads]
 
                 kmers = np.zeros(len(heads), SUPER_KMER)
-                kmers["doc"], kmers["text_hash"] = docs[rows][text], text_hashes[rows][text]
+                kmers["doc"], kmers["text_hash"] = owners[text].T
                 kmers["start"], kmers["windows"] = word - words.bounds[text], np.diff(heads, append=len(routes))
                 strings = words.runs(word, word + kmers["windows"] + self.window - 1)
                 kmers["is_repeat"] = known = _occur_earlier(strings, kmers["doc"], kmers["start"])
@@ -122,21 +122,32 @@ class _Partitioning:
                 yield parcels.pack(routes, self.buckets, kmers, strings)
 
     def repeated_spans(self, delivered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sort each bucket's windows by hash, and those that share a hash by their words."""
-        for kmers, strings in parcels.unpack(delivered, SUPER_KMER):
-            known, kmers = kmers[kmers["is_repeat"]], kmers[~kmers["is_repeat"]]
+        waiting, waiting_strings = np.zeros(0, SUPER_KMER), []
+        for portion, strings, is_complete in parcels.unpack(delivered, SUPER_KMER):
+            known = portion[portion["is_repeat"]]
             yield self._spans(known, known["start"], known["windows"])
-
-            words = Words.of([strings])
-            kmer, step = expand(kmers["windows"])
-            word = offsets(kmers["windows"] + self.window - 1)[kmer] + step
-            alike = np.flatnonzero(repeated(gram_hashes(words.hashes(), self.window)[word]))
-            kmer, start, word = kmer[alike], kmers["start"][kmer[alike]] + step[alike], word[alike]
-            repeats = _occur_earlier(words.runs(word, word + self.window), kmers["doc"][kmer], start)
-
-            kmer, start = kmer[repeats], start[repeats]
-            heads = np.flatnonzero(changes(kmer) | changes(start - np.arange(len(start))))
-            yield self._spans(kmers[kmer[heads]], start[heads], np.diff(heads, append=len(start)))
+            kmers = np.concatenate([waiting, portion[~portion["is_repeat"]]])
+            words, bounds = Words.of([*waiting_strings, strings]), offsets(kmers["windows"] + self.window - 1)
+            if is_complete:
+                yield self._repeated_windows(kmers, words, bounds)
+                waiting, waiting_strings = kmers[:0], []
+            else:
+                repeats = _occur_earlier(words.runs(bounds[:-1], bounds[1:]), kmers["doc"], kmers["start"])
+                yield self._spans(kmers[repeats], kmers["start"][repeats], kmers["windows"][repeats])
+                rest = np.setdiff1d(np.unique(kmers, return_index=True)[1], np.flatnonzero(repeats))
+                waiting, waiting_strings = kmers[rest], words.runs(bounds[rest], bounds[rest + 1])
+
+    def _repeated_windows(self, kmers: np.ndarray, words: Words, bounds: np.ndarray) -> pa.RecordBatch:
+        """Sort a bucket's windows by hash, and those that share a hash by their words."""
+        kmer, step = expand(kmers["windows"])
+        word = bounds[kmer] + step
+        alike = np.flatnonzero(repeated(gram_hashes(words.hashes(), self.window)[word]))
+        kmer, start, word = kmer[alike], kmers["start"][kmer[alike]] + step[alike], word[alike]
+        repeats = _occur_earlier(words.runs(word, word + self.window), kmers["doc"][kmer], start)
+
+        kmer, start = kmer[repeats], start[repeats]
+        heads = np.flatnonzero(changes(kmer) | changes(start - np.arange(len(start))))
+        return self._spans(kmers[kmer[heads]], start[heads], np.diff(heads, append=len(start)))
 
     def _spans(self, owners: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
         stop = start + windows + self.window - 1

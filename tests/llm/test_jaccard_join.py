@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from panelwright.llm import jaccard_join
+from panelwright.llm import jaccard_join, parcels, segment_tasks
 from panelwright.llm.components import connected_components
 from panelwright.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from tests.llm.support import assert_clashing_columns_survive, documents, edited, odd_rows, with_clashing_columns, words
@@ -47,15 +47,17 @@ def families(source: random.Random, vocabulary: int) -> list[str]:
 
 
 @pytest.mark.parametrize(("width", "similarity", "vocabulary"), [(4, 0.85, 50_000), (5, 0.8, 4), (1, 0.7, 300)])
-def test_matches_brute_force(spark, width, similarity, vocabulary):
+def test_matches_brute_force(spark, monkeypatch, width, similarity, vocabulary):
     source = random.Random(width)
     texts = families(source, vocabulary)
     corpus = list(zip(source.sample(range(-100, 900), len(texts)), texts))
     long_text = words(source, 12_000)
     corpus += [*odd_rows(1_000), *odd_rows(2_000), corpus[200], (None, texts[150].upper()), (None, "nameless")]
     corpus += [(corpus[0][0], texts[-1]), (3_000, " ".join(long_text)), (3_001, "\n".join(long_text[900:]))]
-    with mock.patch.object(jaccard_join, "VERIFY_BLOCK_BYTES", 2_000):
-        result = similarity_groups(documents(spark, corpus), width, similarity)
+    monkeypatch.setattr(jaccard_join, "VERIFY_BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(segment_tasks, "SCAN_BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(parcels, "PORTION_BYTES", 500)
+    result = similarity_groups(documents(spark, corpus), width, similarity)
     assert outcome(result) == brute_force(corpus, width, similarity)
 
 

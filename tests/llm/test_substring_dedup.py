@@ -44,7 +44,10 @@ def test_the_first_occurrence_stays_and_layout_is_kept(spark):
 
 
 @pytest.mark.parametrize(("window", "vocabulary"), [(20, 50_000), (6, 3), (1, 900)])
-def test_matches_brute_force(spark, window, vocabulary):
+@pytest.mark.parametrize("portion_bytes", [parcels.PORTION_BYTES, 500])
+def test_matches_brute_force(spark, monkeypatch, window, vocabulary, portion_bytes):
+    monkeypatch.setattr(parcels, "PORTION_BYTES", portion_bytes)
+    monkeypatch.setattr(substring_dedup, "BLOCK_BYTES", 3_000)
     source = random.Random(window)
     passages = [words(source, length, vocabulary) for length in (19, 20, 21, 60)]
     corpus = []
@@ -66,7 +69,7 @@ def test_a_line_in_every_document_does_not_crowd_one_bucket(spark):
     frequent = substring_dedup._frequent_runs(documents(spark, corpus), 4, total_bytes=1)
     batch = pa.record_batch({"doc": range(2_000), "text_hash": range(2_000), "text": [text for _, text in corpus]})
     packed = substring_dedup._Partitioning(20, 4, frequent, buckets=32).pack(iter([batch]))
-    sizes = [len(strings) for _, strings in parcels.unpack(packed, substring_dedup.SUPER_KMER)]
+    sizes = [len(strings) for _, strings, _ in parcels.unpack(packed, substring_dedup.SUPER_KMER)]
     assert len(sizes) == 32 and max(sizes) < 1.5 * np.mean(sizes)
 
 
