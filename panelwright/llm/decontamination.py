@@ -24,6 +24,7 @@ from panelwright.storage.workspace import scratch_path, scratch_scope
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 BROADCAST_BENCHMARK_BYTES = 2 << 20
+SIEVE_SLOTS = 1 << 21
 
 
 def find_contamination(
@@ -105,7 +106,8 @@ def _hits(
         raise ValueError("Windows and shingles need at least one word, and the containment must lie in (0, 1].")
     spark = documents.sparkSession
     benchmark_bytes = benchmark.agg(F.sum(text_bytes())).first()[0] or 0
-    small = F.broadcast if benchmark_bytes <= broadcast_bytes else lambda table: table
+    is_small = benchmark_bytes <= broadcast_bytes
+    small = F.broadcast if is_small else lambda table: table
 
     result_path = scratch_path(spark, "hits")
     with scratch_scope(spark):
@@ -113,7 +115,9 @@ def _hits(
         item_windows = _runs(items, window, "start").select("item_id", "words")
         windows = stage(item_windows.select("words").distinct().withColumn("window", F.monotonically_increasing_id()))
         members = stage(_window_shingles(windows, shingle_words, Fraction(str(containment))))
-        matches = stage(_matches(documents, members, small))
+        found = _document_shingles(documents, members)
+        vocabulary = small(per_key(members, "shingle", F.count("*")).select("shingle"))
+        matches = stage((found if is_small else _sieved(found, members)).join(vocabulary, "shingle"))
 
         occurrences = _verified(_placements(matches, members, small), matches, members, small)
         owners = item_windows.join(windows, "words").select("window", "item_id").distinct()
@@ -139,8 +143,8 @@ def _window_shingles(windows: DataFrame, shingle_words: int, containment: Fracti
     )
 
 
-def _matches(documents: DataFrame, members: DataFrame, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Every place where a document has a shingle of the benchmark. Only very short items bring further widths."""
+def _document_shingles(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """Every shingle of the corpus with its position. Only very short items bring further widths of shingles."""
     widths = sorted(row[0] for row in members.select("shingle_words").distinct().collect()) or [1]
     split = documents.select(_row_key().alias("key"), _words().alias("words"))
     # An inner explode would make Spark add a filter that splits every text a second time.
@@ -151,8 +155,16 @@ def _matches(documents: DataFrame, members: DataFrame, small: Callable[[DataFram
         return F.when(F.col("position") + width <= F.size("words"), F.concat_ws(" ", "word", *following)).otherwise("")
 
     shingles = F.explode(F.array(*map(shingle, widths))) if len(widths) > 1 else shingle(widths[0])
-    found = places.select("key", F.size("words").alias("n_words"), "position", shingles.alias("shingle"))
-    return found.join(small(per_key(members, "shingle", F.count("*")).select("shingle")), "shingle")
+    return places.select("key", F.size("words").alias("n_words"), "position", shingles.alias("shingle"))
+
+
+def _sieved(found: DataFrame, members: DataFrame) -> DataFrame:
+    """Spare a shuffle nearly all the shingles that the benchmark lacks, by a Bloom filter of a fixed size."""
+    slot = F.pmod(F.hash("shingle"), F.lit(SIEVE_SLOTS)).alias("slot")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(shingle), {at}) & 63))" for at in (0, 6, 12)))
+    sieve = members.groupBy(slot).agg(F.bit_or(bits).alias("seen"))
+    passed = found.select("*", slot).join(F.broadcast(sieve), "slot").where(bits.bitwiseAND(F.col("seen")) == bits)
+    return passed.select(*found.columns)
 
 
 def _placements(matches: DataFrame, members: DataFrame, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
