@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.operators.groups import Groups
+from panelwright.storage.workspace import materialise
 
 
 def _with_lead(groups: Groups, rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -16,7 +17,7 @@ def _with_lead(groups: Groups, rows: DataFrame, value: str, name: str) -> DataFr
 
 def spearman(rows: DataFrame, by: str, left: str, right: str) -> DataFrame:
     """Per value of ``by``, the rank correlation of two columns over the ``n_pairs`` rows that have both."""
-    pairs = rows.select(by, left, right).dropna()
+    pairs = materialise(rows.select(by, left, right).dropna())
     groups = Groups.measure(pairs, [by])
     ranked = _with_lead(groups, _with_lead(groups, pairs, left, "left_lead"), right, "right_lead")
     spread = F.stddev_pop("left_lead") * F.stddev_pop("right_lead")
@@ -26,7 +27,7 @@ def spearman(rows: DataFrame, by: str, left: str, right: str) -> DataFrame:
 
 def area_under_roc(rows: DataFrame, score: str, label: str) -> DataFrame:
     """One row: the chance that a true row outscores a false one, ties counting half; null without both kinds."""
-    labelled = rows.select(score, label, F.lit(0).alias("everything")).dropna()
+    labelled = materialise(rows.select(score, label, F.lit(0).alias("everything")).dropna())
     ranked = _with_lead(Groups.measure(labelled, ["everything"]), labelled, score, "lead")
     # Pairs of two true rows cancel in the sum, which leaves wins minus losses against the false rows.
     net_wins = F.sum(F.when(F.col(label), F.col("lead").cast("double")))

@@ -137,7 +137,8 @@ def test_revision_size_summary_compares_first_and_last_published_values(result_o
     feed = [revision(2, 1, 2018, -5), revision(1, 1, 2018, -10), revision(3, 2, 2018, None)]
     feed += [revision(4, 9, 2019, 9), revision(5, 1, 2019, 10), revision(6, 1, 2020, 0), revision(7, 2, 2020, 1)]
     feed += [revision(8, 1, 2020, 1, indicator="LOW")] * 2
-    assert result_of("revision_size_summary", revisions=feed) == [("IND", 3, 2, 1, 30, 30), ("LOW", 1, 0, 0, None, None)]
+    found = result_of("revision_size_summary", revisions=feed)
+    assert found == [("IND", 3, 2, 1, 30, 30), ("LOW", 1, 0, 0, None, None)]
 
 
 def test_live_run_verdicts_name_the_first_fault(result_of):
@@ -162,8 +163,8 @@ def test_live_run_verdicts_name_the_first_fault(result_of):
 
 def test_offline_run_verdicts_point_to_the_record_behind_the_verdict(result_of):
     good, nameless = record(2020, 1), record(2020, 1, indicator=None)
-    contents = [good, [], [record(2020, None), record("20", 1)], [nameless, good | {"obs_value": "1"}], [good, nameless]]
-    texts = [None, *map(json.dumps, [*contents, [good | {"time_period": 2020}]])]
+    contents = [good, [], [record(2020, None), record("20", 1)], [nameless, good | {"obs_value": "1"}]]
+    texts = [None, *map(json.dumps, [*contents, [good, nameless], [good | {"time_period": 2020}]])]
     assert result_of("offline_run_verdicts", record_files=[(n, "f.json", text) for n, text in enumerate(texts)]) == [
         (0, "missing", None, None),
         (1, "unreadable", None, None),
@@ -223,4 +224,5 @@ def test_union_sources_keeps_repeats_and_tells_null_from_empty(result_of):
 
 def test_result_counts_leave_out_undefined_growth_and_series_without_a_baseline(result_of):
     records = series({2018: 0, 2019: 0, 2020: 5}, "A") + series({2020: 1, 2021: 2, 2022: None}, "B")
-    assert result_of("result_counts", observations=records) == [("covid_impact", 1), ("growth_rates", 2), ("rankings", 5)]
+    found = result_of("result_counts", observations=records)
+    assert found == [("covid_impact", 1), ("growth_rates", 2), ("rankings", 5)]
