@@ -9,12 +9,11 @@ must come out with exactly those two keys. The seal is random, so no text can im
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
 _SEAL = secrets.token_hex(8)
 
 _ANY_RECORD = "map<string, string>"
@@ -22,10 +21,10 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # All up to the next member that holds a string, as group 1, and that string.
 _NEXT_STRING_MEMBER = rf'\G((?:[^"]++|{_STRING}(?!\s*+:\s*+"))*+{_STRING}\s*+:)\s*+{_STRING}'
 
-# The JSON text of the document ``pair[0]``, read with all members as text, where ``pair[1]`` has null for its strings.
+# The JSON text of a document from two readings of its members: all ``as_text``, and the same with null for strings.
 _REWRITTEN = """concat(
-    '{"count":', if(try_parse_json(pair[1].count) IS NULL, 'null', pair[1].count), ',"value":[',
-    array_join(zip_with(pair[0].value, pair[1].value, (members, others) -> concat('{', array_join(
+    '{"count":', if(try_parse_json(no_strings.count) IS NULL, 'null', no_strings.count), ',"value":[',
+    array_join(zip_with(as_text.value, no_strings.value, (members, others) -> concat('{', array_join(
         zip_with(map_entries(members), map_values(others), (member, other) -> concat(
             to_json(member.key::variant), ':', CASE
                 WHEN other IS NULL THEN coalesce(to_json(member.value::variant), 'null')
@@ -35,58 +34,62 @@ _REWRITTEN = """concat(
             END)), ','), '}')), ','), ']}')"""
 
 
-def _parse_whole(text: Column, kind: str, use: Callable[[Column], Column]) -> Column:
-    """``use`` of the parsed text, or null unless all the text is one JSON value of that type."""
-    envelope = F.concat(F.lit(f'{{"sealed":{{"{_SEAL}":'), text, F.lit(f',"{_SEAL}.":null}}}}'))
+def _let(name: str, value: str, result: str) -> str:
+    """SQL for ``result``, in which ``name`` stands for a value that is computed once however often it is used."""
+    return f"transform(array({value}), {name} -> {result})[0]"
 
-    def unsealed(parsed: Column) -> Column:
-        intact = F.map_keys(parsed["sealed"]) == F.array(F.lit(_SEAL), F.lit(f"{_SEAL}."))
-        return F.when(parsed["corrupt"].isNull() & intact, use(parsed["sealed"][_SEAL]))
 
-    # As the argument of a function the parse runs once, however often its result is used.
-    parse = F.from_json(envelope, f"sealed map<string, {kind}>, corrupt string", _STRICT)
-    return F.transform(F.array(parse), unsealed)[0]
+def _whole(text: str, kind: str, use: str = "{}") -> str:
+    """SQL for ``use`` of the parsed text, which is null unless all the text is one JSON value of that type."""
+    envelope = f"""concat('{{"sealed":{{"{_SEAL}":', {text}, ',"{_SEAL}.":null}}}}')"""
+    parse = f"from_json({envelope}, 'sealed map<string, {kind}>, corrupt string', {_STRICT})"
+    intact = f"parsed.corrupt IS NULL AND map_keys(parsed.sealed) = array('{_SEAL}', '{_SEAL}.')"
+    content = f"parsed.sealed['{_SEAL}']"
+    return _let("parsed", parse, f"if({intact}, {use.format(content)}, NULL)")
 
 
-def is_valid_json(text: Column) -> Column:
-    """Whether the text is one JSON value of any shape. False for null and empty text."""
-    return _parse_whole(text, "string", lambda _: F.lit(True)).isNotNull()
+def _document(text: str, record_type: str, count_type: str, wrapped: bool) -> str:
+    """SQL for a struct of the records, ``value``, and of the ``count`` that a wrapping object declares."""
+    bare = _whole(text, f"array<{record_type}>", f"named_struct('value', {{}}, 'count', NULL::{count_type})")
+    wrapper = _whole(text, f"struct<value array<{record_type}>, count {count_type}>")
+    return rf"if({text} RLIKE r'\A\s*\{{', {wrapper}, {bare})" if wrapped else bare
 
 
-def parse_records(text: Column, record_type: str, *, wrapped: bool, count_type: str = "variant") -> Column:
-    """A struct with the text's array of records as ``value``, or null if the text is not wholly of that type.
+def _all_objects(document: str) -> str:
+    return f"forall({document}.value, record -> record IS NOT NULL)"
+
+
+def is_valid_json(column: str) -> Column:
+    """Whether a column's text is one JSON value of any shape. False for null and empty text."""
+    return F.expr(_whole(column, "string", "true")).isNotNull()
 
-    With ``wrapped`` the array may also be the member ``value`` of an object, which may declare a ``count``.
-    """
-    no_count = F.lit(None).cast(count_type).alias("count")
-    bare = _parse_whole(text, f"array<{record_type}>", lambda records: F.struct(records.alias("value"), no_count))
-    if not wrapped:
-        return bare
-    wrapper = _parse_whole(text, f"struct<value array<{record_type}>, count {count_type}>", lambda members: members)
-    return F.when(text.rlike(r"\A\s*\{"), wrapper).otherwise(bare)
+
+def member_as_sent(column: str, name: str) -> Column:
+    """The text of one member in each record of a bare or wrapped array."""
+    return F.expr(_document(column, f"struct<{name} string>", "string", wrapped=True))["value"][name]
 
 
 def with_records(rows: DataFrame, text: Column, record_type: str, *, wrapped: bool = False) -> DataFrame:
     """Add ``records``, null unless the text is valid JSON and an array of objects, and its ``declared`` count.
 
-    That verdict does not depend on ``record_type``. A variant cannot hold an object with a repeated key, so a text
+    With ``wrapped`` the array may also be the member ``value`` of an object, which may declare a ``count``.
+
+    The verdict does not depend on ``record_type``. A variant cannot hold an object with a repeated key, so a text
     that fails on one is read again with all members as text. Such a member then keeps its JSON type and has its text
     as its only content, and all others are unchanged.
     """
-    # Behind a generator a parse runs once; from a projection Spark would copy it into every later filter.
-    parsed = rows.withColumn("_first_try", F.explode(F.array(parse_records(text, record_type, wrapped=wrapped))))
-    views = F.array(text, F.regexp_replace(text, _NEXT_STRING_MEMBER, "$1null"))
-    pair = F.transform(views, lambda view: parse_records(view, _ANY_RECORD, wrapped=wrapped, count_type="string"))
-    parsed = parsed.withColumn("_pair", F.when(F.col("_first_try").isNull(), pair))
-    well_shaped = "forall(pair[0].value, record -> isnotnull(record))"
-    rewritten = F.expr(f"transform(array(_pair), pair -> if({well_shaped}, {_REWRITTEN}, NULL))[0]")
-    second_try = F.from_json(rewritten, f"value array<{record_type}>, count variant")
-    parsed = parsed.withColumn("_document", F.explode(F.array(F.coalesce("_first_try", second_try))))
-
-    records = F.col("_document.value")
-    all_objects = F.forall(records, lambda record: record.isNotNull())
-    found = {"records": F.when(all_objects, records), "declared": F.col("_document.count")}
-    return parsed.withColumns(found).drop("_first_try", "_pair", "_document")
+    without_strings = f"regexp_replace(_text, r'{_NEXT_STRING_MEMBER}', '$1null')"
+    rewritten = _let("no_strings", _document(without_strings, _ANY_RECORD, "string", wrapped), _REWRITTEN)
+    reparsed = f"from_json({rewritten}, 'value array<{record_type}>, count variant')"
+    as_text = _document("_text", _ANY_RECORD, "string", wrapped)
+    second_try = _let("as_text", as_text, f"if({_all_objects('as_text')}, {reparsed}, NULL)")
+    first_try = _document("_text", record_type, "variant", wrapped)
+
+    # Behind a generator the parse runs once; from a projection Spark would copy it into every later filter.
+    document = f"explode(array(coalesce({first_try}, {second_try}))) AS _document"
+    records = F.expr(f"if({_all_objects('_document')}, _document.value, NULL) AS records")
+    parsed = rows.withColumn("_text", text).selectExpr("*", document)
+    return parsed.select(*rows.columns, records, F.col("_document.count").alias("declared"))
 
 
 def json_type(member: Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwright.functions.documents import is_valid_json, json_type, parse_records, with_records
+from panelwright.functions.documents import is_valid_json, json_type, member_as_sent, with_records
 from panelwright.functions.values import parse_decimal
 from panelwright.schema import RECORD_COLUMNS
 from panelwright.sources.ingestion import Ingestion
@@ -54,7 +54,7 @@ def parse_responses(responses: DataFrame, record_type: str = FULL_RECORD) -> Dat
         F.when(F.col("records").isNotNull(), "ok")
         .when(succeeded.isNull(), "no_reply")
         .when(~succeeded, "http_error")
-        .when(is_valid_json(F.col("body")), "bad_shape")
+        .when(is_valid_json("body"), "bad_shape")
         .otherwise("invalid_json")
     )
     n_declared = F.when(F.schema_of_variant(count) == "BIGINT", count.cast("long"))
@@ -160,14 +160,14 @@ def archived_records(responses: DataFrame) -> DataFrame:
 
 def values_as_sent(responses: DataFrame) -> DataFrame:
     """The text and JSON type of each record's value, beside the number that ingestion makes of it."""
-    texts = parse_records(F.col("body"), "struct<OBS_VALUE string>", wrapped=True, count_type="string")["value"]
+    texts = member_as_sent("body", "OBS_VALUE")
     parsed = parse_responses(responses.withColumn("texts", texts), record_with(["OBS_VALUE"]))
     both = explode_records(parsed.withColumn("records", F.arrays_zip("records", "texts")))
     record = F.col("record.records")
     return both.select(
         "response_id",
         "record_no",
-        F.col("record.texts.OBS_VALUE").alias("sent_text"),
+        F.col("record.texts").alias("sent_text"),
         json_type(record["OBS_VALUE"]).alias("json_type"),
         value_or_default(record).alias("obs_value"),
     )

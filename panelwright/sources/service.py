@@ -230,7 +230,7 @@ def fetch_recorded(
         error_kind.alias("error_kind"),
         F.when(error_kind.isNull(), F.col("body")).alias("body"),
     )
-    answered = (F.col("http_status") < FIRST_ERROR_STATUS) & is_valid_json(F.col("body"))
+    answered = (F.col("http_status") < FIRST_ERROR_STATUS) & is_valid_json("body")
     could_end_on = F.when(answered, F.col("attempt_no")).otherwise(policy.max_attempts)
     ended = log.withColumn("last", F.min(could_end_on).over(Window.partitionBy(*request)))
     return ended.where("attempt_no <= last").drop("last")
