@@ -39,6 +39,7 @@ from panelwright.llm.frames import (
 )
 from panelwright.llm.segment_tasks import ENTRIES, LINKS, SEGMENT, SHARED, SegmentTasks
 from panelwright.llm.segments import Universe, hashed_shingles
+from panelwright.llm.sharding import with_prefix_sums
 from panelwright.storage.workspace import scratch_path, scratch_scope
 
 VERIFY_BLOCK_BYTES = 1 << 19
@@ -148,7 +149,7 @@ def _sharing_texts(documents: DataFrame, tasks: SegmentTasks) -> DataFrame:
 
 
 def _leaders(sharing: DataFrame) -> DataFrame:
-    """For each text, the other text that is the most central holder of most of its keys, or else itself.
+    """For each text, the most central holder of most of its keys; itself only if no other leads several of them.
 
     Central means sharing the largest part of its segments, as the original of many edited copies does. This is
     only a first guess at a partner, so a few keys per text are enough.
@@ -175,20 +176,25 @@ def _links_to_leaders(texts: DataFrame, tasks: SegmentTasks) -> DataFrame:
 
 
 def _unsettled_texts(sharing: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts that share enough segments with other groups for a link, in blocks of bounded size.
-
-    Texts with one leader lie in the same few blocks, so a crowd of similar texts meets in few tiles.
-    """
+    """The texts that share enough segments with other groups for a link, each with its ``block``."""
     nodes = texts.select("text_hash", "node", "component", "leader", "bytes")
     held = sharing.join(nodes, "text_hash").withColumn("key", F.explode("keys")).drop("keys")
     contested = per_key(held, "key", *_component_range()).where("least != greatest")
     per_band = held.join(contested, "key").groupBy("node", "leader", "bytes", "segments", "must_agree").count()
     open_nodes = stage(per_band.where("count >= must_agree").select("node", "leader", "bytes").distinct())
+    return texts.join(_blocks(open_nodes, nodes), "node").select("node", "component", "block", "text")
+
 
-    splits = open_nodes.groupBy("leader").agg(F.ceil(F.sum("bytes") / VERIFY_BLOCK_BYTES).alias("blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    blocks = open_nodes.join(splits, "leader").select("node", block.alias("block"))
-    return texts.join(blocks, "node").select("node", "component", "block", "text")
+def _blocks(open_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Cut the texts into blocks of bounded size, such that a crowd of similar texts fills few and meets in few tiles.
+
+    A crowd is what following the leaders connects, whether or not those guesses held.
+    """
+    leaders = nodes.select(F.col("text_hash").alias("leader"), F.col("node").alias("right"))
+    crowds = connected_components(open_nodes.withColumnRenamed("node", "left").join(leaders, "leader"))
+    sized = _with_components(open_nodes, broadcast_if_small(crowds)).withColumnRenamed("bytes", "size")
+    block = F.floor(F.col("reached") / VERIFY_BLOCK_BYTES).alias("block")
+    return with_prefix_sums(sized, "component", "leader", "node").select("node", block)
 
 
 def _links_between_groups(unsettled: DataFrame, tasks: SegmentTasks) -> DataFrame:

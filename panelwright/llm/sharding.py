@@ -54,9 +54,9 @@ def assign_shards(
     return with_lookup(numbered, F.col(number), placements, lambda match: match.dropFields("key")).drop(number)
 
 
-def _cut(sizes: DataFrame, shards: int) -> DataFrame:
-    """Each row's shard and its position among all rows."""
-    ranged = stage(sizes.repartitionByRange("order", "key").withColumn("range", F.spark_partition_id()))
+def with_prefix_sums(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's ``position`` from 1, the sum ``reached`` of ``size`` up to and with it, and the ``total``."""
+    ranged = stage(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
 
     # One row per shuffle partition, so these windows and the broadcast are small.
     totals = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
@@ -68,15 +68,19 @@ def _cut(sizes: DataFrame, shards: int) -> DataFrame:
         F.sum("bytes").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
     )
 
-    within = Window.partitionBy("range").orderBy("order", "key").rowsBetween(Window.unboundedPreceding, 0)
-    placed = ranged.join(F.broadcast(range_offsets), "range").select(
-        "key",
-        "total",
+    within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(F.broadcast(range_offsets), "range").select(
+        *rows.columns,
         (F.col("rows_before") + F.row_number().over(within)).alias("position"),
-        (2 * (F.col("bytes_before") + F.sum("size").over(within)) - F.col("size")).alias("twice_middle"),
+        (F.col("bytes_before") + F.sum("size").over(within)).alias("reached"),
+        "total",
     )
-    shard = F.expr(f"CAST(twice_middle AS DECIMAL(20)) * {shards:d} DIV greatest(2 * total, 1)")
-    return placed.select("key", "position", F.least(shard, F.lit(shards - 1)).cast("int").alias("shard"))
+
+
+def _cut(sizes: DataFrame, shards: int) -> DataFrame:
+    of_middle = F.expr(f"CAST(2 * reached - size AS DECIMAL(20)) * {shards:d} DIV greatest(2 * total, 1)")
+    shard = F.least(of_middle, F.lit(shards - 1)).cast("int").alias("shard")
+    return with_prefix_sums(sizes, "order", "key").select("key", "position", shard)
 
 
 def _with_slots(placed: DataFrame) -> DataFrame:

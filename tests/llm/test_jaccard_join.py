@@ -11,7 +11,7 @@ from panelwright.llm import jaccard_join, parcels, segment_tasks
 from panelwright.llm.components import connected_components
 from panelwright.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from tests.llm.support import assert_clashing_columns_survive, documents, edited, odd_rows, with_clashing_columns, words
-from tests.support import rows, table
+from tests.support import configured, rows, table
 
 
 def brute_force(corpus: list[tuple], width: int, similarity: float) -> list[tuple]:
@@ -86,6 +86,15 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_a_crowd_fills_few_blocks_however_many_partitions_there_are(spark):
+    crowds = [(node, node, node % 2, jaccard_join.VERIFY_BLOCK_BYTES // 100) for node in range(400)]
+    nodes = table(spark, crowds, "node long, text_hash long, leader long, bytes long")
+    many = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many):
+        blocks = rows(jaccard_join._blocks(nodes.drop("text_hash"), nodes))
+    assert len(blocks) == 400 and len({(node % 2, block) for node, block in blocks}) <= 5
+
+
 def test_components_across_many_tasks(spark):
     nodes = random.Random(4).sample(range(1_000), 90)
     chain, star = nodes[:40], nodes[40:]
