@@ -62,7 +62,8 @@ class SegmentTasks:
             yield pa.record_batch({name: found[name][found["is_shared"] & ~waits] for name in SEGMENT.names[:-1]})
 
     def _segments(self, texts: dict[int, bytes]) -> np.ndarray:
-        sets = hashed_shingles(list(texts.values()), self.shingle_words)
+        few_at_a_time = chunks(pa.array(texts.values(), pa.large_binary()))
+        sets = (hashes for _, few in few_at_a_time for hashes in hashed_shingles(few, self.shingle_words))
         parts = [(text_hash, part) for text_hash, hashes in zip(texts, sets) for part in self.universe.segment(hashes)]
         counts = np.array([len(part.keys) for _, part in parts], np.int64)
         found = np.zeros(counts.sum(), SEGMENT)
