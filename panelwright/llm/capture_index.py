@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from panelwright.llm.frames import map_rows
 from panelwright.llm.members import MemberReader, MemberWriter
+from panelwright.operators.slicing import shuffle_partitions
 from panelwright.storage.workspace import qualified
 
 BLOCK_ENTRIES = 1_000
@@ -67,7 +68,8 @@ class CaptureIndex:
                     for key, value in _starting_with(load(*extent), prefix, last_key=0):
                         yield prefix, key, value
 
-        by_block = self.locate(prefixes).repartition("file", "offset").sortWithinPartitions("file", "offset")
+        dealt = self.locate(prefixes).repartition(shuffle_partitions(self.spark), "file", "offset")
+        by_block = dealt.sortWithinPartitions("file", "offset")
         return map_rows(by_block, read_blocks, "prefix string, key string, value string")
 
     def locate(self, prefixes: DataFrame) -> DataFrame:
@@ -83,8 +85,9 @@ class CaptureIndex:
                         for block in _starting_with(load(*page[2:]), prefix, last_key=1):
                             yield prefix, *block[2:]
 
-        wanted = prefixes.select("prefix").dropna().distinct().repartitionByRange("prefix").sortWithinPartitions("prefix")
-        return map_rows(wanted, bisect_directory, "prefix string, file string, offset long, length long")
+        wanted = prefixes.select("prefix").dropna().distinct()
+        in_order = wanted.repartitionByRange("prefix").sortWithinPartitions("prefix")
+        return map_rows(in_order, bisect_directory, "prefix string, file string, offset long, length long")
 
     def _blocks_folder(self) -> str:
         return qualified(self.spark, f"{self.folder}/blocks")

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from panelwright.errors import DataError
 from panelwright.llm.capture_index import BLOCK_ENTRIES, CaptureIndex
-from panelwright.llm.frames import broadcast_if_small, map_rows, stage
+from panelwright.llm.frames import broadcast_if_small, map_rows, per_key, stage
 from panelwright.llm.members import MemberReader, MemberWriter
 from panelwright.llm.urls import reversed_host_key
+from panelwright.operators.slicing import shuffle_partitions
 from panelwright.storage.workspace import exists, qualified, scratch_scope
 
 FILE_BYTES = 1 << 30
-READ_SPAN_BYTES = 1 << 18
+READ_SPAN_BYTES = 1 << 16
 MIN_REVISIT_BYTES = 1_000
 RESPONSE, REVISIT = "response", "revisit"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload binary"
@@ -116,7 +117,8 @@ class WebArchive:
 
         entries = self.index.search(prefixes).select(F.from_json("value", _ENTRY).alias("entry"))
         extents = entries.select("entry.url", "entry.record.*", "entry.original")
-        spans = extents.repartition("file", F.floor(F.col("offset") / READ_SPAN_BYTES))
+        # The number of tasks is fixed because Spark would size them by these small rows, not by what they point to.
+        spans = extents.repartition(shuffle_partitions(self.spark), "file", F.floor(F.col("offset") / READ_SPAN_BYTES))
         return map_rows(spans.sortWithinPartitions("file", "offset"), read_records, RECORDS)
 
     def _records_folder(self) -> str:
@@ -145,9 +147,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _index_entries(written: DataFrame) -> DataFrame:
     located = written.withColumn("record", F.struct("file", "offset", "length"))
     responses = located.where("shared IS NOT NULL AND NOT is_revisit")
-    originals = responses.groupBy("shared").agg(F.min("record").alias("original"))
+    originals = per_key(responses, "shared", F.min("record").alias("original"))
     entry = F.struct("url", "record", F.when(F.col("is_revisit"), F.col("original")).alias("original"))
-    return located.join(originals, "shared", "left").select(_capture_key().alias("key"), F.to_json(entry).alias("value"))
+    resolved = located.join(originals, "shared", "left")
+    return resolved.select(_capture_key().alias("key"), F.to_json(entry).alias("value"))
 
 
 def _payload_digest(payload: bytes) -> str:
