@@ -2,24 +2,29 @@
 
 A task packs what it has for each bucket into one parcel, Spark deals the parcels out by bucket, and the
 receiving task opens one bucket at a time. The number of buckets follows the input, so their size does not.
+
+Parcels therefore shrink as the input grows. Once they are too small to gain from compression they travel plain,
+and are cut and joined as whole arrays, so that the cost of a record stays level however many buckets there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwright.llm.texts import changes
+from panelwright.llm.texts import changes, offsets
 
-PARCELS = "bucket int, records binary, strings binary"
+PARCELS = "bucket int, is_compressed boolean, records binary, strings binary"
 BUCKET_BYTES = 8 << 20
 PORTION_BYTES = 2 * BUCKET_BYTES
+MIN_COMPRESSED_BYTES = 400
 
 
 def bucket_count(spark: SparkSession, unpacked_bytes: float) -> int:
@@ -32,16 +37,17 @@ def pack(routes: np.ndarray, buckets: int, records: np.ndarray, strings: Sequenc
     order = np.argsort(bucket, kind="stable")
     bucket, records = bucket[order], records.take(order)
     strings = [strings[place] for place in order.tolist()] if strings else []
-    firsts = np.flatnonzero(changes(bucket))
-    parts = list(pairwise([*firsts.tolist(), len(bucket)]))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.record_batch(
-        {
-            "bucket": bucket[firsts],
-            "records": pa.array([compress(records[start:stop].tobytes()) for start, stop in parts], pa.binary()),
-            "strings": pa.array([compress(b"".join(strings[start:stop])) for start, stop in parts], pa.binary()),
-        }
-    )
+    cuts = np.append(np.flatnonzero(changes(bucket)), len(bucket))
+    string_cuts = offsets(list(map(len, strings)))[cuts] if strings else np.zeros_like(cuts)
+    contents = [_split(records.tobytes(), cuts * records.itemsize), _split(b"".join(strings), string_cuts)]
+
+    addresses = bucket[cuts[:-1]]
+    is_compressed = records.nbytes + string_cuts[-1] >= MIN_COMPRESSED_BYTES * len(addresses)
+    if is_compressed:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        contents = [pa.array(map(compress, column.to_pylist()), pa.binary()) for column in contents]
+    columns = [addresses, np.full(len(addresses), is_compressed), *contents]
+    return pa.record_batch(columns, ["bucket", "is_compressed", "records", "strings"])
 
 
 def deliver(parcels: DataFrame) -> DataFrame:
@@ -54,14 +60,29 @@ def unpack(delivered: Iterable[pa.RecordBatch], layout: np.dtype) -> Iterator[tu
     A record that every task sends can swell one bucket. That bucket comes in portions, so that the receiver can
     drop the repeats before it takes more.
     """
-    decompress = zstandard.ZstdDecompressor().decompress
-    parcels = (parcel for batch in delivered for parcel in zip(*(column.to_pylist() for column in batch.columns)))
+    parcels = (parcel for batch in delivered for parcel in _opened(batch))
     for _, bucket in groupby(parcels, itemgetter(0)):
         records, strings = bytearray(), bytearray()
-        for _, packed_records, packed_strings in bucket:
+        for _, more_records, more_strings in bucket:
             if len(records) + len(strings) >= PORTION_BYTES:
                 yield np.frombuffer(records, layout), strings, False
                 records, strings = bytearray(), bytearray()
-            records += decompress(packed_records)
-            strings += decompress(packed_strings)
+            records += more_records
+            strings += more_strings
         yield np.frombuffer(records, layout), strings, True
+
+
+def _split(data: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
+
+
+def _opened(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, bytes]]:
+    """The bucket, records and strings of each parcel, with neighbouring plain ones of a bucket joined into one."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    buckets, compressed = (batch[name].to_numpy(zero_copy_only=False) for name in ("bucket", "is_compressed"))
+    firsts = np.flatnonzero(changes(buckets) | changes(compressed) | compressed)
+    runs = (pa.ListArray.from_arrays(np.append(firsts, len(batch)), batch[name]) for name in ("records", "strings"))
+    contents = (pc.binary_join(run, pa.scalar(b"", run.type.value_type)).to_pylist() for run in runs)
+    for bucket, is_compressed, *parts in zip(buckets[firsts].tolist(), compressed[firsts].tolist(), *contents):
+        yield bucket, *(map(decompress, parts) if is_compressed else parts)
