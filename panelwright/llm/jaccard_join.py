@@ -1,12 +1,12 @@
-"""Group documents whose word shingles are similar, exactly, by a universe-partition pigeonhole join.
+"""Link and group documents whose word shingles are similar, exactly, by a universe-partition pigeonhole join.
 
 The method is that of Deng, Li, Wen and Feng, "An Efficient Partition Based Method for Exact Set Similarity
 Joins" (2015); ``segments`` explains the partition. A set that may differ from a partner in ``H`` shingles has to
 take ``H + 1`` steps: looking a segment up in the index is one, and looking up its one-deletion neighbourhood as
 well is another. A step costs the candidates that it brings, and each set takes its cheapest steps.
 
-Only the groups are wanted, so candidates from a set's own group cost nothing. The join works in three passes,
-each on what the one before could not settle at no cost:
+Where only the groups are wanted, candidates from a set's own group cost nothing. The join then works in three
+passes, each on what the one before could not settle at no cost:
 
 1. Find the segments that different texts share. Most texts have ``H + 1`` to themselves, and no partner.
 2. Verify each remaining text against one central text with which it shares segments. That joins a group of near
@@ -14,14 +14,16 @@ each on what the one before could not settle at no cost:
 3. Index the texts that still share enough segments with other groups, with their deletion neighbourhoods,
    allocate their steps by cost, and verify every candidate, block against block.
 
+Where every link is wanted, the second pass is left out and each text is a group of its own.
 Hashes only propose candidates. Every link is verified on the words themselves.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelwright.llm import parcels
@@ -37,7 +39,7 @@ from panelwright.llm.frames import (
     with_fields,
     with_lookup,
 )
-from panelwright.llm.segment_tasks import ENTRIES, LINKS, SEGMENT, SHARED, SegmentTasks
+from panelwright.llm.segment_tasks import ENTRIES, LINKS, SCORED_LINKS, SEGMENT, SHARED, SegmentTasks
 from panelwright.llm.segments import Universe, hashed_shingles
 from panelwright.llm.sharding import with_prefix_sums
 from panelwright.storage.workspace import scratch_path, scratch_scope
@@ -47,6 +49,42 @@ BYTES_PER_WORD = 6
 VOTING_KEYS = 8
 
 
+class SimilarityJoin(NamedTuple):
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similarity_join(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> SimilarityJoin:
+    """Every link behind the ``similarity_groups``, with exact copies folded into one representative.
+
+    ``pairs`` has each link between different texts once: ``left_id`` and ``right_id``, the smaller first, their
+    ``left_digest`` and ``right_digest``, and ``jaccard``. ``members`` are the documents with their ``text_digest``,
+    ``representative_id``, the smallest id that has the same text, and ``n_links``, the other rows that they link to.
+
+    The work grows with the links, and so with the square of a crowd of near copies; the groups alone do not.
+
+    A text that is null or has no words has no digest and no links, and represents itself. Repeated rows link to
+    each other. Where ids are null or shared, the digests tell the texts apart; a null id comes first in a pair.
+    """
+    spark, tasks = documents.sparkSession, SegmentTasks(shingle_words, Universe(similarity))
+    pairs_path, texts_path = scratch_path(spark, "pairs"), scratch_path(spark, "texts")
+    with scratch_scope(spark):
+        copies = stage(_copies(documents).where("key IS NOT NULL"))
+        links = stage(_all_links(documents, copies, tasks), pairs_path)
+        reached = links.select("left.key", "right.rows").union(links.select("right.key", "left.rows"))
+        linked = copies.join(reached.groupBy("key").agg(F.sum("rows").alias("reached")), "key", "left")
+        n_links = (F.col("rows") - 1 + F.zeroifnull("reached")).alias("n_links")
+        texts = broadcast_if_small(stage(linked.select("key", "id", n_links).where("n_links > 0"), texts_path))
+
+    def findings(text: Column) -> Column:
+        representative = F.when(text.isNull(), F.col("doc_id")).otherwise(text["id"])
+        return F.struct(representative.alias("representative_id"), F.zeroifnull(text["n_links"]).alias("n_links"))
+
+    pairs = links.select("left.id", "right.id", "left.key", "right.key", "jaccard")
+    members = with_lookup(documents.withColumn("text_digest", _digest()), F.col("text_digest"), texts, findings)
+    return SimilarityJoin(pairs.toDF("left_id", "right_id", "left_digest", "right_digest", "jaccard"), members)
+
+
 def similarity_groups(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that a document reaches through links.
 
@@ -94,15 +132,19 @@ def _digest() -> Column:
     return F.when(_has_words(), F.unhex(F.sha2("text", 256)))
 
 
+def _copies(documents: DataFrame) -> DataFrame:
+    """For the digest ``key`` of each text, how many ``rows`` have it and their smallest ``id``."""
+    rows = documents.select(_digest().alias("key"), "doc_id")
+    return rows.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("key").alias("rows"))
+
+
 def _groups(documents: DataFrame, tasks: SegmentTasks) -> DataFrame:
     """For the digest ``key`` of each text in a group of several rows, the id and digest of the group's first row."""
     spark = documents.sparkSession
     result_path = scratch_path(spark, "groups")
     with scratch_scope(spark):
         members = _linked_texts(documents, tasks)
-        rows = documents.select(_digest().alias("key"), "doc_id")
-        texts = rows.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("key").alias("rows"))
-        grouped = stage(texts.join(members, "key", "left").where("rows > 1 OR component IS NOT NULL"))
+        grouped = stage(_copies(documents).join(members, "key", "left").where("rows > 1 OR component IS NOT NULL"))
         row = F.struct(F.col("id").isNull().alias("is_nameless"), "id", "key")
         firsts = per_key(grouped.where("component IS NOT NULL"), "component", F.min(row).alias("first"))
         copies = grouped.where("component IS NULL").select("key", row.alias("first"))
@@ -132,11 +174,23 @@ def _linked_texts(documents: DataFrame, tasks: SegmentTasks) -> DataFrame:
 
     unsettled = stage(_unsettled_texts(sharing, _with_components(texts, components)))
     if not unsettled.isEmpty():
-        links = first_links.union(_links_between_groups(unsettled, tasks))
+        links = first_links.union(_tiles(unsettled, tasks).applyInArrow(lambda tile: tasks.verify_tile(tile), LINKS))
         components = broadcast_if_small(connected_components(links))
     return _with_components(texts, components).select("key", "component")
 
 
+def _all_links(documents: DataFrame, copies: DataFrame, tasks: SegmentTasks) -> DataFrame:
+    """Each link between different texts: its ``jaccard``, and the rows of ``copies`` at its two ends, in order."""
+    sharing = stage(_sharing_texts(documents, tasks))
+    texts = stage(_numbered_texts(documents, broadcast_if_small(stage(_leaders(sharing)))))
+    blocked = stage(_unsettled_texts(sharing, texts.withColumn("component", F.col("node"))))
+    links = _tiles(blocked, tasks).applyInArrow(lambda tile: tasks.score_tile(tile), SCORED_LINKS)
+
+    named = stage(texts.join(copies, "key").select("node", F.struct("id", "key", "rows").alias("copies")))
+    ends = links.join(named.toDF("left", "one"), "left").join(named.toDF("right", "other"), "right")
+    return ends.select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"), "jaccard")
+
+
 def _sharing_texts(documents: DataFrame, tasks: SegmentTasks) -> DataFrame:
     """Per text and band, the segment keys that other texts have too, if they are enough for a link."""
     keys = total_text_bytes(documents) / BYTES_PER_WORD * tasks.universe.keys_per_shingle
@@ -197,8 +251,8 @@ def _blocks(open_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     return with_prefix_sums(sized, "component", "leader", "node").select("node", block)
 
 
-def _links_between_groups(unsettled: DataFrame, tasks: SegmentTasks) -> DataFrame:
-    """Enough verified links to join all groups that belong together. A tile is one block's probes into another."""
+def _tiles(unsettled: DataFrame, tasks: SegmentTasks) -> GroupedData:
+    """All candidates for a link between two groups, in tiles. A tile is one block's probes into another."""
     entries = stage(unsettled.mapInArrow(tasks.index_entries, ENTRIES))
     index = entries.where("is_home").select("node", "component", "block", "list")
     probes = stage(_cheapest_probes(entries, index))
@@ -206,8 +260,7 @@ def _links_between_groups(unsettled: DataFrame, tasks: SegmentTasks) -> DataFram
 
     asking = _meetings(probes, index).withColumns({"tile": F.array("block", "other"), "asks": F.lit(True)})
     listed = _meetings(index, probes).withColumns({"tile": F.array("other", "block"), "asks": F.lit(False)})
-    tiles = asking.union(listed).join(unsettled.select("node", "text"), "node").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: tasks.verify_tile(tile), LINKS)
+    return asking.union(listed).join(unsettled.select("node", "text"), "node").groupBy("tile")
 
 
 def _cheapest_probes(entries: DataFrame, index: DataFrame) -> DataFrame:

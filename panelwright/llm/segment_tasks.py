@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -24,6 +24,7 @@ ENTRIES = (
     "segment int, list long, is_whole boolean"
 )
 LINKS = "left long, right long"
+SCORED_LINKS = f"{LINKS}, jaccard double"
 
 
 @dataclass(frozen=True)
@@ -114,40 +115,62 @@ class SegmentTasks:
 
     def verify_tile(self, tile: pa.Table) -> pa.Table:
         """Verify the candidates that one block's probes find in another, skipping texts that are already joined."""
-        nodes, components, lists, asks = (tile[name].to_pylist() for name in ("node", "component", "lists", "asks"))
-        texts = dict(zip(nodes, tile["text"].cast(pa.large_binary()).to_pylist()))
+        components = dict(zip(tile["node"].to_pylist(), tile["component"].to_pylist()))
+        joined_to = {component: component for component in components.values()}
+
+        def group_of(node: int) -> int:
+            group = components[node]
+            while joined_to[group] != group:
+                joined_to[group] = joined_to[joined_to[group]]
+                group = joined_to[group]
+            return group
+
+        score, links = self._link_scorer(tile), []
+        for left, right in _candidates(tile):
+            if group_of(left) != group_of(right) and score(left, right):
+                joined_to[group_of(left)] = group_of(right)
+                links.append((left, right))
+        return _as_table(links, left=pa.int64(), right=pa.int64())
+
+    def score_tile(self, tile: pa.Table) -> pa.Table:
+        """Every link that one block's probes find in another, with its similarity."""
+        score = self._link_scorer(tile)
+        links = [(left, right, jaccard) for left, right in _candidates(tile) if (jaccard := score(left, right))]
+        return _as_table(links, left=pa.int64(), right=pa.int64(), jaccard=pa.float64())
+
+    def _link_scorer(self, tile: pa.Table) -> Callable[[int, int], float]:
+        """The similarity of two nodes if they are linked, else 0. A link counts only as seen from its larger end."""
+        texts = dict(zip(tile["node"].to_pylist(), tile["text"].cast(pa.large_binary()).to_pylist()))
         shingle_numbers: dict[tuple, int] = {}
-        joined_to = {component: component for component in components}
 
         @cache
         def set_of(node: int) -> set[int]:
             found = shingles(texts[node], self.shingle_words)
             return {shingle_numbers.setdefault(shingle, len(shingle_numbers)) for shingle in found}
 
-        def group_of(row: int) -> int:
-            group = components[row]
-            while joined_to[group] != group:
-                joined_to[group] = joined_to[joined_to[group]]
-                group = joined_to[group]
-            return group
+        def score(left: int, right: int) -> float:
+            own, other = set_of(left), set_of(right)
+            if (len(own), left) > (len(other), right) and self.universe.are_similar(own, other):
+                return len(own & other) / len(own | other)
+            return 0.0
+
+        return score
+
+
+def _candidates(tile: pa.Table) -> Iterator[tuple[int, int]]:
+    """Each probing node of a tile with each node on the lists that it probes, once."""
+    nodes, lists, asks = (tile[name].to_pylist() for name in ("node", "lists", "asks"))
+    listed = defaultdict(list)
+    for row in np.flatnonzero(np.logical_not(asks)).tolist():
+        for name in lists[row]:
+            listed[name].append(nodes[row])
+    for row in np.flatnonzero(asks).tolist():
+        for other in set().union(*(listed[name] for name in lists[row])):
+            yield nodes[row], other
+
 
-        listed = defaultdict(list)
-        for row in np.flatnonzero(np.logical_not(asks)).tolist():
-            for name in lists[row]:
-                listed[name].append(row)
-
-        left, right = [], []
-        for row in np.flatnonzero(asks).tolist():
-            for other in set().union(*(listed[name] for name in lists[row])):
-                if group_of(row) == group_of(other):
-                    continue
-                own_set, other_set = set_of(nodes[row]), set_of(nodes[other])
-                is_larger = (len(own_set), nodes[row]) > (len(other_set), nodes[other])
-                if is_larger and self.universe.are_similar(own_set, other_set):
-                    joined_to[group_of(row)] = group_of(other)
-                    left.append(nodes[row])
-                    right.append(nodes[other])
-        return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
+def _as_table(rows: list[tuple], **types: pa.DataType) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(types.items())))
 
 
 def _mark_shared(found: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 from unittest import mock
 
@@ -9,21 +10,28 @@ import pytest
 
 from panelwright.llm import jaccard_join, parcels, segment_tasks
 from panelwright.llm.components import connected_components
-from panelwright.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from panelwright.llm.jaccard_join import drop_near_duplicates, similarity_groups, similarity_join
 from tests.llm.support import assert_clashing_columns_survive, documents, edited, odd_rows, with_clashing_columns, words
 from tests.support import configured, rows, table
 
 
-def brute_force(corpus: list[tuple], width: int, similarity: float) -> list[tuple]:
+def shingle_sets(corpus: list[tuple], width: int) -> list[set]:
     split = [(text or "").encode().lower().split() for _, text in corpus]
-    sets = [{tuple(w[s : s + width]) for s in range(max(len(w) - width, 0) + 1)} if w else set() for w in split]
+    return [{tuple(w[s : s + width]) for s in range(max(len(w) - width, 0) + 1)} if w else set() for w in split]
+
+
+def linked_rows(sets: list[set], similarity: float) -> list[tuple]:
+    overlapping = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] & sets[b])
+    shares = ((a, b, Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b]))) for a, b in overlapping)
+    return [(a, b, float(share)) for a, b, share in shares if share >= Fraction(str(similarity))]
+
+
+def brute_force(corpus: list[tuple], width: int, similarity: float) -> list[tuple]:
+    sets = shingle_sets(corpus, width)
     groups = [{row} for row in range(len(corpus))]
-    least, out_of = Fraction(str(similarity)).as_integer_ratio()
-    for a, b in combinations(range(len(corpus)), 2):
-        common = len(sets[a] & sets[b])
-        if common and common * out_of >= least * (len(sets[a]) + len(sets[b]) - common):
-            for row in (joined := groups[a] | groups[b]):
-                groups[row] = joined
+    for a, b, _ in linked_rows(sets, similarity):
+        for row in (joined := groups[a] | groups[b]):
+            groups[row] = joined
     names = [min((corpus[row][0] for row in group if corpus[row][0] is not None), default=None) for group in groups]
     return sorted(zip((doc for doc, _ in corpus), map(len, sets), names), key=repr)
 
@@ -69,6 +77,40 @@ def test_the_index_alone_finds_every_link(spark):
     assert outcome(result) == brute_force(corpus, 2, 0.85)
 
 
+def test_the_join_gives_each_link_between_texts_once_and_counts_those_of_each_row(spark, monkeypatch):
+    texts = families(random.Random(11), 60)
+    corpus = [*enumerate(texts), *odd_rows(1_000), *odd_rows(2_000), (200, texts[200]), (None, texts[150].upper())]
+    corpus.append((0, texts[-1]))
+    monkeypatch.setattr(jaccard_join, "VERIFY_BLOCK_BYTES", 4_000)
+    pairs, members = similarity_join(with_clashing_columns(documents(spark, corpus), "n_links"), 2, 0.8)
+
+    def representative(row: int) -> tuple:
+        text = corpus[row][1]
+        ids = [doc for doc, other in corpus if other == text and doc is not None]
+        return min(ids, default=None), sha256(text.encode()).digest()
+
+    sets = shingle_sets(corpus, 2)
+    links, expected = linked_rows(sets, 0.8), set()
+    for a, b, jaccard in links:
+        left, right = sorted(map(representative, (a, b)), key=lambda end: (end[0] is not None, end))
+        if left != right:
+            expected.add((left[0], right[0], left[1], right[1], jaccard))
+    assert len(expected) == 447
+    assert sorted(map(tuple, pairs.collect()), key=repr) == sorted(expected, key=repr)
+
+    counted = [
+        (doc, representative(row)[0] if sets[row] else doc, sum(row in link[:2] for link in links))
+        for row, (doc, _) in enumerate(corpus)
+    ]
+    assert sorted(rows(members, "doc_id", "representative_id", "n_links"), key=repr) == sorted(counted, key=repr)
+    assert_clashing_columns_survive(members)
+
+
+def test_the_join_of_an_empty_table(spark):
+    pairs, members = similarity_join(documents(spark, []))
+    assert not pairs.collect() and not members.collect()
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     run = [f"w{number}" for number in range(40)]
     corpus = [(3, run[:20]), (2, run[:17]), (1, run[:15]), (4, run[20:]), (5, run[20:36])]
