@@ -109,13 +109,13 @@ class Groups:
         ranked = rows.withColumn("rank", F.rank().over(Window.partitionBy(*self.keys).orderBy(order)))
         return ranked.where(F.col("rank") <= places).withColumn("rank", F.col("rank").cast("long"))
 
-    def lag(self, rows: DataFrame, column: str, name: str, *order: Order) -> DataFrame:
+    def lag(self, rows: DataFrame, column: str, name: str, *order: Order, stored: bool = False) -> DataFrame:
         """Add, as ``name``, the value of ``column`` in the preceding row of the group."""
-        return self._neighbour(rows, column, name, order, offset=1)
+        return self._neighbour(rows, column, name, order, offset=1, stored=stored)
 
-    def lead(self, rows: DataFrame, column: str, name: str, *order: Order) -> DataFrame:
+    def lead(self, rows: DataFrame, column: str, name: str, *order: Order, stored: bool = False) -> DataFrame:
         """Add, as ``name``, the value of ``column`` in the following row of the group."""
-        return self._neighbour(rows, column, name, order, offset=-1)
+        return self._neighbour(rows, column, name, order, offset=-1, stored=stored)
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
@@ -133,7 +133,9 @@ class Groups:
             left = left.join(right, self.keys, "left")
         return left
 
-    def _neighbour(self, rows: DataFrame, column: str, name: str, order: Sequence[Order], offset: int) -> DataFrame:
+    def _neighbour(
+        self, rows: DataFrame, column: str, name: str, order: Sequence[Order], offset: int, stored: bool
+    ) -> DataFrame:
         return rows.withColumn(name, F.lag(column, offset).over(Window.partitionBy(*self.keys).orderBy(*order)))
 
 
@@ -208,14 +210,20 @@ class SlicedGroups(Groups):
             joined = joined.join(in_cells.hint("merge"), cells.columns, "left")
         return joined.drop(*salted)
 
-    def _neighbour(self, rows: DataFrame, column: str, name: str, order: Sequence[Order], offset: int) -> DataFrame:
+    def _neighbour(
+        self, rows: DataFrame, column: str, name: str, order: Sequence[Order], offset: int, stored: bool
+    ) -> DataFrame:
         """The neighbour within the piece or, at its end, the value at the facing end of the adjoining piece."""
-        pieces, by_piece = self._pieces(rows, order, stored=False), self._by_piece()
+        pieces, by_piece = self._pieces(rows, order, stored), self._by_piece()
+        cut = pieces.where("_is_cut")
+        if stored:
+            # Both readings of a group that is cut must see the same salts. The other groups have none to keep.
+            cut = materialise(cut)
+            pieces = cut.union(pieces.where("NOT _is_cut"))
         at_edge = F.max_by if offset > 0 else F.min_by
         across_pieces = Window.partitionBy(*self.keys).orderBy("_slice", "_salt")
         handed_over = (
-            pieces.where("_is_cut")
-            .groupBy(*by_piece.keys)
+            cut.groupBy(*by_piece.keys)
             .agg(at_edge(column, "_order").alias("_edge"))
             .select(*by_piece.keys, F.lag("_edge", offset).over(across_pieces).alias("_handed_over"))
         )

@@ -40,7 +40,7 @@ def with_previous_value(
     series = Groups.measure(observations, SERIES)
     if for_sorting and not series.need_slicing:
         values = values.repartitionByRange(*SERIES)
-    return series.lag(values, "obs_value", "prev_value", "time_period", *within_year)
+    return series.lag(values, "obs_value", "prev_value", "time_period", *within_year, stored=True)
 
 
 def with_growth(pairs: DataFrame) -> DataFrame:

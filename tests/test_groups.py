@@ -72,13 +72,14 @@ def test_lag_and_lead_pass_null_values_on(members, groups):
         assert row.after == known.get((row.name, row.position + 1))
 
 
-def test_exactly_one_of_many_copies_follows_the_row_before_them(members, groups):
+@pytest.mark.parametrize("stored", [False, True])
+def test_exactly_one_of_many_copies_follows_the_row_before_them(members, groups, stored):
     expected = Counter(
         (name, value, before)
         for name, values in VALUES.items()
         for value, before in zip(sorted(values), [None, *sorted(values)])
     )
-    assert Counter(rows(groups.lag(members.drop("position"), "value", "before", "value"))) == expected
+    assert Counter(rows(groups.lag(members.drop("position"), "value", "before", "value", stored=stored))) == expected
 
 
 def test_left_join_keeps_an_unmatched_row_once(spark, members, groups):
