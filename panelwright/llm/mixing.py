@@ -2,8 +2,8 @@
 
 Iterative proportional fitting (Deming and Stephan, 1940) scales the cells of the table of token counts to each
 margin in turn until all margins hold. A cell's fitted tokens over those that it has is the probability with which
-its documents are kept. The corpus is handled by DataFrame operations alone and is never shuffled: one aggregation
-counts the cells, and the sample is a filter.
+its documents are kept. The corpus is handled by DataFrame operations alone: one aggregation counts the cells that
+occur, and each document looks its cell up. That shuffles the corpus only if the cells are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -20,13 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.values import constant
-from panelwright.llm.frames import draw, stage
-from panelwright.storage.workspace import scratch_scope
+from panelwright.llm.frames import broadcast_if_small, draw, free_name, per_key, stage
+from panelwright.storage.workspace import scratch_path, scratch_scope
 
 logger = logging.getLogger(__name__)
 
 IDENTITY = ("doc_id", "text")
-MAX_CELLS = 500_000
+# So few cells are searched in an expression, which saves the join.
+INLINE_CELLS = 100
+VALUES_IN_WARNING = 20
 MAX_SWEEPS = 300
 MAX_FACTOR = 1e12
 TOLERANCE = 1e-7
@@ -45,14 +47,13 @@ class Margin:
     """The shares of the tokens that the values of a column should have.
 
     Either give ``shares`` by value, with the key ``None`` for all other values and null; they are scaled to sum to 1
-    over the values that occur. Or let the corpus set them: each of its ``named`` largest values, and the rest
-    together, get a share in proportion to their tokens raised to ``exponent``. 1 changes nothing and 0 levels all.
+    over the values that occur. Or let the corpus set them: each of its values, and null as one more, gets a share in
+    proportion to its tokens raised to ``exponent``. 1 changes nothing and 0 levels all.
     """
 
     column: Column | str
     shares: Mapping[str | None, float] | None = None
     exponent: float = 1.0
-    named: int = 60
 
     def __post_init__(self) -> None:
         if not all(0 <= share < math.inf for share in (self.shares or {}).values()):
@@ -60,16 +61,33 @@ class Margin:
 
     @property
     def value(self) -> Column:
-        return (F.col(self.column) if isinstance(self.column, str) else self.column).cast("string")
+        """The value whose target a row counts towards."""
+        value = (F.col(self.column) if isinstance(self.column, str) else self.column).cast("string")
+        if self.shares is None:
+            return value
+        return F.when(value.isin([F.lit(name).cast("string") for name in self.shares if name is not None]), value)
 
 
 @dataclass(frozen=True)
 class MarginFit:
-    """By value of one margin: the tokens of the corpus, those asked for, and those expected in the sample."""
+    """By value of one margin: the tokens of the corpus, those asked for, and those expected in the sample.
 
-    available: dict[str | None, int]
-    target: dict[str | None, float]
-    expected: dict[str | None, float]
+    ``totals`` has a row for each ``value``. The properties collect its other columns.
+    """
+
+    totals: DataFrame
+
+    @property
+    def available(self) -> dict[str | None, int]:
+        return dict(self.totals.select("value", "available").collect())
+
+    @property
+    def target(self) -> dict[str | None, float]:
+        return dict(self.totals.select("value", "target").collect())
+
+    @property
+    def expected(self) -> dict[str | None, float]:
+        return dict(self.totals.select("value", "expected").collect())
 
 
 def word_count() -> Column:
@@ -88,8 +106,10 @@ def cue_topic(cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
+    """The ``probability`` of each ``cell`` that occurs, in a table that goes with the enclosing scratch scope."""
+
     cell: Column
-    probabilities: list[float]
+    probabilities: DataFrame
     fits: list[MarginFit]
 
     @classmethod
@@ -107,101 +127,90 @@ class Mixture:
         columns = [f"margin_{number}" for number in range(len(margins))]
         values = documents.select(*(margin.value for margin in margins), tokens).toDF(*columns, "tokens")
 
+        path = scratch_path(documents.sparkSession, "mixture")
         with scratch_scope(documents.sparkSession):
-            counts = stage(values.groupBy(*columns).agg(F.sum("tokens").alias("tokens")))
-            names = [_names(counts, column, margin) for column, margin in zip(columns, margins)]
-            size = math.prod(len(own) for own in names)
-            if size > MAX_CELLS:
-                raise ValueError(f"The margins name {size} combinations of values, and {MAX_CELLS} is the most.")
-            places = [_place(F.col(column), own) for column, own in zip(columns, names)]
-            pooled = counts.groupBy(_cell(places, names), F.array(*places)).agg(F.sum("tokens")).collect()
-
-        available = {tuple(cell): count for _, cell, count in sorted(pooled)}
-        budget = token_share * sum(available.values())
-        targets = [_targets(margin, names[axis], _sums(available, axis), budget) for axis, margin in enumerate(margins)]
-        raked = _rake(available, targets, token_share)
-        probabilities = [0.0] * size
-        for number, cell, _ in pooled:
-            probabilities[number] = raked[tuple(cell)]
-
-        expected = {cell: raked[cell] * count for cell, count in available.items()}
-        fits = [
-            _report(own, _sums(available, axis), targets[axis], _sums(expected, axis)) for axis, own in enumerate(names)
-        ]
-        places = [_place(margin.value, own) for margin, own in zip(margins, names)]
-        return cls(_cell(places, names), probabilities, fits)
+            cells = counts = stage(values.groupBy(*columns).agg(F.sum("tokens").alias("tokens")))
+            for column, margin in zip(columns, margins):
+                targets = _targets(counts, column, margin, token_share)
+                cells = cells.join(targets, F.col(column).eqNullSafe(F.col("value"))).drop("value")
+            cells = stage(cells.withColumn("factor", F.lit(float(token_share))))
+            fitted = stage(_rake(cells, columns), path)
+
+        probabilities = broadcast_if_small(fitted.select(F.array(*columns).alias("cell"), "probability"))
+        fits = [_report(fitted, column) for column in columns]
+        return cls(F.array(*(margin.value for margin in margins)), probabilities, fits)
 
     def mark(self, documents: DataFrame, seed: int = 0, identity: Sequence[str] = IDENTITY) -> DataFrame:
         """Add each row's ``probability`` and whether it is ``selected``.
 
         The draw is a hash of the seed and the ``identity`` columns, so it does not depend on partitions or on tasks
         that rerun, and repeated rows share their fate. A row without tokens has the probability of its cell too.
+        A row of a cell that the fitted corpus lacks has the probability 0.
         """
-        marked = documents.withColumn("probability", self._probability())
+        name = free_name(documents)
+        marked = self._with_probability(documents, name).withColumn("probability", F.col(name)).drop(name)
         return marked.withColumn("selected", draw(F.lit(seed), *identity) < F.col("probability"))
 
     def sample(self, documents: DataFrame, seed: int = 0, identity: Sequence[str] = IDENTITY) -> DataFrame:
         """The rows that ``mark`` selects, unchanged."""
-        return documents.where(draw(F.lit(seed), *identity) < self._probability())
-
-    def _probability(self) -> Column:
-        return F.get(constant(self.probabilities, "array<double>"), self.cell)
-
-
-def _names(counts: DataFrame, column: str, margin: Margin) -> list[str | None]:
-    """The values that have a target of their own, after ``None`` for all others."""
-    if margin.shares is not None:
-        return [None, *(name for name in margin.shares if name is not None)]
-    totals = counts.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("tokens").alias("tokens"))
-    return [None, *(row[column] for row in totals.orderBy(F.desc("tokens"), column).take(margin.named))]
-
-
-def _place(value: Column, names: list[str | None]) -> Column:
-    return F.coalesce(F.array_position(constant(names[1:], "array<string>"), value), F.lit(0)).cast("int")
-
-
-def _cell(places: list[Column], names: list[list]) -> Column:
-    number = F.lit(0)
-    for place, own in zip(places, names):
-        number = number * len(own) + place
-    return number
-
-
-def _sums(cells: Mapping[tuple, float], axis: int) -> Counter:
-    sums = Counter()
-    for cell, tokens in cells.items():
-        sums[cell[axis]] += tokens
-    return sums
-
-
-def _targets(margin: Margin, names: list[str | None], available: Counter, budget: float) -> dict[int, float]:
+        name = free_name(documents)
+        return self._with_probability(documents, name).where(draw(F.lit(seed), *identity) < F.col(name)).drop(name)
+
+    def _with_probability(self, documents: DataFrame, name: str) -> DataFrame:
+        few = self.probabilities.take(INLINE_CELLS + 1)
+        if len(few) <= INLINE_CELLS:
+            place = F.array_position(constant([row.cell for row in few], "array<array<string>>"), self.cell)
+            found = F.get(constant([row.probability for row in few], "array<double>"), place.cast("int") - 1)
+        else:
+            matches = self.probabilities.select(F.struct("cell", "probability").alias(name))
+            documents = documents.join(matches, self.cell == F.col(name)["cell"], "left")
+            found = F.col(name)["probability"]
+        return documents.withColumn(name, F.coalesce(found, F.lit(0.0)))
+
+
+def _targets(counts: DataFrame, column: str, margin: Margin, token_share: float) -> DataFrame:
+    """Each ``value`` of a margin with the tokens that the sample should have of it, in ``<column>_target``."""
+    totals = per_key(counts, column, F.sum("tokens")).toDF("value", "available")
     if margin.shares is None:
-        weights = {place: tokens**margin.exponent for place, tokens in available.items() if tokens}
+        weight = F.pow("available", F.lit(margin.exponent))
     else:
-        weights = {place: margin.shares.get(names[place], 0) for place, tokens in available.items() if tokens}
-    total = sum(weights.values()) or 1
-    return {place: budget * weights.get(place, 0) / total for place in available}
-
-
-def _rake(available: dict[tuple, int], targets: list[dict[int, float]], start: float) -> dict[tuple, float]:
-    """Each cell's probability: the product of one factor per margin, but at most 1."""
-    factors = dict.fromkeys(available, start)
-    probabilities = dict(factors)
+        given = [{"name": name, "share": float(share)} for name, share in margin.shares.items()]
+        listed = constant(given, "array<struct<name string, share double>>")
+        shares = counts.sparkSession.range(1).select(F.inline(listed))
+        totals = totals.join(F.broadcast(shares), F.col("value").eqNullSafe(F.col("name")), "left")
+        weight = F.col("share")
+    weighted = totals.withColumn("weight", F.when(F.col("available") > 0, weight))
+    whole = weighted.agg((F.sum("available") * token_share).alias("budget"), F.sum("weight").alias("total"))
+    target = F.coalesce(F.try_divide(F.col("budget") * F.col("weight"), F.col("total")), F.lit(0.0))
+    return weighted.crossJoin(F.broadcast(whole)).select("value", target.alias(f"{column}_target"))
+
+
+def _rake(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each cell's ``probability``: the product of one factor per margin, but at most 1."""
+    known = cells.collect()
+    factors = [cell.factor for cell in known]
     for _ in range(MAX_SWEEPS):
-        before = probabilities
-        for axis, target in enumerate(targets):
-            reached = _sums({cell: probabilities[cell] * tokens for cell, tokens in available.items()}, axis)
-            scale = {place: target[place] / tokens if tokens else 0 for place, tokens in reached.items()}
-            factors = {cell: min(factor * scale[cell[axis]], MAX_FACTOR) for cell, factor in factors.items()}
-            probabilities = {cell: min(factor, 1.0) for cell, factor in factors.items()}
-        if all(abs(probabilities[cell] - before[cell]) <= TOLERANCE for cell in available):
+        before = factors
+        for column in columns:
+            reached = Counter()
+            for cell, factor in zip(known, factors):
+                reached[cell[column]] += min(factor, 1.0) * cell.tokens
+            scales = (reached[cell[column]] and cell[f"{column}_target"] / reached[cell[column]] for cell in known)
+            factors = [min(factor * scale, MAX_FACTOR) for factor, scale in zip(factors, scales)]
+        if all(abs(min(new, 1.0) - min(old, 1.0)) <= TOLERANCE for new, old in zip(factors, before)):
             break
-    return probabilities
+    raked = [cell.asDict() | {"probability": min(factor, 1.0)} for cell, factor in zip(known, factors)]
+    kind = cells.withColumn("probability", F.lit(0.0)).schema.simpleString()
+    return cells.sparkSession.range(1).select(F.inline(constant(raked, f"array<{kind}>")))
 
 
-def _report(names: list[str | None], available: Counter, target: dict[int, float], expected: Counter) -> MarginFit:
-    missed = [names[place] for place in target if not math.isclose(expected[place], target[place], rel_tol=0.01)]
-    if missed:
-        logger.warning("The corpus cannot meet the targets for %s", missed)
-    by_name = ({names[place]: tokens[place] for place in available} for tokens in (available, target, expected))
-    return MarginFit(*by_name)
+def _report(fitted: DataFrame, column: str) -> MarginFit:
+    totals = fitted.groupBy(F.col(column).alias("value")).agg(
+        F.sum("tokens").alias("available"),
+        F.max(f"{column}_target").alias("target"),
+        F.sum(F.col("probability") * F.col("tokens")).alias("expected"),
+    )
+    missed = totals.where("abs(expected - target) > 0.01 * greatest(expected, target)")
+    if first := [row.value for row in missed.orderBy(F.desc("target"), "value").take(VALUES_IN_WARNING)]:
+        logger.warning("The corpus cannot meet %d of a margin's targets, such as those for %s", missed.count(), first)
+    return MarginFit(totals)

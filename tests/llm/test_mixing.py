@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelwright.llm.mixing import Margin, Mixture, cue_topic
+from panelwright.llm.settings import mixing_margins
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, with_clashing_columns
 from tests.support import physical_plan, rows, table
 
@@ -50,10 +51,41 @@ def test_a_scarce_source_is_kept_whole_and_an_unwanted_one_dropped(spark, caplog
     assert "['small']" in caplog.text
 
 
-def test_an_exponent_flattens_the_corpus_and_pools_its_small_values(spark):
+def test_an_exponent_flattens_the_corpus(spark):
     corpus = [(doc, "a " * tokens, name, None) for doc, (name, tokens) in enumerate(zip("abcd", [900, 400, 60, 40]))]
-    mixture = Mixture.fit(table(spark, corpus, CORPUS), [Margin("source", exponent=0.5, named=2), Margin("lang")], 0.3)
-    assert mixture.fits[0].expected == pytest.approx({"a": 210, "b": 140, None: 70})
+    mixture = Mixture.fit(table(spark, corpus, CORPUS), [Margin("source", exponent=0.5), Margin("lang")], 0.3)
+    roots = shares(Counter(a=30, b=20, c=60**0.5, d=40**0.5))
+    assert mixture.fits[0].target == pytest.approx({name: 420 * share for name, share in roots.items()})
+    expected = Counter(mixture.fits[0].expected)
+    assert expected.total() == pytest.approx(420, rel=1e-3)
+    # The smallest source is asked for 41.5 tokens, which is more than it has.
+    assert expected.pop("d") == 40
+    assert shares(expected) == pytest.approx(shares(Counter(a=30, b=20, c=60**0.5)))
+
+
+def test_each_of_a_thousand_sources_has_its_own_target(spark):
+    corpus = [(0, "a " * 999, "hot", "en"), *((doc, "a b", f"site{doc}", "en") for doc in range(1, 999))]
+    corpus.append((999, "a b", None, "en"))
+    documents = table(spark, corpus, CORPUS)
+    marked = rows(Mixture.fit(documents, mixing_margins(), 0.6).mark(documents), "source", "text", "probability")
+    expected = Counter({name: probability * len(text.split()) for name, text, probability in marked})
+    roots = Counter({name: len(text.split()) ** 0.5 for _, text, name, _ in corpus})
+    assert len(marked) == len(corpus) and expected.total() == pytest.approx(0.6 * 2_997)
+    assert shares(expected)["hot"] == pytest.approx(0.0219, abs=1e-4)
+    assert shares(expected) == pytest.approx(shares(roots))
+
+
+def test_many_cells_are_joined_to_odd_rows_without_losing_or_repeating_any(spark):
+    names = [None, "", "null", *(f"name{number}" for number in range(200))]
+    corpus = [(doc, "a b", *pair) for doc, name in enumerate(names) for pair in ((name, None), (None, name))]
+    documents = with_clashing_columns(table(spark, corpus, CORPUS), "probability", "cell")
+    mixture = Mixture.fit(documents, [Margin("source"), Margin("lang")], 0.5)
+    marked, sample = mixture.mark(documents), mixture.sample(documents)
+    assert [probability for (probability,) in rows(marked, "probability")] == pytest.approx([0.5] * len(corpus))
+    assert sample.columns == documents.columns and rows(sample, "doc_id") == rows(marked.where("selected"), "doc_id")
+    assert_clashing_columns_survive(marked)
+    assert not any(step in physical_plan(sample) for step in ("Exchange hashpartitioning", "Python"))
+    assert rows(mixture.mark(table(spark, [(0, "a", "new", "en")], CORPUS)), "probability", "selected") == [(0, False)]
 
 
 def test_odd_rows_are_drawn_alike_however_they_are_partitioned(spark):
