@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 import math
 import operator
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelwright.functions.values import constant
 from panelwright.llm.frames import broadcast_if_small, draw, free_name, per_key, stage
+from panelwright.llm.raking import rake
 from panelwright.storage.workspace import scratch_path, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -29,9 +29,6 @@ IDENTITY = ("doc_id", "text")
 # So few cells are searched in an expression, which saves the join.
 INLINE_CELLS = 100
 VALUES_IN_WARNING = 20
-MAX_SWEEPS = 300
-MAX_FACTOR = 1e12
-TOLERANCE = 1e-7
 
 # Strings that give away what a text is about. The first topic with a cue in the text wins.
 TOPIC_CUES = {
@@ -133,8 +130,7 @@ class Mixture:
             for column, margin in zip(columns, margins):
                 targets = _targets(counts, column, margin, token_share)
                 cells = cells.join(targets, F.col(column).eqNullSafe(F.col("value"))).drop("value")
-            cells = stage(cells.withColumn("factor", F.lit(float(token_share))))
-            fitted = stage(_rake(cells, columns), path)
+            fitted = stage(rake(cells, columns, token_share), path)
 
         probabilities = broadcast_if_small(fitted.select(F.array(*columns).alias("cell"), "probability"))
         fits = [_report(fitted, column) for column in columns]
@@ -185,25 +181,6 @@ def _targets(counts: DataFrame, column: str, margin: Margin, token_share: float)
     return weighted.crossJoin(F.broadcast(whole)).select("value", target.alias(f"{column}_target"))
 
 
-def _rake(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each cell's ``probability``: the product of one factor per margin, but at most 1."""
-    known = cells.collect()
-    factors = [cell.factor for cell in known]
-    for _ in range(MAX_SWEEPS):
-        before = factors
-        for column in columns:
-            reached = Counter()
-            for cell, factor in zip(known, factors):
-                reached[cell[column]] += min(factor, 1.0) * cell.tokens
-            scales = (reached[cell[column]] and cell[f"{column}_target"] / reached[cell[column]] for cell in known)
-            factors = [min(factor * scale, MAX_FACTOR) for factor, scale in zip(factors, scales)]
-        if all(abs(min(new, 1.0) - min(old, 1.0)) <= TOLERANCE for new, old in zip(factors, before)):
-            break
-    raked = [cell.asDict() | {"probability": min(factor, 1.0)} for cell, factor in zip(known, factors)]
-    kind = cells.withColumn("probability", F.lit(0.0)).schema.simpleString()
-    return cells.sparkSession.range(1).select(F.inline(constant(raked, f"array<{kind}>")))
-
-
 def _report(fitted: DataFrame, column: str) -> MarginFit:
     totals = fitted.groupBy(F.col(column).alias("value")).agg(
         F.sum("tokens").alias("available"),

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from panelwright.llm import raking
 from panelwright.llm.mixing import Margin, Mixture, cue_topic
 from panelwright.llm.settings import mixing_margins
 from tests.llm.support import ODD_TEXTS, assert_clashing_columns_survive, with_clashing_columns
@@ -88,6 +89,43 @@ def test_many_cells_are_joined_to_odd_rows_without_losing_or_repeating_any(spark
     assert rows(mixture.mark(table(spark, [(0, "a", "new", "en")], CORPUS)), "probability", "selected") == [(0, False)]
 
 
+def test_thousands_of_given_shares_are_fitted_without_collecting_the_cells(spark, monkeypatch):
+    sizes = {"source": 2_000, "lang": 60, "topic": 4}
+    values = "string(id % 2000)", "string(pmod(hash(id), 60))", "string(id div 6000)"
+    documents = spark.range(24_000).selectExpr(*values).toDF(*sizes)
+    weights = [Counter({str(value): 2 + value // (size // 2) for value in range(size)}) for size in sizes.values()]
+    collect = type(documents).collect
+
+    def collect_few(frame):
+        found = collect(frame)
+        assert len(found) < 200
+        return found
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(documents), "collect", collect_few)
+        mixture = Mixture.fit(documents, [Margin(*pair) for pair in zip(sizes, weights)], 0.25, F.lit(1))
+        marked = mixture.mark(documents, identity=list(sizes))
+    for column, own in zip(sizes, weights):
+        reached = dict(rows(marked.groupBy(column).agg((F.sum("probability") / 6_000).alias("share"))))
+        assert reached == pytest.approx(shares(own), rel=1e-5)
+
+
+def test_a_table_too_large_for_one_task_is_raked_to_the_same_probabilities(spark, monkeypatch):
+    tokens = {"a": (900, 320), "b": (400, 130), None: (60, 20), "scarce": (3, 1), "unwanted": (9, 9), "blank": (0, 0)}
+    corpus = [(0, "a " * count, name, lang) for name, own in tokens.items() for lang, count in zip(["en", None], own)]
+    documents = table(spark, corpus, CORPUS)
+    sources = Margin("source", {"a": 40, "b": 30, None: 5, "scarce": 2, "unwanted": 0, "blank": 1})
+
+    def probabilities():
+        marked = Mixture.fit(documents, [sources, Margin("lang", exponent=0.5)], 0.3).mark(documents)
+        return {(row.source, row.lang): row.probability for row in marked.collect()}
+
+    in_one_task = probabilities()
+    assert [in_one_task[name, "en"] for name in ("scarce", "unwanted", "blank")] == [1, 0, 0]
+    monkeypatch.setattr(raking, "ONE_TASK_CELLS", 3)
+    assert probabilities() == pytest.approx(in_one_task, abs=1e-12)
+
+
 def test_odd_rows_are_drawn_alike_however_they_are_partitioned(spark):
     corpus = [(doc or None, text, None, "en") for doc in range(8) for text in ODD_TEXTS] * 2
     documents = with_clashing_columns(table(spark, corpus, CORPUS), "probability", "tokens", "margin_0")
