@@ -76,11 +76,12 @@ def count_rows(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return union_batches(*counts)
 
 
-def export(datasets: Mapping[str, DataFrame], output_dir: str) -> list[Output]:
+def export(datasets: Mapping[str, DataFrame], output_dir: str, compression: str = "none") -> list[Output]:
     """Write each dataset to ``<name>.json`` and ``<name>.csv`` in ``output_dir``, touching no other path.
 
     All paths are checked, and all datasets computed, before the first write, so a data error leaves
     earlier output as it was. After a stop partway, a rerun replaces whatever was written.
+    ``compression`` applies to the part files inside those folders.
     """
     spark = next(iter(datasets.values())).sparkSession
     paths = {(name, file_format): f"{output_dir}/{name}.{file_format}" for name in datasets for file_format in WRITERS}
@@ -92,7 +93,7 @@ def export(datasets: Mapping[str, DataFrame], output_dir: str) -> list[Output]:
 
     def write(target: tuple[str, str]) -> Output:
         (name, file_format), written = target, Observation()
-        WRITERS[file_format](computed[name].observe(written, F.count("*").alias("n_rows")), paths[target])
+        WRITERS[file_format](computed[name].observe(written, F.count("*").alias("n_rows")), paths[target], compression)
         return Output(name, file_format, paths[target], computed[name].schema, written.get["n_rows"])
 
     with scratch_scope(spark):

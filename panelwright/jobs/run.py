@@ -144,6 +144,7 @@ def run(
     shock: Shock = Shock(),
     strict: bool = False,
     audit_dir: str | None = None,
+    compression: str = "none",
 ) -> RunReport:
     """Write ``growth_rates``, ``covid_impact`` and ``rankings`` to ``output_dir``, each as JSON and as CSV.
 
@@ -151,6 +152,7 @@ def run(
     folder under ``audit_dir`` (default: scratch space that lasts as long as the application). With
     ``strict``, a failed delivery or a record without an indicator, a year or a value raises
     ``DataError`` instead. Having no records always does. Either way nothing is exported.
+    For a large run, pass ``gzip`` as the ``compression`` of the exported files.
     """
     run_dir, lower_ids = _new_run_dir(spark, audit_dir), lower_is_better_ids(lower_is_better)
     ingestion = source.ingest(periods, run_dir).save(f"{run_dir}/landed")
@@ -165,5 +167,6 @@ def run(
 
     unused = save_table(set_aside(ingestion.kept), f"{run_dir}/set_aside")
     polarity = lower_ids if len(lower_ids) <= SHORT_LIST_ROWS else lower_is_better
-    outputs = results.export(results.analyse(ingestion.records, ingestion.arrival, polarity, shock), output_dir)
+    datasets = results.analyse(ingestion.records, ingestion.arrival, polarity, shock)
+    outputs = results.export(datasets, output_dir, compression)
     return RunReport(intake, outputs, run_dir, ingestion, unused)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwright.functions.values import as_column
-from panelwright.operators import slicing
+from panelwright.operators import slicing, tasks
 from panelwright.storage.workspace import materialise
 
 SLICE_SETTING = "spark.panelwright.sliceRows"
@@ -77,7 +77,7 @@ class Groups:
         top_counts = sampled.rollup("group").count().orderBy(F.desc("count")).take(2)
         total, largest = [math.ceil(row["count"] / fraction) for row in top_counts] or (0, 0)
 
-        partitions = slicing.shuffle_partitions(spark)
+        partitions = max(slicing.shuffle_partitions(spark), tasks.tasks_needed(spark, total) or 0)
         share_of_core = total // min(partitions, spark.sparkContext.defaultParallelism)
         slice_rows = fixed_size or max(SMALL_GROUP_ROWS // 2, total // (slicing.SLICES_PER_PARTITION * partitions))
         tolerable = fixed_size or max(2 * slice_rows, min(share_of_core, HUGE_GROUP_ROWS))
@@ -87,6 +87,10 @@ class Groups:
         """Finer groups of the same table. None is larger than these, so they need no new measurement."""
         return replace(self, keys=[*self.keys, *more_keys])
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Deal whole groups out to as many tasks as their rows need, ahead of a window over them."""
+        return tasks.by_hash(rows, self.total, *self.keys)
+
     def slicer(self, *order: Order) -> slicing.Slicer:
         return slicing.Slicer(self.keys, order, self.slice_rows, self.total)
 
@@ -125,7 +129,7 @@ class Groups:
     def attach_median(self, rows: DataFrame, value: Order, name: str, *, stored: bool = False) -> DataFrame:
         """Add the group's exact median of ``value``. For a further step, the result counts as ``stored``."""
         lower, upper = (middle.over(Window.partitionBy(*self.keys)) for middle in _middle_values(value))
-        return self.rank(rows, value).select(*rows.columns, ((lower + upper) / 2).alias(name))
+        return self.rank(self.spread(rows), value).select(*rows.columns, ((lower + upper) / 2).alias(name))
 
     def left_join(self, left: DataFrame, *rights: DataFrame) -> DataFrame:
         """Left-join each of ``rights`` on the keys, where these are the groups of the right sides."""
@@ -149,6 +153,10 @@ class SlicedGroups(Groups):
 
     need_slicing = True
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """These groups must not be dealt out whole, so the rows stay where they are."""
+        return rows
+
     def rank(self, rows: DataFrame, *order: Order, bounds_of: str | None = None, stored: bool = False) -> DataFrame:
         """A row's rank within its slice, plus the number of rows in the slices before."""
         pieces, totals = self._pieces(rows, order, stored), _totals(bounds_of)
@@ -164,7 +172,8 @@ class SlicedGroups(Groups):
             .agg(*(total.alias(name) for name, total in totals.items()))
             .select(*self.keys, "_slice", of_group.alias("_of_group"))
         )
-        within_pieces = self._by_piece().rank(pieces, *order, bounds_of=bounds_of)
+        by_piece = self._by_piece()
+        within_pieces = by_piece.rank(by_piece.spread(pieces), *order, bounds_of=bounds_of)
         # There are at most three slices per cut point, and at most MAX_CUTS of those.
         joined = within_pieces.join(F.broadcast(slices), [*self.keys, "_slice"], "left")
         overall = {name: F.coalesce(f"_of_group.{name}", name) for name in totals}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwright.functions.values import finite, percent_change
+from panelwright.operators import tasks
 from panelwright.operators.groups import Groups
 from panelwright.operators.panel import along_series, year_before
 from panelwright.operators.screening import SERIES_FAULTS, usable, with_years
@@ -39,7 +40,9 @@ def with_previous_value(
     within_year = arrival or ("obs_value", "ref_area_name", "indicator_name")
     series = Groups.measure(observations, SERIES)
     if for_sorting and not series.need_slicing:
-        values = values.repartitionByRange(*SERIES)
+        values = tasks.by_range(values, series.total, *SERIES)
+    else:
+        values = series.spread(values)
     return series.lag(values, "obs_value", "prev_value", "time_period", *within_year, stored=True)
 
 

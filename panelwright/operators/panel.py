@@ -59,10 +59,11 @@ def latest_values_by_series(observations: DataFrame) -> DataFrame:
     Repeats are dropped within the sort by series. If some series is too heavily repeated for
     one task, they are collapsed by aggregation after all.
     """
-    if Groups.measure(observations, SERIES).need_slicing:
+    series = Groups.measure(observations, SERIES)
+    if series.need_slicing:
         return latest_values(observations)
     next_year = F.lead("time_period").over(Window.partitionBy(*SERIES).orderBy("time_period", "obs_id"))
-    ordered = with_years(observations, ALL_FAULTS).withColumn("next_year", next_year)
+    ordered = series.spread(with_years(observations, ALL_FAULTS)).withColumn("next_year", next_year)
     return ordered.where("next_year IS DISTINCT FROM time_period").select(*KEY, "obs_value")
 
 

@@ -31,7 +31,7 @@ def ranked_records(observations: DataFrame, lower_is_better: Polarity = None, *,
     """
     records = with_polarity(with_years(observations, RANKING_FAULTS, strict=strict), lower_is_better)
     sections = Groups.measure(observations, SECTION)
-    return sections.rank(records, best_first("obs_value"), bounds_of="obs_value", stored=True)
+    return sections.rank(sections.spread(records), best_first("obs_value"), bounds_of="obs_value", stored=True)
 
 
 def with_section_bounds(observations: DataFrame) -> DataFrame:

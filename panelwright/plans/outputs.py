@@ -17,8 +17,16 @@ from panelwright.storage.workspace import materialise
 
 def _run_and_read_back(tables: Tables, source: Source, name: str) -> DataFrame:
     spark, settings = tables.spark, Settings(tables.spark)
-    folder, polarity = settings.store_path(name), tables.indicators
-    report = run(spark, source, folder, periods=settings.periods, lower_is_better=polarity, audit_dir=f"{folder}/audit")
+    folder = settings.store_path(name)
+    report = run(
+        spark,
+        source,
+        folder,
+        periods=settings.periods,
+        lower_is_better=tables.indicators,
+        audit_dir=f"{folder}/audit",
+        compression=settings.export_compression,
+    )
     return results.read_headlines(spark, report.outputs)
 
 
@@ -36,9 +44,10 @@ def offline_run_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three analyses of the stored observations as JSON and CSV, and list what was written."""
-    tables = Tables(spark, data_dir)
+    tables, settings = Tables(spark, data_dir), Settings(spark)
     datasets = results.analyse(tables.observations, ["obs_id"], tables.indicators)
-    return results.manifest(spark, results.export(datasets, Settings(spark).store_path("export_results")))
+    outputs = results.export(datasets, settings.store_path("export_results"), settings.export_compression)
+    return results.manifest(spark, outputs)
 
 
 def export_panel_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ class Settings:
     def jobless_id(self) -> str:
         return self._get("joblessIndicator", JOBLESS_ID)
 
+    @property
+    def export_compression(self) -> str:
+        """The codec of exported part files; ``none`` for plain text."""
+        return self._get("exportCompression", "gzip")
+
     @property
     def endpoint(self) -> str:
         if not self._get("endpoint"):

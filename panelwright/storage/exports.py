@@ -1,7 +1,8 @@
 """JSON and CSV exports that survive a round trip, and the readers that go with them.
 
 An export is a folder of part files written in parallel. Writing replaces an earlier export at the
-same path, and refuses a path that holds anything else.
+same path, and refuses a path that holds anything else. As text, a panel is many times its size as a
+table, so the writers take a ``compression`` such as ``gzip``; the readers tell it from the file names.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from panelwright.functions.values import finite, without_nan
 from panelwright.storage.workspace import list_names
 
+RECORDS_PER_FILE = 500_000
 RECORDS_PER_ARRAY_FILE = 5_000
 
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
@@ -63,19 +65,27 @@ def _json_ready(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in _doubles(rows)})
 
 
-def write_json(rows: DataFrame, path: str) -> None:
+def _packing(compression: str) -> dict[str, str]:
+    """One task must read the whole of a compressed file, or of CSV with quoted line breaks, so files are kept small.
+
+    Names repeat in every record, so even the fastest level of compression removes most of the bytes.
+    """
+    return {"maxRecordsPerFile": str(RECORDS_PER_FILE), "compression": compression, "zlib.compress.level": "BEST_SPEED"}
+
+
+def write_json(rows: DataFrame, path: str, compression: str = "none") -> None:
     """One UTF-8 object per line, every member present, with null for missing and non-finite numbers."""
-    replace_output(_json_ready(rows), path, "json", **_EXPLICIT_NULLS)
+    replace_output(_json_ready(rows), path, "json", **_EXPLICIT_NULLS, **_packing(compression))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).options(mode="FAILFAST").json(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
     """UTF-8 with a header in each file. Null, NaN and empty text are empty cells; infinity is kept."""
     cells = rows.withColumns({name: without_nan(name) for name in _doubles(rows)})
-    replace_output(cells, path, "csv", emptyValue="", **_CSV_DIALECT)
+    replace_output(cells, path, "csv", emptyValue="", **_CSV_DIALECT, **_packing(compression))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_csv_has_a_header_in_each_file_and_reads_in_another_parser(spark, tmp_pa
     assert sorted(lines) == sorted([row[0], str(row[1]), "", ""] for row in written)
 
 
+def test_a_large_partition_becomes_csv_files_that_several_tasks_can_read(spark, tmp_path):
+    exports.write_csv(spark.range(600_000, numPartitions=1), str(tmp_path))
+    parts = [text.splitlines() for text in texts_of(tmp_path)]
+    assert [(part[0], len(part) - 1) for part in parts] == [("id", 500_000), ("id", 100_000)]
+    assert [int(line) for part in parts for line in part[1:]] == list(range(600_000))
+    assert exports.read_csv(spark, str(tmp_path), "id bigint").count() == 600_000
+
+
 def test_an_earlier_export_is_replaced(spark, tmp_path):
     exports.write_json(spark.range(10), str(tmp_path))
     exports.write_json(spark.range(1), str(tmp_path))
