@@ -134,10 +134,16 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Like ``materialise``, for rows that will be read whole and must keep their partitions and order."""
+    """Like ``materialise``, for rows that will be read whole and must keep their partitions and order.
+
+    The shuffles that led to them are released at once. Spark would keep them on disk until a garbage collection.
+    """
     shared_root(rows.sparkSession)
-    stored = rows.checkpoint()
+    # A new DataFrame runs shuffles of its own, so the caller's can still be used afterwards.
+    own = rows.select("*")
+    stored = own.checkpoint()
     _adopt(rows.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    own.rdd.cleanShuffleDependencies(blocking=True)
     return stored
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import json
 import re
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -13,7 +15,7 @@ from panelwright.jobs import results
 from panelwright.operators.groups import SLICE_SETTING, Groups
 from panelwright.plans.registry import all_queries
 from panelwright.schema import KEY
-from panelwright.storage.exports import in_order
+from panelwright.storage.exports import in_order, write_json
 from tests.support import configured, data_folder, physical_plan, record, rows
 
 QUERIES = all_queries()
@@ -84,3 +86,21 @@ def test_slices_of_a_large_group_are_ranked_in_small_tasks(spark):
         ranked = Groups.measure(members, ["name"]).rank(members, "value")
         assert 24 in shuffle_widths(ranked)
         assert rows(ranked, "value", "rank") == [(value, value + 1) for value in range(480)]
+
+
+def test_the_shuffles_of_the_analyses_have_left_the_disk_when_an_export_is_written(spark, data, tmp_path):
+    folders = [str(folder) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    def look_and_write(*arguments):
+        left_over.append(shuffle_files() - earlier)
+        write_json(*arguments)
+
+    datasets = results.analyse(Tables(spark, data).observations, ["obs_id"])
+    earlier, left_over = shuffle_files(), []
+    with mock.patch.dict(results.WRITERS, json=look_and_write):
+        results.export(datasets, str(tmp_path))
+    assert left_over == [set()] * 3
+    assert len(datasets["rankings"].collect()) == len(RECORDS)
