@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelwright import Tables
 from panelwright.jobs import results
@@ -104,3 +105,11 @@ def test_the_shuffles_of_the_analyses_have_left_the_disk_when_an_export_is_writt
         results.export(datasets, str(tmp_path))
     assert left_over == [set()] * 3
     assert len(datasets["rankings"].collect()) == len(RECORDS)
+
+
+def test_no_task_reads_back_the_whole_csv_of_a_large_input_split(spark, tmp_path):
+    landed = spark.range(600_000, numPartitions=1).select(F.col("id").alias("obs_id"), F.lit("a\nb").alias("ref_area"))
+    landed.write.parquet(f"{tmp_path}/observations.parquet")
+    read_back = QUERIES["export_panel_csv"](spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    per_task = read_back.groupBy("task", "ref_area").count()
+    assert rows(per_task, "ref_area", "count") == [("a\nb", 100_000), ("a\nb", 500_000)]
