@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelwright.errors import DataError
 from panelwright.functions.periods import in_years, is_year
 from panelwright.functions.values import finite
+from panelwright.operators import tasks
 from panelwright.operators.catalogue import if_short
 from panelwright.operators.groups import Groups
 from panelwright.operators.screening import ALL_FAULTS, with_years
@@ -57,11 +58,11 @@ def latest_values_by_series(observations: DataFrame) -> DataFrame:
     """The same panel as ``latest_values``, for analyses along series, which then need no shuffle of their own.
 
     Repeats are dropped within the sort by series. If some series is too heavily repeated for
-    one task, they are collapsed by aggregation after all.
+    one task, they are collapsed by aggregation after all, and the series are dealt out afterwards.
     """
     series = Groups.measure(observations, SERIES)
     if series.need_slicing:
-        return latest_values(observations)
+        return tasks.by_hash(latest_values(observations), series.total, *SERIES)
     next_year = F.lead("time_period").over(Window.partitionBy(*SERIES).orderBy("time_period", "obs_id"))
     ordered = series.spread(with_years(observations, ALL_FAULTS)).withColumn("next_year", next_year)
     return ordered.where("next_year IS DISTINCT FROM time_period").select(*KEY, "obs_value")

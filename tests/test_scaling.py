@@ -113,3 +113,11 @@ def test_no_task_reads_back_the_whole_csv_of_a_large_input_split(spark, tmp_path
     read_back = QUERIES["export_panel_csv"](spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
     per_task = read_back.groupBy("task", "ref_area").count()
     assert rows(per_task, "ref_area", "count") == [("a\nb", 100_000), ("a\nb", 500_000)]
+
+
+def test_one_much_repeated_record_does_not_cost_the_series_their_small_tasks(spark, data, tmp_path):
+    repeated = data_folder(tmp_path, observations=RECORDS + RECORDS[:1] * 120)
+    expected = rows(QUERIES["growth_leaders"](spark, data))
+    with configured(spark, SMALL_TASKS):
+        assert Tables(spark, repeated).panel_by_series.rdd.getNumPartitions() == 30
+        assert expected and rows(QUERIES["growth_leaders"](spark, repeated)) == expected
