@@ -106,7 +106,7 @@ class Groups:
         ordered = Window.partitionBy(*self.keys).orderBy(*order)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         totals = {name: total.over(whole) for name, total in _totals(bounds_of).items()}
-        return rows.withColumns({"rank": F.rank().over(ordered).cast("long"), **totals})
+        return self.spread(rows).withColumns({"rank": F.rank().over(ordered).cast("long"), **totals})
 
     def top(self, rows: DataFrame, order: Order, places: int) -> DataFrame:
         """Keep the rows that rank within the first ``places``, ties included, and add their ``rank``."""
@@ -124,12 +124,12 @@ class Groups:
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
         group = Window.partitionBy(*self.keys)
-        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+        return self.spread(rows).withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
 
     def attach_median(self, rows: DataFrame, value: Order, name: str, *, stored: bool = False) -> DataFrame:
         """Add the group's exact median of ``value``. For a further step, the result counts as ``stored``."""
         lower, upper = (middle.over(Window.partitionBy(*self.keys)) for middle in _middle_values(value))
-        return self.rank(self.spread(rows), value).select(*rows.columns, ((lower + upper) / 2).alias(name))
+        return self.rank(rows, value).select(*rows.columns, ((lower + upper) / 2).alias(name))
 
     def left_join(self, left: DataFrame, *rights: DataFrame) -> DataFrame:
         """Left-join each of ``rights`` on the keys, where these are the groups of the right sides."""
@@ -172,8 +172,7 @@ class SlicedGroups(Groups):
             .agg(*(total.alias(name) for name, total in totals.items()))
             .select(*self.keys, "_slice", of_group.alias("_of_group"))
         )
-        by_piece = self._by_piece()
-        within_pieces = by_piece.rank(by_piece.spread(pieces), *order, bounds_of=bounds_of)
+        within_pieces = self._by_piece().rank(pieces, *order, bounds_of=bounds_of)
         # There are at most three slices per cut point, and at most MAX_CUTS of those.
         joined = within_pieces.join(F.broadcast(slices), [*self.keys, "_slice"], "left")
         overall = {name: F.coalesce(f"_of_group.{name}", name) for name in totals}

@@ -121,3 +121,12 @@ def test_one_much_repeated_record_does_not_cost_the_series_their_small_tasks(spa
     with configured(spark, SMALL_TASKS):
         assert Tables(spark, repeated).panel_by_series.rdd.getNumPartitions() == 30
         assert expected and rows(QUERIES["growth_leaders"](spark, repeated)) == expected
+
+
+@pytest.mark.parametrize("name", ["rank_movements", "section_bounds"])
+def test_other_windows_over_cross_sections_run_in_small_tasks_too(spark, data, name):
+    expected = rows(QUERIES[name](spark, data))
+    with configured(spark, SMALL_TASKS):
+        result = QUERIES[name](spark, data)
+        assert re.search(r"Exchange hashpartitioning\(indicator_id#\d+, time_period#\d+L, 24\)", physical_plan(result))
+        assert expected and rows(result) == expected
