@@ -11,7 +11,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelwright.operators.revisions import CURRENT_REVISIONS, as_unrevised, newer_revisions, without_withdrawals
+from panelwright.operators.revisions import (
+    CURRENT_REVISIONS,
+    as_unrevised,
+    newer_revisions,
+    revised_keys,
+    without_withdrawals,
+)
 from panelwright.operators.screening import KEY_FAULTS, set_aside, with_years
 from panelwright.schema import KEY, REVISIONS
 from panelwright.storage.keyed_table import KeyedTable
@@ -44,7 +50,8 @@ class RevisablePanel:
         """Insert, update and withdraw values. Only the keys that change are written."""
         self._quarantine.update(set_aside(revisions, KEY_FAULTS))
         action = F.when(F.col("old_value").isNull(), "inserted").otherwise("updated")
-        self._values.update(newer_revisions(revisions, self._values.read()).withColumn("merge_action", action))
+        stored = self._values.read(only=revised_keys(revisions).candidates)
+        self._values.update(newer_revisions(revisions, stored).withColumn("merge_action", action))
 
     def read(self) -> DataFrame:
         """The values in force, each with what the last merge to touch it did and the revision it applied."""

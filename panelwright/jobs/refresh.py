@@ -11,10 +11,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwright.operators import tasks
 from panelwright.operators.catalogue import Polarity
 from panelwright.operators.growth import PANEL_GROWTH, panel_growth
 from panelwright.operators.ranking import PANEL_RANKS, panel_ranks
-from panelwright.operators.revisions import CURRENT_REVISIONS, as_unrevised, newer_revisions, without_withdrawals
+from panelwright.operators.revisions import (
+    CURRENT_REVISIONS,
+    as_unrevised,
+    newer_revisions,
+    revised_keys,
+    without_withdrawals,
+)
+from panelwright.operators.sieve import Sieve
 from panelwright.schema import KEY, SECTION, SERIES
 from panelwright.storage.keyed_table import KeyedTable
 from panelwright.storage.workspace import materialise
@@ -47,12 +55,12 @@ class _StoredResult(ABC):
     @abstractmethod
     def _compute(self, panel: DataFrame) -> DataFrame: ...
 
-    def _revise(self, revisions: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFrame]:
-        """Store the revisions that take effect. Return the groups that they touch, and all values of those."""
+    def _revise(self, revisions: DataFrame) -> DataFrame:
+        """Store the revisions that take effect as the latest version of the values, and return them."""
         version = self._table.version() + 1
-        self._values.update(newer_revisions(revisions, self._values.read(version - 1)), version=version)
-        touched = self._values.rows_updated(version).select(*scope).distinct()
-        return touched, without_withdrawals(self._values.read(version)).join(touched, scope, "left_semi")
+        stored = self._values.read(version - 1, only=revised_keys(revisions).candidates)
+        self._values.update(newer_revisions(revisions, stored), version=version)
+        return self._values.rows_updated(version)
 
 
 class StoredGrowth(_StoredResult):
@@ -62,12 +70,16 @@ class StoredGrowth(_StoredResult):
         super().__init__(spark, path, PANEL_GROWTH, KEY)
 
     def _compute(self, panel: DataFrame) -> DataFrame:
-        return panel_growth(panel)
+        return panel_growth(tasks.by_hash(panel, panel.count(), *SERIES))
 
     def refresh(self, revisions: DataFrame) -> DataFrame:
         """Apply a delivery of revisions; return the rows inserted, updated and deleted."""
-        touched, values = self._revise(revisions, SERIES)
-        stored, recomputed = self.read().join(touched, SERIES, "left_semi"), self._compute(values)
+        # The few unrevised series that pass the sieve come out as they were, and so give no changes.
+        touched = Sieve(self._revise(revisions), SERIES).candidates
+        values = materialise(without_withdrawals(self._values.read(only=touched)).select(*KEY, "obs_value"))
+        n_values = values.count()
+        stored = tasks.by_hash(self._table.read(only=touched), n_values, *KEY)
+        recomputed = tasks.by_hash(self._compute(values), n_values, *KEY)
         kind = (
             F.when(F.col("old").isNull(), "inserted")
             .when(F.col("new").isNull(), "deleted")
@@ -97,7 +109,8 @@ class StoredRankings(_StoredResult):
 
     def refresh(self, revisions: DataFrame) -> DataFrame:
         """Replace the cross-sections that a delivery of revisions changes, and return every key whose rank moved."""
-        touched, values = self._revise(revisions, SECTION)
+        touched = self._revise(revisions).select(*SECTION).distinct()
+        values = without_withdrawals(self._values.read()).join(touched, SECTION, "left_semi")
         before = self.read().join(touched, SECTION, "left_semi")
         version = self._table.update(self._compute(materialise(values)), clear=touched)
         compared = _side_by_side(before, self._table.rows_updated(version), "obs_value", "rank")

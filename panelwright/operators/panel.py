@@ -48,9 +48,10 @@ def median_of_series(value: Column) -> Column:
 def latest_values(observations: DataFrame) -> DataFrame:
     """The panel: per area, indicator and year, the finite value that arrived last.
 
-    This is an aggregate rather than a window, so copies of a key collapse before the shuffle.
+    Most keys occur once, so aggregating a whole input split would only spill it, and a large table is dealt out first.
+    If some key is too heavily repeated for one task, it is not, and the copies collapse before the shuffle.
     """
-    usable = with_years(observations, ALL_FAULTS)
+    usable = Groups.measure(observations, KEY).spread(with_years(observations, ALL_FAULTS))
     return usable.groupBy(*KEY).agg(F.max_by("obs_value", "obs_id").alias("obs_value"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.values import finite, range_breach
 from panelwright.operators.groups import Groups, median_of_ranked
 from panelwright.operators.screening import ALL_FAULTS, KEY_FAULTS, with_years
+from panelwright.operators.sieve import Sieve
 from panelwright.schema import KEY, PANEL
 
 CURRENT_REVISIONS = f"{PANEL}, revision_id bigint, published_at timestamp_ntz"
@@ -36,6 +37,11 @@ def as_unrevised(panel: DataFrame) -> DataFrame:
     return panel.select(*KEY, "obs_value", F.lit(None).alias("revision_id"), F.lit(None).alias("published_at"))
 
 
+def revised_keys(revisions: DataFrame) -> Sieve:
+    """A sieve for the stored values that ``newer_revisions`` needs to see."""
+    return Sieve(with_years(revisions, KEY_FAULTS), KEY)
+
+
 def newer_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``current_revisions`` that take precedence over a stored table of them, each with the ``old_value``."""
     old = F.col("old")

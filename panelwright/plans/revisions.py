@@ -51,7 +51,7 @@ def revision_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel's growth rates, refresh them from the feed, and return the rows that changed."""
     tables, store = Tables(spark, data_dir), StoredGrowth(spark, Settings(spark).store_path("refresh_growth_rates"))
-    store.create(tables.panel)
+    store.create(tables.panel_by_series)
     return store.refresh(tables.revisions)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +70,22 @@ class KeyedTable:
         """The number of the last complete update, counted from 0; -1 for a table never written."""
         return next((write.version for write in self._writes_in_force()), -1)
 
-    def read(self, version: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table now, or as it stood after the given update; all of it, or some buckets."""
+    def read(
+        self,
+        version: int | None = None,
+        buckets: Collection[int] | None = None,
+        *,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table now, or as it stood after the given update; all of it, or some buckets.
+
+        ``only`` picks rows by their keys. It is applied at the scan, so the others are never shuffled.
+        """
         histories = self._histories(version, buckets).values()
-        rows = self._load([part for history in histories for part in history])
+        rows = only(self._load([part for history in histories for part in history]))
         if later := [part for history in histories for part in history[:-1]]:
             # Only the updates are aggregated, so the bulk of the table is not shuffled while they are small.
-            newest = self._load(later).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
+            newest = only(self._load(later)).groupBy(*self.keys).agg(F.max("_version").alias("_newest"))
             rows = rows.join(newest, self.keys, "left").where("_newest IS NULL OR _version = _newest")
         return rows.where("_present").select(*self.schema.names)
 
