@@ -52,8 +52,9 @@ def export_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_panel_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations exported as JSON, as read back."""
-    observations, path = Tables(spark, data_dir).observations, Settings(spark).store_path("export_panel_json")
-    exports.write_json(observations, path)
+    observations, settings = Tables(spark, data_dir).observations, Settings(spark)
+    path = settings.store_path("export_panel_json")
+    exports.write_json(observations, path, settings.export_compression)
     return exports.read_json(spark, path, observations.schema)
 
 

@@ -130,3 +130,14 @@ def test_other_windows_over_cross_sections_run_in_small_tasks_too(spark, data, n
         result = QUERIES[name](spark, data)
         assert re.search(r"Exchange hashpartitioning\(indicator_id#\d+, time_period#\d+L, 24\)", physical_plan(result))
         assert expected and rows(result) == expected
+
+
+def test_the_json_panel_is_compressed_unless_plain_text_is_asked_for(spark, data, tmp_path):
+    folder, expected = tmp_path / "export_panel_json", rows(Tables(spark, data).observations)
+    with configured(spark, {"spark.panelwright.outputRoot": str(tmp_path)}):
+        assert rows(QUERIES["export_panel_json"](spark, data)) == expected
+        packed = unpacked(folder)
+        with configured(spark, {"spark.panelwright.exportCompression": "none"}):
+            assert rows(QUERIES["export_panel_json"](spark, data)) == expected
+    assert [tuple(json.loads(line).values()) for part in packed for line in part] == expected
+    assert [path.read_text().splitlines() for path in sorted(folder.glob("part-*"))] == packed
