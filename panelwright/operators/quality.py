@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelwright.functions.codes import dotted_spelling, or_unknown, tidy_area_code
 from panelwright.functions.periods import in_years, is_year
 from panelwright.functions.values import constant, finite, is_finite, range_breach
+from panelwright.operators.groups import Groups
 from panelwright.operators.panel import select_series
 from panelwright.operators.screening import with_years
 from panelwright.schema import KEY, LABELS, SECTION
@@ -118,10 +119,24 @@ def _best_spellings(listed: DataFrame, variants: DataFrame) -> DataFrame:
     return best.select("spelling", "best.*")
 
 
-def harmonise_codes(records: DataFrame, indicators: DataFrame, areas: DataFrame) -> DataFrame:
+def _by_area(records: DataFrame, drop_copies: bool) -> DataFrame:
+    """Deal a large table out to small tasks by area. Copies have the same area, so dropping them shares that shuffle.
+
+    If an area is too large for one task, the layout for the join is left to Spark, which can split it.
+    """
+    groups = Groups.measure(records, ["ref_area"])
+    if drop_copies and groups.need_slicing:
+        groups = Groups.measure(records, records.columns)
+    return groups.spread(records).distinct() if drop_copies else groups.spread(records)
+
+
+def harmonise_codes(
+    records: DataFrame, indicators: DataFrame, areas: DataFrame, *, drop_copies: bool = False
+) -> DataFrame:
     """Replace padded or lower-case area codes and dotted indicator ids by the listed ones, with their names.
 
     ``area_match`` and ``indicator_match`` say ``exact``, ``repaired`` or ``none``. A second pass changes nothing.
+    With ``drop_copies``, records that are equal in all columns before the repair count once.
     """
     listed_areas = areas.select(F.col("ref_area").alias("listed_code"), F.col("area_name").alias("listed_name"))
     # Each misspelling is resolved once, apart from the records, which then need a single join for their areas.
@@ -137,9 +152,10 @@ def harmonise_codes(records: DataFrame, indicators: DataFrame, areas: DataFrame)
         F.col("indicator_id").alias("listed_code"),
         F.col("indicator_name").alias("listed_name"),
     )
-    area_spellings = _best_spellings(listed_areas, area_variants)
+    # Staged, the spellings are broadcast if they are few, and otherwise follow the layout of the records.
+    area_spellings = materialise(_best_spellings(listed_areas, area_variants))
     indicator_spellings = _best_spellings(indicator_variants.drop("spelling"), indicator_variants)
-    with_areas = _repair(records, area_spellings, "ref_area", "ref_area_name", "area_match")
+    with_areas = _repair(_by_area(records, drop_copies), area_spellings, "ref_area", "ref_area_name", "area_match")
     return _repair(with_areas, indicator_spellings, "indicator_id", "indicator_name", "indicator_match")
 
 

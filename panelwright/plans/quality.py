@@ -51,8 +51,8 @@ def canonical_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonise_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's codes and names after misspellings have been repaired from the catalogues."""
     tables = Tables(spark, data_dir)
-    labels = tables.observations.select("obs_id", *LABELS).distinct()
-    return quality.harmonise_codes(labels, tables.indicators, tables.areas)
+    labels = tables.observations.select("obs_id", *LABELS)
+    return quality.harmonise_codes(labels, tables.indicators, tables.areas, drop_copies=True)
 
 
 def polarity_list_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,3 +141,16 @@ def test_the_json_panel_is_compressed_unless_plain_text_is_asked_for(spark, data
             assert rows(QUERIES["export_panel_json"](spark, data)) == expected
     assert [tuple(json.loads(line).values()) for part in packed for line in part] == expected
     assert [path.read_text().splitlines() for path in sorted(folder.glob("part-*"))] == packed
+
+
+@pytest.mark.parametrize(("n_areas", "dealt_by"), [(40, r"ref_area#\d+"), (1, "obs_id#.*")], ids=["even", "one area"])
+def test_codes_are_harmonised_in_small_tasks(spark, tmp_path, n_areas, dealt_by):
+    landed = [record(2020, 1, f" a{number % n_areas}", obs_id=number) for number in range(240)] * 2
+    areas = [{"ref_area": f"A{number}", "area_name": "Listed", "tracked": True} for number in range(n_areas)]
+    with configured(spark, SMALL_TASKS):
+        result = QUERIES["harmonise_codes"](spark, data_folder(tmp_path, observations=landed, areas=areas))
+        assert re.search(rf"Exchange hashpartitioning\({dealt_by}, 24\)", physical_plan(result))
+        assert shuffle_widths(result).count(24) == 1
+        assert rows(result, "obs_id", "ref_area", "ref_area_name", "area_match") == [
+            (number, f"A{number % n_areas}", "Listed", "repaired") for number in range(240)
+        ]
