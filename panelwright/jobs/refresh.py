@@ -104,20 +104,28 @@ class StoredRankings(_StoredResult):
         super().__init__(spark, path, PANEL_RANKS, SECTION)
         self._lower_is_better = lower_is_better
 
-    def _compute(self, panel: DataFrame) -> DataFrame:
-        return panel_ranks(panel, self._lower_is_better)
+    def _compute(self, panel: DataFrame, *keep: str) -> DataFrame:
+        return panel_ranks(panel, self._lower_is_better, keep=keep).drop("n_areas")
 
     def refresh(self, revisions: DataFrame) -> DataFrame:
-        """Replace the cross-sections that a delivery of revisions changes, and return every key whose rank moved."""
-        touched = self._revise(revisions).select(*SECTION).distinct()
-        values = without_withdrawals(self._values.read()).join(touched, SECTION, "left_semi")
-        before = self.read().join(touched, SECTION, "left_semi")
-        version = self._table.update(self._compute(materialise(values)), clear=touched)
-        compared = _side_by_side(before, self._table.rows_updated(version), "obs_value", "rank")
-        return compared.where("old.rank IS DISTINCT FROM new.rank").select(
-            *KEY,
-            F.col("old.obs_value").alias("old_value"),
-            F.col("new.obs_value").alias("new_value"),
-            F.col("old.rank").alias("old_rank"),
-            F.col("new.rank").alias("new_rank"),
+        """Replace the cross-sections that a delivery of revisions changes, and return every key whose rank moved.
+
+        Each row takes its old value and rank along into the new ranking, so the two rankings need not be joined.
+        """
+        changed = self._revise(revisions)
+        touched, keys = changed.select(*SECTION).distinct(), Sieve(changed, KEY)
+        before = self._table.read(only=Sieve(touched, SECTION).candidates).select(
+            *KEY, "obs_value", F.col("obs_value").alias("old_value"), F.col("rank").alias("old_rank")
+        )
+        # The struct tells "no revision" from "a withdrawal".
+        matched = keys.candidates(before).join(changed.select(*KEY, F.struct("obs_value").alias("new")), KEY, "full")
+        value = F.when(F.col("new").isNull(), F.col("obs_value")).otherwise(F.col("new.obs_value"))
+        revised = materialise(matched.withColumn("obs_value", value).drop("new"))
+
+        values = keys.others(before).unionByName(without_withdrawals(revised))
+        ranked = materialise(self._compute(values, "old_value", "old_rank"))
+        self._table.update(ranked, clear=touched)
+        compared = ranked.unionByName(revised.where("obs_value IS NULL"), allowMissingColumns=True)
+        return compared.where("old_rank IS DISTINCT FROM rank").select(
+            *KEY, "old_value", F.col("obs_value").alias("new_value"), "old_rank", F.col("rank").alias("new_rank")
         )

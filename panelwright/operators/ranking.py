@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,11 +52,16 @@ def rank_and_score(observations: DataFrame, lower_is_better: Polarity = None, *,
     return scored.select(*RANKING_COLUMNS)
 
 
-def panel_ranks(panel: DataFrame, lower_is_better: Polarity = None, *, sized_by: DataFrame | None = None) -> DataFrame:
-    """Each panel value with its ``rank`` among the ``n_areas`` that report its indicator and year."""
-    sections = Groups.measure(sized_by or panel, SECTION)
-    ranked = sections.rank(with_polarity(panel.select(*KEY, "obs_value"), lower_is_better), best_first("obs_value"))
-    return ranked.select(*KEY, "obs_value", "rank", F.col("group_size").alias("n_areas"))
+def panel_ranks(
+    panel: DataFrame, lower_is_better: Polarity = None, *, sized_by: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each panel value with its ``rank`` among the ``n_areas`` that report its indicator and year.
+
+    ``keep`` names further columns of the panel to pass on.
+    """
+    sections, values = Groups.measure(sized_by or panel, SECTION), panel.select(*KEY, "obs_value", *keep)
+    ranked = sections.rank(with_polarity(values, lower_is_better), best_first("obs_value"))
+    return ranked.select(*values.columns, "rank", F.col("group_size").alias("n_areas"))
 
 
 def rank_movements(ranks: DataFrame) -> DataFrame:

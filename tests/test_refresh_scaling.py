@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelwright.jobs.refresh import StoredGrowth
+from panelwright.jobs.refresh import StoredGrowth, StoredRankings
 from panelwright.operators import sieve
 from panelwright.operators.panel import latest_values
 from panelwright.plans import revisions, revisions_sql
@@ -50,6 +50,17 @@ def test_refreshing_growth_shuffles_only_the_revised_series(spark, values, tmp_p
     assert 0 < shuffled < N_VALUES / 100
 
 
+def test_refreshing_rankings_shuffles_the_touched_cross_sections_once(spark, values, tmp_path):
+    store = StoredRankings(spark, str(tmp_path))
+    store.create(values)
+    delivery = table(spark, [revision(year, 1, year, None, area="A1") for year in range(2010, 2020)], REVISIONS)
+    shuffled, moves = rows_shuffled(
+        spark, "rankings", lambda: rows(store.refresh(delivery), "ref_area", "old_rank", "new_rank")
+    )
+    assert moves == [("A0", 2_000, 1_999)] * 10 + [("A1", 1_999, None)] * 10
+    assert 0 < shuffled < 1.05 * N_VALUES
+
+
 def test_a_large_panel_is_resolved_in_small_tasks(spark):
     landed = observations(spark, [record(2000 + number % 100, number) for number in range(200)])
     with configured(spark, {"spark.panelwright.taskRows": "10", "spark.panelwright.sliceRows": "64"}):
@@ -66,7 +77,7 @@ def test_a_crowded_sieve_loses_no_wanted_key(spark, monkeypatch):
     assert others and sorted(candidates + others) == rows(everything)
 
 
-@pytest.mark.parametrize("name", ["refresh_growth_rates"])
+@pytest.mark.parametrize("name", ["refresh_growth_rates", "refresh_rankings"])
 def test_rows_that_pass_the_sieve_by_chance_change_nothing(spark, awkward_data, monkeypatch, name):
     monkeypatch.setattr(sieve, "BLOCKS", 1)
     monkeypatch.setattr(sieve, "WORDS_PER_BLOCK", 1)
