@@ -38,16 +38,26 @@ def read_folder(spark: SparkSession, path: str) -> DataFrame:
     contents = texts.select(F.input_file_name().alias("file_path"), F.col("value").alias("file_text"))
 
     # A scan skips files of length zero. They are those that Spark lists and a scan of the file sizes does not reach.
-    # The listing stays in the JVM, which holds it anyway.
-    listed = spark.tvf.explode(F.lit(texts._jdf.inputFiles())).toDF("file_path")
     sizes = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("length")
-    empty = listed.join(sizes.select(F.input_file_name().alias("file_path")), "file_path", "left_anti")
+    empty = _listing(texts).join(sizes.select(F.input_file_name().alias("file_path")), "file_path", "left_anti")
 
     hidden = [uri for name, uri in hidden_paths(spark, path) if not _is_bookkeeping(name)]
     unread = spark.tvf.explode(F.lit(hidden).cast("array<string>")).toDF("file_path")
     return contents.union(empty.withColumn("file_text", F.lit(""))).unionByName(unread, allowMissingColumns=True)
 
 
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file of a scan. The list stays in the JVM, which holds it anyway.
+
+    It is dealt out as data. As a literal it would be part of the plan, and each task would unpack all of it.
+    """
+    spark = scan.sparkSession
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dealt_out = spark._jsc.sc().parallelize(paths, spark.sparkContext.defaultParallelism, as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(dealt_out, as_text).toDF(), spark).toDF("file_path")
+
+
 def _is_bookkeeping(name: str) -> bool:
     return name.startswith(_COMMIT_MARKERS) or name.endswith(".crc")
 

@@ -89,3 +89,12 @@ def test_members_are_taken_as_they_are(spark):
         (0, "2020", 100, None, None),
         (1, None, None, None, ""),
     ]
+
+
+def test_the_plan_of_a_folder_does_not_grow_with_its_files(spark, tmp_path):
+    for number in range(50):
+        (tmp_path / f"delivery-{number}.json").write_text(json.dumps([record(2020, number)]) if number else "")
+    ingestion = ingest_files(read_folder(spark, str(tmp_path)))
+    assert "delivery-" not in physical_plan(ingestion.rows)
+    assert rows(ingestion.records, "obs_value") == [(number,) for number in range(1, 50)]
+    assert rows(ingestion.failures, file_name()) == [("delivery-0.json",)]
