@@ -93,11 +93,13 @@ def export(datasets: Mapping[str, DataFrame], output_dir: str, compression: str
 
     def write(target: tuple[str, str]) -> Output:
         (name, file_format), written = target, Observation()
-        WRITERS[file_format](computed[name].observe(written, F.count("*").alias("n_rows")), paths[target], compression)
+        counted = computed[name].observe(written, F.count("*").alias("n_rows"))
+        WRITERS[file_format](counted, paths[target], compression, records_per_file[name])
         return Output(name, file_format, paths[target], computed[name].schema, written.get["n_rows"])
 
     with scratch_scope(spark):
         computed = dict(zip(datasets, _side_by_side(spark, compute, datasets)))
+        records_per_file = dict(zip(computed, _side_by_side(spark, exports.records_that_fit, computed.values())))
         outputs = _side_by_side(spark, write, paths)
     for output in outputs:
         logger.info("Exported %d rows to %s", output.n_rows, output.path)

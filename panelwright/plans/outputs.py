@@ -54,14 +54,14 @@ def export_panel_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations exported as JSON, as read back."""
     observations, settings = Tables(spark, data_dir).observations, Settings(spark)
     path = settings.store_path("export_panel_json")
-    exports.write_json(observations, path, settings.export_compression)
+    exports.write_json(observations, path, settings.export_compression, exports.records_that_fit(observations))
     return exports.read_json(spark, path, observations.schema)
 
 
 def export_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observations exported as CSV, as read back."""
     observations, path = Tables(spark, data_dir).observations, Settings(spark).store_path("export_panel_csv")
-    exports.write_csv(observations, path)
+    exports.write_csv(observations, path, records_per_file=exports.records_that_fit(observations))
     return exports.read_csv(spark, path, observations.schema)
 
 

@@ -12,14 +12,16 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from panelwright.functions.values import finite, without_nan
 from panelwright.storage.workspace import list_names
 
 RECORDS_PER_FILE = 500_000
+TEXT_BYTES_PER_FILE = 128_000_000
 RECORDS_PER_ARRAY_FILE = 5_000
 
+_STRETCH_RECORDS = 8_192
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 _CSV_DIALECT = {
     "header": "true",
@@ -65,27 +67,51 @@ def _json_ready(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name in _doubles(rows)})
 
 
-def _packing(compression: str) -> dict[str, str]:
+def _text_bytes(rows: DataFrame) -> Column:
+    """The bytes in the cells of a row. Numbers are left out: they are short, so the limit on records bounds them."""
+    names = [field.name.replace("`", "``") for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    return sum((F.zeroifnull(F.octet_length(F.col(f"`{name}`").cast("string"))) for name in names), F.lit(0))
+
+
+def records_that_fit(rows: DataFrame, text_bytes: int = TEXT_BYTES_PER_FILE) -> int:
+    """The ``records_per_file`` that keeps a part file to about ``text_bytes`` of text. This takes a pass over the rows.
+
+    The heaviest stretch of consecutive rows decides. An average would miss long values that lie together,
+    and the longest row would let a few scattered ones make every file tiny.
+    """
+    position = F.monotonically_increasing_id()
+    sizes = rows.select((position - position % _STRETCH_RECORDS).alias("stretch"), _text_bytes(rows).alias("n_bytes"))
+    stretches = sizes.groupBy("stretch").agg(F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"))
+    # The last few rows of a partition say little about a file, unless they overfill one by themselves.
+    n_rows = F.when(F.col("n_bytes") > text_bytes, F.col("n_rows")).otherwise(_STRETCH_RECORDS)
+    fitting = F.min(F.floor(F.try_divide(n_rows * text_bytes, "n_bytes")))
+    fewest = stretches.agg(F.least(fitting, F.lit(RECORDS_PER_FILE)))
+    [(n_records,)] = fewest.collect()
+    fewest.rdd.cleanShuffleDependencies(blocking=True)
+    return max(1, n_records)
+
+
+def _packing(compression: str, records_per_file: int) -> dict[str, str]:
     """One task must read the whole of a compressed file, or of CSV with quoted line breaks, so files are kept small.
 
     Names repeat in every record, so even the fastest level of compression removes most of the bytes.
     """
-    return {"maxRecordsPerFile": str(RECORDS_PER_FILE), "compression": compression, "zlib.compress.level": "BEST_SPEED"}
+    return {"maxRecordsPerFile": str(records_per_file), "compression": compression, "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_json(rows: DataFrame, path: str, compression: str = "none") -> None:
+def write_json(rows: DataFrame, path: str, compression: str = "none", records_per_file: int = RECORDS_PER_FILE) -> None:
     """One UTF-8 object per line, every member present, with null for missing and non-finite numbers."""
-    replace_output(_json_ready(rows), path, "json", **_EXPLICIT_NULLS, **_packing(compression))
+    replace_output(_json_ready(rows), path, "json", **_EXPLICIT_NULLS, **_packing(compression, records_per_file))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(schema).options(mode="FAILFAST").json(path)
 
 
-def write_csv(rows: DataFrame, path: str, compression: str = "none") -> None:
+def write_csv(rows: DataFrame, path: str, compression: str = "none", records_per_file: int = RECORDS_PER_FILE) -> None:
     """UTF-8 with a header in each file. Null, NaN and empty text are empty cells; infinity is kept."""
     cells = rows.withColumns({name: without_nan(name) for name in _doubles(rows)})
-    replace_output(cells, path, "csv", emptyValue="", **_CSV_DIALECT, **_packing(compression))
+    replace_output(cells, path, "csv", emptyValue="", **_CSV_DIALECT, **_packing(compression, records_per_file))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -66,6 +66,26 @@ def test_a_large_partition_becomes_csv_files_that_several_tasks_can_read(spark,
     assert exports.read_csv(spark, str(tmp_path), "id bigint").count() == 600_000
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "cell", "expected"),
+    [
+        pytest.param(0, "'a'", 500_000, id="no rows"),
+        pytest.param(100, "id", 500_000, id="no text"),
+        pytest.param(100, "CAST(NULL AS string)", 500_000, id="nulls"),
+        pytest.param(100_000, "'a'", 500_000, id="short values"),
+        pytest.param(100_000, "repeat('é', 50)", 10_000, id="bytes, not characters"),
+        pytest.param(100_000, "array(repeat('a', 98))", 10_000, id="nested values"),
+        pytest.param(100_000, "if(id BETWEEN 50000 AND 70000, repeat('a', 100), NULL)", 10_000, id="long together"),
+        pytest.param(8_193, "if(id = 8192, repeat('a', 10000), 'a')", 500_000, id="one long value at the end"),
+        pytest.param(100, "repeat('a', 100000)", 10, id="few very long values"),
+        pytest.param(2, "repeat('a', 2000000)", 1, id="values larger than a file"),
+    ],
+)
+def test_the_records_of_a_file_follow_the_size_of_their_text(spark, n_rows, cell, expected):
+    cells = spark.range(n_rows, numPartitions=1).selectExpr(f"{cell} AS `dotted.name`", "CAST(NULL AS string) AS note")
+    assert exports.records_that_fit(cells, text_bytes=1_000_000) == expected
+
+
 def test_an_earlier_export_is_replaced(spark, tmp_path):
     exports.write_json(spark.range(10), str(tmp_path))
     exports.write_json(spark.range(1), str(tmp_path))

@@ -115,6 +115,29 @@ def test_no_task_reads_back_the_whole_csv_of_a_large_input_split(spark, tmp_path
     assert rows(per_task, "ref_area", "count") == [("a\nb", 100_000), ("a\nb", 500_000)]
 
 
+def long_records(spark):
+    """160 MB of made-up text in one partition, in far fewer records than a part file may hold."""
+    return spark.range(40_000, numPartitions=1).selectExpr("id AS obs_id", "repeat('a,b\\n', 1000) AS indicator_name")
+
+
+@pytest.mark.parametrize(
+    ("name", "part"), [("export_panel_csv", F.spark_partition_id), ("export_panel_json", F.input_file_name)]
+)
+def test_a_panel_of_long_values_is_read_back_in_parts_of_bounded_size(spark, tmp_path, name, part):
+    long_records(spark).write.parquet(f"{tmp_path}/observations.parquet")
+    per_part = QUERIES[name](spark, str(tmp_path)).withColumn("part", part()).groupBy("part", "indicator_name").count()
+    assert rows(per_part, "count", "indicator_name") == [(8_000, "a,b\n" * 1000), (32_000, "a,b\n" * 1000)]
+
+
+def test_results_with_long_values_are_exported_in_files_of_bounded_size(spark, tmp_path):
+    as_json, as_csv = results.export({"names": long_records(spark)}, str(tmp_path), "gzip")
+    for output in (as_json, as_csv):
+        per_file = output.read(spark).withColumn("file", F.input_file_name()).groupBy("file")
+        spans = per_file.agg(F.min("obs_id"), F.max("obs_id"), F.count("*")).orderBy("file").drop("file")
+        assert spans.collect() == [(0, 31_999, 32_000), (32_000, 39_999, 8_000)]
+        assert output.n_rows == 40_000
+
+
 def test_one_much_repeated_record_does_not_cost_the_series_their_small_tasks(spark, data, tmp_path):
     repeated = data_folder(tmp_path, observations=RECORDS + RECORDS[:1] * 120)
     expected = rows(QUERIES["growth_leaders"](spark, data))
