@@ -5,8 +5,8 @@ of them must hold at least one of the window's prefix: its rarest shingles, one
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So only prefixes are joined with
 the corpus, bounds on length and position discard placements that cannot fit, and the rest are verified.
 
-The corpus is split into shingles once. All later steps work on the few that the benchmark has too, and
-shingles are compared as text, never by hash.
+The corpus is split into shingles once, and a hash picks out the few that the benchmark may have too. All later
+steps work on those and compare them as text, so a shared hash alone never makes a hit.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from panelwright.llm.frames import ascii_lower, broadcast_if_small, free_name, per_key, stage, text_bytes, with_lookup
 from panelwright.storage.workspace import scratch_path, scratch_scope
 
-# Digits, a to z and all that is not ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks listed characters up in a table, but tries ranges one after another.
+SEPARATORS = "".join(rf"\x{point:02X}" for point in range(128) if not chr(point).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 BROADCAST_BENCHMARK_BYTES = 2 << 20
 SIEVE_SLOTS = 1 << 21
 
@@ -49,7 +49,7 @@ def find_contamination(
     """
     hits = _hits(documents, benchmark, window, shingle_words, containment, broadcast_bytes)
     key = free_name(documents)
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_IN_ANY_CASE)).cast("long")
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
 
     def findings(match: Column) -> Column:
         hit_words, item_ids = (F.coalesce(match[name], F.array()) for name in ("hit_words", "item_ids"))
@@ -83,7 +83,10 @@ def _row_key() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
+    text = F.coalesce("text", F.lit(""))
+    # On pure ASCII, Spark's own lower-casing gives the same for far less.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(ascii_lower(text))
+    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
 def _runs(rows: DataFrame, width: int, position: str) -> DataFrame:
@@ -116,8 +119,9 @@ def _hits(
         windows = stage(item_windows.select("words").distinct().withColumn("window", F.monotonically_increasing_id()))
         members = stage(_window_shingles(windows, shingle_words, Fraction(str(containment))))
         found = _document_shingles(documents, members)
-        vocabulary = small(per_key(members, "shingle", F.count("*")).select("shingle"))
-        matches = stage((found if is_small else _sieved(found, members)).join(vocabulary, "shingle"))
+        found, by = (found, "code") if is_small else (_sieved(found, members), "shingle")
+        vocabulary = small(per_key(members, by, F.count("*")).select(by))
+        matches = stage(found.join(vocabulary, by).drop("code"))
 
         occurrences = _verified(_placements(matches, members, small), matches, members, small)
         owners = item_windows.join(windows, "words").select("window", "item_id").distinct()
@@ -139,29 +143,33 @@ def _window_shingles(windows: DataFrame, shingle_words: int, containment: Fracti
     return (
         _runs(sized, shingle_words, "offset")
         .withColumns({"shingle": F.concat_ws(" ", "words"), "shingle_words": F.size("words")})
+        .withColumn("code", F.xxhash64("words"))
         .drop("words")
     )
 
 
 def _document_shingles(documents: DataFrame, members: DataFrame) -> DataFrame:
-    """Every shingle of the corpus with its position. Only very short items bring further widths of shingles."""
+    """Every shingle of the corpus with its position. Only very short items bring further widths of shingles.
+
+    ``code`` is the hash of its words. Behind a broadcast join on that, Spark spells out only the shingles that pass.
+    """
     widths = sorted(row[0] for row in members.select("shingle_words").distinct().collect()) or [1]
     split = documents.select(_row_key().alias("key"), _words().alias("words"))
     # An inner explode would make Spark add a filter that splits every text a second time.
     places = split.select("key", "words", F.posexplode_outer("words").alias("position", "word"))
-
-    def shingle(width: int) -> Column:
-        following = (F.get("words", F.col("position") + step) for step in range(1, width))
-        return F.when(F.col("position") + width <= F.size("words"), F.concat_ws(" ", "word", *following)).otherwise("")
-
-    shingles = F.explode(F.array(*map(shingle, widths))) if len(widths) > 1 else shingle(widths[0])
-    return places.select("key", F.size("words").alias("n_words"), "position", shingles.alias("shingle"))
+    runs = places.withColumn("width", F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(widths[0]))
+    position, width, n_words = F.col("position"), F.col("width"), F.size("words")
+    # Nulls leave a hash as it is, so this equals the hash of the shingle's words as an array.
+    following = (F.when(width > step, F.get("words", position + step)) for step in range(1, widths[-1]))
+    code = F.xxhash64("word", *following).alias("code")
+    shingle = F.concat_ws(" ", F.slice("words", position + 1, width)).alias("shingle")
+    return runs.where(position + width <= n_words).select("key", n_words.alias("n_words"), "position", code, shingle)
 
 
 def _sieved(found: DataFrame, members: DataFrame) -> DataFrame:
     """Spare a shuffle nearly all the shingles that the benchmark lacks, by a Bloom filter of a fixed size."""
-    slot = F.pmod(F.hash("shingle"), F.lit(SIEVE_SLOTS)).alias("slot")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(shingle), {at}) & 63))" for at in (0, 6, 12)))
+    slot = F.pmod(F.shiftright("code", 32), F.lit(SIEVE_SLOTS)).alias("slot")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(code, {at}) & 63))" for at in (0, 6, 12)))
     sieve = members.groupBy(slot).agg(F.bit_or(bits).alias("seen"))
     passed = found.select("*", slot).join(F.broadcast(sieve), "slot").where(bits.bitwiseAND(F.col("seen")) == bits)
     return passed.select(*found.columns)

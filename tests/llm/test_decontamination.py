@@ -5,10 +5,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from panelwright.llm import decontamination
 from panelwright.llm.decontamination import drop_contaminated, find_contamination
+from panelwright.llm.frames import stage
 from tests.llm.support import assert_clashing_columns_survive, documents, edited, odd_rows, with_clashing_columns, words
-from tests.support import rows, table
+from tests.support import configured, physical_plan, rows, table
 
 ITEMS = "item_id long, text string"
 
@@ -72,3 +75,41 @@ def test_empty_tables(spark):
     result = find_contamination(with_clashing_columns(documents(spark, [(1, "a")]), "n_hit"), table(spark, [], ITEMS))
     assert outcome(result) == [(1, 1, [], 0, [], False)]
     assert_clashing_columns_survive(result)
+
+
+def test_every_character_parts_or_joins_words_and_only_a_to_z_lose_their_case(spark):
+    # Made-up texts, among them letters whose lower case is ASCII or depends on their neighbours.
+    characters = [*map(chr, range(256)), "\u0130", "\u212a", "\u03a3", "\u2028", "日", "🙂"]
+    corpus = [(doc, f"One{character}TWO") for doc, character in enumerate(characters)]
+    corpus += [*odd_rows(1_000), (None, "one two"), (None, None), corpus[0], (0, "clean")]
+    items = list(enumerate(["one two", "oneKtwo", "oneitwo", "oneétwo", "one\u03c3two", "ONE🙂two", None, ""]))
+    result = find_contamination(documents(spark, corpus), table(spark, items, ITEMS))
+    assert outcome(result) == brute_force(corpus, items, 10, 5, 1.0)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
+def test_shingles_that_only_share_a_hash_are_no_hit(spark, monkeypatch, broadcast_bytes):
+    xxhash64 = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(xxhash64(*columns), F.lit(2)))
+    source = random.Random(1)
+    corpus, items = [(doc, " ".join(words(source, 9, 3))) for doc in range(40)], [(1, "w0 w1 w2 w0 w1"), (2, "w2 w2")]
+    result = find_contamination(documents(spark, corpus), table(spark, items, ITEMS), 4, 3, 1.0, broadcast_bytes)
+    assert outcome(result) == brute_force(corpus, items, 4, 3, 1.0)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "join_key"), [(10**6, "code"), (0, "slot")])
+def test_the_corpus_is_split_without_ranges_and_sifted_by_hash(spark, monkeypatch, broadcast_bytes, join_key):
+    def look_and_stage(staged, *path):
+        plans.append(physical_plan(staged))
+        return stage(staged, *path)
+
+    plans, corpus, benchmark = [], documents(spark, [(1, "a b c")]), table(spark, [(1, "a b")], ITEMS)
+    monkeypatch.setattr(decontamination, "stage", look_and_stage)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = find_contamination(corpus, benchmark, broadcast_bytes=broadcast_bytes)
+    [scan] = [plan for plan in plans if "posexplode" in plan]
+    assert re.findall(r"BroadcastHashJoin \[(\w+)#\d+L\]", scan) == [join_key]
+    assert scan.count("concat_ws") == 1
+    for plan in (scan, physical_plan(result)):
+        [separators] = re.findall(r"\[\^(\S+)\]\+", plan)
+        assert "-" not in separators
