refresh_rankings: stop rereading stored rows that a refresh does not need

Symptom: Storing and refreshing the rankings of 5.3 million input rows read 47.6 million rows.
Evidence: The refresh read all 4.7 million unrevised values, scanned the whole stored ranking three times, and staged the 3.1 million new ranks only to copy them into the table.
Fix: A refresh compares revisions with earlier revisions alone, reads only the revised years of a ranking that is now stored in year order, and writes the new ranks once. The moves are read from that copy, so its files also hold old ranks and replaced values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1064 -> 937 s, shuffle 2.94 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4236 -> 3900 s, shuffle 17.00 -> 15.43 GB, spill 5.36 -> 4.54 GB, read 21.86 -> 13.72 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 969 -> 823 s, shuffle 2.94 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -58,7 +58,9 @@ class _StoredResult(ABC):
     def _revise(self, revisions: DataFrame) -> DataFrame:
         """Store the revisions that take effect as the latest version of the values, and return them."""
         version = self._table.version() + 1
-        stored = self._values.read(version - 1, only=revised_keys(revisions).candidates)
+        # A revision with a date or an id replaces any unrevised value, so version 0 need not be read for it.
+        first = 1 if revisions.where("published_at IS NULL AND revision_id IS NULL").isEmpty() else 0
+        stored = self._values.read_since(first, version - 1, only=revised_keys(revisions).candidates)
         self._values.update(newer_revisions(revisions, stored), version=version)
         return self._values.rows_updated(version)
 
@@ -103,29 +105,37 @@ class StoredRankings(_StoredResult):
     def __init__(self, spark: SparkSession, path: str, lower_is_better: Polarity = None) -> None:
         super().__init__(spark, path, PANEL_RANKS, SECTION)
         self._lower_is_better = lower_is_better
+        # The same files, with the two columns in which a refresh notes what its rows replace.
+        columns = f"{PANEL_RANKS}, replaced double, old_rank bigint"
+        self._with_old = KeyedTable(spark, self._table.path, columns, SECTION)
 
-    def _compute(self, panel: DataFrame, *keep: str) -> DataFrame:
-        return panel_ranks(panel, self._lower_is_better, keep=keep).drop("n_areas")
+    def _compute(self, panel: DataFrame, *keep: str, sized_by: DataFrame | None = None) -> DataFrame:
+        return panel_ranks(panel, self._lower_is_better, sized_by=sized_by, keep=keep, years_first=True).drop("n_areas")
 
     def refresh(self, revisions: DataFrame) -> DataFrame:
         """Replace the cross-sections that a delivery of revisions changes, and return every key whose rank moved.
 
-        Each row takes its old value and rank along into the new ranking, so the two rankings need not be joined.
+        Each row takes its old rank along into the new ranking, and a revised one also the value that it replaced.
+        So the two rankings need not be joined, and the moves are read from the one copy that is stored.
         """
         changed = self._revise(revisions)
-        touched, keys = changed.select(*SECTION).distinct(), Sieve(changed, KEY)
-        before = self._table.read(only=Sieve(touched, SECTION).candidates).select(
-            *KEY, "obs_value", F.col("obs_value").alias("old_value"), F.col("rank").alias("old_rank")
-        )
+        touched, keys = materialise(changed.select(*SECTION).distinct()), Sieve(changed, KEY)
+        # Unlike a sieve, a list lets the scan skip data. Years have four digits, so it stays short.
+        years = [row.time_period for row in touched.select("time_period").distinct().collect()]
+        stored = self._table.read(only=Sieve(touched, SECTION).candidates).where(F.col("time_period").isin(years))
+        before = stored.withColumnRenamed("rank", "old_rank")
         # The struct tells "no revision" from "a withdrawal".
         matched = keys.candidates(before).join(changed.select(*KEY, F.struct("obs_value").alias("new")), KEY, "full")
         value = F.when(F.col("new").isNull(), F.col("obs_value")).otherwise(F.col("new.obs_value"))
-        revised = materialise(matched.withColumn("obs_value", value).drop("new"))
+        revised = materialise(matched.withColumns({"replaced": F.col("obs_value"), "obs_value": value}).drop("new"))
+
+        values = keys.others(before).unionByName(without_withdrawals(revised), allowMissingColumns=True)
+        members = before.select(*SECTION).union(revised.where("old_rank IS NULL").select(*SECTION))
+        ranked = self._compute(values, "replaced", "old_rank", sized_by=members)
+        after = self._with_old.rows_updated(self._with_old.update(ranked, clear=touched))
 
-        values = keys.others(before).unionByName(without_withdrawals(revised))
-        ranked = materialise(self._compute(values, "old_value", "old_rank"))
-        self._table.update(ranked, clear=touched)
-        compared = ranked.unionByName(revised.where("obs_value IS NULL"), allowMissingColumns=True)
+        compared = after.unionByName(revised.where("obs_value IS NULL"), allowMissingColumns=True)
+        old_value = F.when(F.col("old_rank").isNotNull(), F.coalesce("replaced", "obs_value")).alias("old_value")
         return compared.where("old_rank IS DISTINCT FROM rank").select(
-            *KEY, "old_value", F.col("obs_value").alias("new_value"), "old_rank", F.col("rank").alias("new_rank")
+            *KEY, old_value, F.col("obs_value").alias("new_value"), "old_rank", F.col("rank").alias("new_rank")
         )

@@ -53,13 +53,20 @@ def rank_and_score(observations: DataFrame, lower_is_better: Polarity = None, *,
 
 
 def panel_ranks(
-    panel: DataFrame, lower_is_better: Polarity = None, *, sized_by: DataFrame | None = None, keep: Sequence[str] = ()
+    panel: DataFrame,
+    lower_is_better: Polarity = None,
+    *,
+    sized_by: DataFrame | None = None,
+    keep: Sequence[str] = (),
+    years_first: bool = False,
 ) -> DataFrame:
     """Each panel value with its ``rank`` among the ``n_areas`` that report its indicator and year.
 
-    ``keep`` names further columns of the panel to pass on.
+    ``keep`` names further columns of the panel to pass on. With ``years_first``, the rows of each task come out
+    by year rather than by indicator, so that a scan of the stored result can skip years.
     """
-    sections, values = Groups.measure(sized_by or panel, SECTION), panel.select(*KEY, "obs_value", *keep)
+    keys = ["time_period", "indicator_id"] if years_first else SECTION
+    sections, values = Groups.measure(sized_by or panel, keys), panel.select(*KEY, "obs_value", *keep)
     ranked = sections.rank(with_polarity(values, lower_is_better), best_first("obs_value"))
     return ranked.select(*values.columns, "rank", F.col("group_size").alias("n_areas"))
 

@@ -89,6 +89,11 @@ class KeyedTable:
             rows = rows.join(newest, self.keys, "left").where("_newest IS NULL OR _version = _newest")
         return rows.where("_present").select(*self.schema.names)
 
+    def read_since(self, first: int, version: int, *, only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``read``, but skip the files written before update ``first``. A later snapshot has older rows too."""
+        is_recent = F.col("_version") >= first if version >= first else F.lit(False)
+        return self.read(version, only=lambda rows: only(rows.where(is_recent)))
+
     def rows_updated(self, version: int) -> DataFrame:
         """The rows that an update wrote, without a scan of the rest of the table."""
         return self._load(self._parts_updated(version).values()).where("_present").select(*self.schema.names)

@@ -1,15 +1,19 @@
-"""A refresh shuffles what its revisions concern, even if they are too many to broadcast."""
+"""A refresh reads and shuffles what its revisions concern, even if they are too many to broadcast."""
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from panelwright.jobs.refresh import StoredGrowth, StoredRankings
 from panelwright.operators import sieve
 from panelwright.operators.panel import latest_values
+from panelwright.operators.ranking import panel_ranks
 from panelwright.plans import revisions, revisions_sql
 from panelwright.schema import REVISIONS
-from tests.support import assert_same_rows, configured, observations, record, revision, rows, run_sql, table
+from panelwright.storage.keyed_table import KeyedTable
+from tests.support import assert_same_rows, configured, observations, panel, record, revision, rows, run_sql, table
 
 N_VALUES = 20_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -25,8 +29,8 @@ def values(spark):
     )
 
 
-def rows_shuffled(spark, name, work):
-    """The number of rows that the jobs of ``work`` write to shuffles, and its result."""
+def stages_of(spark, name, work):
+    """The metrics of the stages that ``work`` runs, and its result."""
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", name)
     try:
@@ -39,7 +43,13 @@ def rows_shuffled(spark, name, work):
     stages = {stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds}
     # Of a long session's stages, Spark forgets the skipped ones first.
     ran = filter(tracker.getStageInfo, stages)
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in ran), result
+    return [store.lastStageAttempt(stage) for stage in ran], result
+
+
+def rows_shuffled(spark, name, work):
+    """The number of rows that the jobs of ``work`` write to shuffles, and its result."""
+    stages, result = stages_of(spark, name, work)
+    return sum(stage.shuffleWriteRecords() for stage in stages), result
 
 
 def test_refreshing_growth_shuffles_only_the_revised_series(spark, values, tmp_path):
@@ -61,6 +71,49 @@ def test_refreshing_rankings_shuffles_the_touched_cross_sections_once(spark, val
     assert 0 < shuffled < 1.05 * N_VALUES
 
 
+def test_refreshing_rankings_reads_only_the_revised_years_and_writes_them_once(spark, tmp_path):
+    n_values, per_year = 400_000, 20_000
+    store = StoredRankings(spark, str(tmp_path))
+    landed = spark.range(n_values).selectExpr(
+        "concat('A', id DIV 400) AS ref_area",
+        "concat('I', id DIV 20 % 20) AS indicator_id",
+        "2000 + id % 20 AS time_period",
+        "double(id) AS obs_value",
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        store.create(landed)
+    for day, (value, rank) in enumerate([(n_values, 1), (-1, 1_000)]):
+        delivery = [revision(20 * day + at, day, 2019, value, area="A0", indicator=f"I{at}") for at in range(20)]
+        stages, moves = stages_of(spark, f"day {day}", partial(store.refresh, table(spark, delivery, REVISIONS)))
+        assert moves.count() == per_year
+        assert rows(moves.where("ref_area = 'A0'"), "new_value", "new_rank") == [(value, rank)] * 20
+        assert per_year <= sum(stage.inputRecords() for stage in stages) < n_values / 2
+        assert per_year <= sum(stage.outputRecords() for stage in stages) < 1.05 * per_year
+
+
+def test_odd_revisions_and_empty_deliveries_leave_the_rankings_right(spark, tmp_path, monkeypatch, any_group_size):
+    monkeypatch.setattr("panelwright.jobs.refresh.KeyedTable", partial(KeyedTable, max_updates=2))
+    store, undated = StoredRankings(spark, str(tmp_path)), {"published_at": None}
+    store.create(panel(spark, [record(2020, value, area) for area, value in zip("ABCD", (40, 30, 20, 10))]))
+    first = [
+        # With neither a date nor an id, only a higher value takes precedence.
+        *[revision(None, 0, 2020, 1, area="A") | undated, revision(None, 0, 2020, 50, area="B") | undated],
+        *[revision(1, 0, 2020, None, area="C") | undated, revision(None, 9, 2020, 15, area="E")] * 2,
+        *[revision(2, 1, 2020, 99, area=None), revision(3, 1, None, 99), revision(4, 1, 2020, 99, indicator=None)],
+        revision(5, 1, 2020, None, area="F"),
+    ]
+    second = [revision(6, 8, 2020, 99, area="E"), revision(7, 8, 2020, 45, area="C")]
+    moves = [store.refresh(table(spark, delivery, REVISIONS)) for delivery in (first, second, [], first)]
+    assert [rows(moved.drop("indicator_id", "time_period")) for moved in moves] == [
+        [("A", 40, 40, 1, 2), ("B", 30, 50, 2, 1), ("C", 20, None, 3, None), ("E", None, 15, None, 3)],
+        [("A", 40, 40, 2, 3), ("C", None, 45, None, 2), ("D", 10, 10, 4, 5), ("E", 15, 15, 3, 4)],
+        [],
+        [],
+    ]
+    current = panel(spark, [record(2020, value, area) for area, value in zip("ABCDE", (40, 50, 45, 10, 15))])
+    assert rows(store.read()) == rows(panel_ranks(current).drop("n_areas"))
+
+
 def test_a_large_panel_is_resolved_in_small_tasks(spark):
     landed = observations(spark, [record(2000 + number % 100, number) for number in range(200)])
     with configured(spark, {"spark.panelwright.taskRows": "10", "spark.panelwright.sliceRows": "64"}):
