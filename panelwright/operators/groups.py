refresh_rankings: sort by year without moving rows to other tasks

Symptom: With rankings stored by year, the largest task on 50 million rows took 168 MB instead of 151.
Evidence: Putting the year first also changed the hash that assigns cross-sections to tasks. In local event logs the fullest task had 1.37 million rows instead of 1.04.
Fix: Large tables are spread by indicator and year as they were, and only the sort within a task puts the year first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1064 -> 937 s, shuffle 2.94 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 4236 -> 3900 s, shuffle 17.00 -> 15.43 GB, spill 5.36 -> 4.54 GB, read 21.86 -> 13.72 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 969 -> 823 s, shuffle 2.94 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.33 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -87,6 +87,12 @@ class Groups:
         """Finer groups of the same table. None is larger than these, so they need no new measurement."""
         return replace(self, keys=[*self.keys, *more_keys])
 
+    def sorted_by(self, *keys: str) -> Groups:
+        """The same groups, spread over the same tasks, which sort by the keys in this order. Slices are left alone."""
+        if self.need_slicing:
+            return self
+        return _ResortedGroups(list(keys), self.total, self.largest, self.slice_rows, self.keys)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Deal whole groups out to as many tasks as their rows need, ahead of a window over them."""
         return tasks.by_hash(rows, self.total, *self.keys)
@@ -143,6 +149,14 @@ class Groups:
         return rows.withColumn(name, F.lag(column, offset).over(Window.partitionBy(*self.keys).orderBy(*order)))
 
 
+@dataclass(frozen=True)
+class _ResortedGroups(Groups):
+    spread_by: list[str]
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        return tasks.by_hash(rows, self.total, *self.spread_by)
+
+
 def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
     """Join a summary back to its rows. Staging tells Spark its size, so a small one spares the rows a shuffle."""
     return rows.join(materialise(summary), keys).select(*dict.fromkeys([*rows.columns, *summary.columns]))

@@ -63,10 +63,11 @@ def panel_ranks(
     """Each panel value with its ``rank`` among the ``n_areas`` that report its indicator and year.
 
     ``keep`` names further columns of the panel to pass on. With ``years_first``, the rows of each task come out
-    by year rather than by indicator, so that a scan of the stored result can skip years.
+    by year rather than by indicator, unless they need slicing, so that a scan of the stored result can skip years.
     """
-    keys = ["time_period", "indicator_id"] if years_first else SECTION
-    sections, values = Groups.measure(sized_by or panel, keys), panel.select(*KEY, "obs_value", *keep)
+    sections, values = Groups.measure(sized_by or panel, SECTION), panel.select(*KEY, "obs_value", *keep)
+    if years_first:
+        sections = sections.sorted_by("time_period", "indicator_id")
     ranked = sections.rank(with_polarity(values, lower_is_better), best_first("obs_value"))
     return ranked.select(*values.columns, "rank", F.col("group_size").alias("n_areas"))
 

@@ -91,6 +91,14 @@ def test_refreshing_rankings_reads_only_the_revised_years_and_writes_them_once(s
         assert per_year <= sum(stage.outputRecords() for stage in stages) < 1.05 * per_year
 
 
+def test_ranking_years_first_moves_no_row_to_another_task(spark, values):
+    with configured(spark, {"spark.panelwright.taskRows": "1000"}):
+        usual, by_year = (panel_ranks(values, years_first=flag) for flag in (False, True))
+    assert rows(by_year.selectExpr("*", "spark_partition_id() AS task")) == rows(
+        usual.selectExpr("*", "spark_partition_id() AS task")
+    )
+
+
 def test_odd_revisions_and_empty_deliveries_leave_the_rankings_right(spark, tmp_path, monkeypatch, any_group_size):
     monkeypatch.setattr("panelwright.jobs.refresh.KeyedTable", partial(KeyedTable, max_updates=2))
     store, undated = StoredRankings(spark, str(tmp_path)), {"published_at": None}
